@@ -1,0 +1,57 @@
+"""Small files on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import uuid
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a Hadoop file system. It is for commit records and reports; data goes through Spark's writers."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.location = str(location).rstrip("/")
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._new_path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def path(self, name: str) -> str:
+        return f"{self.location}/{name}"
+
+    def exists(self, name: str) -> bool:
+        return self._system.exists(self._entry(name))
+
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names of the entries that match a glob pattern."""
+        return sorted(status.getPath().getName() for status in self._system.globStatus(self._entry(pattern)) or [])
+
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._entry(name)).getLength()
+
+    def read_text(self, name: str) -> str:
+        with closing(self._system.open(self._entry(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def create_text(self, name: str, text: str) -> str:
+        """Create a file that readers see whole or not at all, and return its path. It must not exist yet."""
+        folder, _, _ = name.rpartition("/")
+        draft = self._entry(f"{folder}/_draft-{uuid.uuid4().hex}")
+        with closing(self._system.create(draft, False)) as stream:
+            stream.write(text.encode())
+        if self.exists(name) or not self._system.rename(draft, self._entry(name)):
+            self._system.delete(draft, False)
+            raise FileExistsError(self.path(name))
+        return self.path(name)
+
+    def make_temporary(self, name: str) -> str:
+        """Make a new subfolder that is removed when the application ends, and return its path."""
+        if self.exists(name):
+            raise FileExistsError(self.path(name))
+        self._system.mkdirs(self._entry(name))
+        self._system.deleteOnExit(self._entry(name))
+        return self.path(name)
+
+    def _entry(self, name: str):
+        return self._new_path(self.path(name))
