@@ -101,10 +101,10 @@ def complaint_themes(star: Star, themes: int = 5, seed: int = 0) -> DataFrame:
     model = LDA(k=themes, maxIter=THEME_PASSES, subsamplingRate=1.0, learningOffset=1.0, seed=seed).fit(low)
     topics = sorted(model.describeTopics(WORDS_PER_THEME).collect())
     labels = F.lit([", ".join(vocabulary[index] for index in topic.termIndices) for topic in topics])
-    mixtures = model.transform(low).select("order_id", vector_to_array("topicDistribution").alias("parts"))
+    mixtures = checkpoint(model.transform(low).select("order_id", vector_to_array("topicDistribution").alias("parts")))
 
     category = "product_category_name_english"
-    bought = star.lines(category).select("order_id", category, "is_late").distinct()
+    bought = star.lines(category, "is_late").drop("order_item_id").distinct()
     complaints = lookup(bought, mixtures.filter("array_max(parts) > 0"), "order_id", "inner")
     weighed = (
         complaints.selectExpr(category, "is_late", "posexplode(parts) AS (theme, part)")

@@ -9,7 +9,7 @@ from tillhouse.functions.geo import great_circle_km
 from tillhouse.operators.frames import small_frame
 from tillhouse.operators.kmeans import weighted_kmeans
 from tillhouse.operators.ranking import ordering
-from tillhouse.plans.metrics import from_totals, line_totals, summed_totals
+from tillhouse.plans.metrics import from_totals, inputs_of, line_totals, summed_totals
 from tillhouse.plans.star import Star
 from tillhouse.plans.views import VOLUME
 from tillhouse.session import checkpoint
@@ -29,7 +29,7 @@ def drilldown(star: Star) -> DataFrame:
     measures = (*VOLUME, "late_delivery_count", "late_delivery_rate", "average_delivery_days", "average_delay_days")
     status, category, state = attributes = ("order_status", "product_category_name_english", "customer_state")
     finest = (
-        star.lines(category, state)
+        star.lines(*attributes, *inputs_of(measures))
         .groupingSets([attributes, (status, state)], *attributes)
         .agg(F.expr(f"grouping({category}) = 0 AS by_category"), *line_totals(measures))
     )
@@ -46,7 +46,7 @@ def lanes(star: Star) -> DataFrame:
     service = ("total_revenue", "average_delivery_days", "late_delivery_rate", "freight_ratio")
     distance = {"located_items": "count(distance_km)", "average_distance_km": "avg(distance_km)"}
     totals = (
-        star.lines(*lane, *ROUTE)
+        star.lines(*lane, *ROUTE, *inputs_of(service))
         .withColumn("distance_km", great_circle_km(*ROUTE))
         .groupBy(*lane)
         .agg(*line_totals((*VOLUME, *service)), *(F.expr(f"{figure} AS {name}") for name, figure in distance.items()))
@@ -58,7 +58,7 @@ def percentiles_by_state(star: Star) -> DataFrame:
     """The median and the tail of delivery time per customer state, from mergeable summaries and without a sort."""
     quantiles = f"percentile_approx(delivery_days, array(0.5, 0.9, 0.99), {PERCENTILE_ACCURACY})"
     return (
-        star.lines("customer_state")
+        star.lines("customer_state", "delivery_days")
         .filter("delivery_days IS NOT NULL")
         .groupBy("customer_state")
         .agg(F.expr("count(1) AS delivered_items"), F.expr(f"{quantiles} AS days"))

@@ -82,8 +82,9 @@ def forecast_lateness(star: Star, cutoff: datetime) -> DataFrame:
 
 def _orders(star: Star, cutoff: datetime) -> DataFrame:
     """One row of features per order that is either learned from or scored. Its seller is the farthest one."""
-    lines = star.lines("customer_state", "seller_state", "product_weight_g", *ROUTE)
-    of_order = ["order_id", "customer_state", "order_purchase_timestamp", "order_delivered_customer_date"]
+    outcome = ["order_delivered_customer_date", "delivery_days", "is_late"]
+    of_order = ["order_id", "customer_state", "order_purchase_timestamp", "estimated_delivery_days", *outcome]
+    lines = star.lines(*of_order, "seller_id", "seller_state", "product_weight_g", "freight_value", *ROUTE)
     figures = [
         "count(1) AS line_count",
         "max(distance_km) AS distance_km",
@@ -95,7 +96,7 @@ def _orders(star: Star, cutoff: datetime) -> DataFrame:
     ]
     orders = (
         lines.withColumn("distance_km", great_circle_km(*ROUTE))
-        .groupBy(*of_order, "estimated_delivery_days", "delivery_days", "is_late")
+        .groupBy(*of_order)
         .agg(*map(F.expr, figures))
         .withColumn("cutoff", wall_clock(cutoff))
         .filter("order_purchase_timestamp >= cutoff OR order_delivered_customer_date < cutoff")

@@ -42,7 +42,8 @@ def delivery_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each order's lines are worth, against what was paid for it."""
     exports = Exports(spark, data_dir)
-    return sales.reconcile_payments(exports["raw_orders"], RawStar(exports).lines(), exports["raw_order_payments"])
+    lines = RawStar(exports).lines("total_item_value")
+    return sales.reconcile_payments(exports["raw_orders"], lines, exports["raw_order_payments"])
 
 
 def buyer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of products that are repeatedly bought together."""
-    return sales.product_bundles(_star(spark, data_dir).lines())
+    return sales.product_bundles(_star(spark, data_dir).lines("product_id"))
 
 
 def predict_late_delivery(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:

@@ -50,7 +50,7 @@ def buyer_cohorts(star: Star) -> DataFrame:
     Lines are reduced to one row per buyer and month first, so no window holds more rows than there are months.
     """
     months = (
-        star.lines("customer_unique_id")
+        star.lines("customer_unique_id", "order_purchase_timestamp", "total_item_value")
         .filter("customer_unique_id IS NOT NULL")
         .groupBy("customer_unique_id", F.expr(_PURCHASE_MONTH))
         .agg(F.expr("count(DISTINCT order_id) AS orders"), F.expr("sum(total_item_value) AS revenue"))
@@ -72,7 +72,7 @@ def buyer_cohorts(star: Star) -> DataFrame:
 def order_sketches(star: Star) -> DataFrame:
     """Per category and month, the lines and mergeable sketches of the orders and the buyers."""
     return (
-        star.lines(_SKETCH_KEY[0], "customer_unique_id")
+        star.lines(_SKETCH_KEY[0], "customer_unique_id", "order_purchase_timestamp")
         .groupBy(_SKETCH_KEY[0], F.expr(_PURCHASE_MONTH))
         .agg(
             F.expr("count(1) AS total_order_items"),

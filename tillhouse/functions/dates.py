@@ -5,7 +5,8 @@ Arguments are column names or SQL expressions.
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,6 +48,22 @@ def elapsed_days(start: str, end: str) -> Column:
     return F.expr(f"{whole_days} - int({elapsed} < make_dt_interval({whole_days}))")
 
 
+def distinct_days(*timestamps: str, where: str = "true") -> str:
+    """A SQL aggregate: the dates on which the timestamps lie, as text for `parse_days`. The calendar bounds its size."""
+    sets = ", ".join(f"collect_set(IF({where}, date({timestamp}), NULL))" for timestamp in timestamps)
+    return f"array_join(CAST(concat({sets}) AS array<string>), ' ')"
+
+
+def parse_days(listed: str) -> frozenset[date]:
+    return frozenset(map(date.fromisoformat, listed.split()))
+
+
+def one_of_dates(column: str, days: Iterable[date]) -> str:
+    """A SQL condition with the dates as literals, so that it prunes partitions when the scan is planned."""
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return f"{column} IN ({listed})" if listed else "false"
+
+
 def iso_text(moment: Column) -> Column:
     """A wall-clock timestamp as `2023-01-31T08:05:00`, with six fraction digits unless they are all zero."""
     text = F.replace(moment.cast("string"), F.lit(" "), F.lit("T"))

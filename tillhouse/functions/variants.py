@@ -18,6 +18,11 @@ def json_type(value: str) -> Column:
     )
 
 
+def is_json_object(value: str) -> Column:
+    """Whether the value is an object. This is much cheaper than `json_type`, which describes every member."""
+    return F.expr(f"try_cast({value} AS struct<>) IS NOT NULL")
+
+
 def json_string(value: str) -> Column:
     """The unescaped text of a JSON string."""
     return F.expr(f"IF(schema_of_variant({value}) = 'STRING', CAST({value} AS string), NULL)")

@@ -12,16 +12,17 @@ from tillhouse.jobs.upsert import Upserted, upsert
 from tillhouse.operators.frames import small_frame
 from tillhouse.operators.joins import not_matching, require_unique
 from tillhouse.plans import dimensions
-from tillhouse.plans.fact import Parents, left_out_items, order_lines
+from tillhouse.plans.fact import Parents, left_out_items, lines_of, order_lines, rejects_of, sifted_items
 from tillhouse.plans.order_states import latest_states
 from tillhouse.plans.star import StoredStar
 from tillhouse.plans.tables import CORE_DIMENSIONS, DIM_DATE, DIM_PAYMENT_SUMMARY, FACT
 from tillhouse.quality.audit import report_broken_rows
-from tillhouse.session import checkpoint, together
+from tillhouse.session import checkpoint, staged, together
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.schemas import ORDER_TIMESTAMPS, RAW_SCHEMAS
 from tillhouse.sources.store import Snapshot, Transaction
 
+SKIPPED_ITEMS = "skipped_order_items"
 FACT_REJECTS = "fact_rejects"
 FACT_FINDINGS = "fact_findings"
 
@@ -40,21 +41,21 @@ class FactLoad(NamedTuple):
 def load_facts(change: Transaction, exports: Exports, load_time: datetime, *, strict: bool = False) -> FactLoad:
     """Build the fact against the stored dimensions and upsert it. Fails if an order id repeats.
 
-    Items that give no line are kept in `fact_rejects`. Lines that break a warehouse rule are loaded and listed in
-    `fact_findings`. If `strict`, they fail the load.
+    Rejected items are kept in `skipped_order_items` with their reasons. Lines that break a warehouse rule are loaded
+    and listed in `fact_findings`. If `strict`, they fail the load.
     """
     exports.verify(["raw_orders", "raw_order_items"])
-    items, orders = exports["raw_order_items"], exports["raw_orders"]
-    require_unique(orders, ["order_id"], "raw_orders")
-    parents = StoredStar(change).parents(orders)
-    lines, (skipped, duplicates), raw_rows = together(
-        change.spark,
-        lambda: upsert_lines(change, order_lines(items, parents), load_time),
-        lambda: quarantine_items(change, items, parents),
-        items.count,
-    )
-    findings = report_broken_rows(change, [FACT], FACT_FINDINGS, strict=strict)
-    return FactLoad(raw_rows, skipped, duplicates, lines.inserted, lines.updated, findings)
+    require_unique(exports["raw_orders"], ["order_id"], "raw_orders")
+    parents = StoredStar(change).parents(exports["raw_orders"])
+    with staged(sifted_items(exports["raw_order_items"], parents)) as sifted:
+        lines, _, counts = together(
+            change.spark,
+            lambda: upsert_lines(change, lines_of(sifted), load_time),
+            lambda: change.write(SKIPPED_ITEMS, rejects_of(sifted)),
+            sifted.selectExpr("coalesce(sum(copies), 0)", "count(reason)", "coalesce(sum(copies - 1), 0)").first,
+        )
+    findings = report_broken_rows(change, [FACT], load_time, FACT_FINDINGS, strict=strict)
+    return FactLoad(*counts, lines.inserted, lines.updated, findings)
 
 
 def load_lines(change: Transaction, exports: Exports, load_time: datetime) -> Upserted:
@@ -85,11 +86,11 @@ def upsert_lines(change: Transaction, lines: DataFrame, load_time: datetime, ran
     return result
 
 
-def quarantine_items(change: Transaction, items: DataFrame, parents: Parents) -> tuple[int, int]:
-    """Store the items that give no line with their reasons. Returns how many were rejected and how many repeats."""
-    counts = {"rejected": "count_if(reason != 'duplicate')", "repeats": "count_if(reason = 'duplicate')"}
-    figures = change.write(FACT_REJECTS, left_out_items(items, parents), observe=counts).figures
-    return figures["rejected"], figures["repeats"]
+def quarantine_items(change: Transaction, exports: Exports) -> DataFrame:
+    """Store every exported item that gives no line, repeats included, in `fact_rejects`, and return them."""
+    parents = parents_for(change, exports, exports["raw_orders"])
+    change.write(FACT_REJECTS, left_out_items(exports["raw_order_items"], parents))
+    return change.read(FACT_REJECTS)
 
 
 def parents_for(snapshot: Snapshot, exports: Exports, orders: DataFrame) -> Parents:

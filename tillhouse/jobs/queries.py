@@ -14,7 +14,7 @@ from tillhouse.jobs import dimensions, facts, feeds, full_load, landed_files, su
 from tillhouse.jobs.full_load import TRIAL_LOAD_TIME, trial_load
 from tillhouse.jobs.upsert import upsert
 from tillhouse.operators.frames import small_frame
-from tillhouse.plans.fact import LINE_KEY, Parents
+from tillhouse.plans.fact import LINE_KEY
 from tillhouse.plans.star import StoredStar
 from tillhouse.plans.tables import DATE_ROLES, DIM_CUSTOMER, DIM_GEOLOCATION, DIM_PAYMENT_SUMMARY, FACT
 from tillhouse.quality.raw_figures import money_total
@@ -82,10 +82,8 @@ def fact_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every exported item that doesn't reach the fact, and list them with their reasons."""
-    exports = Exports(spark, data_dir)
     with scratch_warehouse(spark).transaction() as change:
-        facts.quarantine_items(change, exports["raw_order_items"], Parents.from_exports(exports))
-        return change.read(facts.FACT_REJECTS).drop("shipping_limit_date", "freight_value")
+        return facts.quarantine_items(change, Exports(spark, data_dir)).drop("shipping_limit_date", "freight_value")
 
 
 def upsert_fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.dates import calendar_parts
+from tillhouse.functions.dates import calendar_parts, one_of_dates
 from tillhouse.plans.metrics import aggregate
 from tillhouse.plans.tables import FACT
 from tillhouse.plans.views import REVENUE, VOLUME
@@ -75,11 +75,5 @@ def latest_month_by_day(snapshot: Snapshot) -> DataFrame:
     return days.select("purchase_date", calendar_parts("purchase_date")["is_weekend"].alias("is_weekend"), *measures)
 
 
-def one_of_dates(column: str, days: Iterable[date]) -> str:
-    """A SQL condition with the dates as literals, so that it prunes partitions when the scan is planned."""
-    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
-    return f"{column} IN ({listed})" if listed else "false"
-
-
 def _stale(summary_name: str) -> str:
     return f"stale_days/{summary_name}"

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import wall_clock
+from tillhouse.functions.dates import distinct_days, parse_days, wall_clock
 from tillhouse.operators.constraints import Table
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import fits_broadcast
 from tillhouse.operators.merge import ACTION, merge, with_surrogate_keys
 from tillhouse.plans.tables import AUDIT_COLUMNS
+from tillhouse.session import checkpoint
 from tillhouse.sources.store import Transaction
 
 
@@ -42,28 +46,22 @@ def upsert(
     """
     if load_time is not None:
         batch = batch.withColumns(dict.fromkeys(AUDIT_COLUMNS, wall_clock(load_time)))
-    stored, unaffected = change.split(table.name, batch.select(*table.natural_key))
-    remember = [days_of] if days_of else []
-    merged = merge(stored, batch, table.natural_key, keep=("created_at", *keep), rank=rank, combine=combine, remember=remember)
+    rules = {"keep": ("created_at", *keep), "rank": rank, "combine": combine, "remember": [days_of] if days_of else []}
+    rows, unaffected = _rewritten_rows(change, table, batch, rules)
 
-    figures = {action: f"count_if(_action = '{action}')" for action in ("inserted", "updated")}
-    hidden = {ACTION: "_action"}
+    figures = {action: f"count_if({ACTION} = '{action}')" for action in ("inserted", "updated")}
     if days_of:
-        hidden[f"previous_{days_of}"] = "_before"
-        for name, timestamp in (("days", days_of), ("days_before", "_before")):
-            figures[name] = f"array_join(collect_set(IF(_action = 'kept', NULL, string(unix_date(date({timestamp}))))), ' ')"
-    rows = _laid_out(merged.withColumnsRenamed(hidden), table)
+        figures["days"] = distinct_days(days_of, f"_previous_{days_of}", where=f"{ACTION} != 'kept'")
     last_key = f"last_key/{table.name}"
     if table.surrogate_key:
-        rows = with_surrogate_keys(rows, table.surrogate_key, after=change.progress.get(last_key, 0))
-        figures["last_key"] = f"max({table.surrogate_key})"
+        used = change.progress.get(last_key, 0)
+        rows = with_surrogate_keys(rows, table.surrogate_key, after=used)
+        figures["last_key"] = f"greatest(max({table.surrogate_key}), {used}L)"
 
-    seen = change.write(table.name, rows, beside=unaffected, partition_by=table.partition_by, observe=figures).figures
+    seen = change.write(table.name, rows, beside=unaffected, partition_by=table.partition_by, observe=figures)
     if table.surrogate_key:
-        change.progress[last_key] = max(change.progress.get(last_key, 0), seen["last_key"] or 0)
-    day_numbers = f"{seen.get('days', '')} {seen.get('days_before', '')}".split()
-    days = frozenset(date(1970, 1, 1) + timedelta(int(number)) for number in day_numbers)
-    return Upserted(seen["inserted"], seen["updated"], days)
+        change.progress[last_key] = seen["last_key"]
+    return Upserted(seen["inserted"], seen["updated"], parse_days(seen.get("days", "")))
 
 
 def compact(change: Transaction, table: Table) -> None:
@@ -72,6 +70,28 @@ def compact(change: Transaction, table: Table) -> None:
     change.write(table.name, rows, partition_by=table.partition_by)
 
 
-def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
-    """Bring each partition's rows together in few files. A rebalance splits the partitions that are too large."""
-    return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
+def _rewritten_rows(change: Transaction, table: Table, batch: DataFrame, rules: dict) -> tuple[DataFrame, list[str]]:
+    """The rows to write, and the stored paths that stay beside them."""
+    key = list(table.natural_key)
+
+    def merged(stored: DataFrame | None) -> DataFrame:
+        rows = merge(stored, batch, key, **rules)
+        # This brings each partition's rows together in few files, and splits the partitions that are too large.
+        return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
+
+    if not change.has(table.name):
+        return merged(None), []
+    if change.is_small(table.name):
+        return merged(change.read(table.name)), []
+    keys = checkpoint(batch.select(*key))
+    if not fits_broadcast(keys):
+        affected, unaffected = change.split(table.name, keys)
+        return merged(affected), unaffected
+
+    # The keys go to the files, and the other rows of an affected file are copied without a shuffle.
+    keys = F.broadcast(keys)
+    affected, unaffected = change.split(table.name, keys)
+    if affected is None:
+        return merged(None), unaffected
+    bystanders = affected.join(keys, key, "left_anti").selectExpr("*", f"'kept' AS {ACTION}")
+    return union_all([merged(affected.join(keys, key, "left_semi")), bystanders]), unaffected

@@ -26,6 +26,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def evaluated_once(rows: DataFrame) -> DataFrame:
+    """The same rows, behind a generator that filters aren't pushed through.
+
+    Spark pushes a filter below a projection by copying the projection's expressions into it, however costly.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few report rows as a frame. They travel by Arrow, so reading them starts no Python worker."""
     schema = StructType.fromDDL(ddl)

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.frames import quoted
-from tillhouse.session import split_skewed_joins
+from tillhouse.session import tune_joins
+
+BROADCAST_BYTES = 64 << 20
 
 
 class RepeatedKeyError(ValueError):
@@ -31,7 +33,7 @@ def splittable_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
     grouped by the key wouldn't get. So the table's key is restated as an expression, at the price of one more
     shuffle of the smaller side.
     """
-    split_skewed_joins(rows.sparkSession)
+    tune_joins(rows.sparkSession)
     restated = [
         f"IF({name} IS NULL, NULL, {name}) AS {name}" if column in keys else name
         for column, name in zip(table.columns, map(quoted, table.columns))
@@ -49,6 +51,12 @@ def lookup(
     return splittable_join(rows, table, keys, how)
 
 
+def fits_broadcast(keys: DataFrame) -> bool:
+    """Measure a frame of keys, and tell whether it is small enough to be sent to every executor."""
+    row_bytes = " + ".join(f"16 + coalesce(octet_length(string({quoted(column)})), 0)" for column in keys.columns)
+    return keys.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= BROADCAST_BYTES
+
+
 def matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key occurs in `others`. Either side may repeat a key any number of times."""
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import quoted
 
-ACTION = "merge_action"
+ACTION = "_action"
 
 # New keys are dealt out in this many interleaved series, one for each task of a write.
 KEY_SERIES = 1 << 21
@@ -28,16 +28,16 @@ def merge(
     """Upsert `batch` into `stored`. Both have one row per non-null key; `None` stands for an empty table.
 
     A batch row replaces the stored one whole, nulls included, and nothing is deleted. A column that only one side
-    has keeps that side's values. `merge_action` tells whether a key was 'inserted', 'updated' or 'kept'.
+    has keeps that side's values. `_action` tells whether a key was 'inserted', 'updated' or 'kept'.
 
     For keys on both sides:
       * the `keep` columns stay as stored;
       * with a `rank`, a SQL value, the stored row stays if its rank is smaller, so arrival order doesn't matter;
       * `combine` maps columns to SQL over the rows `old` and `new`, for running totals;
-      * the stored values of the `remember` columns are added as `previous_<column>`.
+      * the stored values of the `remember` columns are added as `_previous_<column>`.
     """
     if stored is None:
-        previous = [f"IF(false, {column}, NULL) AS previous_{column}" for column in remember]
+        previous = [f"IF(false, {column}, NULL) AS _previous_{column}" for column in remember]
         return batch.selectExpr("*", f"'inserted' AS {ACTION}", *previous)
 
     marks = ["true AS is_present", f"{rank or 0} AS merge_rank"]
@@ -61,7 +61,7 @@ def merge(
     return pairs.selectExpr(
         *map(merged, dict.fromkeys([*stored_columns, *batch_columns])),
         _by_presence("'inserted'", "'kept'", "'updated'") + f" AS {ACTION}",
-        *(f"old.{column} AS previous_{column}" for column in remember),
+        *(f"old.{column} AS _previous_{column}" for column in remember),
     )
 
 

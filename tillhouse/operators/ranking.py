@@ -31,20 +31,27 @@ def latest(timestamp: str) -> str:
 
 
 def first_per_key(
-    rows: DataFrame, keys: Sequence[str], rank: str, totals: Mapping[str, str] | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    rank: str,
+    totals: Mapping[str, str] | None = None,
+    apart: Sequence[str] = (),
 ) -> DataFrame:
     """One whole row per key: the one with the smallest `rank`, a non-null SQL value on which only copies tie.
 
     `totals` maps further columns to SQL aggregates over all rows of the key.
 
-    This is an aggregate and not a window, so every task reduces its rows before the shuffle and a key with a
-    billion copies is no burden. Each column has its own aggregate, so unused ones are pruned down to the scan.
+    This is an aggregate and not a window, so every task reduces its rows before any shuffle and a key with a
+    billion copies is no burden. The row travels as one struct, which Spark can't prune; the columns named in `apart`
+    travel as a second, so that a reader of either part doesn't scan the other.
     """
     totals = totals or {}
-    picked = [quoted(column) for column in rows.columns if column not in keys and column not in totals]
-    aggregates = [f"min_by({column}, {rank}) AS {column}" for column in picked]
+    picked = {column: "apart" if column in apart else "main" for column in rows.columns if column not in (*keys, *totals)}
+    parts = {part: [quoted(column) for column in picked if picked[column] == part] for part in picked.values()}
+    aggregates = [f"min_by(struct({', '.join(columns)}), {rank}) AS _{part}" for part, columns in parts.items()]
     aggregates += [f"{total} AS {quoted(name)}" for name, total in totals.items()]
-    return rows.groupBy(*keys).agg(*map(F.expr, aggregates))
+    unpacked = [f"_{part}.{quoted(column)}" for column, part in picked.items()]
+    return rows.groupBy(*keys).agg(*map(F.expr, aggregates)).selectExpr(*keys, *unpacked, *totals)
 
 
 def ordering(descending: Sequence[str], then_ascending: Sequence[str] = ()) -> list[Column]:

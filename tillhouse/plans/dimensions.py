@@ -83,7 +83,8 @@ def clean_address(parties: DataFrame, role: str) -> DataFrame:
 
 def party_dimension(parties: DataFrame, role: str) -> DataFrame:
     """One cleaned row per customer or seller, taken whole from its first row in the export."""
-    first = first_per_key(parties.filter(f"{role}_id IS NOT NULL"), [f"{role}_id"], LINE_NO)
+    address = [f"{role}_zip_code_prefix", f"{role}_city", f"{role}_state"]
+    first = first_per_key(parties.filter(f"{role}_id IS NOT NULL"), [f"{role}_id"], LINE_NO, apart=address)
     return clean_address(first.drop(LINE_NO), role)
 
 
@@ -104,10 +105,10 @@ def with_place(parties: DataFrame, role: str, places: DataFrame, **taken: str) -
 
 def product_dimension(products: DataFrame, translations: DataFrame) -> DataFrame:
     """One row per product, from its first row in the export, with its English category and its volume."""
-    unnamed = {"product_category_name": UNKNOWN_CATEGORY}
-    first = first_per_key(products.filter("product_id IS NOT NULL"), ["product_id"], LINE_NO).fillna(unnamed)
-    english = first_per_key(translations.fillna(unnamed), ["product_category_name"], LINE_NO).drop(LINE_NO)
-    return lookup(first, english, "product_category_name").selectExpr(
+    category = ["product_category_name"]
+    first = first_per_key(products.filter("product_id IS NOT NULL"), ["product_id"], LINE_NO, apart=category)
+    english = first_per_key(translations.fillna(UNKNOWN_CATEGORY, category), category, LINE_NO).drop(LINE_NO)
+    return lookup(first.fillna(UNKNOWN_CATEGORY, category), english, category).selectExpr(
         "product_id",
         "product_category_name",
         f"coalesce(product_category_name_english, '{UNKNOWN_CATEGORY}') AS product_category_name_english",
@@ -160,6 +161,7 @@ def review_dimension(reviews: DataFrame) -> DataFrame:
     `line_no` stays, so that the choice can be continued when more reviews arrive.
     """
     ordered = reviews.filter("order_id IS NOT NULL")
-    canonical = first_per_key(ordered, ["order_id"], REVIEW_RANK, {"review_count": "count(1)"})
+    comment = ["review_comment_title", "review_comment_message"]
+    canonical = first_per_key(ordered, ["order_id"], REVIEW_RANK, {"review_count": "count(1)"}, apart=comment)
     timed = canonical.withColumn("review_response_days", elapsed_days("review_creation_date", "review_answer_timestamp"))
     return timed.selectExpr(f"* EXCEPT (review_count, {LINE_NO})", "review_count", "true AS is_canonical_review", LINE_NO)

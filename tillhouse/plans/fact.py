@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from tillhouse.functions.dates import calendar_days
 from tillhouse.operators.joins import lookup, matching
 from tillhouse.operators.ranking import first_per_key
 from tillhouse.sources.exports import Exports
-from tillhouse.sources.schemas import LINE_NO, ORDER_TIMESTAMPS
+from tillhouse.sources.schemas import LINE_NO, ORDER_TIMESTAMPS, RAW_SCHEMAS
 
 LINE_KEY = ("order_id", "order_item_id")
 FACT_INPUTS = ("raw_order_items", "raw_orders", "raw_customers", "raw_products", "raw_sellers")
@@ -63,48 +64,36 @@ class Parents(NamedTuple):
         ids = (exports[f"raw_{kind}s"].select(f"{kind}_id").distinct() for kind in ("customer", "product", "seller"))
         return cls(exports["raw_orders"], *ids)
 
-    def narrowed_to(self, items: DataFrame) -> Parents:
-        """Only the orders and customers of `items`, so that a small batch doesn't shuffle all the others."""
-        orders = matching(self.orders, items, "order_id")
-        return self._replace(orders=orders, customers=matching(self.customers, orders, "customer_id"))
 
-
-def order_lines(items: DataFrame, parents: Parents) -> DataFrame:
+def order_lines(items: DataFrame, parents: Parents, columns: Sequence[str] = ()) -> DataFrame:
     """The accepted items with their money and delivery measures; of several with one key, the first in the export.
 
+    Lines have their key, their `line_no` and the named `columns`, by default all of their own and their parents'.
+
     Customers are joined to orders, which are fewer than items. The join by order comes last, so that removing
     repeats and counting orders reuse its partitioning.
     """
     orders = _with_parent(_complete(parents.orders), parents.customers, "customer_id")
     accepted = lookup(_sellable(items, parents), orders, "order_id", "inner")
-    first = first_per_key(accepted, LINE_KEY, LINE_NO).withColumnRenamed("price", "product_revenue")
-    purchased, _, _, delivered, estimated = ORDER_TIMESTAMPS
-    lines = first.withColumns(
-        {
-            "total_item_value": F.expr("product_revenue + freight_value"),
-            "delivery_days": calendar_days(purchased, delivered),
-            "estimated_delivery_days": calendar_days(purchased, estimated),
-            "delay_days": calendar_days(estimated, delivered),
-            # Estimates are at midnight, so a delivery on the estimated day is late with a delay of 0 days.
-            "is_late": F.expr(f"{delivered} > {estimated}"),
-        }
-    )
-    return lines.selectExpr(*dict.fromkeys([*LINE_COLUMNS, *first.columns]))
+    return first_per_key(_measured(accepted, columns), LINE_KEY, LINE_NO)
 
 
-def screened_items(items: DataFrame, parents: Parents) -> DataFrame:
-    """Every item with the `reason` why it can't be a line, or null if it can."""
+def sifted_items(items: DataFrame, parents: Parents) -> DataFrame:
+    """The lines and the rejected items together, from one pass. Tell them apart with `lines_of` and `rejects_of`.
 
-    def found(kind: str, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"true AS {kind}_found")
+    `copies` counts the acceptable items that had a line's key.
+    """
+    screened = _measured(_screened(items, parents)).selectExpr("*", f"IF(reason IS NULL, NULL, {LINE_NO}) AS reject_no")
+    return first_per_key(screened, [*LINE_KEY, "reject_no"], LINE_NO, {"copies": "count(1)"}).drop("reject_no")
 
-    orders = lookup(found("order", parents.orders), found("customer", parents.customers), "customer_id")
-    joined = lookup(items, found("product", parents.products), "product_id")
-    joined = lookup(joined, found("seller", parents.sellers), "seller_id")
-    joined = lookup(joined, orders, "order_id")
-    present = joined.columns
-    cases = [f"WHEN {column} IS NULL THEN '{reason}'" for reason, column in _REQUIRED.items() if column in present]
-    return joined.selectExpr(*items.columns, f"CASE {' '.join(cases)} END AS reason")
+
+def lines_of(sifted: DataFrame) -> DataFrame:
+    return sifted.filter("reason IS NULL").drop("reason", "copies")
+
+
+def rejects_of(sifted: DataFrame) -> DataFrame:
+    rejected = sifted.filter("reason IS NOT NULL").withColumnRenamed("product_revenue", "price")
+    return rejected.select(*RAW_SCHEMAS["raw_order_items"].names, "reason")
 
 
 def left_out_items(items: DataFrame, parents: Parents) -> DataFrame:
@@ -116,12 +105,43 @@ def left_out_items(items: DataFrame, parents: Parents) -> DataFrame:
         .agg(F.expr(f"min({LINE_NO}) AS first_line_no"), F.expr("count(1) AS copies"))
         .filter("copies > 1")
     )
-    judged = lookup(screened_items(items, parents), contested, LINE_KEY).selectExpr(
+    judged = lookup(_screened(items, parents), contested, LINE_KEY).selectExpr(
         *items.columns, f"coalesce(reason, IF({LINE_NO} > first_line_no, 'duplicate', NULL)) AS reason"
     )
     return judged.filter("reason IS NOT NULL")
 
 
+def _screened(items: DataFrame, parents: Parents) -> DataFrame:
+    """Every item with its parents' columns and the `reason` why it can't be a line, or null if it can."""
+
+    def found(kind: str, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"true AS {kind}_found")
+
+    orders = lookup(found("order", parents.orders), found("customer", parents.customers), "customer_id")
+    joined = lookup(items, found("product", parents.products), "product_id")
+    joined = lookup(joined, found("seller", parents.sellers), "seller_id")
+    joined = lookup(joined, orders, "order_id")
+    present = joined.columns
+    cases = [f"WHEN {column} IS NULL THEN '{reason}'" for reason, column in _REQUIRED.items() if column in present]
+    markers = "order_found, customer_found, product_found, seller_found"
+    return joined.selectExpr(f"* EXCEPT ({markers})", f"CASE {' '.join(cases)} END AS reason")
+
+
+def _measured(joined: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    purchased, _, _, delivered, estimated = ORDER_TIMESTAMPS
+    measures = {
+        "product_revenue": F.expr("price"),
+        "total_item_value": F.expr("price + freight_value"),
+        "delivery_days": calendar_days(purchased, delivered),
+        "estimated_delivery_days": calendar_days(purchased, estimated),
+        "delay_days": calendar_days(estimated, delivered),
+        # Estimates are at midnight, so a delivery on the estimated day is late with a delay of 0 days.
+        "is_late": F.expr(f"{delivered} > {estimated}"),
+    }
+    wanted = columns or [*LINE_COLUMNS, *(column for column in joined.columns if column != "price")]
+    return joined.withColumns(measures).selectExpr(*dict.fromkeys([*LINE_KEY, *wanted, LINE_NO]))
+
+
 def _sellable(items: DataFrame, parents: Parents) -> DataFrame:
     with_product = _with_parent(_complete(items), parents.products, "product_id")
     return _with_parent(with_product, parents.sellers, "seller_id")

@@ -128,10 +128,13 @@ def summarize(
     Both may use the columns of a line, the attributes of its dimensions, and calendar attributes, which describe
     the date in `date_role`. Only the dimensions that are mentioned are joined.
     """
-    mentioned = _words(str(where), *(MEASURES[name].formula for name in measures))
-    calendar = date_attributes(date_role)
-    lines = star.lines(*(set(by) - set(calendar)), *(mentioned & ATTRIBUTES))
-    lines = lines.withColumns({name: part for name, part in calendar.items() if name in by or name in mentioned})
+    in_filter = _words(str(where))
+    calendar = {name: part for name, part in date_attributes(date_role).items() if name in by or name in in_filter}
+    needed = [*(name for name in by if name not in calendar), *sorted(in_filter & ATTRIBUTES), *inputs_of(measures)]
+    if calendar:
+        lines = star.lines(*needed, DATE_ROLES[date_role].timestamp).withColumns(calendar)
+    else:
+        lines = star.lines(*needed)
     return aggregate(lines if where is None else lines.filter(where), measures, by)
 
 
@@ -140,7 +143,7 @@ def summarize_by_date_role(star: Star, measures: Sequence[str], periods: Sequenc
 
     Lines are totalled by their five periods together, and only those totals are repeated for each role.
     """
-    lines = star.lines(*(_words(*(MEASURES[name].formula for name in measures)) & ATTRIBUTES))
+    lines = star.lines(*inputs_of(measures), *(role.timestamp for role in DATE_ROLES.values()))
     keys = {
         f"{role}_{name}": part for role in DATE_ROLES for name, part in date_attributes(role).items() if name in periods
     }
@@ -164,6 +167,11 @@ def aggregate(lines: DataFrame, measures: Sequence[str], by: Sequence[str] = ())
     return from_totals(lines.groupBy(*by).agg(*line_totals(measures)), measures, by)
 
 
+def inputs_of(measures: Iterable[str]) -> list[str]:
+    """The columns and attributes of a line that the measures read."""
+    return sorted(_words(*(MEASURES[name].formula for name in measures)) & ATTRIBUTES)
+
+
 def line_totals(measures: Iterable[str]) -> list[Column]:
     """The aggregates over lines that the measures need."""
     return [F.expr(f"{TOTALS[total]} AS {total}") for total in _totals_of(measures)]

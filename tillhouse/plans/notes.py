@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import strip
-from tillhouse.functions.variants import json_elements, json_number, json_string, json_text, json_type
+from tillhouse.functions.variants import is_json_object, json_elements, json_number, json_string, json_text, json_type
+from tillhouse.operators.frames import evaluated_once
 from tillhouse.operators.ranking import first_per_key, largest, latest, rank_by
 from tillhouse.sources.feeds import feed_items
 
@@ -44,8 +45,8 @@ def judged_items(feeds: DataFrame) -> DataFrame:
     members = feed_items(feeds).selectExpr("*", *(f"try_variant_get(item, '$.{name}') AS {name}_json" for name in fields))
     read = members.withColumns(
         {
-            "item_type": json_type("item"),
-            **{f"{name}_type": json_type(f"{name}_json") for name in (*NOTE_KEY, *JSON_FIELDS)},
+            "is_object": is_json_object("item"),
+            **{f"{name}_type": json_type(f"{name}_json") for name in NOTE_KEY},
             **{name: strip(json_string(f"{name}_json")) for name in NOTE_KEY},
             **{name: json_string(f"{name}_json") for name in TEXT_FIELDS},
             **{name: json_text(f"{name}_json") for name in JSON_FIELDS},
@@ -56,7 +57,7 @@ def judged_items(feeds: DataFrame) -> DataFrame:
         return ", ".join(f"IF({flaw.format(name)}, '{name}', NULL)" for name in names)
 
     missing = offenders(NOTE_KEY, "{0}_type = 'null' OR {0} = ''")
-    scalars = offenders(JSON_FIELDS, "{0}_type IN ('string', 'number', 'boolean')")
+    scalars = offenders(JSON_FIELDS, "left({0}, 1) NOT IN ('[', '{{')")
     not_text = offenders(NOTE_KEY, "{0}_type != 'string'")
     flawed = read.selectExpr(
         "*",
@@ -67,14 +68,14 @@ def judged_items(feeds: DataFrame) -> DataFrame:
     verdict = f"""CASE
         WHEN NOT readable THEN 'unreadable_feed'
         WHEN item_no IS NULL THEN 'empty_feed'
-        WHEN item_type != 'object' THEN 'not_object'
+        WHEN NOT is_object THEN 'not_object'
         WHEN missing_fields IS NOT NULL THEN 'missing_fields'
         WHEN not_container IS NOT NULL THEN 'not_container'
         WHEN not_text IS NOT NULL THEN 'not_text'
         WHEN intelligence_track NOT IN {TRACKS} THEN 'unknown_track'
         ELSE 'valid' END AS verdict"""
-    bad_fields = "IF(item_type = 'object', coalesce(missing_fields, not_container, not_text), NULL) AS bad_fields"
-    return flawed.selectExpr(*POSITION, verdict, bad_fields, *fields)
+    bad_fields = "IF(is_object, coalesce(missing_fields, not_container, not_text), NULL) AS bad_fields"
+    return evaluated_once(flawed.selectExpr(*POSITION, verdict, bad_fields, *fields))
 
 
 def skipped_items(items: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def note_versions(items: DataFrame) -> DataFrame:
 def last_versions(versions: DataFrame) -> DataFrame:
     """One note per key: its last version with that version's position, the date of its first, and their number."""
     history = {"intelligence_date": "date(min(received_at))", "version_count": "count(1)"}
-    notes = first_per_key(versions, NOTE_KEY, NOTE_RANK, history)
+    notes = first_per_key(versions, NOTE_KEY, NOTE_RANK, history, apart=JSON_FIELDS)
     return notes.select(*NOTE_COLUMNS, *POSITION, "version_count")
 
 

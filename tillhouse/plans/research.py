@@ -72,7 +72,7 @@ def note_coverage(star: Star) -> DataFrame:
         notes.STATE_ENTITY: (notes.LOGISTICS_TRACK, "customer_state"),
     }
     cells = ", ".join(f"'{entity_type}', {column}" for entity_type, (_, column) in entities.items())
-    sales = star.lines(*(column for _, column in entities.values())).selectExpr(
+    sales = star.lines("total_item_value", *(column for _, column in entities.values())).selectExpr(
         f"stack({len(entities)}, {cells}) AS (entity_type, entity_value)", "total_item_value", "false AS is_note"
     )
     joinable = ", ".join(f"('{track}', '{entity_type}')" for entity_type, (track, _) in entities.items())

@@ -75,7 +75,10 @@ BRANCHES = {
     "review": Branch("review_sk", _named_alike("review_score", "review_response_days", "review_count")),
 }
 
-ATTRIBUTES = frozenset(name for branch in BRANCHES.values() for name in branch.attributes)
+_PER_ORDER = ("payment_summary", "review")
+
+# Everything that can be asked of a line.
+ATTRIBUTES = frozenset(LINE_COLUMNS).union(*(branch.attributes for branch in BRANCHES.values()))
 
 
 class Star(ABC):
@@ -85,17 +88,20 @@ class Star(ABC):
     def table(self, name: str) -> DataFrame:
         """One of the nine warehouse tables."""
 
-    def lines(self, *attributes: str) -> DataFrame:
-        """All lines, with the named dimension attributes beside their own columns."""
-        return self._lines(_by_branch(attributes))
+    def parties(self, role: str) -> DataFrame:
+        """The cleaned customers or sellers, for a reader who doesn't need their places."""
+        return self.table(f"dim_{role}")
 
     @abstractmethod
-    def _lines(self, wanted: Mapping[str, Mapping[str, str]]) -> DataFrame:
-        """All lines, with the chosen attributes of each branch."""
+    def lines(self, *columns: str) -> DataFrame:
+        """All lines, with their key and the named columns of their own or attributes of their dimensions.
+
+        Without names, they have all of their own columns.
+        """
 
 
 class StoredStar(Star):
-    """A loaded warehouse as of one commit. Attributes are reached through the fact's surrogate keys."""
+    """A loaded warehouse as of one commit."""
 
     def __init__(self, snapshot: Snapshot):
         self.snapshot = snapshot
@@ -128,11 +134,15 @@ class StoredStar(Star):
         )
         return Parents(orders, customers, self.table("dim_product").select("product_id", "product_sk"), sellers)
 
-    def _lines(self, wanted: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    def lines(self, *columns: str) -> DataFrame:
         lines = self.table(FACT.name)
-        for branch, attributes in wanted.items():
-            lines = self.follow(lines, BRANCHES[branch].key, attributes)
-        return lines
+        for branch, attributes in _by_branch(columns).items():
+            if branch in _PER_ORDER:
+                # These come last and join by order, so that they and the count of orders share one shuffle.
+                lines = lookup(lines, self.table(f"dim_{branch}").select("order_id", *attributes), "order_id")
+            else:
+                lines = self.follow(lines, BRANCHES[branch].key, attributes)
+        return lines.selectExpr(*dict.fromkeys([*LINE_KEY, *(columns or LINE_COLUMNS)]))
 
 
 class RawStar(Star):
@@ -160,7 +170,7 @@ class RawStar(Star):
                 return note_dimension(raw["intelligence_feeds"])
             case "fact_order_items":
                 require_unique(raw["raw_orders"], ["order_id"], "raw_orders")
-                return self.lines().drop(LINE_NO)
+                return self.lines()
         raise KeyError(f"Unknown table {name!r}. Valid tables: {', '.join(TABLES)}")
 
     def parties(self, role: str, place: Mapping[str, str] | None = None) -> DataFrame:
@@ -168,8 +178,9 @@ class RawStar(Star):
         parties = dimensions.party_dimension(self.exports[f"raw_{role}s"], role)
         return dimensions.with_place(parties, role, self.table("dim_geolocation"), **place) if place else parties
 
-    def _lines(self, wanted: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    def lines(self, *columns: str) -> DataFrame:
         # Attributes ride on the joins that the fact needs anyway, so they cost no further shuffle of the items.
+        wanted = _by_branch(columns)
         parents = Parents.from_exports(self.exports)._asdict()
         for role in ("customer", "seller"):
             own, place = wanted.get(role, {}), wanted.get(f"{role}_place", {})
@@ -177,18 +188,17 @@ class RawStar(Star):
                 parents[f"{role}s"] = self.parties(role, place).select(f"{role}_id", *own, *place)
         if "product" in wanted:
             parents["products"] = self.table("dim_product").select("product_id", *wanted["product"])
-        for branch in ("payment_summary", "review"):
+        for branch in _PER_ORDER:
             if branch in wanted:
                 per_order = self.table(f"dim_{branch}").select("order_id", *wanted[branch])
                 parents["orders"] = parents["orders"].join(per_order, "order_id", "left")
-        return order_lines(self.exports["raw_order_items"], Parents(**parents))
+        return order_lines(self.exports["raw_order_items"], Parents(**parents), columns).drop(LINE_NO)
 
 
 def _by_branch(attributes: Iterable[str]) -> dict[str, dict[str, str]]:
-    names = set(attributes) - set(LINE_COLUMNS)
+    names = set(attributes)
     if unknown := sorted(names - ATTRIBUTES):
-        valid = ", ".join(sorted({*ATTRIBUTES, *LINE_COLUMNS}))
-        raise ValueError(f"Unknown attribute {unknown[0]!r}. Valid attributes: {valid}")
+        raise ValueError(f"Unknown attribute {unknown[0]!r}. Valid attributes: {', '.join(sorted(ATTRIBUTES))}")
     chosen = {
         branch_name: {name: column for name, column in branch.attributes.items() if name in names}
         for branch_name, branch in BRANCHES.items()

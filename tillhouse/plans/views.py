@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import splittable_join
 from tillhouse.plans import notes
-from tillhouse.plans.metrics import from_totals, summarize, summed_totals
+from tillhouse.plans.dimensions import with_place
+from tillhouse.plans.metrics import from_totals, inputs_of, line_totals, summarize, summed_totals
 from tillhouse.plans.star import Star
 from tillhouse.plans.tables import DIM_NOTES
 
@@ -60,7 +61,8 @@ def product_category_performance(star: Star) -> DataFrame:
 
 def seller_performance(star: Star) -> DataFrame:
     """Figures per seller. An order counts for each of its sellers."""
-    return summarize(star, _PERFORMANCE, SELLER)
+    figures = summarize(star, _PERFORMANCE, ["seller_id"])
+    return figures.join(star.parties("seller"), "seller_id").select(*SELLER, *_PERFORMANCE)
 
 
 def delivery_performance(star: Star) -> DataFrame:
@@ -82,13 +84,17 @@ def payment_analysis(star: Star) -> DataFrame:
 
 
 def geographic_revenue(star: Star) -> DataFrame:
-    """Figures per customer location. Customers without a place share one row per city, with no zip or coordinates."""
-    place = {
-        "customer_geolocation_zip": "customer_zip_code_prefix",
-        "customer_latitude": "latitude",
-        "customer_longitude": "longitude",
-    }
-    return summarize(star, _PERFORMANCE, ("customer_state", "customer_city", *place)).withColumnsRenamed(place)
+    """Figures per customer location. Customers without a place share one row per city, with no zip or coordinates.
+
+    Lines are totalled per address first, so a place is looked up once per address and not once per line.
+    """
+    town, zip_code = ("customer_state", "customer_city"), "customer_zip_code_prefix"
+    lines = star.lines(*town, zip_code, *inputs_of(_PERFORMANCE))
+    addresses = lines.groupBy(*town, zip_code).agg(*line_totals(_PERFORMANCE))
+    place = {"place_zip": "zip_code_prefix", "latitude": "latitude", "longitude": "longitude"}
+    placed = with_place(addresses, "customer", star.table("dim_geolocation"), **place)
+    locations = placed.groupBy(*town, *place).agg(*summed_totals(_PERFORMANCE))
+    return from_totals(locations, _PERFORMANCE, (*town, f"place_zip AS {zip_code}", "latitude", "longitude"))
 
 
 def state_rollup(locations: DataFrame) -> DataFrame:

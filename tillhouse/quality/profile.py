@@ -40,7 +40,7 @@ def write_sections(change: Transaction, exports: Exports, sections: Sequence[str
     """Store each section of the profile as a table of its name, and all of them as one text report."""
 
     def stored(section: str) -> list[str]:
-        size = change.write(section, SECTIONS[section](exports)).figures["rows"]
+        size = change.write(section, SECTIONS[section](exports))["rows"]
         table = change.read(section)
         shown = table.orderBy(table.columns[0]) if section == "profile_distributions" else table
         return [f"## {section} ({size} rows)", *text_table(table.columns, shown.take(ROWS_IN_TEXT)), ""]

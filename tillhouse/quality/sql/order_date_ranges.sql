@@ -1,6 +1,18 @@
 -- The range of each order timestamp.
-SELECT column_name, min(moment) AS earliest, max(moment) AS latest, count(*) - count(moment) AS missing_count
-FROM raw_orders UNPIVOT INCLUDE NULLS (moment FOR column_name IN (
-    order_purchase_timestamp, order_approved_at, order_delivered_carrier_date, order_delivered_customer_date,
-    order_estimated_delivery_date))
-GROUP BY 1
+WITH ranges(column_name, earliest, latest, missing_count) AS (
+    SELECT 'order_purchase_timestamp', min(t), max(t), count(*) - count(t)
+    FROM (SELECT order_purchase_timestamp AS t FROM raw_orders)
+    UNION ALL
+    SELECT 'order_approved_at', min(t), max(t), count(*) - count(t)
+    FROM (SELECT order_approved_at AS t FROM raw_orders)
+    UNION ALL
+    SELECT 'order_delivered_carrier_date', min(t), max(t), count(*) - count(t)
+    FROM (SELECT order_delivered_carrier_date AS t FROM raw_orders)
+    UNION ALL
+    SELECT 'order_delivered_customer_date', min(t), max(t), count(*) - count(t)
+    FROM (SELECT order_delivered_customer_date AS t FROM raw_orders)
+    UNION ALL
+    SELECT 'order_estimated_delivery_date', min(t), max(t), count(*) - count(t)
+    FROM (SELECT order_estimated_delivery_date AS t FROM raw_orders)
+)
+SELECT * FROM ranges

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,15 +17,21 @@ T = TypeVar("T")
 R = TypeVar("R")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-FORCE_SKEW_JOIN = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 CONCURRENT_JOBS = 8
 
+JOIN_SETTINGS = {
+    # Split a hot join key even where the next step groups by that key and so needs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash instead of sorting both sides, but only if every partition of one side measures less than this.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+}
+
 DEFAULT_SETTINGS = {
+    **JOIN_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    FORCE_SKEW_JOIN: "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load runs several hundred distinct stages; the default cache of 100 would compile them again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -39,10 +45,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Have Spark split a hot join key even where the next step groups by it, unless the user has chosen otherwise."""
-    if spark.conf.get(FORCE_SKEW_JOIN, None) is None:
-        spark.conf.set(FORCE_SKEW_JOIN, "true")
+def tune_joins(spark: SparkSession) -> None:
+    """Apply those of the `JOIN_SETTINGS` that the session's owner hasn't chosen a value for."""
+    for name, value in JOIN_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,7 +67,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder in the shared one. It lasts until the application ends."""
-    return Folder(spark, shared_folder(spark)).make_temporary(f"{label}-{uuid.uuid4().hex}")
+    return Folder(spark, shared_folder(spark)).make_temporary(label)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -69,6 +76,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `checkpoint`, for wide rows that are read in parts: they are kept in columns, and only during the block."""
+    spark = rows.sparkSession
+    with Folder(spark, shared_folder(spark)).working_folder() as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def concurrently(spark: SparkSession, work: Callable[[T], R], subjects: Iterable[T]) -> list[R]:
     """Submit independent Spark jobs side by side, so that the tail of one doesn't leave the cluster idle.
 

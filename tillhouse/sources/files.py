@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,13 +46,22 @@ class Folder:
             raise FileExistsError(self.path(name))
         return self.path(name)
 
-    def make_temporary(self, name: str) -> str:
+    def make_temporary(self, label: str) -> str:
         """Make a new subfolder that is removed when the application ends, and return its path."""
-        if self.exists(name):
-            raise FileExistsError(self.path(name))
+        name = f"{label}-{uuid.uuid4().hex}"
         self._system.mkdirs(self._entry(name))
         self._system.deleteOnExit(self._entry(name))
         return self.path(name)
 
+    @contextmanager
+    def working_folder(self) -> Iterator[str]:
+        """Make a new subfolder for the duration of a block, and give its path."""
+        name = f"working-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._entry(name))
+        try:
+            yield self.path(name)
+        finally:
+            self._system.delete(self._entry(name), True)
+
     def _entry(self, name: str):
         return self._new_path(self.path(name))

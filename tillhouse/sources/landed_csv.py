@@ -44,7 +44,8 @@ def read_records(files: DataFrame, dataset: str) -> DataFrame:
         "transform(required, name -> int(array_position(header, name)) - 1) AS places",
         "IF(size(absent) = 0, records, NULL) AS records",
     )
-    records = opened.selectExpr("file_id", "received_at", "places", "posexplode(records) AS (record_no, record)")
+    # For an inner explode Spark would add a filter on the records, and parse each file once more to apply it.
+    records = opened.selectExpr("file_id", "received_at", "places", "posexplode_outer(records) AS (record_no, record)")
     # Finding the records of a file takes one task. Splitting and typing them, the larger part, is shared by all.
     spread = records.filter("record_no > 0").repartition("file_id", "record_no")
     split = spread.withColumn("values", _split_record(F.col("record")))

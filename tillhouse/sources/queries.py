@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.landed_files import screen_landed_files
+from tillhouse.plans.fact import LINE_KEY
 from tillhouse.plans.star import RawStar
 from tillhouse.session import scratch_folder
 from tillhouse.sources import landed_csv
@@ -36,20 +37,10 @@ def ingest_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the order lines as JSON Lines, and return what the files hold."""
-    lines = RawStar(Exports(spark, data_dir)).lines()
-    extract = lines.selectExpr(
-        "order_id",
-        "order_item_id",
-        "order_status",
-        "date(order_purchase_timestamp) AS purchase_date",
-        "order_purchase_timestamp",
-        "order_delivered_customer_date",
-        "product_revenue",
-        "freight_value",
-        "total_item_value",
-        "delay_days",
-        "is_late",
-    )
+    times = ["order_purchase_timestamp", "order_delivered_customer_date"]
+    measures = ["product_revenue", "freight_value", "total_item_value", "delay_days", "is_late"]
+    lines = RawStar(Exports(spark, data_dir)).lines("order_status", *times, *measures)
+    extract = lines.selectExpr(*LINE_KEY, "order_status", f"date({times[0]}) AS purchase_date", *times, *measures)
     folder = scratch_folder(spark, "export")
     write_json_lines(extract, folder)
     return read_json_lines(spark, folder)

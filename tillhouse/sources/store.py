@@ -15,7 +15,7 @@ import posixpath
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -38,13 +38,6 @@ class ConcurrentLoadError(RuntimeError):
     """Another load committed first. Nothing of this one is visible, and it can be run again."""
 
 
-class Written(NamedTuple):
-    """The folder that a write made, and the figures observed on its rows."""
-
-    path: str
-    figures: dict[str, Any]
-
-
 class Snapshot:
     """The tables and the jobs' progress marks as of one commit."""
 
@@ -81,11 +74,11 @@ class Transaction(Snapshot):
         beside: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         observe: Mapping[str, str] | None = None,
-    ) -> Written:
+    ) -> dict[str, Any]:
         """Make the table consist of `rows` and of those of its present paths that are named in `beside`.
 
-        `observe` names SQL aggregates to take in passing. The figure `rows` is always there. Columns whose names
-        start with an underscore are there to be observed, and aren't stored.
+        Returns the number of `rows`, and the SQL aggregates named in `observe`, which are taken in passing. Columns
+        whose names start with an underscore are there to be observed, and aren't stored.
         """
         observation = Observation()
         figures = {"rows": "count(1)", **(observe or {})}
@@ -93,26 +86,25 @@ class Transaction(Snapshot):
         rows = rows.drop(*(column for column in rows.columns if column.startswith("_")))
         path = f"{_WRITE}={self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
         rows.write.partitionBy(*partition_by).parquet(self.warehouse.folder.path(f"{table}/{path}"))
-        written = Written(path, observation.get)
+        seen = observation.get
         # Rows replaced in a partial rewrite aren't subtracted, so this is an upper bound.
-        row_bound = written.figures["rows"] + (self.tables[table]["row_bound"] if beside else 0)
+        row_bound = seen["rows"] + (self.tables[table]["row_bound"] if beside else 0)
         self.tables[table] = {"schema": rows.schema.jsonValue(), "paths": [*beside, path], "row_bound": row_bound}
-        return written
+        return seen
 
-    def append(self, table: str, rows: DataFrame, **options) -> Written:
+    def append(self, table: str, rows: DataFrame, **options) -> dict[str, Any]:
         """Add rows to a table, creating it if need be."""
         return self.write(table, rows, beside=self.tables[table]["paths"] if self.has(table) else (), **options)
 
+    def is_small(self, table: str) -> bool:
+        return self.tables[table]["row_bound"] <= self.warehouse.small_table_rows
+
     def split(self, table: str, keys: DataFrame) -> tuple[DataFrame | None, list[str]]:
-        """The rows to rewrite for a change to `keys`, if any, and the paths that can stay as they are.
+        """The rows of the files that hold any of the `keys`, if there are such files, and the paths of the rest.
 
         Only key columns are scanned to find the affected files, and only their names are collected.
         """
-        if not self.has(table):
-            return None, []
         stored = self.read(table)
-        if self.tables[table]["row_bound"] <= self.warehouse.small_table_rows:
-            return stored, []
         located = stored.select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "left_semi")
         affected = {_within_table(row.file_path) for row in located.select("file_path").distinct().collect()}
         if not affected:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from tillhouse.jobs.facts import parents_for, upsert_lines
 from tillhouse.jobs.summaries import DAILY_REVENUE, refresh_summary
 from tillhouse.operators.joins import require_unique
-from tillhouse.plans.fact import order_lines, screened_items
-from tillhouse.session import together
+from tillhouse.plans.fact import lines_of, rejects_of, sifted_items
+from tillhouse.session import staged, together
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.schemas import LINE_NO
 from tillhouse.sources.store import Transaction
@@ -28,11 +28,12 @@ def fact_job(exports: Exports) -> StreamJob:
 
     def apply(change: Transaction, items: DataFrame, load_time: datetime) -> None:
         parents = parents_for(change, exports, exports["raw_orders"])
-        together(
-            change.spark,
-            lambda: upsert_lines(change, order_lines(items, parents), load_time, rank=LINE_NO),
-            lambda: change.append(REJECTED_ITEMS, screened_items(items, parents).filter("reason IS NOT NULL")),
-        )
+        with staged(sifted_items(items, parents)) as sifted:
+            together(
+                change.spark,
+                lambda: upsert_lines(change, lines_of(sifted), load_time, rank=LINE_NO),
+                lambda: change.append(REJECTED_ITEMS, rejects_of(sifted)),
+            )
 
     return StreamJob("fact", "raw_order_items", apply)
 

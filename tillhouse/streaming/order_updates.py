@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.jobs.summaries import one_of_dates
+from tillhouse.functions.dates import distinct_days, one_of_dates, parse_days
 from tillhouse.jobs.upsert import upsert
 from tillhouse.operators.constraints import Table
 from tillhouse.plans.order_states import IS_LATE, IS_OVERDUE, UPDATE_RANK, latest_states
@@ -43,11 +43,10 @@ def _apply_alerts(change: Transaction, updates: DataFrame, load_time: datetime)
         f"IF({IS_LATE}, order_id, NULL) AS late_order",
         f"IF({IS_OVERDUE}, order_id, NULL) AS overdue_order",
     )
-    seen_days = {"days": "array_join(collect_set(string(export_date)), ' ')"}
-    days = change.append(ALERT_SIGNALS, signals, observe=seen_days).figures["days"].split()
+    days = parse_days(change.append(ALERT_SIGNALS, signals, observe={"days": distinct_days("export_date")})["days"])
     counts = (
         change.read(ALERT_SIGNALS)
-        .filter(one_of_dates("export_date", map(date.fromisoformat, days)))
+        .filter(one_of_dates("export_date", days))
         .groupBy("export_date")
         .agg(
             F.expr("count(DISTINCT update_id) AS update_count"),

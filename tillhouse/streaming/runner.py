@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.session import scratch_folder, split_skewed_joins
+from tillhouse.session import scratch_folder, tune_joins
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.schemas import INPUT_SCHEMAS
 from tillhouse.sources.store import Transaction, Warehouse
@@ -49,7 +49,7 @@ def start(warehouse: Warehouse, job: StreamJob, rows: DataFrame, every: str | No
 
     The stream's checkpoint lies in the warehouse, so that batch ids and tables always belong together.
     """
-    split_skewed_joins(warehouse.spark)
+    tune_joins(warehouse.spark)
     return (
         rows.writeStream.foreachBatch(lambda batch, batch_id: apply_once(warehouse, job, batch, batch_id))
         .option("checkpointLocation", warehouse.folder.path(f"_streams/{job.name}"))
