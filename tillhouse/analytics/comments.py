@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.clustering import LDA
+import numpy as np
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -25,12 +26,18 @@ CHANCE_LEVEL = 1.5
 THEME_WORD_LEVEL = 2
 THEME_VOCABULARY = 50_000
 THEME_PASSES = 15
-WORDS_PER_THEME = 6
+FEWEST_WORDS_PER_THEME = 20
+WORDS_IN_LABEL = 6
 
-_THEME_COLUMNS = (
-    "product_category_name_english string, theme_no int, theme_words string, complaint_count bigint, "
-    "theme_complaints double, theme_weight double, late_share double"
-)
+_THEME_COLUMNS = {
+    "product_category_name_english": "string",
+    "theme_no": "int",
+    "theme_words": "string",
+    "complaint_count": "bigint",
+    "theme_complaints": "double",
+    "theme_weight": "double",
+    "late_share": "double",
+}
 
 
 def commented(reviews: DataFrame) -> DataFrame:
@@ -81,7 +88,7 @@ def spot_low_reviews(reviews: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
-def complaint_themes(star: Star, themes: int = 5, seed: int = 0) -> DataFrame:
+def complaint_themes(star: Star, most_themes: int = 8, seed: int = 0) -> DataFrame:
     """The themes of low-scored comments, and their weight in each category.
 
     Themes are topics (LDA) over the words that set complaints apart, so greetings and filler form none. A complaint
@@ -90,25 +97,23 @@ def complaint_themes(star: Star, themes: int = 5, seed: int = 0) -> DataFrame:
     `complaint_count`, and `late_share` tells how much of them came with a late delivery.
     """
     comments = checkpoint(commented(star.table("dim_review")))
-    marking = word_leanings(comments).selectExpr("*", "leaning / error AS level")
-    marking = marking.filter(f"in_low > 1 AND level >= {THEME_WORD_LEVEL}").orderBy(*ordering(["level"], ["word"]))
-    vocabulary = [row.word for row in marking.limit(THEME_VOCABULARY).select("word").collect()]
+    vocabulary = _complaint_words(comments)
     if not vocabulary:
-        return small_frame(comments.sparkSession, [], _THEME_COLUMNS)
+        return small_frame(comments.sparkSession, [], ", ".join(map(" ".join, _THEME_COLUMNS.items())))
 
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
     low = vectorizer.transform(comments.filter("is_low")).select("order_id", "features")
+    themes = max(2, min(most_themes, len(vocabulary) // FEWEST_WORDS_PER_THEME))
     model = LDA(k=themes, maxIter=THEME_PASSES, subsamplingRate=1.0, learningOffset=1.0, seed=seed).fit(low)
-    topics = sorted(model.describeTopics(WORDS_PER_THEME).collect())
-    labels = F.lit([", ".join(vocabulary[index] for index in topic.termIndices) for topic in topics])
-    mixtures = checkpoint(model.transform(low).select("order_id", vector_to_array("topicDistribution").alias("parts")))
+    parts = vector_to_array("topicDistribution").alias("parts")
+    mixtures = checkpoint(model.transform(low).select("order_id", parts)).filter("array_max(parts) > 0")
 
     category = "product_category_name_english"
     bought = star.lines(category, "is_late").drop("order_item_id").distinct()
-    complaints = lookup(bought, mixtures.filter("array_max(parts) > 0"), "order_id", "inner")
     weighed = (
-        complaints.selectExpr(category, "is_late", "posexplode(parts) AS (theme, part)")
-        .groupBy(category, "theme")
+        lookup(bought, mixtures, "order_id", "inner")
+        .selectExpr(category, "is_late", "posexplode(parts) AS (theme, part)")
+        .groupBy(category, F.expr("theme + 1 AS theme_no"))
         .agg(
             F.expr("count(1) AS complaint_count"),
             F.expr("sum(part) AS theme_complaints"),
@@ -116,6 +121,19 @@ def complaint_themes(star: Star, themes: int = 5, seed: int = 0) -> DataFrame:
             F.expr("try_divide(sum(IF(is_late, part, 0)), sum(part)) AS late_share"),
         )
     )
-    return weighed.withColumn("theme_words", F.get(labels, "theme")).selectExpr(
-        category, "theme + 1 AS theme_no", "theme_words", "complaint_count", "theme_complaints", "theme_weight", "late_share"
-    )
+    label = F.element_at(F.lit(_theme_labels(model, vocabulary)), F.col("theme_no"))
+    return weighed.withColumn("theme_words", label).select(*_THEME_COLUMNS)
+
+
+def _complaint_words(comments: DataFrame) -> list[str]:
+    levels = word_leanings(comments).selectExpr("*", "leaning / error AS level")
+    marking = levels.filter(f"in_low > 1 AND level >= {THEME_WORD_LEVEL}").orderBy(*ordering(["level"], ["word"]))
+    return [row.word for row in marking.limit(THEME_VOCABULARY).select("word").collect()]
+
+
+def _theme_labels(model: LDAModel, vocabulary: list[str]) -> list[str]:
+    """Name each theme by the words that it uses most beyond what any other theme does."""
+    usage = model.topicsMatrix().toArray()
+    usage = usage / usage.sum(axis=0)
+    leads = [usage[:, theme] - np.delete(usage, theme, axis=1).max(axis=1) for theme in range(usage.shape[1])]
+    return [", ".join(vocabulary[word] for word in np.argsort(-lead)[:WORDS_IN_LABEL]) for lead in leads]

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.frames import quoted
-from tillhouse.session import tune_joins
+from tillhouse.session import split_skewed_joins
 
 BROADCAST_BYTES = 64 << 20
 
@@ -30,12 +30,12 @@ def splittable_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
 
     No side is hinted: Spark broadcasts one if it measures small, and otherwise shuffles both and splits oversized
     partitions. It can only split a join that reads both sides straight from a shuffle, which a table that was just
-    grouped by the key wouldn't get. So the table's key is restated as an expression, at the price of one more
-    shuffle of the smaller side.
+    grouped by the key wouldn't get. So the table's key is restated as an expression that the optimizer doesn't see
+    through, at the price of one more shuffle of the smaller side.
     """
-    tune_joins(rows.sparkSession)
+    split_skewed_joins(rows.sparkSession)
     restated = [
-        f"IF({name} IS NULL, NULL, {name}) AS {name}" if column in keys else name
+        f"greatest({name}, {name}) AS {name}" if column in keys else name
         for column, name in zip(table.columns, map(quoted, table.columns))
     ]
     return rows.join(table.selectExpr(*restated), list(keys), how)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.operators.joins import lookup, require_unique
 from tillhouse.plans import dimensions
-from tillhouse.plans.fact import LINE_COLUMNS, Parents, order_lines
+from tillhouse.plans.fact import LINE_COLUMNS, LINE_KEY, Parents, order_lines
 from tillhouse.plans.notes import note_dimension
 from tillhouse.plans.tables import DATE_ROLES, FACT, TABLES
 from tillhouse.sources.exports import Exports

@@ -50,7 +50,8 @@ def _parsed(spark: SparkSession, query: str):
         plan = spark._jsparkSession.sessionState().sqlParser().parseQuery(query)
     except ParseException as error:
         raise RefusedStatementError(f"Only a single read-only query is accepted: {error.getMessage()}") from error
-    if _RUNS_CODE.search(plan.treeString()):
+    unabridged = plan.treeString(True, False, 2**31 - 1, False, False)
+    if _RUNS_CODE.search(unabridged):
         raise RefusedStatementError("A query may not run scripts or call JVM methods.")
     while plan.nodeName() == "UnresolvedWith":
         plan = plan.child()
