@@ -165,6 +165,15 @@ class TestComments:
         torn, torn_too, lovely, unheard, wordless = (probability for _, _, probability in scored)
         assert torn == torn_too > unheard == wordless == 0.5 > lovely
 
+    @pytest.mark.parametrize("score", [1, 5, None])
+    def test_without_both_labels_all_reviews_score_alike(self, spark, score):
+        # The comments are made up for the test.
+        past = {"created": "2022-12-31", "review_score": score, "review_comment_message": "torn"}
+        reviews = [*[past] * 50, *({"order_id": text, "review_comment_message": text} for text in ("torn", "lovely"))]
+        scored = comments.spot_low_reviews(frame(spark, "raw_order_reviews", reviews), DEFAULT_CUTOFF)
+        torn, lovely = values(scored, "low_probability")
+        assert 0 < torn == lovely < 1
+
     def test_planted_themes_are_found_in_their_categories(self, spark, tmp_path):
         # The comments are made up for the test: buyers of each category complain in words of their own.
         chance = random.Random(5)

@@ -11,7 +11,7 @@ from tillhouse.functions.parsing import NULL_TOKENS
 from tillhouse.jobs import facts, feeds, full_load, landed_files, summaries
 from tillhouse.jobs.dimensions import DIMENSION_FINDINGS, upsert_dimensions
 from tillhouse.jobs.full_load import ValidationFailedError, run_load
-from tillhouse.jobs.upsert import compact, upsert
+from tillhouse.jobs.upsert import upsert
 from tillhouse.operators import joins
 from tillhouse.operators.constraints import Table
 from tillhouse.plans import notes
@@ -182,7 +182,7 @@ class TestUpsert:
             assert len(set(keys.values())) == len(keys)
 
         with warehouse.transaction() as change:
-            compact(change, self.TABLE)
+            change.compact("things")
         assert values(warehouse.read("things")) == values(stored)
         assert len(warehouse.read("things").inputFiles()) == 3
 

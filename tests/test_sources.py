@@ -187,6 +187,21 @@ class TestStore:
         assert reopened.version() == 6
         assert values(reopened.snapshot(2).read("a")) == [0, 1]
 
+    def test_appended_rows_may_have_other_columns(self, spark, warehouse):
+        with warehouse.transaction() as change:
+            change.append("a", spark.sql("SELECT 1 AS x, 2 AS y"))
+            change.append("a", spark.sql("SELECT 3 AS z, 4 AS x"))
+        assert values(warehouse.read("a")) == [(1, 2, None), (4, None, 3)]
+
+    def test_only_folders_that_nobody_needs_are_listed_as_unused(self, spark, warehouse):
+        for _ in range(3):
+            with warehouse.transaction() as change:
+                change.write("a", spark.range(1))
+        with warehouse.transaction() as running:
+            running.write("a", spark.range(1))
+            (first_folder,) = warehouse.snapshot(1).tables["a"].paths
+            assert warehouse.unused_folders(commits_kept=2) == [warehouse.folder.path(f"a/{first_folder}")]
+
     def test_the_slower_of_two_writers_fails(self, spark, warehouse):
         with pytest.raises(ConcurrentLoadError), warehouse.transaction() as slow:
             slow.write("a", spark.range(1))

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
-import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,6 @@ from tillhouse.functions.dates import wall_clock
 from tillhouse.functions.text import strip, words
 from tillhouse.operators.frames import small_frame
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ranking import ordering
 from tillhouse.plans.star import Star
 from tillhouse.session import checkpoint
 
@@ -24,7 +22,7 @@ CHANCE_LEVEL = 1.5
 
 # Themes are made of the words that mark complaints by at least this many standard errors.
 THEME_WORD_LEVEL = 2
-THEME_VOCABULARY = 50_000
+MOST_WORD_SLOTS = 1 << 18
 THEME_PASSES = 15
 FEWEST_WORDS_PER_THEME = 20
 WORDS_IN_LABEL = 6
@@ -51,14 +49,17 @@ def commented(reviews: DataFrame) -> DataFrame:
 
 
 def word_leanings(comments: DataFrame) -> DataFrame:
-    """Per `word` of the labelled comments: the log of how much likelier a low review is to use it, and its `error`."""
+    """Per `word` of the labelled comments: the log of how much likelier a low review is to use it, and its `error`.
+
+    Both are null unless there are reviews of both kinds.
+    """
     labelled = comments.filter("is_low IS NOT NULL")
-    low_share = labelled.selectExpr("(count_if(is_low) + 1) / (count(1) + 2)").scalar()
+    low_share = labelled.selectExpr("avg(int(is_low))").scalar()
     counts = (
         labelled.selectExpr("is_low", "explode(array_distinct(words)) AS word")
         .groupBy("word")
         .agg(F.expr("count_if(is_low) AS in_low"), F.expr("count_if(NOT is_low) AS in_others"))
-        .withColumn("share", low_share)
+        .withColumn("share", F.nullif(F.nullif(low_share, F.lit(0.0)), F.lit(1.0)))
     )
     # Every word gets one more use, divided as the reviews are, so that no count is zero.
     return counts.selectExpr(
@@ -97,23 +98,22 @@ def complaint_themes(star: Star, most_themes: int = 8, seed: int = 0) -> DataFra
     `complaint_count`, and `late_share` tells how much of them came with a late delivery.
     """
     comments = checkpoint(commented(star.table("dim_review")))
-    vocabulary = _complaint_words(comments)
-    if not vocabulary:
+    marking = checkpoint(word_leanings(comments).filter(f"in_low > 1 AND leaning >= {THEME_WORD_LEVEL} * error"))
+    vocabulary_size = marking.count()
+    if not vocabulary_size:
         return small_frame(comments.sparkSession, [], ", ".join(map(" ".join, _THEME_COLUMNS.items())))
 
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    low = vectorizer.transform(comments.filter("is_low")).select("order_id", "features")
-    themes = max(2, min(most_themes, len(vocabulary) // FEWEST_WORDS_PER_THEME))
-    model = LDA(k=themes, maxIter=THEME_PASSES, subsamplingRate=1.0, learningOffset=1.0, seed=seed).fit(low)
-    parts = vector_to_array("topicDistribution").alias("parts")
-    mixtures = checkpoint(model.transform(low).select("order_id", parts)).filter("array_max(parts) > 0")
+    used = comments.filter("is_low").selectExpr("order_id", "explode(array_distinct(words)) AS word")
+    complaints = lookup(used, marking, "word", "left_semi").groupBy("order_id").agg(F.expr("collect_list(word) AS words"))
+    themes = max(2, min(most_themes, vocabulary_size // FEWEST_WORDS_PER_THEME))
+    mixtures = _with_theme_parts(complaints, themes, min(32 * vocabulary_size, MOST_WORD_SLOTS), seed)
 
     category = "product_category_name_english"
     bought = star.lines(category, "is_late").drop("order_item_id").distinct()
     weighed = (
         lookup(bought, mixtures, "order_id", "inner")
         .selectExpr(category, "is_late", "posexplode(parts) AS (theme, part)")
-        .groupBy(category, F.expr("theme + 1 AS theme_no"))
+        .groupBy(category, "theme")
         .agg(
             F.expr("count(1) AS complaint_count"),
             F.expr("sum(part) AS theme_complaints"),
@@ -121,19 +121,24 @@ def complaint_themes(star: Star, most_themes: int = 8, seed: int = 0) -> DataFra
             F.expr("try_divide(sum(IF(is_late, part, 0)), sum(part)) AS late_share"),
         )
     )
-    label = F.element_at(F.lit(_theme_labels(model, vocabulary)), F.col("theme_no"))
-    return weighed.withColumn("theme_words", label).select(*_THEME_COLUMNS)
+    labelled = lookup(weighed, _theme_labels(mixtures), "theme")
+    return labelled.withColumn("theme_no", F.expr("theme + 1")).select(*_THEME_COLUMNS)
 
 
-def _complaint_words(comments: DataFrame) -> list[str]:
-    levels = word_leanings(comments).selectExpr("*", "leaning / error AS level")
-    marking = levels.filter(f"in_low > 1 AND level >= {THEME_WORD_LEVEL}").orderBy(*ordering(["level"], ["word"]))
-    return [row.word for row in marking.limit(THEME_VOCABULARY).select("word").collect()]
+def _with_theme_parts(complaints: DataFrame, themes: int, slots: int, seed: int) -> DataFrame:
+    """Add each complaint's `parts` in the themes. Words are hashed to slots, so the model has a fixed size."""
+    hashed = checkpoint(HashingTF(inputCol="words", outputCol="features", numFeatures=slots).transform(complaints))
+    # Most slots are empty, so their prior must be small for the words to outweigh it.
+    priors = {"topicConcentration": 10 / slots, "learningOffset": 1.0}
+    model = LDA(k=themes, maxIter=THEME_PASSES, subsamplingRate=1.0, seed=seed, **priors).fit(hashed)
+    parts = vector_to_array("topicDistribution").alias("parts")
+    return checkpoint(model.transform(hashed).select("order_id", "words", parts))
 
 
-def _theme_labels(model: LDAModel, vocabulary: list[str]) -> list[str]:
-    """Name each theme by the words that it uses most beyond what any other theme does."""
-    usage = model.topicsMatrix().toArray()
-    usage = usage / usage.sum(axis=0)
-    leads = [usage[:, theme] - np.delete(usage, theme, axis=1).max(axis=1) for theme in range(usage.shape[1])]
-    return [", ".join(vocabulary[word] for word in np.argsort(-lead)[:WORDS_IN_LABEL]) for lead in leads]
+def _theme_labels(mixtures: DataFrame) -> DataFrame:
+    """Name each theme by the words whose use within it most exceeds their use outside it."""
+    uses = mixtures.selectExpr("explode(words) AS word", "parts").selectExpr("word", "posexplode(parts) AS (theme, part)")
+    leads = uses.groupBy("theme", "word").agg(F.expr("sum(2 * part - 1) AS lead"))
+    placed = leads.selectExpr("*", "row_number() OVER (PARTITION BY theme ORDER BY lead DESC, word) AS place")
+    label = "array_join(sort_array(collect_list(struct(place, word))).word, ', ') AS theme_words"
+    return placed.filter(f"place <= {WORDS_IN_LABEL}").groupBy("theme").agg(F.expr(label))

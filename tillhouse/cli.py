@@ -19,10 +19,10 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs import facts, full_load, landed_files, summaries, upsert
+from tillhouse.jobs import facts, full_load, landed_files, summaries
 from tillhouse.plans import metrics
 from tillhouse.plans.star import StoredStar
-from tillhouse.plans.tables import DATE_ROLES, TABLES
+from tillhouse.plans.tables import DATE_ROLES
 from tillhouse.quality.audit import audit
 from tillhouse.quality.validation import Expectations
 from tillhouse.serving import adhoc, catalog, suite
@@ -95,7 +95,12 @@ def _stream(warehouse: Warehouse, options: Namespace) -> None:
 def _compact(warehouse: Warehouse, options: Namespace) -> None:
     """Rewrite a table into well-sized files."""
     with warehouse.transaction() as change:
-        upsert.compact(change, TABLES[options.table])
+        change.compact(options.table)
+
+
+def _unused(warehouse: Warehouse, options: Namespace) -> None:
+    """List the folders that recent commits don't need. Nothing is removed."""
+    _print({"folder": folder} for folder in warehouse.unused_folders(options.commits_kept))
 
 
 def _audit(warehouse: Warehouse, _: Namespace) -> int:
@@ -184,7 +189,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("landing")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--every", help="keep running with this interval, such as '1 minute'")
-    command("compact", _compact).add_argument("table", choices=TABLES)
+    command("compact", _compact).add_argument("table")
+    command("unused", _unused).add_argument("--commits-kept", type=int, default=10)
 
     command("audit", _audit)
     command("questions", _questions).add_argument("--suite", help="a TOML, JSON or YAML file")

@@ -6,7 +6,7 @@ Arguments are column names or SQL expressions.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,17 +49,18 @@ def elapsed_days(start: str, end: str) -> Column:
 
 
 def distinct_days(*timestamps: str, where: str = "true") -> str:
-    """A SQL aggregate: the dates on which the timestamps lie, as text for `parse_days`. The calendar bounds its size."""
+    """A SQL aggregate: the ISO dates on which the timestamps lie, joined by spaces. The calendar bounds its size."""
     sets = ", ".join(f"collect_set(IF({where}, date({timestamp}), NULL))" for timestamp in timestamps)
     return f"array_join(CAST(concat({sets}) AS array<string>), ' ')"
 
 
-def parse_days(listed: str) -> frozenset[date]:
-    return frozenset(map(date.fromisoformat, listed.split()))
+def months_of(days: Iterable[str]) -> set[str]:
+    """The first days of the months of ISO dates."""
+    return {f"{day[:-2]}01" for day in days}
 
 
-def one_of_dates(column: str, days: Iterable[date]) -> str:
-    """A SQL condition with the dates as literals, so that it prunes partitions when the scan is planned."""
+def one_of_dates(column: str, days: Iterable[str]) -> str:
+    """A SQL condition with ISO dates as literals, so that it prunes partitions when the scan is planned."""
     listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
     return f"{column} IN ({listed})" if listed else "false"
 

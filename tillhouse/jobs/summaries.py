@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.dates import calendar_parts, one_of_dates
+from tillhouse.functions.dates import calendar_parts, months_of, one_of_dates
 from tillhouse.plans.metrics import aggregate
 from tillhouse.plans.tables import FACT
 from tillhouse.plans.views import REVENUE, VOLUME
@@ -40,11 +38,10 @@ MONTHLY_REVENUE = Summary(
 SUMMARIES = {summary.name: summary for summary in (DAILY_REVENUE, MONTHLY_REVENUE)}
 
 
-def mark_stale(change: Transaction, days: Iterable[date]) -> None:
+def mark_stale(change: Transaction, days: frozenset[str]) -> None:
     """Note for each stored summary that lines of these days changed. The note is committed with the lines."""
-    changed = {day.isoformat() for day in days}
     for name in filter(change.has, SUMMARIES):
-        change.progress[_stale(name)] = sorted(changed.union(change.progress.get(_stale(name), [])))
+        change.progress[_stale(name)] = sorted(days.union(change.progress.get(_stale(name), [])))
 
 
 def refresh_summary(change: Transaction, summary: Summary) -> None:
@@ -56,10 +53,10 @@ def refresh_summary(change: Transaction, summary: Summary) -> None:
     if not change.has(summary.name):
         change.write(summary.name, summary.of(lines).selectExpr("*", "false AS touched"))
         return
-    days = {date.fromisoformat(day) for day in change.progress.pop(_stale(summary.name), [])}
+    days = change.progress.pop(_stale(summary.name), [])
     if not days:
         return
-    months = {day.replace(day=1) for day in days}
+    months = months_of(days)
     is_stale = one_of_dates(summary.column, months if summary.is_monthly else days)
     fresh = summary.of(lines.filter(one_of_dates("purchase_month", months))).filter(is_stale)
     unchanged = change.read(summary.name).filter(f"NOT {is_stale}").drop("touched")
@@ -69,9 +66,10 @@ def refresh_summary(change: Transaction, summary: Summary) -> None:
 def latest_month_by_day(snapshot: Snapshot) -> DataFrame:
     """Daily figures of the latest purchase month, read from that month's files and three of their columns."""
     lines = snapshot.read(FACT.name)
-    latest = lines.selectExpr("max(purchase_month)").first()[0]
+    (latest,) = lines.selectExpr("string(max(purchase_month))").first()
+    in_month = lines.filter(one_of_dates("purchase_month", [latest] if latest else []))
     measures = ("total_revenue", *VOLUME, "average_order_value")
-    days = DAILY_REVENUE._replace(measures=measures).of(lines.filter(one_of_dates("purchase_month", filter(None, [latest]))))
+    days = DAILY_REVENUE._replace(measures=measures).of(in_month)
     return days.select("purchase_date", calendar_parts("purchase_date")["is_weekend"].alias("is_weekend"), *measures)
 
 

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import date, datetime
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import distinct_days, parse_days, wall_clock
+from tillhouse.functions.dates import distinct_days, wall_clock
 from tillhouse.operators.constraints import Table
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import fits_broadcast
@@ -24,7 +24,7 @@ class Upserted(NamedTuple):
 
     inserted: int
     updated: int
-    days: frozenset[date] = frozenset()
+    days: frozenset[str] = frozenset()
 
 
 def upsert(
@@ -42,7 +42,7 @@ def upsert(
 
     New rows get a surrogate key and `created_at`, which then never change, and all batch rows get `updated_at`. Both
     times are `load_time`, or the batch's own columns if that is `None`. For `keep`, `rank` and `combine` see `merge`.
-    With `days_of`, the result names the dates on which that timestamp lies, or lay before, for the batch's keys.
+    With `days_of`, the result names the ISO dates on which that timestamp lies, or lay before, for the batch's keys.
     """
     if load_time is not None:
         batch = batch.withColumns(dict.fromkeys(AUDIT_COLUMNS, wall_clock(load_time)))
@@ -61,13 +61,7 @@ def upsert(
     seen = change.write(table.name, rows, beside=unaffected, partition_by=table.partition_by, observe=figures)
     if table.surrogate_key:
         change.progress[last_key] = seen["last_key"]
-    return Upserted(seen["inserted"], seen["updated"], parse_days(seen.get("days", "")))
-
-
-def compact(change: Transaction, table: Table) -> None:
-    """Rewrite a table that many small batches have left in many small files. No row changes."""
-    rows = change.read(table.name).hint("rebalance", *table.partition_by)
-    change.write(table.name, rows, partition_by=table.partition_by)
+    return Upserted(seen["inserted"], seen["updated"], frozenset(seen.get("days", "").split()))
 
 
 def _rewritten_rows(change: Transaction, table: Table, batch: DataFrame, rules: dict) -> tuple[DataFrame, list[str]]:

@@ -26,9 +26,11 @@ def weighted_kmeans(points: DataFrame, start: Sequence[tuple[float, float]], pas
     clusters = [Cluster(x, y) for x, y in start]
     figures = ["sum(x * weight) / sum(weight)", "sum(y * weight) / sum(weight)", "count(1)", "sum(weight)"]
     for _ in range(passes if clusters else 0):
-        distances = ", ".join(f"(x - {x!r}D) * (x - {x!r}D) + (y - {y!r}D) * (y - {y!r}D)" for x, y, *_ in clusters)
+        offsets = [(f"(x - double('{x}'))", f"(y - double('{y}'))") for x, y, *_ in clusters]
+        distances = ", ".join(f"{dx} * {dx} + {dy} * {dy}" for dx, dy in offsets)
         measured = points.selectExpr("*", f"array({distances}) AS distances")
         nearest = F.expr("array_position(distances, array_min(distances)) - 1")
-        moved = {place: Cluster(*cluster) for place, *cluster in measured.groupBy(nearest).agg(*map(F.expr, figures)).collect()}
+        centres = measured.groupBy(nearest).agg(*map(F.expr, figures))
+        moved = {place: Cluster(*cluster) for place, *cluster in centres.collect()}
         clusters = [moved.get(place, Cluster(cluster.x, cluster.y)) for place, cluster in enumerate(clusters)]
     return clusters

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
+from tillhouse.operators.ranking import ordering
 from tillhouse.quality import raw_checks, raw_figures
 from tillhouse.quality.reports import text_table, write_report
 from tillhouse.session import concurrently
@@ -42,9 +43,16 @@ def write_sections(change: Transaction, exports: Exports, sections: Sequence[str
     def stored(section: str) -> list[str]:
         size = change.write(section, SECTIONS[section](exports))["rows"]
         table = change.read(section)
-        shown = table.orderBy(table.columns[0]) if section == "profile_distributions" else table
+        shown = table.orderBy(*_reading_order(table.columns))
         return [f"## {section} ({size} rows)", *text_table(table.columns, shown.take(ROWS_IN_TEXT)), ""]
 
     parts = concurrently(change.spark, stored, sections)
     title = [f"# Profile of {exports.folder.location}", ""]
     return write_report(change.warehouse, "profile", [*title, *(line for part in parts for line in part)])
+
+
+def _reading_order(columns: list[str]) -> list[Column]:
+    """Revenue is listed from the largest down; anything else by its subject, and then by frequency."""
+    if "total_revenue" in columns:
+        return ordering(["total_revenue"], columns[:1])
+    return [*ordering([], columns[:1]), *ordering(["row_count"] if "row_count" in columns else [], columns[1:2])]

@@ -41,7 +41,7 @@ def read_suite(path: str | None = None) -> list[Question]:
 
     The file has a list `golden_queries`, whose entries have an `id`, a `business_question` and an `expected_sql`.
     """
-    file = Path(path) if path else files(__package__) / "golden_queries.toml"
+    file = Path(path) if path else files(__package__) / "standing_questions.toml"
     text = file.read_text(encoding="utf-8")
     if file.name.endswith((".yml", ".yaml")):
         try:

@@ -15,7 +15,7 @@ import posixpath
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +38,15 @@ class ConcurrentLoadError(RuntimeError):
     """Another load committed first. Nothing of this one is visible, and it can be run again."""
 
 
+class StoredTable(NamedTuple):
+    """A table's entry in a commit record. `row_bound` also counts rows that a partial rewrite has replaced."""
+
+    fields: list[dict]
+    partition_by: list[str]
+    paths: list[str]
+    row_bound: int
+
+
 class Snapshot:
     """The tables and the jobs' progress marks as of one commit."""
 
@@ -46,7 +55,7 @@ class Snapshot:
         self.spark = warehouse.spark
         self.version = version
         record = json.loads(warehouse.folder.read_text(_record_name(version))) if version else {}
-        self.tables: dict[str, dict] = record.get("tables", {})
+        self.tables = {name: StoredTable(**entry) for name, entry in record.get("tables", {}).items()}
         self.progress: dict[str, Any] = record.get("progress", {})
 
     def has(self, table: str) -> bool:
@@ -58,8 +67,8 @@ class Snapshot:
             raise MissingTableError(f"{table} hasn't been loaded into {self.warehouse.folder.location}.")
         stored = self.tables[table]
         base = self.warehouse.folder.path(table)
-        reader = self.spark.read.schema(StructType.fromJson(stored["schema"]).add(_WRITE, "string"))
-        chosen = [f"{base}/{path}" for path in paths or stored["paths"]]
+        reader = self.spark.read.schema(StructType.fromJson({"fields": stored.fields}).add(_WRITE, "string"))
+        chosen = [f"{base}/{path}" for path in paths or stored.paths]
         return reader.option("basePath", base).parquet(*chosen).drop(_WRITE)
 
 
@@ -84,20 +93,28 @@ class Transaction(Snapshot):
         figures = {"rows": "count(1)", **(observe or {})}
         rows = rows.observe(observation, *(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
         rows = rows.drop(*(column for column in rows.columns if column.startswith("_")))
-        path = f"{_WRITE}={self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        path = f"{_write_prefix(self.version + 1)}-{uuid.uuid4().hex[:12]}"
         rows.write.partitionBy(*partition_by).parquet(self.warehouse.folder.path(f"{table}/{path}"))
         seen = observation.get
-        # Rows replaced in a partial rewrite aren't subtracted, so this is an upper bound.
-        row_bound = seen["rows"] + (self.tables[table]["row_bound"] if beside else 0)
-        self.tables[table] = {"schema": rows.schema.jsonValue(), "paths": [*beside, path], "row_bound": row_bound}
+        fields, paths, row_bound = rows.schema.jsonValue()["fields"], [path], seen["rows"]
+        if beside:
+            before = self.tables[table]
+            fields = list({field["name"]: field for field in (*before.fields, *fields)}.values())
+            paths, row_bound = [*beside, *(paths if seen["rows"] else [])], row_bound + before.row_bound
+        self.tables[table] = StoredTable(fields, list(partition_by), paths, row_bound)
         return seen
 
     def append(self, table: str, rows: DataFrame, **options) -> dict[str, Any]:
         """Add rows to a table, creating it if need be."""
-        return self.write(table, rows, beside=self.tables[table]["paths"] if self.has(table) else (), **options)
+        return self.write(table, rows, beside=self.tables[table].paths if self.has(table) else (), **options)
+
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many small batches have left in many small files. No row changes."""
+        rows, partition_by = self.read(table), self.tables[table].partition_by
+        self.write(table, rows.hint("rebalance", *partition_by), partition_by=partition_by)
 
     def is_small(self, table: str) -> bool:
-        return self.tables[table]["row_bound"] <= self.warehouse.small_table_rows
+        return self.tables[table].row_bound <= self.warehouse.small_table_rows
 
     def split(self, table: str, keys: DataFrame) -> tuple[DataFrame | None, list[str]]:
         """The rows of the files that hold any of the `keys`, if there are such files, and the paths of the rest.
@@ -108,7 +125,7 @@ class Transaction(Snapshot):
         located = stored.select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "left_semi")
         affected = {_within_table(row.file_path) for row in located.select("file_path").distinct().collect()}
         if not affected:
-            return None, self.tables[table]["paths"]
+            return None, self.tables[table].paths
         affected_folders = set(map(posixpath.dirname, affected))
         others = set(map(_within_table, stored.inputFiles())) - affected
         staying = {file if posixpath.dirname(file) in affected_folders else posixpath.dirname(file) for file in others}
@@ -143,12 +160,30 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         return self.snapshot().read(table)
 
+    def unused_folders(self, commits_kept: int = 1) -> list[str]:
+        """The folders of replaced data and of failed loads that none of the last commits needs.
+
+        They are for the owner to remove. Folders that a running load may be writing aren't listed.
+        """
+        last = self.version()
+        kept = [self.snapshot(version) for version in range(last, 0, -1)[: max(commits_kept, 1)]]
+        used = {
+            (table, path.split("/")[0]) for state in kept for table, entry in state.tables.items() for path in entry.paths
+        }
+        return [
+            self.folder.path(f"{table}/{name}")
+            for table in sorted({table for table, _ in used})
+            for name in self.folder.names(f"{table}/{_WRITE}=*")
+            if (table, name) not in used and name < _write_prefix(last + 1)
+        ]
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit everything written in the block at its end, or nothing if it raises."""
         change = Transaction(self, self.version())
         yield change
-        record = json.dumps({"tables": change.tables, "progress": change.progress})
+        tables = {name: entry._asdict() for name, entry in change.tables.items()}
+        record = json.dumps({"tables": tables, "progress": change.progress})
         try:
             self.folder.create_text(_record_name(change.version + 1), record)
         except FileExistsError as error:
@@ -166,5 +201,9 @@ def _record_name(version: int) -> str:
     return f"_commits/{version:010d}.json"
 
 
+def _write_prefix(version: int) -> str:
+    return f"{_WRITE}={version:010d}"
+
+
 def _within_table(file: str) -> str:
     return file[file.rindex(f"/{_WRITE}=") + 1 :]

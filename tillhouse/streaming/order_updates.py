@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import distinct_days, one_of_dates, parse_days
+from tillhouse.functions.dates import distinct_days, months_of, one_of_dates
 from tillhouse.jobs.upsert import upsert
 from tillhouse.operators.constraints import Table
 from tillhouse.plans.order_states import IS_LATE, IS_OVERDUE, UPDATE_RANK, latest_states
@@ -42,10 +42,13 @@ def _apply_alerts(change: Transaction, updates: DataFrame, load_time: datetime)
         "update_id",
         f"IF({IS_LATE}, order_id, NULL) AS late_order",
         f"IF({IS_OVERDUE}, order_id, NULL) AS overdue_order",
+        "trunc(date(exported_at), 'month') AS export_month",
     )
-    days = parse_days(change.append(ALERT_SIGNALS, signals, observe={"days": distinct_days("export_date")})["days"])
+    touched = {"days": distinct_days("export_date")}
+    days = change.append(ALERT_SIGNALS, signals, partition_by=["export_month"], observe=touched)["days"].split()
     counts = (
         change.read(ALERT_SIGNALS)
+        .filter(one_of_dates("export_month", months_of(days)))
         .filter(one_of_dates("export_date", days))
         .groupBy("export_date")
         .agg(
