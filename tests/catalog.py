@@ -13,4 +13,6 @@ QUERIES = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
-WITH_SQL = [name for name, query in QUERIES.items() if (Path(inspect.getfile(query)).parent / f"sql/{name}.sql").exists()]
+WITH_SQL = [
+    name for name, query in QUERIES.items() if (Path(inspect.getfile(query)).parent / f"sql/{name}.sql").exists()
+]

@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
         # A zone whose clocks change at midnight, so that anything that depends on the session's zone shows.
         "spark.sql.session.timeZone": "America/Santiago",
     }
-    session = build_session("local[*]", settings)
+    # A task may fail once, as it can on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -56,7 +56,12 @@ USUAL = {
         "customer_city": "Vila Azul",
         "customer_state": "AA",
     },
-    "raw_sellers": {"seller_id": "s1", "seller_zip_code_prefix": 1000, "seller_city": "Vila Azul", "seller_state": "AA"},
+    "raw_sellers": {
+        "seller_id": "s1",
+        "seller_zip_code_prefix": 1000,
+        "seller_city": "Vila Azul",
+        "seller_state": "AA",
+    },
     "raw_products": {"product_id": "p1", "product_category_name": "redes"},
     "raw_geolocation": {
         "geolocation_zip_code_prefix": 1000,

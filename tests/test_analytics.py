@@ -49,7 +49,8 @@ class TestEstimates:
         estimates, tables = approx_column_cardinality(spark, str(large_sample)).collect(), duckdb_over(large_sample)
         assert len(estimates) == 52
         for table, column, filled, estimate in estimates:
-            [(count, distinct)] = tables.execute(f"SELECT count({column}), count(DISTINCT {column}) FROM {table}").fetchall()
+            statement = f"SELECT count({column}), count(DISTINCT {column}) FROM {table}"
+            [(count, distinct)] = tables.execute(statement).fetchall()
             assert filled == count and is_near(estimate, distinct)
 
     def test_distinct_orders_and_buyers_at_every_level(self, spark, large_sample):
@@ -66,7 +67,8 @@ class TestEstimates:
             assert found[0] == lines and is_near(found[1], orders) and is_near(found[2], buyers)
 
     def test_percentiles_lie_near_their_ranks(self, spark, large_sample):
-        statement = "SELECT customer_state, list(delivery_days) FROM described_lines WHERE delivery_days NOT NULL GROUP BY 1"
+        statement = """SELECT customer_state, list(delivery_days) FROM described_lines
+                       WHERE delivery_days IS NOT NULL GROUP BY 1"""
         days = {state: sorted(found) for state, found in exact(large_sample, statement)}
         estimates = queries.approx_delivery_percentiles(spark, str(large_sample)).collect()
         assert {state: size for state, size, *_ in estimates} == {state: len(found) for state, found in days.items()}
@@ -79,15 +81,22 @@ class TestEstimates:
 
 def test_surrogate_keys_are_unique_and_survive_a_reload(spark, sample):
     rows = assign_surrogate_keys(spark, str(sample)).collect()
-    first, second = (set(pq.read_table(sample / f"{name}.parquet")["order_id"].drop_null().to_pylist()) for name in ("raw_orders", "order_updates"))
-    assert sorted(row[:3] for row in rows) == [(order, 1 if order in first else 2, order in first and order in second) for order in sorted(first | second)]
+    first, second = (
+        set(pq.read_table(sample / f"{name}.parquet")["order_id"].drop_null().to_pylist())
+        for name in ("raw_orders", "order_updates")
+    )
+    assert sorted(row[:3] for row in rows) == [
+        (order, 1 if order in first else 2, order in first and order in second) for order in sorted(first | second)
+    ]
     assert len({row.sk_after for row in rows} - {None}) == len(rows)
     assert all(row.sk_before == (row.sk_after if row.first_load == 1 else None) for row in rows)
 
 
 def test_hubs_agree_with_brute_force(spark, sample):
-    statement = """SELECT latitude, longitude, count(*) FROM dim_geolocation JOIN dim_customer ON geolocation_zip = zip_code_prefix
-                   WHERE isfinite(latitude + longitude) GROUP BY 1, 2, zip_code_prefix ORDER BY 3 DESC, zip_code_prefix"""
+    statement = """SELECT latitude, longitude, count(*)
+                   FROM dim_geolocation JOIN dim_customer ON geolocation_zip = zip_code_prefix
+                   WHERE isfinite(latitude + longitude)
+                   GROUP BY 1, 2, zip_code_prefix ORDER BY 3 DESC, zip_code_prefix"""
     demand = np.array(exact(sample, statement, uses="dim_customer"))
     points, weights = demand[:, :2], demand[:, 2]
     centres = points[:8]
@@ -116,7 +125,8 @@ class TestForecasts:
             """SELECT avg(delivery_days) FROM (SELECT DISTINCT order_id, delivery_days FROM described_lines
                WHERE order_purchase_timestamp < '2023-01-01' AND order_delivered_customer_date < '2023-01-01')""",
         )
-        actual, predicted = np.array(queries.predict_delivery_days(spark, str(sample)).dropna().drop("order_id").collect()).T
+        delivered = queries.predict_delivery_days(spark, str(sample)).filter("delivery_days IS NOT NULL")
+        actual, predicted = np.array(delivered.drop("order_id").collect()).T
         assert np.abs(actual - predicted).mean() <= 0.85 * np.abs(actual - mean).mean()
 
     def test_outcomes_of_scored_orders_change_no_forecast(self, spark, sample, tmp_path, lateness):
@@ -134,7 +144,10 @@ class TestForecasts:
 
     @pytest.mark.parametrize("arrivals", [[], ["2022-05-04"], ["2022-05-04", "2022-06-01"]], ids=["none", "one", "two"])
     def test_little_history_and_missing_attributes_drop_no_order(self, spark, tmp_path, arrivals):
-        past = [{"order_id": time, "purchased": "2022-05-01", "estimated": "2022-05-10", "delivered": time} for time in arrivals]
+        past = [
+            {"order_id": time, "purchased": "2022-05-01", "estimated": "2022-05-10", "delivered": time}
+            for time in arrivals
+        ]
         exports = write_exports(
             spark,
             tmp_path,
@@ -154,7 +167,7 @@ class TestComments:
     def test_every_commented_review_is_scored_by_its_text_alone(self, spark):
         # The comments are made up for the test.
         past = [(1, "torn again"), (5, "lovely again")] * 20
-        later = [(1, "Torn!"), (None, "Torn!"), (9, "lovely"), (4, "unheard"), (3, "?"), (2, "  "), (2, None)]
+        later = [(1, "Torn!"), (None, "Torn!"), (9, "lovely"), (4, "unheard"), (3, "?"), (2, " \u00a0"), (2, None)]
         reviews = [
             {"order_id": f"{created} {n}", "created": created, "review_score": score, "review_comment_message": text}
             for created, written in (("2022-12-31", past), ("2023-01-01", later))
@@ -195,5 +208,7 @@ class TestComments:
             raw_order_reviews=reviews,
         )
         main = comments.complaint_themes(RawStar(exports)).filter("theme_weight > 0.8")
-        found = values(main, "product_category_name_english", "complaint_count", "regexp_replace(theme_words, '[^a-z]', '')")
+        found = values(
+            main, "product_category_name_english", "complaint_count", "regexp_replace(theme_words, '[^a-z]', '')"
+        )
         assert found == [("hammocks", 150, "slow" * 6), ("unknown", 150, "torn" * 6)]

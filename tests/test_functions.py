@@ -22,11 +22,11 @@ def applied(spark, expression, texts):
 def test_fold_makes_spellings_equal(spark):
     cases = {
         "\tSÃO Paulo ": "sao paulo",
-        "São  Paulo ": "sao  paulo",
+        "Sa\u0303o  Paulo\u00a0": "sao  paulo",
         "4º": "4o",
         "Raﬁ": "rafi",
         "Łódź": "łodz",
-        "   ": "",
+        " \u2003 ": "",
         None: None,
     }
     assert applied(spark, fold("text"), cases) == cases
@@ -34,7 +34,9 @@ def test_fold_makes_spellings_equal(spark):
 
 def test_fold_agrees_with_the_unicode_database(spark):
     # Characters up to Unicode 3.2 are known to every version of Python, Java and ICU.
-    known = [chr(point) for point in range(1, 0x20000) if unicodedata.ucd_3_2_0.category(chr(point)) not in ("Cn", "Cs")]
+    known = [
+        chr(point) for point in range(1, 0x20000) if unicodedata.ucd_3_2_0.category(chr(point)) not in ("Cn", "Cs")
+    ]
     texts = [" ".join(known[start : start + 40]) for start in range(0, len(known), 40)]
 
     def expected(text):
@@ -45,7 +47,7 @@ def test_fold_agrees_with_the_unicode_database(spark):
 
 
 def test_codes_are_only_stripped_and_upper_cased(spark):
-    cases = {" sp\n": "SP", "são": "SÃO", " ": "", None: None}
+    cases = {" sp\n": "SP", "são": "SÃO", "\u00a0": "", None: None}
     assert applied(spark, clean_code("text"), cases) == cases
 
 
@@ -57,7 +59,10 @@ def test_words_drop_punctuation(spark):
 @pytest.mark.parametrize(
     "data_type, cases",
     [
-        (BIGINT, {" 01037 ": 1037, "+7": 7, "-0": 0, "1.0": None, "1e3": None, "\t1": None, "1\n": None, "9" * 19: None}),
+        (
+            BIGINT,
+            {" 01037 ": 1037, "+7": 7, "-0": 0, "1.0": None, "1e3": None, "\t1": None, "1\n": None, "9" * 19: None},
+        ),
         (SMALLINT, {"32767": 32767, "32768": None, "٣": None}),
         (
             MONEY,
@@ -116,16 +121,28 @@ def test_days_are_counted_on_the_wall_clock(spark):
         ("2022-09-10 12:00", "2022-09-11 12:00"): (1, 1),
         ("2022-09-11 00:30", "2022-09-12 00:45"): (1, 1),
     }
-    rows = small_frame(spark, [tuple(map(datetime.fromisoformat, span)) for span in spans], "a timestamp_ntz, b timestamp_ntz")
+    rows = small_frame(
+        spark, [tuple(map(datetime.fromisoformat, span)) for span in spans], "a timestamp_ntz, b timestamp_ntz"
+    )
     assert rows.select(calendar_days("a", "b"), elapsed_days("a", "b")).collect() == list(spans.values())
 
 
 def test_iso_text_has_six_fraction_digits_or_none(spark):
-    cases = {"2022-09-11 00:30:00": "2022-09-11T00:30:00", "2023-01-31 08:05:00.5": "2023-01-31T08:05:00.500000", None: None}
+    cases = {
+        "2022-09-11 00:30:00": "2022-09-11T00:30:00",
+        "2023-01-31 08:05:00.5": "2023-01-31T08:05:00.500000",
+        None: None,
+    }
     assert applied(spark, iso_text(F.col("text").cast("timestamp_ntz")), cases) == cases
 
 
 def test_great_circle_distances(spark):
-    routes = [(1.5, 2.5, 1.5, 2.5), (0.0, 0.0, 0.0, 90.0), (10.0, 0.0, -10.0, 180.0), (None, 0.0, 0.0, 0.0), (math.inf, 0.0, 0.0, 0.0)]
+    routes = [
+        (1.5, 2.5, 1.5, 2.5),
+        (0.0, 0.0, 0.0, 90.0),
+        (10.0, 0.0, -10.0, 180.0),
+        (None, 0.0, 0.0, 0.0),
+        (math.inf, 0.0, 0.0, 0.0),
+    ]
     distances = small_frame(spark, routes, "a double, b double, c double, d double").select(great_circle_km(*"abcd"))
     assert [row[0] for row in distances.collect()] == pytest.approx([0, 6371 * math.pi / 2, 6371 * math.pi, None, None])

@@ -4,6 +4,7 @@ from decimal import Decimal
 import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from tests.comparison import assert_matches_sql
 from tests.marketplace import FIRST_LOAD, SECOND_LOAD, THIRD_LOAD, feed, frame, note, values, write_exports
@@ -71,7 +72,7 @@ class TestFullLoad:
     def test_reports_are_written(self, loaded):
         assert all(f"## {section} " in last_report(loaded, "profile") for section in profile.SECTIONS)
         assert values(loaded.read("profile_sample_rows").groupBy("table_name").count(), "count") == [5] * 9
-        assert len([line for line in last_report(loaded, "validation").splitlines() if line[:4] in ("PASS", "FAIL")]) == 29
+        assert sum(line[:4] in ("PASS", "FAIL") for line in last_report(loaded, "validation").splitlines()) == 29
 
     def test_totals_pass_within_one_cent(self, loaded):
         revenue = values(loaded.read(FACT.name), "sum(product_revenue)", "sum(freight_value)")[0]
@@ -121,7 +122,10 @@ class TestRules:
             raw_sellers=[{}, {"seller_id": "s2", "seller_state": "ABC"}],
             raw_order_items=[{}, {"order_item_id": 2, "price": -1}, {"order_item_id": 3, "seller_id": "gone"}],
         )
-        for stage, message in (("dimensions", "dim_seller.seller_state length"), ("fact", "product_revenue non_negative")):
+        for stage, message in (
+            ("dimensions", "dim_seller.seller_state length"),
+            ("fact", "product_revenue non_negative"),
+        ):
             version = warehouse.version()
             with pytest.raises(RuleViolationError, match=message):
                 run_load(warehouse, flawed, FIRST_LOAD, [stage], strict=True)
@@ -186,12 +190,28 @@ class TestUpsert:
         assert values(warehouse.read("things")) == values(stored)
         assert len(warehouse.read("things").inputFiles()) == 3
 
+    def test_tasks_that_fail_halfway_deal_no_key_twice_and_count_no_row_twice(self, spark, warehouse):
+        def lost_on_first_attempt(batches):
+            yield from batches
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("planned loss")
+
+        batch = spark.range(0, 90_000, numPartitions=3).mapInArrow(lost_on_first_attempt, "id bigint")
+        with warehouse.transaction() as change:
+            assert upsert(change, Table("things", ("id",), "sk"), batch, FIRST_LOAD)[:2] == (90_000, 0)
+        counts = values(warehouse.read("things"), "count(1)", "count(DISTINCT id)", "count(DISTINCT sk)")
+        assert counts == [(90_000,) * 3]
+
 
 def test_summaries_follow_moved_orders(spark, warehouse, tmp_path):
     exports = write_exports(
         spark,
         tmp_path,
-        raw_orders=[{"order_id": "moved", "purchased": "2022-11-30"}, {"order_id": "still", "purchased": "2022-12-01"}, {}],
+        raw_orders=[
+            {"order_id": "moved", "purchased": "2022-11-30"},
+            {"order_id": "still", "purchased": "2022-12-01"},
+            {},
+        ],
         raw_order_items=[{"order_id": "moved"}, {"order_id": "still"}, {}],
         order_updates=[{"order_id": "moved", "purchased": "2023-01-07"}, {"order_id": "still", "customer_id": "gone"}],
     )
@@ -200,7 +220,10 @@ def test_summaries_follow_moved_orders(spark, warehouse, tmp_path):
         with warehouse.transaction() as change:
             for summary in summaries.SUMMARIES.values():
                 summaries.refresh_summary(change, summary)
-        return [values(warehouse.read(name), summary.column, "total_orders", "touched") for name, summary in summaries.SUMMARIES.items()]
+        return [
+            values(warehouse.read(name), summary.column, "total_orders", "touched")
+            for name, summary in summaries.SUMMARIES.items()
+        ]
 
     with warehouse.transaction() as change:
         facts.load_lines(change, exports, FIRST_LOAD)
@@ -223,7 +246,9 @@ def test_customer_files_apply_as_if_one_by_one(spark, warehouse, tmp_path):
         ("2023-04-09", "customer_id\nc5", ("refused", 0, 0)),
         ("2023-04-09", header, ("committed", 0, 0)),
     ]
-    exports = write_exports(spark, tmp_path, csv_files=[{"received_at": time, "content": text} for time, text, _ in files])
+    exports = write_exports(
+        spark, tmp_path, csv_files=[{"received_at": time, "content": text} for time, text, _ in files]
+    )
     with warehouse.transaction() as change:
         upsert_dimensions(change, exports, FIRST_LOAD, [DIM_GEOLOCATION, DIM_CUSTOMER])
     key_before = values(warehouse.read(DIM_CUSTOMER.name), "customer_sk")

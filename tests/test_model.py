@@ -59,7 +59,13 @@ class TestDimensions:
         ]
 
     def test_the_primary_payment_type(self, spark):
-        paid = [("o1", " Voucher", 10), ("o1", "vóucher", 10), ("o1", "credit_card", 20), ("o2", None, 5), ("o9", "x", 1)]
+        paid = [
+            ("o1", " Voucher", 10),
+            ("o1", "vóucher", 10),
+            ("o1", "credit_card", 20),
+            ("o2", None, 5),
+            ("o9", "x", 1),
+        ]
         payments = [{"order_id": order, "payment_type": kind, "payment_value": amount} for order, kind, amount in paid]
         orders = frame(spark, "raw_orders", [{"order_id": order} for order in ("o1", "o2", "o3")])
         assert values(dimensions.payment_summary_dimension(orders, frame(spark, "raw_order_payments", payments))) == [
@@ -69,7 +75,13 @@ class TestDimensions:
         ]
 
     def test_the_canonical_review(self, spark):
-        reviews = [{"review_id": "r2"}, {"review_id": None}, {"review_score": 9}, {}, {"review_id": "r0", "answered": None}]
+        reviews = [
+            {"review_id": "r2"},
+            {"review_id": None},
+            {"review_score": 9},
+            {},
+            {"review_id": "r0", "answered": None},
+        ]
         built = dimensions.review_dimension(frame(spark, "raw_order_reviews", reviews))
         assert values(built, "review_id", "review_score", "review_count") == [("r1", 9, 5)]
 
@@ -142,7 +154,8 @@ class TestMeasures:
 
     def test_states_weigh_locations_while_metrics_weigh_lines(self, shop):
         assert values(questions.top_states(RawStar(shop)), "late_delivery_rate") == [0.5]
-        assert values(metrics.compute_metrics(RawStar(shop), ["late_delivery_rate"], ["customer_state"])) == [("AA", 0.25)]
+        by_state = metrics.compute_metrics(RawStar(shop), ["late_delivery_rate"], ["customer_state"])
+        assert values(by_state) == [("AA", 0.25)]
 
     def test_untranslated_categories_stay_apart_in_the_view_only(self, shop):
         english = views.CATEGORY[0]
@@ -189,17 +202,27 @@ class TestNotes:
             ([note()], "not_object", None),
             ('{"entity_type": "x"}', "not_object", None),
             ({}, "missing_fields", ", ".join(notes.NOTE_KEY)),
-            (note(entity_value=" ", search_query=None, source_urls=1), "missing_fields", "entity_value, search_query"),
+            (
+                note(entity_value="\u00a0", search_query=None, source_urls=1),
+                "missing_fields",
+                "entity_value, search_query",
+            ),
             (note(entity_type=1, source_titles="[]", source_urls=False), "not_container", "source_titles"),
             (note(entity_type=[], entity_value=7, intelligence_track="gossip"), "not_text", "entity_type"),
             (note(intelligence_track="Geographic_Logistics"), "unknown_track", None),
-            (note(intelligence_track=" geographic_logistics\n", source_urls={}, source_titles=None, mood=1), "valid", None),
+            (
+                note(intelligence_track=" geographic_logistics\n", source_urls={}, source_titles=None, mood=1),
+                "valid",
+                None,
+            ),
         ]
         judged = notes.judged_items(frame(spark, "intelligence_feeds", [feed(*(item for item, _, _ in cases))]))
         assert [row[1:] for row in values(judged, "item_no", "verdict", "bad_fields")] == [case[1:] for case in cases]
 
     def test_the_last_version_gives_the_values_and_the_first_the_date(self, spark):
-        legacy = note(entity_type="product_category_name_english", entity_value=" hammocks ", risk_or_challenge=" rain ")
+        legacy = note(
+            entity_type="product_category_name_english", entity_value=" hammocks ", risk_or_challenge=" rain "
+        )
         feeds = [
             feed(note(market_summary="same time, lower id"), received_at="2023-04-09"),
             feed(note(market_summary="earlier item"), legacy | {"market_summary": 5}, received_at="2023-04-09"),
@@ -212,7 +235,12 @@ class TestNotes:
     def test_sources_are_paired_by_position(self, spark):
         items = [
             note(source_titles=['"A"', 2], source_urls=["a", "b", "c"], internal_metric_context={"total_revenue": 1e3}),
-            note(search_query="q", source_titles={"0": "A"}, source_urls=["d"], internal_metric_context={"total_revenue": "7"}),
+            note(
+                search_query="q",
+                source_titles={"0": "A"},
+                source_urls=["d"],
+                internal_metric_context={"total_revenue": "7"},
+            ),
             note(search_query="none", source_titles=[]),
         ]
         sources = notes.cited_sources(notes.note_dimension(frame(spark, "intelligence_feeds", [feed(*items)])))

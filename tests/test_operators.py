@@ -51,7 +51,11 @@ class TestMerge:
         stored = small_frame(spark, [("a", "old", 1), ("b", "old", 1)], self.COLUMNS)
         batch = small_frame(spark, [("b", None, 2), ("c", "new", 2)], self.COLUMNS)
         merged = merge(stored, batch, ["k"], keep=["n"], remember=["v"])
-        assert values(merged) == [("a", "old", 1, "kept", "old"), ("b", None, 1, "updated", "old"), ("c", "new", 2, "inserted", None)]
+        assert values(merged) == [
+            ("a", "old", 1, "kept", "old"),
+            ("b", None, 1, "updated", "old"),
+            ("c", "new", 2, "inserted", None),
+        ]
 
     def test_rank_makes_the_order_of_arrival_irrelevant(self, spark):
         one, other = (small_frame(spark, [row], self.COLUMNS) for row in (("a", "first", 1), ("a", "second", 2)))
@@ -72,10 +76,14 @@ def test_audit_finds_each_planted_defect(spark):
     parent = constraints.Table("parent", ("name",), "sk", rules)
     child = constraints.Table("child", ("n",), "id", (constraints.in_range("n", 1, 5),), {"a": "parent", "b": "parent"})
     tables = {
-        parent: small_frame(spark, [(1, "x", "AA"), (2, "y", None), (2, "y", "ABC")], "sk bigint, name string, code string"),
-        child: small_frame(spark, [(1, 1, 9, 2), (2, None, 9, None), (9, 6, 1, 8)], "id bigint, n int, a bigint, b bigint"),
+        parent: small_frame(
+            spark, [(1, "x", "AA"), (2, "y", None), (2, "y", "ABC")], "sk bigint, name string, code string"
+        ),
+        child: small_frame(
+            spark, [(1, 1, 9, 2), (2, None, 9, None), (9, 6, 1, 8)], "id bigint, n int, a bigint, b bigint"
+        ),
     }
-    assert values(constraints.broken_rules(constraints.all_findings(tables))) == [
+    assert values(constraints.broken_rules(constraints.all_findings(spark, tables))) == [
         ("child", "a", "foreign_key", 2),
         ("child", "b", "foreign_key", 1),
         ("child", "n", "range", 1),
@@ -96,7 +104,10 @@ def test_profile_counts_nan_as_missing_and_rounds_half_to_even(spark):
 
 def test_key_repeats_show_at_most_ten_offending_rows(spark):
     few = small_frame(spark, [(None,), (None,), ("a",)], "k string")
-    found = {row.check_name: row for row in profiling.key_repeats({"few": few, "many": spark.range(90).selectExpr("id % 30 AS k")}).collect()}
+    found = {
+        row.check_name: row
+        for row in profiling.key_repeats({"few": few, "many": spark.range(90).selectExpr("id % 30 AS k")}).collect()
+    }
     assert tuple(found["few"]) == ("few", 3, 1, 1, ['{"k":null}'] * 2)
     assert tuple(found["many"])[1:4] == (90, 60, 30)
     assert len(found["many"].offending_rows) == 10
@@ -105,7 +116,10 @@ def test_key_repeats_show_at_most_ten_offending_rows(spark):
 def test_orphan_examples_are_the_smallest_by_type(spark):
     children = small_frame(spark, [(n,) for n in (100, 9, 9, 20, 1, None)], "k bigint")
     parents = small_frame(spark, [(1,), (None,)], "k bigint")
-    pairs = {"number": (children, parents), "text": (children.selectExpr("string(k) AS k"), parents.selectExpr("string(k) AS k"))}
+    pairs = {
+        "number": (children, parents),
+        "text": (children.selectExpr("string(k) AS k"), parents.selectExpr("string(k) AS k")),
+    }
     assert values(profiling.orphans(pairs, examples=2)) == [("number", 3, ["9", "20"]), ("text", 3, ["100", "20"])]
 
 
@@ -158,7 +172,9 @@ def test_kmeans_agrees_with_brute_force(spark):
         centres = np.array([np.average(points[members[n]], axis=0, weights=weights[members[n]]) for n in range(4)])
     expected = [(*centres[n], len(members[n]), weights[members[n]].sum()) for n in range(4)]
 
-    rows = small_frame(spark, [(*point, weight) for point, weight in zip(points, weights)], "x double, y double, weight bigint")
+    rows = small_frame(
+        spark, [(*point, weight) for point, weight in zip(points, weights)], "x double, y double, weight bigint"
+    )
     assert np.array(weighted_kmeans(rows, points[:4].tolist(), 5)) == pytest.approx(np.array(expected))
 
 

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.catalog import QUERIES
-from tests.marketplace import settings, values, write_exports
+from tests.marketplace import settings, write_exports
 from tillhouse import session
 from tillhouse.plans.fact import Parents, order_lines, sifted_items
 
@@ -36,7 +36,9 @@ def scanned(plan: str) -> dict[str, set[str]]:
 
 def test_the_model_uses_no_python_no_cross_join_and_no_forced_broadcast(spark, data_root, capsys):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        results = session.concurrently(spark, lambda name: QUERIES[name](spark, str(data_root / "sf0.001")), LAZY_QUERIES)
+        results = session.concurrently(
+            spark, lambda name: QUERIES[name](spark, str(data_root / "sf0.001")), LAZY_QUERIES
+        )
         for name, rows in zip(LAZY_QUERIES, results):
             assert not re.search("Python|Pandas|CartesianProduct|Broadcast", plan_of(rows, capsys)), name
 
@@ -65,15 +67,21 @@ def test_every_join_of_the_fact_splits_its_hot_key(spark, tmp_path, capsys, buil
     def many(name: str, **columns: str):
         rows = usual[name].selectExpr("*", f"explode(sequence(1L, {size})) AS n").repartition(16)
         path = str(tmp_path / f"many_{name}")
-        rows.selectExpr(*(f"{columns.get(column, column)} AS {column}" for column in usual[name].columns)).write.parquet(path)
+        varied = [f"{columns.get(column, column)} AS {column}" for column in usual[name].columns]
+        rows.selectExpr(*varied).write.parquet(path)
         return spark.read.parquet(path)
 
     def hot(salt: int) -> str:
         return f"md5(string(IF(pmod(hash(n, {salt}), 3) = 0, 1, n)))"
 
     each = "md5(string(n))"
-    items = many("raw_order_items", line_no="n", order_item_id="n", order_id=hot(1), product_id=hot(2), seller_id=hot(3))
-    ids = (spark.range(1, size + 1).selectExpr(f"md5(string(id)) AS {kind}_id").distinct() for kind in ("customer", "product", "seller"))
+    items = many(
+        "raw_order_items", line_no="n", order_item_id="n", order_id=hot(1), product_id=hot(2), seller_id=hot(3)
+    )
+    ids = (
+        spark.range(1, size + 1).selectExpr(f"md5(string(id)) AS {kind}_id").distinct()
+        for kind in ("customer", "product", "seller")
+    )
     with settings(spark, AS_IF_LARGE):
         lines = build(items, Parents(many("raw_orders", order_id=each, customer_id=hot(4)), *ids))
         counted = lines.selectExpr("count(product_id)", "count(customer_id)")
@@ -95,11 +103,3 @@ class TestSharedFolder:
     def test_a_cluster_never_gets_a_local_folder(self, master):
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             session.shared_folder(self.stand_in(master, None))
-
-    def test_staged_rows_last_for_their_block(self, spark, tmp_path, monkeypatch):
-        monkeypatch.setattr(session, "shared_folder", lambda _: str(tmp_path))
-        (tmp_path / "other").touch()
-        with session.staged(spark.range(2)) as rows:
-            assert values(rows) == [0, 1]
-            assert len(list(tmp_path.iterdir())) == 2
-        assert [entry.name for entry in tmp_path.iterdir()] == ["other"]

@@ -88,15 +88,25 @@ class TestCatalog:
     def test_published_views_follow_the_last_commit(self, spark, warehouse, tmp_path):
         assert catalog.publish(warehouse, all_sessions=True) == []
         for load_time, price in ((FIRST_LOAD, 1), (SECOND_LOAD, 2)):
+            exports = write_exports(spark, tmp_path / str(price), raw_order_items=[{"price": price}])
             with warehouse.transaction() as change:
-                load_lines(change, write_exports(spark, tmp_path / str(price), raw_order_items=[{"price": price}]), load_time)
-            assert values(spark.newSession().table("global_temp.vw_delivery_performance"), "total_revenue") == [20 + price]
+                load_lines(change, exports, load_time)
+            elsewhere = spark.newSession().table("global_temp.vw_delivery_performance")
+            assert values(elsewhere, "total_revenue") == [20 + price]
+
+    def test_stored_views_can_be_published_again(self, spark, data_root, served):
+        for _ in range(2):
+            catalog.publish_stored(served, "dashboards")
+        assert len(spark.sql("SHOW VIEWS IN dashboards").filter("NOT isTemporary").collect()) == 11
+        sellers = spark.newSession().table("dashboards.vw_seller_performance")
+        assert_matches_sql(sellers, data_root / "sf0.01", spec("vw_seller_performance"))
 
     def test_descriptions(self, served):
         assert len(catalog.publish(served)) == len(catalog.list_relations()) == 20
         assert len(catalog.foreign_keys()) == 14
         seller = catalog.describe(StoredStar(served.snapshot()), "dim_seller")
-        assert (seller["columns"]["seller_sk"], seller["foreign_keys"][0]["target_table"]) == ("bigint", "dim_geolocation")
+        assert seller["columns"]["seller_sk"] == "bigint"
+        assert [link["target_table"] for link in seller["foreign_keys"]] == ["dim_geolocation"]
         with pytest.raises(ValueError, match="Valid relations: dim_customer, "):
             catalog.describe(StoredStar(served.snapshot()), "salaries")
 
@@ -138,13 +148,17 @@ def test_a_working_day_on_the_command_line(spark, tmp_path, capsys):
         return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
 
     run("sql", "SELECT * FROM dim_date", status=2)
-    (tmp_path / "expected.json").write_text('{"row_counts": {"fact_order_items": 1}, "totals": {"total_revenue": 120.00}}')
+    (tmp_path / "expected.json").write_text(
+        '{"row_counts": {"fact_order_items": 1}, "totals": {"total_revenue": 120.00}}'
+    )
     stages = [word for stage in ("validation", "fact", "dimensions") for word in ("--stage", stage)]
     (load,) = run("load", "--exports", exports, "--strict", "--expect", str(tmp_path / "expected.json"), *stages)
     assert load["stages_run"] == ["dimensions", "fact", "validation"]
     assert run("absorb-updates", "--exports", exports) == [{"inserted": 0, "updated": 1}]
     assert run("audit") == []
-    assert run("metrics", "late_delivery_rate", "--by", "full_date") == [{"full_date": "2023-01-02", "late_delivery_rate": 1}]
+    assert run("metrics", "late_delivery_rate", "--by", "full_date") == [
+        {"full_date": "2023-01-02", "late_delivery_rate": 1}
+    ]
     assert run("sql", "SELECT total_revenue FROM vw_sales_overview") == [{"total_revenue": 120}]
     assert len(run("metrics")) == 9
     assert run("describe", "dim_review")[0]["natural_key"] == ["order_id"]

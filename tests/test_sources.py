@@ -32,9 +32,13 @@ def as_csv(columns, records, **dialect) -> str:
 class TestLandedFiles:
     def test_verdicts(self, spark):
         cases = [
-            ("sellers", f"﻿\r\n{SELLER_HEADER},extra\r\n\r\na\n\n \n\"\"", ("ok", None, 3)),
+            ("sellers", f"\ufeff\r\n{SELLER_HEADER},extra\r\n\r\na\n\n \n\"\"", ("ok", None, 3)),
             ("sellers", SELLER_HEADER, ("ok", None, 0)),
-            ("sellers", "seller_state,SELLER_ID, seller_city,seller_zip_code_prefix", ("missing_columns", "seller_id, seller_city", None)),
+            (
+                "sellers",
+                "seller_state,SELLER_ID, seller_city,seller_zip_code_prefix",
+                ("missing_columns", "seller_id, seller_city", None),
+            ),
             ("sellers", None, ("missing_columns", SELLER_HEADER.replace(",", ", "), None)),
             ("Sellers", SELLER_HEADER, ("unknown_dataset", None, None)),
             (None, SELLER_HEADER, ("unknown_dataset", None, None)),
@@ -46,7 +50,7 @@ class TestLandedFiles:
     def test_any_comment_survives_a_round_trip(self, spark):
         # The comments are random runs of the characters that are hardest on a CSV reader.
         chance = random.Random(4)
-        pieces = ['"', '""', ",", "\n", "\r\n", "\r", "\\", " ", "é", "🙂", " ", "﻿", "$1", "x"]
+        pieces = ['"', '""', ",", "\n", "\r\n", "\r", "\\", " ", "é", "🙂", "\u2028", "\ufeff", "$1", "x"]
         files, expected = [], []
         for file_id in range(1, 31):
             comments = ["".join(chance.choices(pieces, k=chance.randint(1, 9))) for _ in range(15)]
@@ -63,7 +67,9 @@ class TestLandedFiles:
 
     def test_short_long_and_stray_quoted_records(self, spark):
         content = f'{SELLER_HEADER}\na,01037\nb,x,"NA",SP,surplus\nc,1,5" tall,a\rb\nd'
-        read = landed_csv.read_records(frame(spark, "csv_files", [{"dataset": "sellers", "content": content}]), "sellers")
+        read = landed_csv.read_records(
+            frame(spark, "csv_files", [{"dataset": "sellers", "content": content}]), "sellers"
+        )
         assert values(read, *SELLER_HEADER.split(","), "unreadable") == [
             ("a", 1037, None, None, []),
             ("b", None, None, "SP", ["seller_zip_code_prefix"]),
@@ -90,7 +96,9 @@ class TestFeeds:
         assert found == [(False, None)] * len(broken) + [(True, None), (True, 1)]
 
     def test_feeds_can_be_files(self, spark, tmp_path):
-        (tmp_path / "notes.json").write_text(json.dumps(json.loads(feed(note(market_summary="é"))["payload"]), indent=2))
+        (tmp_path / "notes.json").write_text(
+            json.dumps(json.loads(feed(note(market_summary="é"))["payload"]), indent=2)
+        )
         feeds = Exports(spark, str(tmp_path), {"intelligence_feeds": "notes.json"})["intelligence_feeds"]
         assert values(note_dimension(feeds), "market_summary") == ["é"]
 
@@ -117,7 +125,9 @@ class TestExports:
             {"review_id": "a", "review_comment_message": 'two "fine"\nlines\\', "review_creation_date": "2018-01-02"},
             {"review_id": "b", "review_comment_message": "NA", "review_creation_date": "soon"},
         ]
-        (tmp_path / "raw_order_reviews.csv").write_text("﻿" + as_csv(REVIEW_COLUMNS[::-1], records, lineterminator="\n"))
+        (tmp_path / "raw_order_reviews.csv").write_text(
+            "\ufeff" + as_csv(REVIEW_COLUMNS[::-1], records, lineterminator="\n")
+        )
         reviews = Exports(spark, str(tmp_path))["raw_order_reviews"]
         assert values(reviews, "review_id", "review_comment_message", "review_creation_date") == [
             ("a", 'two "fine"\nlines\\', datetime(2018, 1, 2)),

@@ -62,7 +62,8 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, data_roo
         assert_holds(warehouse, order_items.REJECTED_ITEMS, folder, rejected)
     if name == "stream_intelligence_feeds":
         skipped = f"""SELECT * FROM ({spec("validate_feed_items")}) WHERE verdict != 'valid' UNION ALL
-            SELECT feed_id, NULL, 'unreadable_feed', NULL FROM ({spec("load_intelligence_feeds")}) WHERE status = 'failed'"""
+            SELECT feed_id, NULL, 'unreadable_feed', NULL
+            FROM ({spec("load_intelligence_feeds")}) WHERE status = 'failed'"""
         assert_holds(warehouse, dimensions.SKIPPED_ITEMS, folder, skipped)
 
 
@@ -80,7 +81,8 @@ def test_an_earlier_line_that_arrives_last_replaces_the_counted_one(spark, tmp_p
 @pytest.mark.parametrize("files", [1, 2, 7])
 def test_a_backfill_takes_three_batches(spark, data_root, warehouse, tmp_path, files):
     folder = data_root / "sf0.001"
-    Exports(spark, str(folder))["order_updates"].repartition(files).write.parquet(str(tmp_path / "order_updates.parquet"))
+    updates = Exports(spark, str(folder))["order_updates"]
+    updates.repartition(files).write.parquet(str(tmp_path / "order_updates.parquet"))
     backfill(warehouse, order_updates.OVERDUE_ALERTS_JOB, Exports(spark, str(tmp_path)))
     assert warehouse.version() == 3
     assert_holds(warehouse, "overdue_alerts", folder, spec("stream_overdue_alerts"))

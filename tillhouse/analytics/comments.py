@@ -39,12 +39,12 @@ _THEME_COLUMNS = {
 
 
 def commented(reviews: DataFrame) -> DataFrame:
-    """The reviews that have a message, with the `words` of title and message, and `is_low` if the score is valid."""
+    """The reviews with a message: the distinct `words` of title and message, and `is_low` if the score is valid."""
     return reviews.filter(strip("review_comment_message") != "").select(
         "order_id",
         "review_creation_date",
         F.expr("IF(review_score BETWEEN 1 AND 5, review_score <= 2, NULL) AS is_low"),
-        words(F.concat_ws(" ", "review_comment_title", "review_comment_message")).alias("words"),
+        F.array_distinct(words(F.concat_ws(" ", "review_comment_title", "review_comment_message"))).alias("words"),
     )
 
 
@@ -56,7 +56,7 @@ def word_leanings(comments: DataFrame) -> DataFrame:
     labelled = comments.filter("is_low IS NOT NULL")
     low_share = labelled.selectExpr("avg(int(is_low))").scalar()
     counts = (
-        labelled.selectExpr("is_low", "explode(array_distinct(words)) AS word")
+        labelled.selectExpr("is_low", "explode(words) AS word")
         .groupBy("word")
         .agg(F.expr("count_if(is_low) AS in_low"), F.expr("count_if(NOT is_low) AS in_others"))
         .withColumn("share", F.nullif(F.nullif(low_share, F.lit(0.0)), F.lit(1.0)))
@@ -82,7 +82,7 @@ def spot_low_reviews(reviews: DataFrame, cutoff: datetime) -> DataFrame:
     weight = f"CAST(signum(leaning) * greatest(abs(leaning) - {CHANCE_LEVEL} * error, 0) AS decimal(8,6)) AS weight"
     weights = word_leanings(past).selectExpr("word", weight).filter("weight != 0")
     prior = past.selectExpr("ln((count_if(is_low) + 1) / (count_if(NOT is_low) + 1))").scalar()
-    used = comments.filter("NOT is_past").selectExpr("order_id", "is_low", "explode_outer(array_distinct(words)) AS word")
+    used = comments.filter("NOT is_past").selectExpr("order_id", "is_low", "explode_outer(words) AS word")
     evidence = lookup(used, weights, "word").groupBy("order_id", "is_low").agg(F.expr("sum(weight) AS evidence"))
     return evidence.withColumn("prior", prior).selectExpr(
         "order_id", "is_low", "1 / (1 + exp(-prior - coalesce(evidence, 0))) AS low_probability"
@@ -103,8 +103,9 @@ def complaint_themes(star: Star, most_themes: int = 8, seed: int = 0) -> DataFra
     if not vocabulary_size:
         return small_frame(comments.sparkSession, [], ", ".join(map(" ".join, _THEME_COLUMNS.items())))
 
-    used = comments.filter("is_low").selectExpr("order_id", "explode(array_distinct(words)) AS word")
-    complaints = lookup(used, marking, "word", "left_semi").groupBy("order_id").agg(F.expr("collect_list(word) AS words"))
+    used = comments.filter("is_low").selectExpr("order_id", "explode(words) AS word")
+    marked = lookup(used, marking, "word", "left_semi")
+    complaints = marked.groupBy("order_id").agg(F.expr("collect_list(word) AS words"))
     themes = max(2, min(most_themes, vocabulary_size // FEWEST_WORDS_PER_THEME))
     mixtures = _with_theme_parts(complaints, themes, min(32 * vocabulary_size, MOST_WORD_SLOTS), seed)
 
@@ -137,7 +138,7 @@ def _with_theme_parts(complaints: DataFrame, themes: int, slots: int, seed: int)
 
 def _theme_labels(mixtures: DataFrame) -> DataFrame:
     """Name each theme by the words whose use within it most exceeds their use outside it."""
-    uses = mixtures.selectExpr("explode(words) AS word", "parts").selectExpr("word", "posexplode(parts) AS (theme, part)")
+    uses = mixtures.selectExpr("explode(words) AS word", "posexplode(parts) AS (theme, part)")
     leads = uses.groupBy("theme", "word").agg(F.expr("sum(2 * part - 1) AS lead"))
     placed = leads.selectExpr("*", "row_number() OVER (PARTITION BY theme ORDER BY lead DESC, word) AS place")
     label = "array_join(sort_array(collect_list(struct(place, word))).word, ', ') AS theme_words"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import elapsed_hours, month_start
 from tillhouse.functions.geo import great_circle_km
 from tillhouse.operators.frames import small_frame
 from tillhouse.operators.kmeans import weighted_kmeans
@@ -13,6 +14,7 @@ from tillhouse.plans.metrics import from_totals, inputs_of, line_totals, summed_
 from tillhouse.plans.star import Star
 from tillhouse.plans.views import VOLUME
 from tillhouse.session import checkpoint
+from tillhouse.sources.schemas import ORDER_TIMESTAMPS
 
 ROUTE = ("seller_latitude", "seller_longitude", "customer_latitude", "customer_longitude")
 
@@ -35,7 +37,9 @@ def drilldown(star: Star) -> DataFrame:
     )
     levels = [("by_category", category, *others) for others in ((status, state), (status,), (state,), ())]
     subtotals = finest.groupingSets(levels, "by_category", *attributes).agg(
-        F.expr(f"grouping({status}) = 0 AS by_status"), F.expr(f"grouping({state}) = 0 AS by_state"), *summed_totals(measures)
+        F.expr(f"grouping({status}) = 0 AS by_status"),
+        F.expr(f"grouping({state}) = 0 AS by_state"),
+        *summed_totals(measures),
     )
     return from_totals(subtotals, measures, ("by_status", "by_category", "by_state", *attributes))
 
@@ -54,6 +58,29 @@ def lanes(star: Star) -> DataFrame:
     return from_totals(totals, (*VOLUME, *service), (*lane, *distance)).select(*lane, *VOLUME, *distance, *service)
 
 
+def lateness_by_stage(star: Star) -> DataFrame:
+    """Per purchase month, the mean hours of each stage, and the late lines by whether the seller met the deadline."""
+    purchased, approved, handed_over, delivered, _ = ORDER_TIMESTAMPS
+    missed_deadline = f"({handed_over} > shipping_limit_date)"
+    stages = {
+        "approval": (purchased, approved),
+        "handling": (approved, handed_over),
+        "transit": (handed_over, delivered),
+    }
+    figures = [
+        "count(1) AS total_order_items",
+        f"count_if(is_late AND {missed_deadline}) AS late_from_seller",
+        f"count_if(is_late AND NOT {missed_deadline}) AS late_in_transit",
+        f"count_if(is_late AND {missed_deadline} IS NULL) AS late_unexplained",
+        *(f"avg({elapsed_hours(start, end)}) AS {stage}_hours" for stage, (start, end) in stages.items()),
+    ]
+    return (
+        star.lines(purchased, approved, handed_over, delivered, "shipping_limit_date", "is_late")
+        .groupBy(F.expr(f"{month_start(purchased)} AS month_start_date"))
+        .agg(*map(F.expr, figures))
+    )
+
+
 def percentiles_by_state(star: Star) -> DataFrame:
     """The median and the tail of delivery time per customer state, from mergeable summaries and without a sort."""
     quantiles = f"percentile_approx(delivery_days, array(0.5, 0.9, 0.99), {PERCENTILE_ACCURACY})"
@@ -62,14 +89,16 @@ def percentiles_by_state(star: Star) -> DataFrame:
         .filter("delivery_days IS NOT NULL")
         .groupBy("customer_state")
         .agg(F.expr("count(1) AS delivered_items"), F.expr(f"{quantiles} AS days"))
-        .selectExpr("customer_state", "delivered_items", "days[0] AS p50_days", "days[1] AS p90_days", "days[2] AS p99_days")
+        .selectExpr("* EXCEPT (days)", "days[0] AS p50_days", "days[1] AS p90_days", "days[2] AS p99_days")
     )
 
 
 def hubs(star: Star, count: int = 8, passes: int = 10) -> DataFrame:
     """Hubs at the centres of demand: k-means over zips, weighted by customers and started at the heaviest zips."""
     demand = star.table("dim_customer").groupBy("geolocation_zip").agg(F.expr("count(1) AS weight"))
-    places = star.table("dim_geolocation").selectExpr("zip_code_prefix AS geolocation_zip", "latitude AS x", "longitude AS y")
+    places = star.table("dim_geolocation").selectExpr(
+        "zip_code_prefix AS geolocation_zip", "latitude AS x", "longitude AS y"
+    )
     finite = places.filter("abs(x) < double('infinity') AND abs(y) < double('infinity')")
     points = checkpoint(finite.join(demand, "geolocation_zip"))
     heaviest = points.orderBy(*ordering(["weight"], ["geolocation_zip"])).limit(count).select("x", "y").collect()

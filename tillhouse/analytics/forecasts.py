@@ -63,7 +63,9 @@ def forecast_delivery_days(star: Star, cutoff: datetime) -> DataFrame:
     else:
         predicted = _with_log_days(orders)
     days = f"least(greatest(expm1(log_days), 0), {LONGEST_FORECAST_DAYS})"
-    return predicted.filter("NOT is_training").selectExpr("order_id", "delivery_days", f"round({days}, {_DIGITS}) AS predicted_days")
+    return predicted.filter("NOT is_training").selectExpr(
+        "order_id", "delivery_days", f"round({days}, {_DIGITS}) AS predicted_days"
+    )
 
 
 def forecast_lateness(star: Star, cutoff: datetime) -> DataFrame:
@@ -74,10 +76,13 @@ def forecast_lateness(star: Star, cutoff: datetime) -> DataFrame:
         predicted = orders.selectExpr("*", f"{rate}D AS prediction")
     else:
         assembler = VectorAssembler(inputCols=["log_days", "log_estimate"], outputCol="features")
-        timed = checkpoint(assembler.transform(_with_log_days(orders)).select("order_id", "is_training", "is_late", "features"))
+        assembled = assembler.transform(_with_log_days(orders))
+        timed = checkpoint(assembled.select("order_id", "is_training", "is_late", "features"))
         training = timed.filter("is_training").selectExpr("features", "double(is_late) AS label")
         predicted = GeneralizedLinearRegression(family="binomial", regParam=RIDGE).fit(training).transform(timed)
-    return predicted.filter("NOT is_training").selectExpr("order_id", "is_late", f"round(prediction, {_DIGITS}) AS late_probability")
+    return predicted.filter("NOT is_training").selectExpr(
+        "order_id", "is_late", f"round(prediction, {_DIGITS}) AS late_probability"
+    )
 
 
 def _orders(star: Star, cutoff: datetime) -> DataFrame:

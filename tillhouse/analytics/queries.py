@@ -29,6 +29,11 @@ def delivery_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.lanes(_star(spark, data_dir))
 
 
+def lateness_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, how long approval, handling and transit take, and whether sellers or carriers made lines late."""
+    return delivery.lateness_by_stage(_star(spark, data_dir))
+
+
 def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and the tail of delivery time per customer state."""
     return delivery.percentiles_by_state(_star(spark, data_dir))

@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import month_start
+from tillhouse.functions.money import TOLERANCE, money_total
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.overlap import repeat_partners
 from tillhouse.operators.profiling import distinct_sketch
 from tillhouse.plans.star import Star
-from tillhouse.quality.raw_figures import money_total
-from tillhouse.quality.validation import MONEY_TOLERANCE
 
 ORDER_SKETCHES = "order_sketches"
 
-_PURCHASE_MONTH = "trunc(date(order_purchase_timestamp), 'month') AS month_start_date"
+_PURCHASE_MONTH = f"{month_start('order_purchase_timestamp')} AS month_start_date"
 _SKETCH_KEY = ("product_category_name_english", "month_start_date")
 
 
@@ -37,7 +37,7 @@ def reconcile_payments(orders: DataFrame, lines: DataFrame, payments: DataFrame)
     status = f"""CASE
         WHEN line_count = 0 THEN 'no_lines'
         WHEN payment_count = 0 THEN 'no_payment'
-        WHEN abs(paid - billed) <= {MONEY_TOLERANCE} THEN 'balanced'
+        WHEN abs(paid - billed) <= {TOLERANCE} THEN 'balanced'
         WHEN paid > billed THEN 'overpaid'
         ELSE 'underpaid' END AS status"""
     ledger = union_all(entries).groupBy("order_id").agg(*map(F.expr, figures)).filter("is_known")
@@ -59,9 +59,10 @@ def buyer_cohorts(star: Star) -> DataFrame:
     cells = months.groupBy("cohort_month", "month_start_date").agg(
         F.expr("count(1) AS active_buyers"), F.expr("sum(orders) AS total_orders"), F.expr("sum(revenue) AS revenue")
     )
+    years = "year(month_start_date) - year(cohort_month)"
     return cells.selectExpr(
         "cohort_month",
-        "12 * (year(month_start_date) - year(cohort_month)) + month(month_start_date) - month(cohort_month) AS months_since",
+        f"12 * ({years}) + month(month_start_date) - month(cohort_month) AS months_since",
         "active_buyers",
         "first(active_buyers) OVER (PARTITION BY cohort_month ORDER BY month_start_date) AS cohort_buyers",
         "total_orders",
@@ -83,7 +84,7 @@ def order_sketches(star: Star) -> DataFrame:
 
 
 def estimates_from_sketches(sketches: DataFrame) -> DataFrame:
-    """Distinct orders and buyers by category and month, by either, and overall, without reading a line. Null means all."""
+    """Distinct orders and buyers by category and month, by either, and overall. A null attribute means all."""
     return sketches.cube(*_SKETCH_KEY).agg(
         F.expr("sum(total_order_items) AS total_order_items"),
         F.expr("hll_sketch_estimate(hll_union_agg(order_sketch)) AS approx_orders"),

@@ -20,6 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import facts, full_load, landed_files, summaries
+from tillhouse.operators.frames import json_object
 from tillhouse.plans import metrics
 from tillhouse.plans.star import StoredStar
 from tillhouse.plans.tables import DATE_ROLES
@@ -92,6 +93,11 @@ def _stream(warehouse: Warehouse, options: Namespace) -> None:
     runner.start(warehouse, job, rows, options.every).awaitTermination()
 
 
+def _publish(warehouse: Warehouse, options: Namespace) -> None:
+    """Store the results of the views, and name them in a catalog database for dashboards."""
+    catalog.publish_stored(warehouse, options.database)
+
+
 def _compact(warehouse: Warehouse, options: Namespace) -> None:
     """Rewrite a table into well-sized files."""
     with warehouse.transaction() as change:
@@ -151,7 +157,7 @@ def _deliver(rows: DataFrame, folder: str | None = None) -> None:
     if folder:
         _print([{"written": write_json_lines(rows, folder)}])
         return
-    lines = json_ready(rows).selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))")
+    lines = json_ready(rows).selectExpr(json_object("*"))
     for (line,) in lines.toLocalIterator():
         print(line)
 
@@ -189,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("landing")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--every", help="keep running with this interval, such as '1 minute'")
+    command("publish", _publish).add_argument("database")
     command("compact", _compact).add_argument("table")
     command("unused", _unused).add_argument("--commits-kept", type=int, default=10)
 

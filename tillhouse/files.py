@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +19,10 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def uri(self, name: str) -> str:
+        """A path that means the same to other applications."""
+        return self._system.makeQualified(self._entry(name)).toString()
+
     def exists(self, name: str) -> bool:
         return self._system.exists(self._entry(name))
 
@@ -27,10 +30,6 @@ class Folder:
         """The sorted names of the entries that match a glob pattern."""
         return sorted(status.getPath().getName() for status in self._system.globStatus(self._entry(pattern)) or [])
 
-    def size(self, name: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
-        return self._system.getContentSummary(self._entry(name)).getLength()
-
     def read_text(self, name: str) -> str:
         with closing(self._system.open(self._entry(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -53,15 +52,5 @@ class Folder:
         self._system.deleteOnExit(self._entry(name))
         return self.path(name)
 
-    @contextmanager
-    def working_folder(self) -> Iterator[str]:
-        """Make a new subfolder for the duration of a block, and give its path."""
-        name = f"working-{uuid.uuid4().hex}"
-        self._system.mkdirs(self._entry(name))
-        try:
-            yield self.path(name)
-        finally:
-            self._system.delete(self._entry(name), True)
-
     def _entry(self, name: str):
         return self._new_path(self.path(name))

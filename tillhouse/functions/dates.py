@@ -20,6 +20,11 @@ def wall_clock(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.replace(tzinfo=None).isoformat()}'")
 
 
+def in_utc(instant: Column | str) -> Column:
+    """What a clock in UTC showed at an instant."""
+    return wall_clock(datetime(1970, 1, 1)) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+
+
 def calendar_parts(day: str) -> dict[str, Column]:
     """The attributes of a date. Weeks are ISO weeks and start on Monday, while the year is the calendar year."""
     parts = {
@@ -48,6 +53,16 @@ def elapsed_days(start: str, end: str) -> Column:
     return F.expr(f"{whole_days} - int({elapsed} < make_dt_interval({whole_days}))")
 
 
+def elapsed_hours(start: str, end: str) -> str:
+    """A SQL expression: the signed hours from `start` to `end`, with their fraction."""
+    return f"double(CAST({end} - {start} AS decimal(20,6))) / 3600"
+
+
+def month_start(timestamp: str) -> str:
+    """A SQL expression: the first day of a timestamp's month."""
+    return f"trunc(date({timestamp}), 'month')"
+
+
 def distinct_days(*timestamps: str, where: str = "true") -> str:
     """A SQL aggregate: the ISO dates on which the timestamps lie, joined by spaces. The calendar bounds its size."""
     sets = ", ".join(f"collect_set(IF({where}, date({timestamp}), NULL))" for timestamp in timestamps)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import month_start
 from tillhouse.jobs.summaries import mark_stale
 from tillhouse.jobs.upsert import Upserted, upsert
 from tillhouse.operators.frames import small_frame
@@ -17,7 +19,7 @@ from tillhouse.plans.order_states import latest_states
 from tillhouse.plans.star import StoredStar
 from tillhouse.plans.tables import CORE_DIMENSIONS, DIM_DATE, DIM_PAYMENT_SUMMARY, FACT
 from tillhouse.quality.audit import report_broken_rows
-from tillhouse.session import checkpoint, staged, together
+from tillhouse.session import checkpoint, together
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.schemas import ORDER_TIMESTAMPS, RAW_SCHEMAS
 from tillhouse.sources.store import Snapshot, Transaction
@@ -47,15 +49,17 @@ def load_facts(change: Transaction, exports: Exports, load_time: datetime, *, st
     exports.verify(["raw_orders", "raw_order_items"])
     require_unique(exports["raw_orders"], ["order_id"], "raw_orders")
     parents = StoredStar(change).parents(exports["raw_orders"])
-    with staged(sifted_items(exports["raw_order_items"], parents)) as sifted:
-        lines, _, counts = together(
-            change.spark,
-            lambda: upsert_lines(change, lines_of(sifted), load_time),
-            lambda: change.write(SKIPPED_ITEMS, rejects_of(sifted)),
-            sifted.selectExpr("coalesce(sum(copies), 0)", "count(reason)", "coalesce(sum(copies - 1), 0)").first,
-        )
-    findings = report_broken_rows(change, [FACT], load_time, FACT_FINDINGS, strict=strict)
-    return FactLoad(*counts, lines.inserted, lines.updated, findings)
+    sifted = checkpoint(sifted_items(exports["raw_order_items"], parents))
+    tally = Observation()
+    tallied = sifted.observe(tally, F.expr("coalesce(sum(copies), 0) AS items"), F.expr("count(1) AS distinct_items"))
+    lines, skipped = together(
+        change.spark,
+        lambda: upsert_lines(change, lines_of(sifted), load_time),
+        lambda: change.write(SKIPPED_ITEMS, rejects_of(tallied))["rows"],
+    )
+    findings = report_broken_rows(change, {FACT: lines.broken_rules}, load_time, FACT_FINDINGS, strict=strict)
+    items, distinct_items = tally.get["items"], tally.get["distinct_items"]
+    return FactLoad(items, skipped, items - distinct_items, lines.inserted, lines.updated, findings)
 
 
 def load_lines(change: Transaction, exports: Exports, load_time: datetime) -> Upserted:
@@ -75,12 +79,13 @@ def absorb_order_updates(change: Transaction, exports: Exports, load_time: datet
     if _has_dimensions(change):
         orders = checkpoint(orders)
         _add_late_members(change, orders, load_time)
-    return upsert_lines(change, order_lines(exports["raw_order_items"], parents_for(change, exports, orders)), load_time)
+    lines = order_lines(exports["raw_order_items"], parents_for(change, exports, orders))
+    return upsert_lines(change, checkpoint(lines), load_time)
 
 
 def upsert_lines(change: Transaction, lines: DataFrame, load_time: datetime, rank: str | None = None) -> Upserted:
     """Upsert lines into the fact, which is stored by purchase month, and note the days that summaries must redo."""
-    dated = lines.selectExpr("*", "trunc(date(order_purchase_timestamp), 'month') AS purchase_month")
+    dated = lines.selectExpr("*", f"{month_start('order_purchase_timestamp')} AS purchase_month")
     result = upsert(change, FACT, dated, load_time, rank=rank, days_of="order_purchase_timestamp")
     mark_stale(change, result.days)
     return result

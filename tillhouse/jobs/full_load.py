@@ -8,13 +8,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from tillhouse.functions.money import money_total
 from tillhouse.jobs.dimensions import load_dimensions
 from tillhouse.jobs.facts import load_facts
 from tillhouse.jobs.feeds import load_feeds
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.tables import FACT, TABLES
 from tillhouse.quality.profile import profile_exports
-from tillhouse.quality.raw_figures import money_total
 from tillhouse.quality.validation import Expectations, expectations_from, validate_and_report
 from tillhouse.serving.catalog import publish
 from tillhouse.sources.exports import Exports

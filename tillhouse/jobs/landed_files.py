@@ -46,7 +46,10 @@ def apply_customer_files(change: Transaction, files: DataFrame) -> DataFrame:
     kept = checkpoint(cleaned.selectExpr("*", f"{' OR '.join(rules)} AS breaks_rule"))
 
     committed = not_matching(kept, kept.filter("breaks_rule"), "file_id")
-    history = {"created_at": "min(received_at)", "first_file_id": f"min_by(file_id, {rank_by('received_at', 'file_id')})"}
+    history = {
+        "created_at": "min(received_at)",
+        "first_file_id": f"min_by(file_id, {rank_by('received_at', 'file_id')})",
+    }
     customers = first_per_key(committed, ["customer_id"], rank_by(latest("received_at"), largest("file_id")), history)
     newcomers = customers.join(change.read(DIM_CUSTOMER.name).select("customer_id"), "customer_id", "left_anti")
     values = customers.withColumnRenamed("received_at", "updated_at").drop("file_id", "first_file_id", "breaks_rule")
@@ -65,10 +68,12 @@ def _outcomes(files: DataFrame, kept: DataFrame, newcomers: DataFrame) -> DataFr
         kept.select("file_id", "breaks_rule"),
         newcomers.selectExpr("first_file_id AS file_id", "true AS is_new"),
     ]
-    outcome = "CASE WHEN bool_or(is_refused) THEN 'refused' WHEN bool_or(breaks_rule) THEN 'rolled_back' ELSE 'committed' END"
+    outcome = "IF(bool_or(is_refused), 'refused', IF(bool_or(breaks_rule), 'rolled_back', 'committed'))"
     per_file = (
         union_all(evidence)
         .groupBy("file_id")
         .agg(F.expr(f"{outcome} AS outcome"), F.expr("count(is_new) AS inserted"), F.expr("count(breaks_rule) AS kept"))
     )
-    return per_file.selectExpr("file_id", "outcome", "inserted", "IF(outcome = 'committed', kept - inserted, 0) AS updated")
+    return per_file.selectExpr(
+        "file_id", "outcome", "inserted", "IF(outcome = 'committed', kept - inserted, 0) AS updated"
+    )

@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import wall_clock
+from tillhouse.functions.money import money_total
 from tillhouse.jobs import dimensions, facts, feeds, full_load, landed_files, summaries
 from tillhouse.jobs.full_load import TRIAL_LOAD_TIME, trial_load
 from tillhouse.jobs.upsert import upsert
 from tillhouse.operators.frames import small_frame
+from tillhouse.operators.merge import column_changes
 from tillhouse.plans.fact import LINE_KEY
+from tillhouse.plans.order_states import latest_states
 from tillhouse.plans.star import StoredStar
 from tillhouse.plans.tables import DATE_ROLES, DIM_CUSTOMER, DIM_GEOLOCATION, DIM_PAYMENT_SUMMARY, FACT
-from tillhouse.quality.raw_figures import money_total
 from tillhouse.session import concurrently
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.store import Warehouse, scratch_warehouse
@@ -42,8 +44,12 @@ def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
         with warehouse.transaction() as change:
             loaded = dimensions.load_dimensions(change, exports, load_time).tables
         stored = concurrently(spark, DataFrame.count, map(warehouse.snapshot().read, loaded))
-        report += [(run_no, name, loaded[name].inserted, loaded[name].updated, rows) for name, rows in zip(loaded, stored)]
-    return small_frame(spark, report, "run_no int, table_name string, inserted bigint, updated bigint, stored_rows bigint")
+        report += [
+            (run_no, name, loaded[name].inserted, loaded[name].updated, rows) for name, rows in zip(loaded, stored)
+        ]
+    return small_frame(
+        spark, report, "run_no int, table_name string, inserted bigint, updated bigint, stored_rows bigint"
+    )
 
 
 def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +114,12 @@ def upsert_fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def order_update_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before absorbing the order updates: which exported values they would fill in, clear and correct."""
+    exports = Exports(spark, data_dir)
+    return column_changes(exports["raw_orders"], latest_states(exports["order_updates"]), ["order_id"])
+
+
 def refresh_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly table, absorb the order updates, and refresh the months that they touched."""
     exports, warehouse = _with_stored_lines(spark, data_dir)

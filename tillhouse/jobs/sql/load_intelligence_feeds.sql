@@ -11,7 +11,8 @@ WITH versions AS (
 ), judged AS (
     SELECT feed_id, count(*) AS items, count(*) FILTER (verdict != 'valid') AS invalid FROM judged_feed_items GROUP BY 1
 )
-SELECT feed_id, if(json_type(if(json_valid(payload), payload, '{}'), '$.items') = 'ARRAY', 'loaded', 'failed') AS status,
+SELECT feed_id,
+       if(json_type(if(json_valid(payload), payload, '{}'), '$.items') = 'ARRAY', 'loaded', 'failed') AS status,
        coalesce(items, 0) AS items_read, coalesce(added, 0) AS inserted, coalesce(replaced, 0) AS updated,
        coalesce(invalid, 0) AS skipped, coalesce(notes, 0) AS new_notes
 FROM intelligence_feeds LEFT JOIN judged USING (feed_id) LEFT JOIN applied USING (feed_id)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import distinct_days, wall_clock
-from tillhouse.operators.constraints import Table
+from tillhouse.operators.constraints import Rule, Table
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import fits_broadcast
 from tillhouse.operators.merge import ACTION, merge, with_surrogate_keys
@@ -20,11 +20,15 @@ from tillhouse.sources.store import Transaction
 
 
 class Upserted(NamedTuple):
-    """Batch keys that were new, and those that were stored already, whether or not their values changed."""
+    """Batch keys that were new, and those that were stored already, whether or not their values changed.
+
+    `broken_rules` are those of the table's rules that some batch row breaks.
+    """
 
     inserted: int
     updated: int
-    days: frozenset[str] = frozenset()
+    broken_rules: tuple[Rule, ...]
+    days: frozenset[str]
 
 
 def upsert(
@@ -46,12 +50,17 @@ def upsert(
     """
     if load_time is not None:
         batch = batch.withColumns(dict.fromkeys(AUDIT_COLUMNS, wall_clock(load_time)))
-    rules = {"keep": ("created_at", *keep), "rank": rank, "combine": combine, "remember": [days_of] if days_of else []}
-    rows, unaffected = _rewritten_rows(change, table, batch, rules)
+    remembered = [days_of] if days_of else []
+    policy = {"keep": ("created_at", *keep), "rank": rank, "combine": combine, "remember": remembered}
+    rows, unaffected = _rewritten_rows(change, table, batch, policy)
 
     figures = {action: f"count_if({ACTION} = '{action}')" for action in ("inserted", "updated")}
+    in_batch = f"{ACTION} != 'kept'"
+    columns = rows.columns
+    checked = {f"broke_{number}": rule for number, rule in enumerate(table.rules) if rule.column in columns}
+    figures |= {name: f"bool_or({in_batch} AND NOT ({rule.holds}))" for name, rule in checked.items()}
     if days_of:
-        figures["days"] = distinct_days(days_of, f"_previous_{days_of}", where=f"{ACTION} != 'kept'")
+        figures["days"] = distinct_days(days_of, f"_previous_{days_of}", where=in_batch)
     last_key = f"last_key/{table.name}"
     if table.surrogate_key:
         used = change.progress.get(last_key, 0)
@@ -61,15 +70,16 @@ def upsert(
     seen = change.write(table.name, rows, beside=unaffected, partition_by=table.partition_by, observe=figures)
     if table.surrogate_key:
         change.progress[last_key] = seen["last_key"]
-    return Upserted(seen["inserted"], seen["updated"], frozenset(seen.get("days", "").split()))
+    broken = tuple(rule for name, rule in checked.items() if seen[name])
+    return Upserted(seen["inserted"], seen["updated"], broken, frozenset(seen.get("days", "").split()))
 
 
-def _rewritten_rows(change: Transaction, table: Table, batch: DataFrame, rules: dict) -> tuple[DataFrame, list[str]]:
+def _rewritten_rows(change: Transaction, table: Table, batch: DataFrame, policy: dict) -> tuple[DataFrame, list[str]]:
     """The rows to write, and the stored paths that stay beside them."""
     key = list(table.natural_key)
 
     def merged(stored: DataFrame | None) -> DataFrame:
-        rows = merge(stored, batch, key, **rules)
+        rows = merge(stored, batch, key, **policy)
         # This brings each partition's rows together in few files, and splits the partitions that are too large.
         return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
 

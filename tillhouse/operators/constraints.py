@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import small_frame, union_all
 
 RULE_COLUMNS = ("table_name", "column_name", "rule_name")
+_RULE_FIELDS = ", ".join(f"{column} string" for column in RULE_COLUMNS)
 
 
 class Rule(NamedTuple):
@@ -50,7 +51,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
 
 
-def row_findings(tables: Mapping[Table, DataFrame]) -> DataFrame:
+def row_findings(spark: SparkSession, tables: Mapping[Table, DataFrame]) -> DataFrame:
     """One finding per row and broken rule, from a single scan of each table and without a shuffle.
 
     A finding names the rule, the `offender` (a key, as JSON) and the number of rows in violation.
@@ -60,14 +61,15 @@ def row_findings(tables: Mapping[Table, DataFrame]) -> DataFrame:
         outcomes = ", ".join(f"'{rule.column}', '{rule.name}', {rule.holds}" for rule in table.rules)
         suspects = rows.filter(" OR ".join(f"NOT ({rule.holds})" for rule in table.rules))
         checked = suspects.selectExpr(
-            f"{_as_json(table.natural_key)} AS offender",
+            f"to_json(struct({', '.join(table.natural_key)})) AS offender",
             f"stack({len(table.rules)}, {outcomes}) AS (column_name, rule_name, holds)",
         )
         return checked.filter("NOT holds").selectExpr(
             f"'{table.name}' AS table_name", "column_name", "rule_name", "offender", "1L AS violations"
         )
 
-    return union_all(findings(table, rows) for table, rows in tables.items() if table.rules)
+    none = small_frame(spark, [], f"{_RULE_FIELDS}, offender string, violations bigint")
+    return union_all([none, *(findings(table, rows) for table, rows in tables.items() if table.rules)])
 
 
 def natural_key_findings(tables: Mapping[Table, DataFrame]) -> DataFrame:
@@ -93,42 +95,40 @@ def surrogate_key_findings(tables: Mapping[Table, DataFrame]) -> DataFrame:
     per foreign key, and a key on a third of all rows is reduced before it is shuffled. Foreign keys into tables
     that aren't given are left unchecked.
     """
-    owners = [table.name for table in tables if table.surrogate_key]
-    uses: list[tuple[str, str, str]] = []
-    mentions = []
-    for table, rows in tables.items():
-        links = [(table.surrogate_key, table.name, "unique")] if table.surrogate_key else []
-        links += [(column, owner, "foreign_key") for column, owner in table.foreign_keys.items() if owner in owners]
-        cells = [f"{owners.index(owner)}, {column}, {len(uses) + n}" for n, (column, owner, _) in enumerate(links)]
-        uses += [(table.name, column, rule) for column, _, rule in links]
-        if cells:
-            mentions.append(rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (owner, key, use)"))
-
-    census = (
-        union_all(mentions)
+    uses = {table.name: [(table, table.surrogate_key, "unique")] for table in tables if table.surrogate_key}
+    for table in tables:
+        for column, owner in table.foreign_keys.items():
+            uses.get(owner, []).append((table, column, "foreign_key"))
+    # A use is numbered by the key's owner and by its slot among that owner's uses. Slot 0 is the key itself.
+    numbered = [(owner, slot, *use) for owner, listed in enumerate(uses.values()) for slot, use in enumerate(listed)]
+    slots = range(max(map(len, uses.values())))
+
+    def mentions(table: Table) -> DataFrame:
+        cells = [f"{owner}, {slot}, {column}" for owner, slot, user, column, _ in numbered if user is table]
+        return tables[table].selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (owner, slot, key)")
+
+    suspects = (
+        union_all(map(mentions, dict.fromkeys(user for _, _, user, _, _ in numbered)))
         .filter("key IS NOT NULL")
         .groupBy("owner", "key")
-        .agg(*(F.expr(f"count_if(use = {n}) AS use_{n}") for n in range(len(uses))))
+        .agg(F.expr(f"array({', '.join(f'count_if(slot = {slot})' for slot in slots)}) AS counts"))
+        .filter("counts[0] != 1")
+        .selectExpr("owner", "key", "counts[0] AS holders", "posexplode(counts) AS (slot, violations)")
+        .filter("violations > 0 AND (slot = 0 OR holders = 0)")
     )
-    holders = " + ".join(f"use_{n}" for n, (_, _, rule) in enumerate(uses) if rule == "unique")
-    outcomes = ", ".join(f"'{name}', '{column}', '{rule}', use_{n}" for n, (name, column, rule) in enumerate(uses))
-    suspects = census.selectExpr("*", f"{holders} AS holders").filter("holders != 1")
-    return (
-        suspects.selectExpr("key", "holders", f"stack({len(uses)}, {outcomes}) AS ({', '.join(RULE_COLUMNS)}, violations)")
-        .filter("violations > 0 AND (rule_name = 'unique' OR holders = 0)")
-        .selectExpr(*RULE_COLUMNS, "string(key) AS offender", "violations")
+    names = small_frame(
+        suspects.sparkSession,
+        [(owner, slot, user.name, column, rule) for owner, slot, user, column, rule in numbered],
+        f"owner int, slot int, {_RULE_FIELDS}",
     )
+    return suspects.join(names, ["owner", "slot"]).selectExpr(*RULE_COLUMNS, "string(key) AS offender", "violations")
 
 
-def all_findings(tables: Mapping[Table, DataFrame]) -> DataFrame:
+def all_findings(spark: SparkSession, tables: Mapping[Table, DataFrame]) -> DataFrame:
     """The findings for row rules, unique keys and foreign keys."""
-    return union_all([row_findings(tables), natural_key_findings(tables), surrogate_key_findings(tables)])
+    return union_all([row_findings(spark, tables), natural_key_findings(tables), surrogate_key_findings(tables)])
 
 
 def broken_rules(findings: DataFrame) -> DataFrame:
     """One row per broken rule, with the number of rows that break it."""
     return findings.groupBy(*RULE_COLUMNS).agg(F.expr("sum(violations) AS violations"))
-
-
-def _as_json(columns: Iterable[str]) -> str:
-    return f"to_json(struct({', '.join(columns)}))"

@@ -21,6 +21,11 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def json_object(*columns: str) -> str:
+    """A SQL expression: the columns as the text of a JSON object, nulls included."""
+    return f"to_json(struct({', '.join(columns)}), map('ignoreNullFields', 'false'))"
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null on its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import quoted
+from tillhouse.operators.frames import literal, quoted
 
 ACTION = "_action"
 
@@ -41,7 +41,7 @@ def merge(
         return batch.selectExpr("*", f"'inserted' AS {ACTION}", *previous)
 
     marks = ["true AS is_present", f"{rank or 0} AS merge_rank"]
-    pairs = stored.selectExpr("*", *marks).alias("old").join(batch.selectExpr("*", *marks).alias("new"), list(keys), "full")
+    old, new = stored.selectExpr("*", *marks).alias("old"), batch.selectExpr("*", *marks).alias("new")
     stored_columns, batch_columns = stored.columns, batch.columns
 
     def merged(column: str) -> str:
@@ -58,7 +58,7 @@ def merge(
             matched = (combine or {}).get(column, f"IF(old.merge_rank < new.merge_rank, old.{name}, new.{name})")
         return f"{_by_presence(f'new.{name}', f'old.{name}', matched)} AS {name}"
 
-    return pairs.selectExpr(
+    return old.join(new, list(keys), "full").selectExpr(
         *map(merged, dict.fromkeys([*stored_columns, *batch_columns])),
         _by_presence("'inserted'", "'kept'", "'updated'") + f" AS {ACTION}",
         *(f"old.{column} AS _previous_{column}" for column in remember),
@@ -66,7 +66,24 @@ def merge(
 
 
 def _by_presence(only_new: str, only_old: str, both: str) -> str:
-    return f"CASE WHEN old.is_present IS NULL THEN {only_new} WHEN new.is_present IS NULL THEN {only_old} ELSE {both} END"
+    return f"IF(old.is_present, IF(new.is_present, {both}, {only_old}), {only_new})"
+
+
+def column_changes(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What an upsert would do to stored rows: per affected column, the values `filled`, `cleared` and `corrected`."""
+    columns = [column for column in stored.columns if column in batch.columns and column not in keys]
+    cells = ", ".join(
+        f"{literal(column)}, old.{name} IS NULL, new.{name} IS NULL, old.{name} != new.{name}"
+        for column, name in zip(columns, map(quoted, columns))
+    )
+    return (
+        stored.alias("old")
+        .join(batch.alias("new"), list(keys))
+        .selectExpr(f"stack({len(columns)}, {cells}) AS (column_name, filled, cleared, corrected)")
+        .filter("corrected OR filled != cleared")
+        .groupBy("column_name")
+        .agg(*(F.expr(f"count_if({change}) AS {change}") for change in ("filled", "cleared", "corrected")))
+    )
 
 
 def with_surrogate_keys(rows: DataFrame, column: str, after: int) -> DataFrame:

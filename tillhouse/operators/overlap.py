@@ -22,7 +22,7 @@ SMALL_OVERLAP = 32
 
 
 class Partners(NamedTuple):
-    """`counts` has each linked `item` and its `link_count`. `edges` are enough of the links to connect the same items."""
+    """`counts` has each linked `item` and its `link_count`. `edges` are enough links to connect the same items."""
 
     counts: DataFrame
     edges: DataFrame

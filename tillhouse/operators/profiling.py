@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, StructField
 
-from tillhouse.operators.frames import literal, quoted, small_frame, union_all
+from tillhouse.operators.frames import json_object, literal, quoted, small_frame, union_all
 
 # Sketches have 2^14 registers, for a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -49,9 +49,8 @@ def distinct_sketch(column: str) -> str:
 
 def distinct_estimates(rows: DataFrame) -> DataFrame:
     """Per column, the non-null values and about how many differ. One scan; only sketches are shuffled."""
-    return _per_column(
-        rows, rows.columns, non_null_count="count({0})", approx_distinct=f"hll_sketch_estimate({distinct_sketch('{0}')})"
-    )
+    estimate = f"hll_sketch_estimate({distinct_sketch('{0}')})"
+    return _per_column(rows, rows.columns, non_null_count="count({0})", approx_distinct=estimate)
 
 
 def time_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -77,7 +76,7 @@ def key_repeats(checks: Mapping[str, DataFrame], examples: int = 10) -> DataFram
         .selectExpr(
             f"{literal(name)} AS check_name",
             "copies",
-            f"IF(copies > 1, to_json(struct({', '.join(rows.columns)}), map('ignoreNullFields', 'false')), NULL) AS key",
+            f"IF(copies > 1, {json_object(*rows.columns)}, NULL) AS key",
         )
         for name, rows in checks.items()
     )
@@ -98,7 +97,7 @@ def key_repeats(checks: Mapping[str, DataFrame], examples: int = 10) -> DataFram
 
 
 def orphans(relationships: Mapping[str, tuple[DataFrame, DataFrame]], examples: int = 5) -> DataFrame:
-    """For each named pair of one-column frames (child, parent): how many child keys have no parent, and the smallest."""
+    """Per named pair of one-column frames (child, parent): how many child keys have no parent, and the smallest."""
 
     def keys(name: str, rows: DataFrame, is_parent: bool) -> DataFrame:
         (field,) = rows.schema
@@ -111,7 +110,7 @@ def orphans(relationships: Mapping[str, tuple[DataFrame, DataFrame]], examples:
         )
 
     mentions = union_all(
-        keys(name, rows, is_parent) for name, pair in relationships.items() for rows, is_parent in zip(pair, (False, True))
+        keys(name, child, False).union(keys(name, parent, True)) for name, (child, parent) in relationships.items()
     )
     missing = (
         mentions.filter("number IS NOT NULL OR text IS NOT NULL")

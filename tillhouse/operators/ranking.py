@@ -46,7 +46,8 @@ def first_per_key(
     travel as a second, so that a reader of either part doesn't scan the other.
     """
     totals = totals or {}
-    picked = {column: "apart" if column in apart else "main" for column in rows.columns if column not in (*keys, *totals)}
+    others = [column for column in rows.columns if column not in (*keys, *totals)]
+    picked = {column: "apart" if column in apart else "main" for column in others}
     parts = {part: [quoted(column) for column in picked if picked[column] == part] for part in picked.values()}
     aggregates = [f"min_by(struct({', '.join(columns)}), {rank}) AS _{part}" for part, columns in parts.items()]
     aggregates += [f"{total} AS {quoted(name)}" for name, total in totals.items()]

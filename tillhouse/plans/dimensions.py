@@ -163,5 +163,7 @@ def review_dimension(reviews: DataFrame) -> DataFrame:
     ordered = reviews.filter("order_id IS NOT NULL")
     comment = ["review_comment_title", "review_comment_message"]
     canonical = first_per_key(ordered, ["order_id"], REVIEW_RANK, {"review_count": "count(1)"}, apart=comment)
-    timed = canonical.withColumn("review_response_days", elapsed_days("review_creation_date", "review_answer_timestamp"))
-    return timed.selectExpr(f"* EXCEPT (review_count, {LINE_NO})", "review_count", "true AS is_canonical_review", LINE_NO)
+    response_days = elapsed_days("review_creation_date", "review_answer_timestamp")
+    return canonical.withColumn("review_response_days", response_days).selectExpr(
+        f"* EXCEPT (review_count, {LINE_NO})", "review_count", "true AS is_canonical_review", LINE_NO
+    )

@@ -72,9 +72,9 @@ def order_lines(items: DataFrame, parents: Parents, columns: Sequence[str] = ())
     Customers are joined to orders, which are fewer than items. The join by order comes last, so that removing
     repeats and counting orders reuse its partitioning.
     """
-    orders = _with_parent(_complete(parents.orders), parents.customers, "customer_id")
+    orders = _with_parent(_timed(_complete(parents.orders)), parents.customers, "customer_id")
     accepted = lookup(_sellable(items, parents), orders, "order_id", "inner")
-    return first_per_key(_measured(accepted, columns), LINE_KEY, LINE_NO)
+    return first_per_key(_as_lines(accepted, columns), LINE_KEY, LINE_NO)
 
 
 def sifted_items(items: DataFrame, parents: Parents) -> DataFrame:
@@ -82,7 +82,7 @@ def sifted_items(items: DataFrame, parents: Parents) -> DataFrame:
 
     `copies` counts the acceptable items that had a line's key.
     """
-    screened = _measured(_screened(items, parents)).selectExpr("*", f"IF(reason IS NULL, NULL, {LINE_NO}) AS reject_no")
+    screened = _as_lines(_screened(items, parents)).selectExpr("*", f"IF(reason IS NULL, NULL, {LINE_NO}) AS reject_no")
     return first_per_key(screened, [*LINE_KEY, "reject_no"], LINE_NO, {"copies": "count(1)"}).drop("reject_no")
 
 
@@ -116,7 +116,7 @@ def _screened(items: DataFrame, parents: Parents) -> DataFrame:
     def found(kind: str, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", f"true AS {kind}_found")
 
-    orders = lookup(found("order", parents.orders), found("customer", parents.customers), "customer_id")
+    orders = lookup(found("order", _timed(parents.orders)), found("customer", parents.customers), "customer_id")
     joined = lookup(items, found("product", parents.products), "product_id")
     joined = lookup(joined, found("seller", parents.sellers), "seller_id")
     joined = lookup(joined, orders, "order_id")
@@ -126,19 +126,25 @@ def _screened(items: DataFrame, parents: Parents) -> DataFrame:
     return joined.selectExpr(f"* EXCEPT ({markers})", f"CASE {' '.join(cases)} END AS reason")
 
 
-def _measured(joined: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+def _timed(orders: DataFrame) -> DataFrame:
+    """Add the delivery measures. They depend on the order alone, so they are taken before items multiply it."""
     purchased, _, _, delivered, estimated = ORDER_TIMESTAMPS
-    measures = {
-        "product_revenue": F.expr("price"),
-        "total_item_value": F.expr("price + freight_value"),
-        "delivery_days": calendar_days(purchased, delivered),
-        "estimated_delivery_days": calendar_days(purchased, estimated),
-        "delay_days": calendar_days(estimated, delivered),
-        # Estimates are at midnight, so a delivery on the estimated day is late with a delay of 0 days.
-        "is_late": F.expr(f"{delivered} > {estimated}"),
-    }
+    return orders.withColumns(
+        {
+            "delivery_days": calendar_days(purchased, delivered),
+            "estimated_delivery_days": calendar_days(purchased, estimated),
+            "delay_days": calendar_days(estimated, delivered),
+            # Estimates are at midnight, so a delivery on the estimated day is late with a delay of 0 days.
+            "is_late": F.expr(f"{delivered} > {estimated}"),
+        }
+    )
+
+
+def _as_lines(joined: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     wanted = columns or [*LINE_COLUMNS, *(column for column in joined.columns if column != "price")]
-    return joined.withColumns(measures).selectExpr(*dict.fromkeys([*LINE_KEY, *wanted, LINE_NO]))
+    money = {"product_revenue": "price", "total_item_value": "price + freight_value"}
+    names = dict.fromkeys([*LINE_KEY, *wanted, LINE_NO])
+    return joined.selectExpr(*(f"{money[name]} AS {name}" if name in money else name for name in names))
 
 
 def _sellable(items: DataFrame, parents: Parents) -> DataFrame:

@@ -42,7 +42,9 @@ def judged_items(feeds: DataFrame) -> DataFrame:
     `item_no`, and the verdict 'empty_feed' or 'unreadable_feed'.
     """
     fields = (*NOTE_KEY, *TEXT_FIELDS, *JSON_FIELDS)
-    members = feed_items(feeds).selectExpr("*", *(f"try_variant_get(item, '$.{name}') AS {name}_json" for name in fields))
+    members = feed_items(feeds).selectExpr(
+        "*", *(f"try_variant_get(item, '$.{name}') AS {name}_json" for name in fields)
+    )
     read = members.withColumns(
         {
             "is_object": is_json_object("item"),

@@ -14,5 +14,6 @@ IS_OVERDUE = "order_delivered_customer_date IS NULL AND exported_at > order_esti
 
 def latest_states(updates: DataFrame) -> DataFrame:
     """Each order's last exported update, whole, with `is_late` and the number of the order's update rows."""
-    states = first_per_key(updates.filter("order_id IS NOT NULL"), ["order_id"], UPDATE_RANK, {"update_count": "count(1)"})
+    identified = updates.filter("order_id IS NOT NULL")
+    states = first_per_key(identified, ["order_id"], UPDATE_RANK, {"update_count": "count(1)"})
     return states.selectExpr("*", f"{IS_LATE} AS is_late")

@@ -45,6 +45,7 @@ def delivery_risk_targets(categories: DataFrame, count: int = 5) -> DataFrame:
 def search_strings(star: Star, templates: Mapping[str, str] = SEARCH_TEMPLATES) -> DataFrame:
     """One repeatable search text per target of each track, numbered in the track's order."""
     categories = checkpoint(views.product_category_performance(star))
+    largest, riskiest = category_targets(categories), delivery_risk_targets(categories)
     states = state_targets(views.geographic_revenue(star))
 
     def searches(track: str, targets: DataFrame, entity: str, order: list[Column]) -> DataFrame:
@@ -58,9 +59,9 @@ def search_strings(star: Star, templates: Mapping[str, str] = SEARCH_TEMPLATES)
 
     return union_all(
         [
-            searches(notes.CATEGORY_TRACK, category_targets(categories), CATEGORY[0], ordering(["total_revenue"], CATEGORY)),
+            searches(notes.CATEGORY_TRACK, largest, CATEGORY[0], ordering(["total_revenue"], CATEGORY)),
             searches(notes.LOGISTICS_TRACK, states, "customer_state", ordering(["total_revenue"], ["customer_state"])),
-            searches(notes.DELIVERY_TRACK, delivery_risk_targets(categories), CATEGORY[0], ordering(_RISK, CATEGORY)),
+            searches(notes.DELIVERY_TRACK, riskiest, CATEGORY[0], ordering(_RISK, CATEGORY)),
         ]
     )
 

@@ -1,8 +1,8 @@
 -- The sources of each note, paired by position.
 -- uses: dim_external_intelligence
 WITH places AS (
-    SELECT *, unnest(range(coalesce(greatest(json_array_length(source_titles), json_array_length(source_urls)), 0)::INT))
-                  AS place
+    SELECT *, coalesce(greatest(json_array_length(source_titles), json_array_length(source_urls)), 0) AS longer,
+           unnest(range(longer::INT)) AS place
     FROM dim_external_intelligence
 ), sources AS (
     SELECT *, source_titles -> ('$[' || place || ']') AS title, source_urls -> ('$[' || place || ']') AS url,

@@ -42,7 +42,8 @@ _AMOUNTS = ("product_revenue", "freight_value", "total_item_value")
 
 
 def _table(name: str, natural_key: tuple[str, ...], surrogate_key: str, *rules: Rule, **layout) -> Table:
-    return Table(name, natural_key, surrogate_key, (*not_null(surrogate_key, *natural_key, *AUDIT_COLUMNS), *rules), **layout)
+    always_filled = not_null(surrogate_key, *natural_key, *AUDIT_COLUMNS)
+    return Table(name, natural_key, surrogate_key, (*always_filled, *rules), **layout)
 
 
 DIM_DATE = _table(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.jobs.dimensions import DIMENSION_FINDINGS
+from tillhouse.jobs.facts import FACT_FINDINGS
 from tillhouse.jobs.full_load import trial_load
 from tillhouse.quality import profile, raw_checks, raw_figures, validation
 from tillhouse.quality.audit import audit
@@ -85,3 +87,9 @@ def validate_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the dimensions and the fact, and count the rows that break each rule."""
     return audit(trial_load(Exports(spark, data_dir), ["dimensions", "fact"]).snapshot()).broken_rules
+
+
+def broken_rule_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the dimensions and the fact, and list the key of every row that breaks a rule, for repair at the source."""
+    loaded = trial_load(Exports(spark, data_dir), ["dimensions", "fact"]).snapshot()
+    return loaded.read(DIMENSION_FINDINGS).union(loaded.read(FACT_FINDINGS)).drop("violations")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import clean_code, fold
 from tillhouse.operators import profiling
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import json_object, union_all
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.schemas import LINE_NO, ORDER_TIMESTAMPS, RAW_SCHEMAS
 
@@ -62,8 +62,7 @@ def column_cardinalities(exports: Exports) -> DataFrame:
 
 def sample_rows(exports: Exports, count: int = 5) -> DataFrame:
     """A few rows of each raw table, as JSON."""
-    as_json = "to_json(struct(*), map('ignoreNullFields', 'false')) AS sample_row"
-    return _for_each_table(exports, lambda rows: rows.limit(count).selectExpr(as_json))
+    return _for_each_table(exports, lambda rows: rows.limit(count).selectExpr(f"{json_object('*')} AS sample_row"))
 
 
 def duplicate_keys(exports: Exports) -> DataFrame:
@@ -78,8 +77,8 @@ def orphan_keys(exports: Exports) -> DataFrame:
         table, column = qualified.split(".")
         return exports[table].select(column)
 
-    found = profiling.orphans({f"{child}.{parent}": (keys(child), keys(parent)) for child, parent in RELATIONSHIPS.items()})
-    return _with_name_parts(found, "relationship", "child_table", "child_column", "parent_table")
+    pairs = {f"{child}.{parent}": (keys(child), keys(parent)) for child, parent in RELATIONSHIPS.items()}
+    return _with_name_parts(profiling.orphans(pairs), "relationship", "child_table", "child_column", "parent_table")
 
 
 def lookup_cardinalities(exports: Exports) -> DataFrame:

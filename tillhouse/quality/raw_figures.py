@@ -5,17 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import money_total
 from tillhouse.operators.joins import lookup, splittable_join
 from tillhouse.operators.ranking import ordering
 from tillhouse.plans.dimensions import UNKNOWN_CATEGORY
 from tillhouse.sources.exports import Exports
 
 
-def money_total(amount: str, name: str) -> str:
-    """A SQL aggregate: the exact sum of an amount, 0 without values."""
-    return f"CAST(coalesce(sum({amount}), 0) AS decimal(38,2)) AS {name}"
-
-
 def headline_figures(exports: Exports) -> DataFrame:
     """One row of counts and sums. The order value leaves out freight and counts orders without items too."""
     orders = exports["raw_orders"].selectExpr("count(DISTINCT order_id)").scalar()

@@ -1,35 +1,3 @@
--- The rules that input can break, with the rows that do.
--- uses: fact_order_items, dim_customer, dim_seller, dim_geolocation, dim_payment_summary, dim_review
-WITH counted(table_name, column_name, rule_name, violations) AS (
-    SELECT 'dim_customer', 'customer_unique_id', 'not_null', count(*)
-        FROM dim_customer WHERE customer_unique_id IS NULL
-    UNION ALL SELECT 'fact_order_items', 'order_status', 'not_null', count(*)
-        FROM fact_order_items WHERE order_status IS NULL
-    UNION ALL SELECT 'fact_order_items', 'shipping_limit_date', 'not_null', count(*)
-        FROM fact_order_items WHERE shipping_limit_date IS NULL
-    UNION ALL SELECT 'fact_order_items', 'product_revenue', 'not_null', count(*)
-        FROM fact_order_items WHERE product_revenue IS NULL
-    UNION ALL SELECT 'fact_order_items', 'freight_value', 'not_null', count(*)
-        FROM fact_order_items WHERE freight_value IS NULL
-    UNION ALL SELECT 'fact_order_items', 'total_item_value', 'not_null', count(*)
-        FROM fact_order_items WHERE total_item_value IS NULL
-    UNION ALL SELECT 'fact_order_items', 'product_revenue', 'non_negative', count(*)
-        FROM fact_order_items WHERE product_revenue < 0
-    UNION ALL SELECT 'fact_order_items', 'freight_value', 'non_negative', count(*)
-        FROM fact_order_items WHERE freight_value < 0
-    UNION ALL SELECT 'fact_order_items', 'total_item_value', 'non_negative', count(*)
-        FROM fact_order_items WHERE total_item_value < 0
-    UNION ALL SELECT 'dim_payment_summary', 'max_payment_installments', 'non_negative', count(*)
-        FROM dim_payment_summary WHERE max_payment_installments < 0
-    UNION ALL SELECT 'dim_payment_summary', 'total_payment_value', 'non_negative', count(*)
-        FROM dim_payment_summary WHERE total_payment_value < 0
-    UNION ALL SELECT 'dim_review', 'review_score', 'range', count(*)
-        FROM dim_review WHERE review_score NOT BETWEEN 1 AND 5
-    UNION ALL SELECT 'dim_geolocation', 'state', 'length', count(*)
-        FROM dim_geolocation WHERE length(state) > 2
-    UNION ALL SELECT 'dim_customer', 'customer_state', 'length', count(*)
-        FROM dim_customer WHERE length(customer_state) > 2
-    UNION ALL SELECT 'dim_seller', 'seller_state', 'length', count(*)
-        FROM dim_seller WHERE length(seller_state) > 2
-)
-SELECT * FROM counted WHERE violations > 0
+-- The broken rules, with the number of rows that break each.
+-- uses: broken_rule_rows
+SELECT table_name, column_name, rule_name, count(*) AS violations FROM broken_rule_rows GROUP BY ALL

@@ -26,7 +26,8 @@ WITH all_rows(table_name, is_row, members) AS (
     FROM (SELECT *, true AS is_row FROM raw_geolocation UNION ALL BY NAME SELECT NULL AS is_row) r
     UNION ALL
     SELECT 'raw_category_translation', is_row, to_json(r)
-    FROM (SELECT * EXCLUDE (line_no), true AS is_row FROM raw_category_translation UNION ALL BY NAME SELECT NULL AS is_row) r
+    FROM (SELECT * EXCLUDE (line_no), true AS is_row FROM raw_category_translation
+          UNION ALL BY NAME SELECT NULL AS is_row) r
 ), sizes AS (
     SELECT table_name, count(is_row) AS row_count, count(*) - count(DISTINCT members::VARCHAR) AS duplicate_rows
     FROM all_rows GROUP BY 1

@@ -1,7 +1,8 @@
 -- The checks of a load against the exports' own counts and totals.
 -- uses: dimension_sizes, described_lines, dim_review
 WITH exported AS (
-    SELECT count(*) AS items, [coalesce(v, 0) FOR v IN [sum(price), sum(freight_value), sum(price + freight_value)]] AS sums
+    SELECT count(*) AS items,
+           [coalesce(v, 0) FOR v IN [sum(price), sum(freight_value), sum(price + freight_value)]] AS sums
     FROM raw_order_items
 ), totals AS (
     SELECT unnest(['product_revenue', 'freight_value', 'total_revenue']) AS name,

@@ -8,17 +8,15 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.money import TOLERANCE, money_total
 from tillhouse.operators.frames import small_frame
 from tillhouse.plans.star import RawStar
 from tillhouse.plans.tables import CORE_DIMENSIONS, DIM_REVIEW, FACT, REQUIRED_KEYS
-from tillhouse.quality.raw_figures import money_total
 from tillhouse.quality.reports import text_table, write_report
 from tillhouse.session import concurrently
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.store import Snapshot
 
-MONEY_TOLERANCE = Decimal("0.01")
-
 # Name of a total: its amount in the fact, and in the raw order items.
 TOTALS = {
     "product_revenue": ("product_revenue", "price"),
@@ -86,11 +84,13 @@ def validate(snapshot: Snapshot, expected: Expectations) -> list[Check]:
         for table, count in expected.row_counts.items()
     ]
     checks += [
-        Check("total", name, amount, fact[name], abs(fact[name] - Decimal(str(amount))) <= MONEY_TOLERANCE)
+        Check("total", name, amount, fact[name], abs(fact[name] - Decimal(str(amount))) <= TOLERANCE)
         for name, amount in expected.totals.items()
     ]
     checks += [Check("required_key", key, 0, fact[key], fact[key] == 0) for key in REQUIRED_KEYS]
-    checks += [Check("optional_key", key, None, fact[key], True) for key in FACT.foreign_keys if key not in REQUIRED_KEYS]
+    checks += [
+        Check("optional_key", key, None, fact[key], True) for key in FACT.foreign_keys if key not in REQUIRED_KEYS
+    ]
     checks += [
         Check("metric", name, None, figures[table][name], figures[table][name] is not None)
         for table, metrics in METRICS.items()

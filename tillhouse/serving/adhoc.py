@@ -24,7 +24,9 @@ class RefusedStatementError(ValueError):
     """The text isn't exactly one read-only query."""
 
 
-def select(spark: SparkSession, statement: str, star: Star | None = None, max_rows: int | None = DEFAULT_MAX_ROWS) -> DataFrame:
+def select(
+    spark: SparkSession, statement: str, star: Star | None = None, max_rows: int | None = DEFAULT_MAX_ROWS
+) -> DataFrame:
     """Answer one query over the warehouse's table and view names.
 
     The names mean the relations of `star`, or the published ones if none is given. A statement without a limit of

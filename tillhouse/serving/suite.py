@@ -54,7 +54,10 @@ def read_suite(path: str | None = None) -> list[Question]:
     entries = (document or {}).get("golden_queries")
     if not entries:
         raise ValueError(f"{file} holds no questions.")
-    return [Question(str(entry["id"]), entry.get("business_question", ""), entry.get("expected_sql", "")) for entry in entries]
+    return [
+        Question(str(entry["id"]), entry.get("business_question", ""), entry.get("expected_sql", ""))
+        for entry in entries
+    ]
 
 
 def run_suite(warehouse: Warehouse, questions: Sequence[Question]) -> DataFrame:
@@ -66,7 +69,9 @@ def run_suite(warehouse: Warehouse, questions: Sequence[Question]) -> DataFrame:
     rows = [(*outcome, question.business_question) for outcome, question in zip(outcomes, questions)]
     title = f"# Saved questions: {passed} passed and {len(outcomes) - passed} failed in {seconds:.3f} s"
     write_report(warehouse, "questions", [title, "", *text_table((*Outcome._fields, "question"), rows)])
-    return small_frame(warehouse.spark, outcomes, "query_id string, status string, row_count bigint, seconds double, message string")
+    return small_frame(
+        warehouse.spark, outcomes, "query_id string, status string, row_count bigint, seconds double, message string"
+    )
 
 
 def run_question(spark: SparkSession, question: Question) -> Outcome:

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.files import Folder
+from tillhouse.files import Folder
 
 T = TypeVar("T")
 R = TypeVar("R")
@@ -68,15 +67,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `checkpoint`, for wide rows that are read in parts: they are kept in columns, and only during the block."""
-    spark = rows.sparkSession
-    with Folder(spark, shared_folder(spark)).working_folder() as folder:
-        rows.write.parquet(f"{folder}/rows")
-        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
-
-
 def concurrently(spark: SparkSession, work: Callable[[T], R], subjects: Iterable[T]) -> list[R]:
     """Submit independent Spark jobs side by side, so that the tail of one doesn't leave the cluster idle.
 

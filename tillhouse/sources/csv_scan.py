@@ -45,4 +45,5 @@ def _numbered(rows: DataFrame, path: str) -> DataFrame:
         f"_metadata.file_block_start DIV {_BLOCK_BYTES} AS _block",
         f"monotonically_increasing_id() & {(1 << _PLACE_BITS) - 1} AS _place",
     )
-    return lookup(placed, files, "_file").selectExpr("*", f"(_first + _block) * {1 << _PLACE_BITS} + _place AS {LINE_NO}")
+    line_no = f"(_first + _block) * {1 << _PLACE_BITS} + _place AS {LINE_NO}"
+    return lookup(placed, files, "_file").selectExpr("*", line_no)

@@ -7,10 +7,10 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.files import Folder
 from tillhouse.session import concurrently, scratch_folder
 from tillhouse.sources import csv_scan
 from tillhouse.sources.feeds import read_feed_files
-from tillhouse.sources.files import Folder
 from tillhouse.sources.schemas import INPUT_SCHEMAS, RAW_SCHEMAS, business_fields
 
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.functions.dates import in_utc
 
 # Spark's JSON functions stop at the end of the first value and ignore what follows. So the payload is read inside an
 # envelope whose last member holds the payload's hash: a parser only gets there if the payload is exactly one value.
@@ -18,11 +21,10 @@ _SEALED = """envelope.unreadable IS NULL AND size(envelope.parts) = 2
 
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     """One feed per file. Its id is a hash of the file's name, and it was received when the file was written (UTC)."""
-    return spark.read.text(path, wholetext=True).selectExpr(
-        "xxhash64(_metadata.file_name) AS feed_id",
-        "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-        " + unix_seconds(_metadata.file_modification_time) * INTERVAL '1' SECOND AS received_at",
-        "value AS payload",
+    return spark.read.text(path, wholetext=True).select(
+        F.xxhash64("_metadata.file_name").alias("feed_id"),
+        in_utc("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("payload"),
     )
 
 

@@ -17,9 +17,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from tillhouse.functions.dates import iso_text
+from tillhouse.files import Folder
+from tillhouse.functions.dates import in_utc, iso_text
 from tillhouse.operators.frames import quoted
-from tillhouse.sources.files import Folder
 
 _SCHEMA_FILE = "_schema.json"
 _CONVERTED_TYPES = (DecimalType, DateType, TimestampNTZType, TimestampType, ArrayType, MapType, StructType)
@@ -69,8 +69,7 @@ def _plain(value: Column, data_type: DataType) -> Column:
         case TimestampNTZType():
             return iso_text(value)
         case TimestampType():
-            in_utc = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.unix_micros(value) * F.expr("INTERVAL 1 MICROSECOND")
-            return F.concat(iso_text(in_utc), F.lit("+00:00"))
+            return F.concat(iso_text(in_utc(value)), F.lit("+00:00"))
         case ArrayType():
             return F.transform(value, lambda element: _plain(element, data_type.elementType))
         case MapType():

@@ -55,9 +55,8 @@ def read_records(files: DataFrame, dataset: str) -> DataFrame:
     typed = texts.withColumns({field.name: parse(f"{field.name}_text", field.dataType) for field in fields})
     names = [field.name for field in fields]
     failures = ", ".join(f"IF({name}_text IS NOT NULL AND {name} IS NULL, '{name}', NULL)" for name in names)
-    return typed.selectExpr(
-        "file_id", "received_at", "bigint(record_no) AS record_no", *names, f"array_compact(array({failures})) AS unreadable"
-    )
+    unreadable = f"array_compact(array({failures})) AS unreadable"
+    return typed.selectExpr("file_id", "received_at", "bigint(record_no) AS record_no", *names, unreadable)
 
 
 def read_orders(files: DataFrame) -> DataFrame:
@@ -84,9 +83,8 @@ def _opened(files: DataFrame) -> DataFrame:
         f"WHEN '{dataset}' THEN array{tuple(field.name for field in fields)}" for dataset, fields in DATASETS.items()
     )
     return (
-        files.withColumns(
-            {"records": F.regexp_extract_all(text, F.lit(_RECORD), 0), "required": F.expr(f"CASE dataset {required} END")}
-        )
+        files.withColumn("required", F.expr(f"CASE dataset {required} END"))
+        .withColumn("records", F.regexp_extract_all(text, F.lit(_RECORD), 0))
         .withColumn("header", _split_record(F.expr("coalesce(get(records, 0), '')")))
         .withColumn("absent", F.array_except("required", "header"))
     )

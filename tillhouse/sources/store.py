@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.files import Folder
 from tillhouse.session import scratch_folder
-from tillhouse.sources.files import Folder
 
 # A table up to this size is rewritten whole. That is cheaper than finding the files to change, and keeps them few.
 SMALL_TABLE_ROWS = 1_000_000
@@ -166,10 +166,9 @@ class Warehouse:
         They are for the owner to remove. Folders that a running load may be writing aren't listed.
         """
         last = self.version()
-        kept = [self.snapshot(version) for version in range(last, 0, -1)[: max(commits_kept, 1)]]
-        used = {
-            (table, path.split("/")[0]) for state in kept for table, entry in state.tables.items() for path in entry.paths
-        }
+        kept = range(last, 0, -1)[: max(commits_kept, 1)]
+        entries = [entry for version in kept for entry in self.snapshot(version).tables.items()]
+        used = {(table, path.split("/")[0]) for table, entry in entries for path in entry.paths}
         return [
             self.folder.path(f"{table}/{name}")
             for table in sorted({table for table, _ in used})

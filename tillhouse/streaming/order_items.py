@@ -10,7 +10,7 @@ from tillhouse.jobs.facts import parents_for, upsert_lines
 from tillhouse.jobs.summaries import DAILY_REVENUE, refresh_summary
 from tillhouse.operators.joins import require_unique
 from tillhouse.plans.fact import lines_of, rejects_of, sifted_items
-from tillhouse.session import staged, together
+from tillhouse.session import checkpoint, together
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.schemas import LINE_NO
 from tillhouse.sources.store import Transaction
@@ -27,13 +27,12 @@ def fact_job(exports: Exports) -> StreamJob:
     require_unique(exports["raw_orders"], ["order_id"], "raw_orders")
 
     def apply(change: Transaction, items: DataFrame, load_time: datetime) -> None:
-        parents = parents_for(change, exports, exports["raw_orders"])
-        with staged(sifted_items(items, parents)) as sifted:
-            together(
-                change.spark,
-                lambda: upsert_lines(change, lines_of(sifted), load_time, rank=LINE_NO),
-                lambda: change.append(REJECTED_ITEMS, rejects_of(sifted)),
-            )
+        sifted = checkpoint(sifted_items(items, parents_for(change, exports, exports["raw_orders"])))
+        together(
+            change.spark,
+            lambda: upsert_lines(change, lines_of(sifted), load_time, rank=LINE_NO),
+            lambda: change.append(REJECTED_ITEMS, rejects_of(sifted)),
+        )
 
     return StreamJob("fact", "raw_order_items", apply)
 

@@ -7,9 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import distinct_days, months_of, one_of_dates
+from tillhouse.functions.dates import distinct_days, month_start, months_of, one_of_dates
 from tillhouse.jobs.upsert import upsert
 from tillhouse.operators.constraints import Table
+from tillhouse.operators.joins import matching
 from tillhouse.plans.order_states import IS_LATE, IS_OVERDUE, UPDATE_RANK, latest_states
 from tillhouse.session import together
 from tillhouse.sources.store import Transaction
@@ -25,7 +26,8 @@ def _apply_states(change: Transaction, updates: DataFrame, load_time: datetime)
     """Merge the updates that are new. Their ids are kept, so that a redelivery counts once however late it comes."""
     fresh = updates.filter("order_id IS NOT NULL").distinct()
     if change.has(COUNTED_UPDATES):
-        redelivered = change.read(COUNTED_UPDATES).join(updates.select("update_id").distinct(), "update_id", "left_semi")
+        # Narrowing the stored ids to the batch's first lets Spark send a small batch to them, and not the reverse.
+        redelivered = matching(change.read(COUNTED_UPDATES), updates, "update_id")
         fresh = fresh.join(redelivered, "update_id", "left_anti")
     running = {"update_count": "old.update_count + new.update_count"}
     together(
@@ -42,7 +44,7 @@ def _apply_alerts(change: Transaction, updates: DataFrame, load_time: datetime)
         "update_id",
         f"IF({IS_LATE}, order_id, NULL) AS late_order",
         f"IF({IS_OVERDUE}, order_id, NULL) AS overdue_order",
-        "trunc(date(exported_at), 'month') AS export_month",
+        f"{month_start('exported_at')} AS export_month",
     )
     touched = {"days": distinct_days("export_date")}
     days = change.append(ALERT_SIGNALS, signals, partition_by=["export_month"], observe=touched)["days"].split()
