@@ -285,6 +285,10 @@ class TestNoteLoads:
             assert values(warehouse.read(DIM_NOTES.name), *lasting) == before
             assert values(warehouse.read(DIM_NOTES.name), "market_summary", "updated_at") == [("new", load_time)]
 
+        with warehouse.transaction() as change:
+            feeds.load_feeds(change, first, THIRD_LOAD)
+        assert values(warehouse.read(DIM_NOTES.name), "market_summary") == ["new"]
+
     def test_legacy_notes_are_renamed_once(self, spark, warehouse):
         old_type = {"entity_type": notes.LEGACY_CATEGORY_ENTITY}
         items = [

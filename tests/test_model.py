@@ -127,6 +127,8 @@ class TestFact:
         exports = write_exports(spark, tmp_path, raw_orders=[{}, {"order_id": "o2"}, {"order_id": "o2"}])
         with pytest.raises(RepeatedKeyError, match="o2"):
             RawStar(exports).table("fact_order_items")
+        with pytest.raises(RepeatedKeyError, match="raw_orders"):
+            raw_checks.lookup_cardinalities(exports, strict=True)
 
 
 @pytest.fixture(scope="module")

@@ -102,7 +102,8 @@ class TestCatalog:
         assert_matches_sql(sellers, data_root / "sf0.01", spec("vw_seller_performance"))
 
     def test_descriptions(self, served):
-        assert len(catalog.publish(served)) == len(catalog.list_relations()) == 20
+        assert len(catalog.publish(served)) == 20
+        assert {"name": "feed_outcomes", "kind": "table"} in catalog.list_relations(StoredStar(served.snapshot()))
         assert len(catalog.foreign_keys()) == 14
         seller = catalog.describe(StoredStar(served.snapshot()), "dim_seller")
         assert seller["columns"]["seller_sk"] == "bigint"
@@ -155,7 +156,7 @@ def test_a_working_day_on_the_command_line(spark, tmp_path, capsys):
     (load,) = run("load", "--exports", exports, "--strict", "--expect", str(tmp_path / "expected.json"), *stages)
     assert load["stages_run"] == ["dimensions", "fact", "validation"]
     assert run("absorb-updates", "--exports", exports) == [{"inserted": 0, "updated": 1}]
-    assert run("audit") == []
+    assert run("audit") == run("sql", "SELECT * FROM skipped_order_items") == []
     assert run("metrics", "late_delivery_rate", "--by", "full_date") == [
         {"full_date": "2023-01-02", "late_delivery_rate": 1}
     ]

@@ -7,7 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_matches_sql, duckdb_over
-from tests.marketplace import arrow_table, values, write_exports
+from tests.marketplace import FIRST_LOAD, arrow_table, values, write_exports
+from tillhouse.jobs.full_load import run_load
+from tillhouse.plans import views
+from tillhouse.plans.star import StoredStar
+from tillhouse.quality.audit import audit
+from tillhouse.session import concurrently
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.store import Warehouse
 from tillhouse.specs import spec
@@ -67,6 +72,21 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, data_roo
         assert_holds(warehouse, dimensions.SKIPPED_ITEMS, folder, skipped)
 
 
+def test_streams_share_a_loaded_warehouse_of_large_tables(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.exports.LARGE_INPUT_BYTES", 0)
+    folder = data_root / "sf0.001"
+    exports, warehouse = Exports(spark, str(folder)), Warehouse(spark, str(tmp_path), small_table_rows=0)
+    run_load(warehouse, exports, FIRST_LOAD, ["dimensions"])
+    jobs = [order_items.fact_job(exports), dimensions.NOTES_JOB, order_updates.ORDER_STATES_JOB]
+    concurrently(spark, lambda job: backfill(warehouse, job, exports, batches=2), jobs)
+
+    noted = views.product_category_intelligence(StoredStar(warehouse.snapshot()))
+    assert_matches_sql(noted, folder, spec("vw_product_category_intelligence"))
+    assert_matches_sql(audit(warehouse.snapshot()).broken_rules, folder, spec("constraint_audit"))
+    assert_holds(warehouse, "fact_order_items", folder, spec("fact_order_items"))
+    assert_holds(warehouse, "order_states", folder, spec("stream_order_states"))
+
+
 def test_an_earlier_line_that_arrives_last_replaces_the_counted_one(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), small_table_rows=0)
     job = order_items.daily_revenue_job(write_exports(spark, tmp_path / "exports"))
@@ -78,11 +98,11 @@ def test_an_earlier_line_that_arrives_last_replaces_the_counted_one(spark, tmp_p
         assert values(warehouse.read("daily_revenue"), "product_revenue", "total_orders") == [(revenue, 1)]
 
 
-@pytest.mark.parametrize("files", [1, 2, 7])
-def test_a_backfill_takes_three_batches(spark, data_root, warehouse, tmp_path, files):
+@pytest.mark.parametrize("files, batches", [(1, 3), (2, 2), (7, 3)])
+def test_a_backfill_takes_several_batches(spark, data_root, warehouse, tmp_path, files, batches):
     folder = data_root / "sf0.001"
     updates = Exports(spark, str(folder))["order_updates"]
     updates.repartition(files).write.parquet(str(tmp_path / "order_updates.parquet"))
     backfill(warehouse, order_updates.OVERDUE_ALERTS_JOB, Exports(spark, str(tmp_path)))
-    assert warehouse.version() == 3
+    assert warehouse.version() == batches
     assert_holds(warehouse, "overdue_alerts", folder, spec("stream_overdue_alerts"))

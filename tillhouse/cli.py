@@ -146,7 +146,7 @@ def _export(warehouse: Warehouse, options: Namespace) -> None:
 def _describe(warehouse: Warehouse, options: Namespace) -> None:
     """Describe a table or view, or list them all."""
     star = StoredStar(warehouse.snapshot())
-    _print([catalog.describe(star, options.relation)] if options.relation else catalog.list_relations())
+    _print([catalog.describe(star, options.relation)] if options.relation else catalog.list_relations(star))
 
 
 def _exports(warehouse: Warehouse, options: Namespace) -> Exports:

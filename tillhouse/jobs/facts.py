@@ -12,7 +12,7 @@ from tillhouse.functions.dates import month_start
 from tillhouse.jobs.summaries import mark_stale
 from tillhouse.jobs.upsert import Upserted, upsert
 from tillhouse.operators.frames import small_frame
-from tillhouse.operators.joins import not_matching, require_unique
+from tillhouse.operators.joins import narrowed, not_matching, require_unique
 from tillhouse.plans import dimensions
 from tillhouse.plans.fact import Parents, left_out_items, lines_of, order_lines, rejects_of, sifted_items
 from tillhouse.plans.order_states import latest_states
@@ -75,12 +75,11 @@ def absorb_order_updates(change: Transaction, exports: Exports, load_time: datet
     Lines whose new state is rejected stay as they were. If the warehouse has dimensions, new dates and orders are
     added to them in the same commit, so that no line waits for the next full load.
     """
-    orders = latest_states(exports["order_updates"]).select(*RAW_SCHEMAS["raw_orders"].names)
+    orders = checkpoint(latest_states(exports["order_updates"]).select(*RAW_SCHEMAS["raw_orders"].names))
     if _has_dimensions(change):
-        orders = checkpoint(orders)
         _add_late_members(change, orders, load_time)
-    lines = order_lines(exports["raw_order_items"], parents_for(change, exports, orders))
-    return upsert_lines(change, checkpoint(lines), load_time)
+    items = checkpoint(narrowed(exports["raw_order_items"], orders, "order_id"))
+    return upsert_lines(change, order_lines(items, batch_parents(change, exports, orders, items)), load_time)
 
 
 def upsert_lines(change: Transaction, lines: DataFrame, load_time: datetime, rank: str | None = None) -> Upserted:
@@ -98,13 +97,26 @@ def quarantine_items(change: Transaction, exports: Exports) -> DataFrame:
     return change.read(FACT_REJECTS)
 
 
-def parents_for(snapshot: Snapshot, exports: Exports, orders: DataFrame) -> Parents:
+def parents_for(snapshot: Snapshot, exports: Exports, orders: DataFrame, *, are_few: bool = False) -> Parents:
     """The stored dimensions with their keys; or the exported ids, for a warehouse that holds lines alone."""
     if _has_dimensions(snapshot):
-        return StoredStar(snapshot).parents(orders)
+        return StoredStar(snapshot).parents(orders, are_few=are_few)
     return Parents.from_exports(exports)._replace(orders=orders)
 
 
+def batch_parents(snapshot: Snapshot, exports: Exports, orders: DataFrame, items: DataFrame) -> Parents:
+    """The parents of a batch of items. In a large marketplace they are scanned for its ids, and not shuffled whole."""
+    if not exports.is_large("raw_orders"):
+        return parents_for(snapshot, exports, orders)
+    orders = checkpoint(narrowed(orders, items, "order_id"))
+    parents = parents_for(snapshot, exports, orders, are_few=True)
+    return parents._replace(
+        customers=narrowed(parents.customers, orders, "customer_id"),
+        products=narrowed(parents.products, items, "product_id"),
+        sellers=narrowed(parents.sellers, items, "seller_id"),
+    )
+
+
 def _has_dimensions(snapshot: Snapshot) -> bool:
     return all(snapshot.has(table.name) for table in CORE_DIMENSIONS)
 

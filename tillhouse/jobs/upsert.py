@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
@@ -18,6 +19,8 @@ from tillhouse.plans.tables import AUDIT_COLUMNS
 from tillhouse.session import checkpoint
 from tillhouse.sources.store import Transaction
 
+log = logging.getLogger(__name__)
+
 
 class Upserted(NamedTuple):
     """Batch keys that were new, and those that were stored already, whether or not their values changed.
@@ -70,6 +73,7 @@ def upsert(
     seen = change.write(table.name, rows, beside=unaffected, partition_by=table.partition_by, observe=figures)
     if table.surrogate_key:
         change.progress[last_key] = seen["last_key"]
+    log.info("%s: %d inserted, %d updated", table.name, seen["inserted"], seen["updated"])
     broken = tuple(rule for name, rule in checked.items() if seen[name])
     return Upserted(seen["inserted"], seen["updated"], broken, frozenset(seen.get("days", "").split()))
 

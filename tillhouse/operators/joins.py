@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import quoted
 from tillhouse.session import split_skewed_joins
@@ -57,6 +58,15 @@ def fits_broadcast(keys: DataFrame) -> bool:
     return keys.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= BROADCAST_BYTES
 
 
+def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Prepare a large table for a join with a batch, by dropping the rows that can't match as they are scanned.
+
+    If the batch's keys measure too large to be broadcast, the table is left whole and the join does the work.
+    """
+    keys = batch.select(key)
+    return table.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else table
+
+
 def matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key occurs in `others`. Either side may repeat a key any number of times."""
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.joins import lookup, require_unique
+from tillhouse.operators.joins import lookup, narrowed, require_unique
 from tillhouse.plans import dimensions
 from tillhouse.plans.fact import LINE_COLUMNS, LINE_KEY, Parents, order_lines
 from tillhouse.plans.notes import note_dimension
@@ -86,7 +86,11 @@ class Star(ABC):
 
     @abstractmethod
     def table(self, name: str) -> DataFrame:
-        """One of the nine warehouse tables."""
+        """One of the `table_names`."""
+
+    def table_names(self) -> list[str]:
+        """The nine tables of the model, and any that jobs have stored beside them."""
+        return list(TABLES)
 
     def parties(self, role: str) -> DataFrame:
         """The cleaned customers or sellers, for a reader who doesn't need their places."""
@@ -112,27 +116,33 @@ class StoredStar(Star):
             self._tables[name] = self.snapshot.read(name)
         return self._tables[name]
 
+    def table_names(self) -> list[str]:
+        return list(dict.fromkeys([*TABLES, *self.snapshot.tables]))
+
     def follow(self, lines: DataFrame, key: str, attributes: Mapping[str, str]) -> DataFrame:
         """Add columns of the dimension row that the fact's `key` leads to, as {new name: dimension column}."""
         dimension = TABLES[FACT.foreign_keys[key]]
         return lookup(lines, _renamed(self.table(dimension.name), {key: dimension.surrogate_key, **attributes}), key)
 
-    def parents(self, orders: DataFrame) -> Parents:
+    def parents(self, orders: DataFrame, *, are_few: bool = False) -> Parents:
         """What items must match to be loaded here, with the twelve keys, each taken from a stored dimension row.
 
         Nine of the keys depend on the order alone, so they are looked up once per order and not once per item.
+        If the orders `are_few`, the dimensions with a row per order are first narrowed to them.
         """
+        keyed = orders
         for role in DATE_ROLES.values():
-            dated = orders.selectExpr("*", f"date({role.timestamp}) AS full_date")
+            dated = keyed.selectExpr("*", f"date({role.timestamp}) AS full_date")
             keys = self.table("dim_date").selectExpr("full_date", f"date_sk AS {role.key}")
-            orders = lookup(dated, keys, "full_date").drop("full_date")
+            keyed = lookup(dated, keys, "full_date").drop("full_date")
         for name in ("dim_payment_summary", "dim_review"):
-            orders = orders.join(self.table(name).select("order_id", TABLES[name].surrogate_key), "order_id", "left")
+            keys = self.table(name).select("order_id", TABLES[name].surrogate_key)
+            keyed = keyed.join(narrowed(keys, orders, "order_id") if are_few else keys, "order_id", "left")
         customers, sellers = (
             self.table(f"dim_{role}").selectExpr(f"{role}_id", f"{role}_sk", f"geolocation_sk AS {role}_geolocation_sk")
             for role in ("customer", "seller")
         )
-        return Parents(orders, customers, self.table("dim_product").select("product_id", "product_sk"), sellers)
+        return Parents(keyed, customers, self.table("dim_product").select("product_id", "product_sk"), sellers)
 
     def lines(self, *columns: str) -> DataFrame:
         lines = self.table(FACT.name)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import clean_code, fold
 from tillhouse.operators import profiling
 from tillhouse.operators.frames import json_object, union_all
+from tillhouse.operators.joins import require_unique
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.schemas import LINE_NO, ORDER_TIMESTAMPS, RAW_SCHEMAS
 
@@ -81,8 +82,11 @@ def orphan_keys(exports: Exports) -> DataFrame:
     return _with_name_parts(profiling.orphans(pairs), "relationship", "child_table", "child_column", "parent_table")
 
 
-def lookup_cardinalities(exports: Exports) -> DataFrame:
-    """Per lookup, whether it is many-to-one, and how many rows it would give."""
+def lookup_cardinalities(exports: Exports, *, strict: bool = False) -> DataFrame:
+    """Per lookup, whether it is many-to-one, and how many rows it would give. If `strict`, one that isn't fails."""
+    if strict:
+        for _, right, key in LOOKUPS:
+            require_unique(exports[right], [key], right)
     joins = {f"{left}.{right}": (exports[left].select(key), exports[right].select(key)) for left, right, key in LOOKUPS}
     return _with_name_parts(profiling.join_fan_out(joins), "join_name", "left_table", "right_table")
 

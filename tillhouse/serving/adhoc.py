@@ -12,7 +12,7 @@ from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.star import Star
-from tillhouse.serving.catalog import RELATIONS, relation
+from tillhouse.serving.catalog import relation, relation_names
 
 DEFAULT_MAX_ROWS = 100
 
@@ -35,7 +35,7 @@ def select(
     query = statement.strip().removesuffix(";")
     has_limit = _parsed(spark, query).nodeName() in ("GlobalLimit", "LimitAll")
     words = set(re.findall(r"\w+", query.lower()))
-    relations = {name: relation(star, name) for name in RELATIONS if name in words} if star else {}
+    relations = {name: relation(star, name) for name in relation_names(star) if name in words} if star else {}
     if relations:
         # Binding the names in a WITH clause leaves the session's own views alone.
         bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in relations)

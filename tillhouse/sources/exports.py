@@ -13,6 +13,10 @@ from tillhouse.sources import csv_scan
 from tillhouse.sources.feeds import read_feed_files
 from tillhouse.sources.schemas import INPUT_SCHEMAS, RAW_SCHEMAS, business_fields
 
+LARGE_INPUT_BYTES = 128 << 20
+
+_TEXT_FORMATS = {**dict.fromkeys(RAW_SCHEMAS, "csv"), "intelligence_feeds": "json"}
+
 
 class InputError(ValueError):
     """An export is absent or lacks required columns."""
@@ -41,12 +45,11 @@ class Exports:
 
     def path(self, name: str) -> str:
         """The file or folder that holds an input."""
-        formats = ["parquet", *(["csv"] if name in RAW_SCHEMAS else ["json"] if name == "intelligence_feeds" else [])]
-        candidates = [self._file_names[name]] if name in self._file_names else [f"{name}.{kind}" for kind in formats]
-        for candidate in candidates:
-            if self.folder.exists(candidate):
-                return self.folder.path(candidate)
-        raise InputError(f"{name} is missing: {self.folder.location} has no {' or '.join(candidates)}")
+        return self.folder.path(self._file_name(name))
+
+    def is_large(self, name: str) -> bool:
+        """Whether it is worth a few small extra jobs not to shuffle an input."""
+        return self.folder.size(self._file_name(name)) > LARGE_INPUT_BYTES
 
     def verify(self, names: Iterable[str]) -> None:
         """Fail before any work is done, naming every missing input and column. Extra columns are allowed."""
@@ -56,6 +59,14 @@ class Exports:
             raise InputError("; ".join(problems))
         self._verified.update(unchecked)
 
+    def _file_name(self, name: str) -> str:
+        usual = [f"{name}.{kind}" for kind in ("parquet", _TEXT_FORMATS.get(name)) if kind]
+        candidates = [self._file_names[name]] if name in self._file_names else usual
+        for candidate in candidates:
+            if self.folder.exists(candidate):
+                return candidate
+        raise InputError(f"{name} is missing: {self.folder.location} has no {' or '.join(candidates)}")
+
     def _problem(self, name: str) -> str | None:
         try:
             self._require_columns(name)

@@ -15,6 +15,7 @@ import posixpath
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import RLock
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -141,17 +142,15 @@ class Warehouse:
         self.small_table_rows = small_table_rows
         self.after_commit: dict[str, Callable[[], object]] = {}
         self._known_version = 0
+        self._turn = RLock()
 
     def version(self) -> int:
         """The number of the last commit, 0 if there is none. Numbers have no gaps, so no listing is needed."""
-        step = 1
+        last, step = self._known_version, 1
         while step:
-            if self.folder.exists(_record_name(self._known_version + step)):
-                self._known_version += step
-                step *= 2
-            else:
-                step //= 2
-        return self._known_version
+            last, step = (last + step, step * 2) if self.folder.exists(_record_name(last + step)) else (last, step // 2)
+        self._known_version = last
+        return last
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The state after the last commit, or after an earlier one."""
@@ -178,9 +177,16 @@ class Warehouse:
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Commit everything written in the block at its end, or nothing if it raises."""
-        change = Transaction(self, self.version())
-        yield change
+        """Commit everything written in the block at its end, or nothing if it raises.
+
+        Threads that share this object, such as several streams, take turns.
+        """
+        with self._turn:
+            change = Transaction(self, self.version())
+            yield change
+            self._commit(change)
+
+    def _commit(self, change: Transaction) -> None:
         tables = {name: entry._asdict() for name, entry in change.tables.items()}
         record = json.dumps({"tables": tables, "progress": change.progress})
         try:

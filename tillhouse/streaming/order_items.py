@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tillhouse.jobs.facts import parents_for, upsert_lines
+from tillhouse.jobs.facts import batch_parents, upsert_lines
 from tillhouse.jobs.summaries import DAILY_REVENUE, refresh_summary
 from tillhouse.operators.joins import require_unique
 from tillhouse.plans.fact import lines_of, rejects_of, sifted_items
@@ -27,7 +27,7 @@ def fact_job(exports: Exports) -> StreamJob:
     require_unique(exports["raw_orders"], ["order_id"], "raw_orders")
 
     def apply(change: Transaction, items: DataFrame, load_time: datetime) -> None:
-        sifted = checkpoint(sifted_items(items, parents_for(change, exports, exports["raw_orders"])))
+        sifted = checkpoint(sifted_items(items, batch_parents(change, exports, exports["raw_orders"], items)))
         together(
             change.spark,
             lambda: upsert_lines(change, lines_of(sifted), load_time, rank=LINE_NO),

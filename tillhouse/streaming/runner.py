@@ -15,6 +15,8 @@ from tillhouse.sources.exports import Exports
 from tillhouse.sources.schemas import INPUT_SCHEMAS
 from tillhouse.sources.store import Transaction, Warehouse
 
+BACKFILL_FILE_ROWS = 250_000
+
 
 class StreamJob(NamedTuple):
     """What to do with each batch of the input `source`, given a transaction and the load time."""
@@ -66,11 +68,13 @@ def catch_up(warehouse: Warehouse, job: StreamJob, landing: str, files_per_batch
 def backfill(warehouse: Warehouse, job: StreamJob, exports: Exports, batches: int = 3) -> None:
     """Feed a whole exported table through a job in several batches.
 
-    A folder of enough files is streamed where it lies. Anything smaller is first cut into one file per batch.
+    A folder of enough Parquet files is streamed where it lies. Anything else is first cut into files, without a
+    shuffle.
     """
-    table, landing = exports[job.source], exports.path(job.source)
-    files = len(table.inputFiles())
-    if files < max(batches, 2) or not landing.endswith(".parquet"):
-        landing = f"{scratch_folder(warehouse.spark, 'backfill')}/{job.source}"
-        (table.repartition(batches) if files < batches else table).write.parquet(landing)
-    catch_up(warehouse, job, landing, math.ceil(max(files, 1) / batches))
+    spark, table, landing = warehouse.spark, exports[job.source], exports.path(job.source)
+    if len(table.inputFiles()) < batches or not landing.endswith(".parquet"):
+        landing = f"{scratch_folder(spark, 'backfill')}/{job.source}"
+        rows_per_file = min(math.ceil(table.count() / batches), BACKFILL_FILE_ROWS)
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(landing)
+        table = spark.read.schema(table.schema).parquet(landing)
+    catch_up(warehouse, job, landing, math.ceil(len(table.inputFiles()) / batches))
