@@ -190,6 +190,15 @@ class TestUpsert:
         assert values(warehouse.read("things")) == values(stored)
         assert len(warehouse.read("things").inputFiles()) == 3
 
+    def test_a_replaced_file_never_comes_back_with_its_folder(self, spark, tmp_path):
+        warehouse, table = Warehouse(spark, str(tmp_path), small_table_rows=0), Table("things", ("id",))
+        with warehouse.transaction() as change:
+            upsert(change, table, spark.range(0, 4, numPartitions=2), FIRST_LOAD)
+            for load_time in (SECOND_LOAD, THIRD_LOAD):
+                upsert(change, table, spark.range(1), load_time)
+        stamps = values(warehouse.read("things"), "id", "updated_at")
+        assert stamps == [(0, THIRD_LOAD), (1, FIRST_LOAD), (2, FIRST_LOAD), (3, FIRST_LOAD)]
+
     def test_tasks_that_fail_halfway_deal_no_key_twice_and_count_no_row_twice(self, spark, warehouse):
         def lost_on_first_attempt(batches):
             yield from batches

@@ -124,7 +124,12 @@ def product_dimension(products: DataFrame, translations: DataFrame) -> DataFrame
 
 
 def payment_summary_dimension(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """One summary per order, so that several payments never multiply an order's lines.
+    """One summary per order, so that several payments never multiply an order's lines."""
+    return with_payment_summary(orders.select("order_id"), payments)
+
+
+def with_payment_summary(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Add the counts, the total and the types of each order's payments.
 
     The primary type has the largest sum; ties go to more payments and then to the smaller name. An order without
     payments has zeros and the type 'missing', and payments of unknown orders drop out.
@@ -150,8 +155,8 @@ def payment_summary_dimension(orders: DataFrame, payments: DataFrame) -> DataFra
         **{f"has_{kind}": (f"bool_or(payment_type = '{kind}')", "false") for kind in FLAGGED_PAYMENT_TYPES},
     }
     paid = by_type.groupBy("order_id").agg(*(F.expr(f"{figure} AS {name}") for name, (figure, _) in figures.items()))
-    return lookup(orders.select("order_id"), paid, "order_id").selectExpr(
-        "order_id", *(f"coalesce({name}, {default}) AS {name}" for name, (_, default) in figures.items())
+    return orders.join(paid, "order_id", "left").selectExpr(
+        *orders.columns, *(f"coalesce({name}, {default}) AS {name}" for name, (_, default) in figures.items())
     )
 
 

@@ -198,10 +198,11 @@ class RawStar(Star):
                 parents[f"{role}s"] = self.parties(role, place).select(f"{role}_id", *own, *place)
         if "product" in wanted:
             parents["products"] = self.table("dim_product").select("product_id", *wanted["product"])
-        for branch in _PER_ORDER:
-            if branch in wanted:
-                per_order = self.table(f"dim_{branch}").select("order_id", *wanted[branch])
-                parents["orders"] = parents["orders"].join(per_order, "order_id", "left")
+        if "review" in wanted:
+            reviews = self.table("dim_review").select("order_id", *wanted["review"])
+            parents["orders"] = parents["orders"].join(reviews, "order_id", "left")
+        if "payment_summary" in wanted:
+            parents["orders"] = dimensions.with_payment_summary(parents["orders"], self.exports["raw_order_payments"])
         return order_lines(self.exports["raw_order_items"], Parents(**parents), columns).drop(LINE_NO)
 
 

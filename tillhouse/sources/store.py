@@ -127,9 +127,10 @@ class Transaction(Snapshot):
         affected = {_within_table(row.file_path) for row in located.select("file_path").distinct().collect()}
         if not affected:
             return None, self.tables[table].paths
-        affected_folders = set(map(posixpath.dirname, affected))
+        # A folder can stand for its files only while none of them has been replaced, now or earlier.
+        partial = set(map(posixpath.dirname, [*affected, *self.tables[table].paths]))
         others = set(map(_within_table, stored.inputFiles())) - affected
-        staying = {file if posixpath.dirname(file) in affected_folders else posixpath.dirname(file) for file in others}
+        staying = {file if posixpath.dirname(file) in partial else posixpath.dirname(file) for file in others}
         return self.read(table, sorted(affected)), sorted(staying)
 
 
