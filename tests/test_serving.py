@@ -141,6 +141,19 @@ class TestSuite:
         assert suite.read_suite(str(tmp_path / "suite.yml")) == [("1", "", "SELECT 1;")]
 
 
+@pytest.mark.parametrize(
+    "analysis, name",
+    [
+        ("drilldown", "delivery_drilldown"),
+        ("lanes", "delivery_lanes"),
+        ("cohorts", "buyer_cohorts"),
+        ("search-strings", "target_search_strings"),
+    ],
+)
+def test_analyses_of_a_stored_warehouse(data_root, served, analysis, name):
+    assert_matches_sql(cli.ANALYSES[analysis](StoredStar(served.snapshot())), data_root / "sf0.01", spec(name))
+
+
 def test_a_working_day_on_the_command_line(spark, tmp_path, capsys):
     exports = write_exports(spark, tmp_path / "exports", order_updates=[{"delivered": "2023-02-01"}]).folder.location
 
@@ -162,6 +175,12 @@ def test_a_working_day_on_the_command_line(spark, tmp_path, capsys):
     ]
     assert run("sql", "SELECT total_revenue FROM vw_sales_overview") == [{"total_revenue": 120}]
     assert len(run("metrics")) == 9
+    assert run("analyze", "percentiles")[0]["p50_days"] == 30
+    assert run("forecast", "lateness", "--since", "2023-01-01")[0]["is_late"]
+    run("refresh")
+    run("compact", "monthly_revenue")
+    assert run("sql", "SELECT total_orders FROM monthly_revenue") == [{"total_orders": 1}]
+    assert any("monthly_revenue" in line["folder"] for line in run("unused", "--commits-kept", "1"))
     assert run("describe", "dim_review")[0]["natural_key"] == ["order_id"]
     run("export", "vw_monthly_revenue", str(tmp_path / "months"))
     assert values(read_json_lines(spark, str(tmp_path / "months")), "month_start_date") == ["2023-01-01"]

@@ -1,4 +1,5 @@
 import csv
+import gzip
 import io
 import json
 import random
@@ -29,6 +30,12 @@ def as_csv(columns, records, **dialect) -> str:
     return text.getvalue()
 
 
+def awkward_comments(chance: random.Random, count: int) -> list[str]:
+    """Random runs of the characters that are hardest on a CSV reader, made up for the tests."""
+    pieces = ['"', '""', ",", "\n", "\r\n", "\r", "\\", " ", "é", "🙂", "\u2028", "\ufeff", "$1", "#", "x"]
+    return ["".join(chance.choices(pieces, k=chance.randint(1, 9))) for _ in range(count)]
+
+
 class TestLandedFiles:
     def test_verdicts(self, spark):
         cases = [
@@ -48,12 +55,10 @@ class TestLandedFiles:
         assert [row[1:] for row in checked] == [verdict for _, _, verdict in cases]
 
     def test_any_comment_survives_a_round_trip(self, spark):
-        # The comments are random runs of the characters that are hardest on a CSV reader.
         chance = random.Random(4)
-        pieces = ['"', '""', ",", "\n", "\r\n", "\r", "\\", " ", "é", "🙂", "\u2028", "\ufeff", "$1", "x"]
         files, expected = [], []
         for file_id in range(1, 31):
-            comments = ["".join(chance.choices(pieces, k=chance.randint(1, 9))) for _ in range(15)]
+            comments = awkward_comments(chance, 15)
             content = as_csv(
                 chance.sample(REVIEW_COLUMNS, len(REVIEW_COLUMNS)),
                 [{"review_comment_message": comment, "review_score": 3} for comment in comments],
@@ -134,6 +139,16 @@ class TestExports:
             ("b", None, None),
         ]
 
+    @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+    def test_a_csv_file_changes_nothing_in_comments_but_its_own_line_ending(self, spark, tmp_path, line_end):
+        comments = awkward_comments(random.Random(6), 500)
+        records = [{"review_comment_message": comment} for comment in comments]
+        text = as_csv(REVIEW_COLUMNS, records, quoting=csv.QUOTE_ALL, lineterminator=line_end)
+        (tmp_path / "reviews.csv.gz").write_bytes(gzip.compress(text.encode()))
+        reviews = Exports(spark, str(tmp_path), {"raw_order_reviews": "reviews.csv.gz"})["raw_order_reviews"]
+        read = [comment for _, comment in values(reviews, "line_no", "review_comment_message")]
+        assert read == [comment.replace(line_end, "\n") for comment in comments]
+
     def test_line_numbers_follow_the_files_across_splits(self, spark, tmp_path):
         folder = tmp_path / "with space" / "raw_sellers.csv"
         folder.mkdir(parents=True)

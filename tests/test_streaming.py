@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the batch boundaries, the order of arrival and the stops."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -87,13 +88,14 @@ def test_streams_share_a_loaded_warehouse_of_large_tables(spark, data_root, tmp_
     assert_holds(warehouse, "order_states", folder, spec("stream_order_states"))
 
 
-def test_an_earlier_line_that_arrives_last_replaces_the_counted_one(spark, tmp_path):
+def test_an_earlier_line_that_arrives_years_late_replaces_the_counted_one(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), small_table_rows=0)
     job = order_items.daily_revenue_job(write_exports(spark, tmp_path / "exports"))
     (tmp_path / "landing").mkdir()
     for line_no, price, revenue in ((5, 50, 50), (9, 90, 50), (1, 10, 10)):
         batch = arrow_table("raw_order_items", [{"line_no": line_no, "price": price}])
         pq.write_table(batch, tmp_path / "landing" / f"{line_no}.parquet")
+        os.utime(tmp_path / "landing" / f"{line_no}.parquet", (0, line_no * 10**8))
         catch_up(warehouse, job, str(tmp_path / "landing"))
         assert values(warehouse.read("daily_revenue"), "product_revenue", "total_orders") == [(revenue, 1)]
 

@@ -65,7 +65,7 @@ def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of products that are repeatedly bought together."""
-    return sales.product_bundles(_star(spark, data_dir).lines("product_id"))
+    return sales.product_bundles(_star(spark, data_dir))
 
 
 def predict_late_delivery(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:

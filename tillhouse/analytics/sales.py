@@ -92,9 +92,9 @@ def estimates_from_sketches(sketches: DataFrame) -> DataFrame:
     )
 
 
-def product_bundles(lines: DataFrame) -> DataFrame:
+def product_bundles(star: Star) -> DataFrame:
     """Group products that are linked, directly or through others. Two products are linked if two orders hold both."""
-    partners = repeat_partners(lines.selectExpr("order_id AS basket", "product_id AS item"))
+    partners = repeat_partners(star.lines("product_id").selectExpr("order_id AS basket", "product_id AS item"))
     bundled = connected_components(partners.edges).selectExpr("node AS item", "component AS bundle_id")
     sizes = bundled.groupBy("bundle_id").agg(F.expr("count(1) AS bundle_size"))
     products = lookup(bundled.join(partners.counts, "item"), sizes, "bundle_id")

@@ -19,10 +19,11 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.analytics import comments, delivery, forecasts, sales
 from tillhouse.jobs import facts, full_load, landed_files, summaries
 from tillhouse.operators.frames import json_object
-from tillhouse.plans import metrics
-from tillhouse.plans.star import StoredStar
+from tillhouse.plans import metrics, research
+from tillhouse.plans.star import Star, StoredStar
 from tillhouse.plans.tables import DATE_ROLES
 from tillhouse.quality.audit import audit
 from tillhouse.quality.validation import Expectations
@@ -42,6 +43,25 @@ STREAMS: dict[str, Callable[[Exports], runner.StreamJob]] = {
     "notes": lambda _: dimensions.NOTES_JOB,
 }
 
+ANALYSES: dict[str, Callable[[Star], DataFrame]] = {
+    "drilldown": delivery.drilldown,
+    "lanes": delivery.lanes,
+    "stages": delivery.lateness_by_stage,
+    "percentiles": delivery.percentiles_by_state,
+    "hubs": delivery.hubs,
+    "cohorts": sales.buyer_cohorts,
+    "bundles": sales.product_bundles,
+    "complaints": comments.complaint_themes,
+    "note-coverage": research.note_coverage,
+    "search-strings": research.search_strings,
+}
+
+FORECASTS: dict[str, Callable[[Star, datetime], DataFrame]] = {
+    "lateness": forecasts.forecast_lateness,
+    "delivery-days": forecasts.forecast_delivery_days,
+    "low-reviews": lambda star, cutoff: comments.spot_low_reviews(star.table("dim_review"), cutoff),
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     options = _parser().parse_args(argv)
@@ -138,6 +158,16 @@ def _metrics(warehouse: Warehouse, options: Namespace) -> None:
     _deliver(metrics.compute_metrics(star, options.names, options.by, options.where, options.date_role), options.output)
 
 
+def _analyze(warehouse: Warehouse, options: Namespace) -> None:
+    """Run one of the further analyses."""
+    _deliver(ANALYSES[options.analysis](StoredStar(warehouse.snapshot())), options.output)
+
+
+def _forecast(warehouse: Warehouse, options: Namespace) -> None:
+    """Learn from what happened before a time, and score the orders or reviews since then."""
+    _deliver(FORECASTS[options.subject](StoredStar(warehouse.snapshot()), options.since), options.output)
+
+
 def _export(warehouse: Warehouse, options: Namespace) -> None:
     """Write a whole table or view as JSON Lines."""
     _deliver(catalog.relation(StoredStar(warehouse.snapshot()), options.relation), options.output)
@@ -209,6 +239,10 @@ def _parser() -> argparse.ArgumentParser:
     request.add_argument("--by", nargs="+", default=[])
     request.add_argument("--where")
     request.add_argument("--date-role", choices=DATE_ROLES, default=metrics.DEFAULT_DATE_ROLE)
+    command("analyze", _analyze, output).add_argument("analysis", choices=ANALYSES)
+    forecast = command("forecast", _forecast, output)
+    forecast.add_argument("subject", choices=FORECASTS)
+    forecast.add_argument("--since", type=datetime.fromisoformat, required=True)
     export = command("export", _export)
     export.add_argument("relation")
     export.add_argument("output")

@@ -64,6 +64,7 @@ def load_facts(change: Transaction, exports: Exports, load_time: datetime, *, st
 
 def load_lines(change: Transaction, exports: Exports, load_time: datetime) -> Upserted:
     """Upsert the exported lines and nothing else. This is enough for dashboards that need no dimension."""
+    exports.verify(["raw_orders", "raw_order_items"])
     require_unique(exports["raw_orders"], ["order_id"], "raw_orders")
     parents = parents_for(change, exports, exports["raw_orders"])
     return upsert_lines(change, order_lines(exports["raw_order_items"], parents), load_time)
@@ -75,6 +76,7 @@ def absorb_order_updates(change: Transaction, exports: Exports, load_time: datet
     Lines whose new state is rejected stay as they were. If the warehouse has dimensions, new dates and orders are
     added to them in the same commit, so that no line waits for the next full load.
     """
+    exports.verify(["order_updates", "raw_order_items"])
     orders = checkpoint(latest_states(exports["order_updates"]).select(*RAW_SCHEMAS["raw_orders"].names))
     if _has_dimensions(change):
         _add_late_members(change, orders, load_time)

@@ -2,7 +2,8 @@
 -- uses: cleaned_spellings
 WITH points AS (
     SELECT geolocation_zip_code_prefix AS zip_code_prefix, c.name AS city, s.code AS state,
-           nullif(geolocation_lat, 'NaN') AS lat, nullif(geolocation_lng, 'NaN') AS lng
+           if(isnan(geolocation_lat), NULL, geolocation_lat) AS lat,
+           if(isnan(geolocation_lng), NULL, geolocation_lng) AS lng
     FROM raw_geolocation
     LEFT JOIN cleaned_spellings c ON c.raw = geolocation_city
     LEFT JOIN cleaned_spellings s ON s.raw = geolocation_state

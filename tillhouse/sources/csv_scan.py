@@ -11,24 +11,22 @@ from tillhouse.operators.frames import small_frame
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.schemas import LINE_NO, RAW_SCHEMAS, business_fields
 
-# Exports with free text, whose records may span lines. Spark can't split such a file, so deliver them in many files.
-MULTI_LINE_TABLES = frozenset({"raw_order_reviews"})
-
 # A line number is the number of the block where a split starts, followed by the bits of the row's place in its task.
 _BLOCK_BYTES = 1 << 18
 _PLACE_BITS = 33
 
 
-def read_fields(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """A file, or a folder of files with one header, as text columns. A file with another header fails the scan."""
-    return spark.read.csv(path, header=True, escape='"', multiLine=table in MULTI_LINE_TABLES, enforceSchema=False)
+def read_fields(spark: SparkSession, path: str, *, multi_line: bool) -> DataFrame:
+    """A file, or a folder of files with one header, as text columns. A file with another header fails the scan.
+
+    In a file whose lines end with CRLF, Spark reads a CRLF within quotes as LF.
+    """
+    return spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
 
 
-def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """The export in its declared schema, whatever the order of its columns. Unreadable values become null."""
-    rows = read_fields(spark, path, table)
-    if LINE_NO in RAW_SCHEMAS[table].names:
-        rows = _numbered(rows, path)
+def typed_table(fields: DataFrame, path: str, table: str) -> DataFrame:
+    """The fields read from `path` in the table's declared schema. Unreadable values become null."""
+    rows = _numbered(fields, path) if LINE_NO in RAW_SCHEMAS[table].names else fields
     typed = {field.name: parse(null_if_missing(field.name), field.dataType) for field in business_fields(table)}
     return rows.withColumns(typed).select(*RAW_SCHEMAS[table].names)
 

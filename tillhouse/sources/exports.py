@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,13 +26,23 @@ class Exports:
     """Typed frames for the inputs in one folder: `exports["raw_orders"]`.
 
     An input is the file or folder `<name>.parquet`. Failing that, a raw table may be `<name>.csv`, and the feeds may
-    be `intelligence_feeds.json`. `file_names` gives other names to inputs that have them.
+    be `intelligence_feeds.json`. `file_names` gives other names to inputs that have them. `multi_line` names the CSV
+    exports whose quoted fields may span lines; Spark can't split such a file, so deliver them in many files.
+
+    A column that a Parquet table lacks reads as null. Loads call `verify` first.
     """
 
-    def __init__(self, spark: SparkSession, location: str, file_names: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        file_names: Mapping[str, str] | None = None,
+        multi_line: Collection[str] = ("raw_order_reviews",),
+    ):
         self.spark = spark
         self.folder = Folder(spark, location)
         self._file_names = dict(file_names or {})
+        self._multi_line = multi_line
         self._frames: dict[str, DataFrame] = {}
         self._verified: set[str] = set()
         self._locks = {name: Lock() for name in INPUT_SCHEMAS}
@@ -47,6 +57,11 @@ class Exports:
         """The file or folder that holds an input."""
         return self.folder.path(self._file_name(name))
 
+    def format(self, name: str) -> str:
+        """'parquet', 'csv' or 'json'. Text files may be compressed, as in `orders.csv.gz`."""
+        extensions = self._file_name(name).lower().split(".")[1:]
+        return _TEXT_FORMATS[name] if _TEXT_FORMATS.get(name) in extensions else "parquet"
+
     def is_large(self, name: str) -> bool:
         """Whether it is worth a few small extra jobs not to shuffle an input."""
         return self.folder.size(self._file_name(name)) > LARGE_INPUT_BYTES
@@ -69,31 +84,27 @@ class Exports:
 
     def _problem(self, name: str) -> str | None:
         try:
-            self._require_columns(name)
-        except InputError as error:
-            return str(error)
-        return None
-
-    def _require_columns(self, name: str) -> None:
-        path = self.path(name)
-        if path.endswith(".json"):
-            return
-        if path.endswith(".csv"):
-            required, present = business_fields(name), csv_scan.read_fields(self.spark, path, name).columns
-        else:
-            required, present = INPUT_SCHEMAS[name].fields, self.spark.read.parquet(path).columns
+            path, kind = self.path(name), self.format(name)
+        except InputError as absence:
+            return str(absence)
+        if kind == "json":
+            return None
+        required = business_fields(name) if kind == "csv" else INPUT_SCHEMAS[name].fields
+        present = (self._csv_fields(name) if kind == "csv" else self.spark.read.parquet(path)).columns
         missing = [field.name for field in required if field.name not in present]
-        if missing:
-            raise InputError(f"{name} lacks the columns {', '.join(missing)}")
+        return f"{name} lacks the columns {', '.join(missing)}" if missing else None
+
+    def _csv_fields(self, name: str) -> DataFrame:
+        return csv_scan.read_fields(self.spark, self.path(name), multi_line=name in self._multi_line)
 
     def _read(self, name: str) -> DataFrame:
-        path = self.path(name)
-        if path.endswith(".json"):
+        path, kind = self.path(name), self.format(name)
+        if kind == "json":
             return read_feed_files(self.spark, path)
-        if path.endswith(".csv"):
+        if kind == "csv":
             # A load reads each export several times, so the text is parsed once and staged in columns.
-            self._require_columns(name)
-            staged = f"{scratch_folder(self.spark, 'staging')}/{name}"
-            csv_scan.read_table(self.spark, path, name).write.parquet(staged)
-            path = staged
+            self.verify([name])
+            typed = csv_scan.typed_table(self._csv_fields(name), path, name)
+            path = f"{scratch_folder(self.spark, 'staging')}/{name}"
+            typed.write.parquet(path)
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)

@@ -40,19 +40,19 @@ def _apply_states(change: Transaction, updates: DataFrame, load_time: datetime)
 def _apply_alerts(change: Transaction, updates: DataFrame, load_time: datetime) -> None:
     """Log what each update signals, and count the batch's days anew. Distinct counts ignore redeliveries."""
     signals = updates.filter("exported_at IS NOT NULL AND order_id IS NOT NULL").selectExpr(
-        "date(exported_at) AS export_date",
+        "string(date(exported_at)) AS export_day",
         "update_id",
         f"IF({IS_LATE}, order_id, NULL) AS late_order",
         f"IF({IS_OVERDUE}, order_id, NULL) AS overdue_order",
         f"{month_start('exported_at')} AS export_month",
     )
-    touched = {"days": distinct_days("export_date")}
+    touched = {"days": distinct_days("export_day")}
     days = change.append(ALERT_SIGNALS, signals, partition_by=["export_month"], observe=touched)["days"].split()
     counts = (
         change.read(ALERT_SIGNALS)
         .filter(one_of_dates("export_month", months_of(days)))
-        .filter(one_of_dates("export_date", days))
-        .groupBy("export_date")
+        .filter(F.col("export_day").isin(days))
+        .groupBy(F.expr("date(export_day) AS export_date"))
         .agg(
             F.expr("count(DISTINCT update_id) AS update_count"),
             F.expr("count(DISTINCT late_order) AS late_orders"),

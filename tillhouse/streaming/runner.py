@@ -28,7 +28,8 @@ class StreamJob(NamedTuple):
 
 def arriving_rows(spark: SparkSession, landing: str, source: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream in the declared schema of `source`."""
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    # By default Spark ignores a file that is a week older than the newest it has seen.
+    options = {"maxFileAge": "36500d", **({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})}
     return spark.readStream.schema(INPUT_SCHEMAS[source]).options(**options).parquet(landing)
 
 
@@ -72,7 +73,7 @@ def backfill(warehouse: Warehouse, job: StreamJob, exports: Exports, batches: in
     shuffle.
     """
     spark, table, landing = warehouse.spark, exports[job.source], exports.path(job.source)
-    if len(table.inputFiles()) < batches or not landing.endswith(".parquet"):
+    if len(table.inputFiles()) < batches or exports.format(job.source) != "parquet":
         landing = f"{scratch_folder(spark, 'backfill')}/{job.source}"
         rows_per_file = min(math.ceil(table.count() / batches), BACKFILL_FILE_ROWS)
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(landing)
