@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import duckdb_over
 from tests.marketplace import frame, values, write_exports
@@ -212,3 +213,17 @@ class TestComments:
             main, "product_category_name_english", "complaint_count", "regexp_replace(theme_words, '[^a-z]', '')"
         )
         assert found == [("hammocks", 150, "slow" * 6), ("unknown", 150, "torn" * 6)]
+
+    def test_every_complaint_is_divided_among_the_themes(self, spark, sample):
+        statement = r"""SELECT product_category_name_english, count(DISTINCT order_id), 1 FROM described_lines
+                        WHERE review_score IN (1, 2) AND regexp_matches(review_comment_message, '[^\s\pZ]')
+                        GROUP BY 1"""
+        themes = queries.review_complaint_themes(spark, str(sample))
+        totals = themes.groupBy(themes.columns[0], "complaint_count").agg(F.round(F.sum("theme_weight"), 9))
+        assert values(totals) == sorted(exact(sample, statement))
+
+    def test_a_lone_complaint_has_no_theme(self, spark, tmp_path):
+        exports = write_exports(
+            spark, tmp_path, raw_order_reviews=[{"review_score": 1, "review_comment_message": "no"}]
+        )
+        assert values(comments.complaint_themes(RawStar(exports))) == [("hammocks", 0, None, 1, 1, 1, 0)]

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import wall_clock
 from tillhouse.functions.text import strip, words
-from tillhouse.operators.frames import small_frame
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.star import Star
 from tillhouse.session import checkpoint
@@ -20,23 +19,13 @@ from tillhouse.session import checkpoint
 # A word's leaning counts only as far as it exceeds this many standard errors. That silences the many neutral words.
 CHANCE_LEVEL = 1.5
 
-# Themes are made of the words that mark complaints by at least this many standard errors.
-THEME_WORD_LEVEL = 2
+# Themes are made of the words that complaints use at least twice as often, by at least two standard errors.
+_MARKS_COMPLAINTS = "in_low > 1 AND leaning >= greatest(ln(2), 2 * error)"
 MOST_WORD_SLOTS = 1 << 18
 THEME_PASSES = 15
 FEWEST_WORDS_PER_THEME = 20
 WORDS_IN_LABEL = 6
 
-_THEME_COLUMNS = {
-    "product_category_name_english": "string",
-    "theme_no": "int",
-    "theme_words": "string",
-    "complaint_count": "bigint",
-    "theme_complaints": "double",
-    "theme_weight": "double",
-    "late_share": "double",
-}
-
 
 def commented(reviews: DataFrame) -> DataFrame:
     """The reviews with a message: the distinct `words` of title and message, and `is_low` if the score is valid."""
@@ -92,43 +81,54 @@ def spot_low_reviews(reviews: DataFrame, cutoff: datetime) -> DataFrame:
 def complaint_themes(star: Star, most_themes: int = 8, seed: int = 0) -> DataFrame:
     """The themes of low-scored comments, and their weight in each category.
 
-    Themes are topics (LDA) over the words that set complaints apart, so greetings and filler form none. A complaint
-    is a low review with such a word; it is divided among the themes and counts for each category of its order.
-    Per category and theme, `theme_complaints` adds up those parts, `theme_weight` is their share of the category's
-    `complaint_count`, and `late_share` tells how much of them came with a late delivery.
+    A complaint is a low review with a comment. It is divided among the themes, and counts for each category of its
+    order. Themes are topics (LDA) over the words that set complaints apart, so greetings and filler form none.
+    Theme 0 has no `theme_words`, and takes the complaints without any such word.
+
+    Per category and theme, `theme_complaints` adds up the complaints' parts, `theme_weight` is their share of the
+    category's `complaint_count`, and `late_share` tells how much of them came with a late delivery.
     """
     comments = checkpoint(commented(star.table("dim_review")))
-    marking = checkpoint(word_leanings(comments).filter(f"in_low > 1 AND leaning >= {THEME_WORD_LEVEL} * error"))
-    vocabulary_size = marking.count()
-    if not vocabulary_size:
-        return small_frame(comments.sparkSession, [], ", ".join(map(" ".join, _THEME_COLUMNS.items())))
-
-    used = comments.filter("is_low").selectExpr("order_id", "explode(words) AS word")
-    marked = lookup(used, marking, "word", "left_semi")
-    complaints = marked.groupBy("order_id").agg(F.expr("collect_list(word) AS words"))
-    themes = max(2, min(most_themes, vocabulary_size // FEWEST_WORDS_PER_THEME))
-    mixtures = _with_theme_parts(complaints, themes, min(32 * vocabulary_size, MOST_WORD_SLOTS), seed)
+    complaints = comments.filter("is_low")
+    mixtures = _theme_mixtures(complaints, word_leanings(comments).filter(_MARKS_COMPLAINTS), most_themes, seed)
+    themes = mixtures.selectExpr("coalesce(max(size(parts)), 0)").scalar()
+    divided = (
+        complaints.select("order_id", themes.alias("themes"))
+        .join(mixtures, "order_id", "left")
+        .selectExpr("order_id", "array(double(parts IS NULL)) || coalesce(parts, array_repeat(0D, themes)) AS parts")
+    )
 
     category = "product_category_name_english"
     bought = star.lines(category, "is_late").drop("order_item_id").distinct()
+    figures = {
+        "complaint_count": "count(1)",
+        "theme_complaints": "sum(part)",
+        "theme_weight": "avg(part)",
+        "late_share": "try_divide(sum(IF(is_late, part, 0)), sum(part))",
+    }
     weighed = (
-        lookup(bought, mixtures, "order_id", "inner")
-        .selectExpr(category, "is_late", "posexplode(parts) AS (theme, part)")
-        .groupBy(category, "theme")
-        .agg(
-            F.expr("count(1) AS complaint_count"),
-            F.expr("sum(part) AS theme_complaints"),
-            F.expr("avg(part) AS theme_weight"),
-            F.expr("try_divide(sum(IF(is_late, part, 0)), sum(part)) AS late_share"),
-        )
+        lookup(bought, divided, "order_id", "inner")
+        .selectExpr(category, "is_late", "posexplode_outer(parts) AS (theme_no, part)")
+        .groupBy(category, "theme_no")
+        .agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
     )
-    labelled = lookup(weighed, _theme_labels(mixtures), "theme")
-    return labelled.withColumn("theme_no", F.expr("theme + 1")).select(*_THEME_COLUMNS)
+    return lookup(weighed, _theme_labels(mixtures), "theme_no").select(category, "theme_no", "theme_words", *figures)
+
 
+def _theme_mixtures(complaints: DataFrame, vocabulary: DataFrame, most_themes: int, seed: int) -> DataFrame:
+    """The complaints that use the vocabulary, with those `words` and their `parts` in the themes.
 
-def _with_theme_parts(complaints: DataFrame, themes: int, slots: int, seed: int) -> DataFrame:
-    """Add each complaint's `parts` in the themes. Words are hashed to slots, so the model has a fixed size."""
-    hashed = checkpoint(HashingTF(inputCol="words", outputCol="features", numFeatures=slots).transform(complaints))
+    Words are hashed to slots, so the model's size is bounded however large the vocabulary is.
+    """
+    vocabulary = checkpoint(vocabulary.select("word"))
+    size = vocabulary.count()
+    used = lookup(complaints.selectExpr("order_id", "explode(words) AS word"), vocabulary, "word", "left_semi")
+    documents = used.groupBy("order_id").agg(F.expr("collect_list(word) AS words"))
+    if not size:
+        return documents.selectExpr("*", "array(0D) AS parts")
+
+    themes, slots = max(2, min(most_themes, size // FEWEST_WORDS_PER_THEME)), min(32 * size, MOST_WORD_SLOTS)
+    hashed = checkpoint(HashingTF(inputCol="words", outputCol="features", numFeatures=slots).transform(documents))
     # Most slots are empty, so their prior must be small for the words to outweigh it.
     priors = {"topicConcentration": 10 / slots, "learningOffset": 1.0}
     model = LDA(k=themes, maxIter=THEME_PASSES, subsamplingRate=1.0, seed=seed, **priors).fit(hashed)
@@ -142,4 +142,4 @@ def _theme_labels(mixtures: DataFrame) -> DataFrame:
     leads = uses.groupBy("theme", "word").agg(F.expr("sum(2 * part - 1) AS lead"))
     placed = leads.selectExpr("*", "row_number() OVER (PARTITION BY theme ORDER BY lead DESC, word) AS place")
     label = "array_join(sort_array(collect_list(struct(place, word))).word, ', ') AS theme_words"
-    return placed.filter(f"place <= {WORDS_IN_LABEL}").groupBy("theme").agg(F.expr(label))
+    return placed.filter(f"place <= {WORDS_IN_LABEL}").groupBy(F.expr("theme + 1 AS theme_no")).agg(F.expr(label))
