@@ -17,6 +17,7 @@ from tillhouse.analytics.queries import DEFAULT_CUTOFF
 from tillhouse.jobs.queries import assign_surrogate_keys
 from tillhouse.plans.star import RawStar
 from tillhouse.quality.queries import approx_column_cardinality
+from tillhouse.serving.queries import run_golden_queries
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.schemas import RAW_SCHEMAS
 from tillhouse.specs import expanded
@@ -80,6 +81,61 @@ class TestEstimates:
                 assert first <= last and first - slack <= share * size <= last + slack
 
 
+class TestOddRows:
+    def test_cardinalities_tell_blank_from_empty_from_null(self, spark, tmp_path):
+        sellers = [{"seller_city": city, "seller_state": None} for city in ("", " ", "a", "A", "a", None)]
+        write_exports(spark, tmp_path, raw_sellers=sellers, raw_orders=[])
+        found = {row[:2]: row[2:] for row in approx_column_cardinality(spark, str(tmp_path)).collect()}
+        assert found["raw_sellers", "seller_city"] == (5, 4)
+        assert found["raw_sellers", "seller_state"] == found["raw_orders", "order_id"] == (0, 0)
+
+    def test_an_order_across_categories_counts_once_and_a_null_buyer_not_at_all(self, spark, tmp_path):
+        write_exports(
+            spark,
+            tmp_path,
+            raw_order_items=[{}, {}, {"order_item_id": 2, "product_id": "p2"}],
+            raw_products=[{}, {"product_id": "p2", "category": None}],
+            raw_customers=[{"customer_unique_id": None}],
+        )
+        overall = queries.approx_distinct_orders(spark, str(tmp_path)).filter("month_start_date IS NULL")
+        expected = [(None, 2, 1, 0), ("hammocks", 1, 1, 0), ("unknown", 1, 1, 0)]
+        assert values(overall.drop("month_start_date")) == expected
+
+    def test_percentiles_keep_negative_days_and_the_null_state(self, spark, tmp_path):
+        arrivals = {"a": "2023-01-01", "b": "2023-01-05", "c": "2023-01-09", "d": None}
+        write_exports(
+            spark,
+            tmp_path,
+            raw_orders=[{"order_id": order, "delivered": time} for order, time in arrivals.items()],
+            raw_order_items=[{"order_id": order} for order in arrivals],
+            raw_customers=[{"customer_state": None}],
+        )
+        assert values(queries.approx_delivery_percentiles(spark, str(tmp_path))) == [(None, 3, 3, 7, 7)]
+
+    def test_hubs_need_finite_places_with_customers(self, spark, tmp_path):
+        latitudes = {1: 5.0, 2: 6.0, 3: 7.0, 4: float("inf"), 5: float("nan"), 6: None, 7: 8.0}
+        zips = [3, 3, 2, 1, 4, 5, 6, 99, None]
+        write_exports(
+            spark,
+            tmp_path,
+            raw_geolocation=[{"geolocation_zip_code_prefix": z, "geolocation_lat": at} for z, at in latitudes.items()],
+            raw_customers=[{"customer_id": str(n), "customer_zip_code_prefix": z} for n, z in enumerate(zips)],
+        )
+        placed = values(queries.delivery_hubs(spark, str(tmp_path)), "hub_no", "latitude", "customer_count")
+        assert placed == [(1, 7, 2), (2, 5, 1), (3, 6, 1)]
+
+    def test_null_and_repeated_ids_get_no_keys_of_their_own(self, spark, tmp_path):
+        write_exports(spark, tmp_path, order_updates=[{"order_id": order} for order in ("O1", "O1", "", None)])
+        keyed = assign_surrogate_keys(spark, str(tmp_path))
+        assert [row[:3] for row in values(keyed)] == [("", 2, False), ("O1", 2, False), ("o1", 1, False)]
+        assert len(set(values(keyed, "sk_after"))) == 3
+
+    def test_all_standing_questions_pass_on_empty_exports(self, spark, tmp_path):
+        write_exports(spark, tmp_path, **{name: [] for name in RAW_SCHEMAS})
+        outcomes = values(run_golden_queries(spark, str(tmp_path)), "status", "row_count")
+        assert outcomes == [("PASS", 0)] * 8 + [("PASS", 1)]
+
+
 def test_surrogate_keys_are_unique_and_survive_a_reload(spark, sample):
     rows = assign_surrogate_keys(spark, str(sample)).collect()
     first, second = (

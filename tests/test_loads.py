@@ -180,6 +180,7 @@ class TestUpsert:
             stored = warehouse.read("things")
             expected |= {row.id: tuple(row) for row in batch.collect()}
             assert values(stored, "id", "shelf", "batch") == sorted(expected.values())
+            assert warehouse.snapshot().partitions("things") == ["0", "1", "2"]
             assert len(files - set(stored.inputFiles())) == replaced
             assert keys.items() <= dict(values(stored, "id", "sk")).items()
             keys, files = dict(values(stored, "id", "sk")), set(stored.inputFiles())

@@ -143,7 +143,7 @@ def test_components_of_a_long_chain_a_star_and_scattered_edges(spark):
 def test_partners_agree_with_brute_force(spark, small_overlap):
     chance = random.Random(2)
     baskets = [chance.choices(range(120), k=chance.randint(1, 5)) + [0] * (n % 3 == 0) for n in range(150)]
-    baskets += [range(0, 60), range(30, 80), range(40, 100, 2), range(200, 210), range(200, 210)]
+    baskets += [range(0, 60), range(30, 80), range(40, 100, 2), *[range(200, 210)] * 3]
     together = Counter(pair for basket in baskets for pair in combinations(sorted(set(basket)), 2))
     links = [pair for pair, count in together.items() if count > 1]
 
@@ -154,11 +154,11 @@ def test_partners_agree_with_brute_force(spark, small_overlap):
     assert smallest_reachable(edges) == smallest_reachable(links)
 
 
-def test_huge_baskets_are_not_expanded_into_pairs(spark):
-    size = 50_000
-    found = repeat_partners(spark.range(3 * size).selectExpr("id % 3 AS basket", "id DIV 3 AS item"))
+@pytest.mark.parametrize("copies, size", [(3, 50_000), (500, 400)])
+def test_huge_baskets_are_not_expanded_into_pairs(spark, copies, size):
+    found = repeat_partners(spark.range(copies * size).selectExpr(f"id DIV {size} AS basket", f"id % {size} AS item"))
     assert values(found.counts.groupBy("link_count").count()) == [(size - 1, size)]
-    assert found.edges.count() <= 3 * size
+    assert found.edges.count() <= size
 
 
 def test_kmeans_agrees_with_brute_force(spark):

@@ -41,13 +41,27 @@ def repeat_partners(memberships: DataFrame, small_overlap: int = SMALL_OVERLAP)
     return Partners(_counts_with_large_overlaps(listed, large), links.union(large.select("item", "anchor")))
 
 
+def _fingerprint(column: str) -> str:
+    """A SQL aggregate: 128 bits that identify a set of distinct values, whatever their order and number."""
+    return f"struct(bit_xor(xxhash64(1, {column})) AS high, bit_xor(xxhash64(2, {column})) AS low)"
+
+
 def _with_degrees(members: DataFrame) -> DataFrame:
-    """Add how many memberships each basket and item has, and drop those that are too small for a cycle."""
-    counted = members
-    for corner in ("basket", "item"):
-        degrees = members.groupBy(corner).agg(F.expr(f"count(1) AS {corner}_degree")).filter(f"{corner}_degree > 1")
-        counted = lookup(counted, degrees, corner, "inner")
-    return counted
+    """Add how many memberships each basket and item has, and drop those that can't add a link.
+
+    These are the ones with a single membership, and all but two of any baskets with the same content.
+    """
+    baskets = (
+        members.groupBy("basket")
+        .agg(F.expr("count(1) AS basket_degree"), F.expr(f"{_fingerprint('item')} AS content"))
+        .filter("basket_degree > 1")
+        .groupBy("basket_degree", "content")
+        .agg(F.expr("array_distinct(array(min(basket), max(basket))) AS kept"))
+        .selectExpr("explode(kept) AS basket", "basket_degree")
+    )
+    remaining = lookup(members, baskets, "basket", "inner")
+    items = remaining.groupBy("item").agg(F.expr("count(1) AS item_degree")).filter("item_degree > 1")
+    return lookup(remaining, items, "item", "inner")
 
 
 def _paths(members: DataFrame, end: str, middle: str, outranks: str) -> DataFrame:
@@ -74,10 +88,9 @@ def _overlaps(members: DataFrame) -> DataFrame:
 def _counts_with_large_overlaps(listed: DataFrame, large: DataFrame) -> DataFrame:
     """Items that lie in the same large overlaps are of one kind and have the same partners there, so count by kind.
 
-    A kind is named by a 128-bit fingerprint of its overlaps. Listed links count unless a large overlap covers them.
+    Listed links count too, unless a large overlap covers them.
     """
-    fingerprint = "struct(bit_xor(xxhash64(1, overlap)) AS high, bit_xor(xxhash64(2, overlap)) AS low)"
-    kinds = checkpoint(large.groupBy("item").agg(F.expr(f"{fingerprint} AS kind")))
+    kinds = checkpoint(large.groupBy("item").agg(F.expr(f"{_fingerprint('overlap')} AS kind")))
     partner_kinds = kinds.selectExpr("item AS partner", "kind AS partner_kind")
     presence = lookup(large, kinds, "item", "inner").select("overlap", "kind").distinct()
     meetings = splittable_join(presence, presence.withColumnRenamed("kind", "partner_kind"), ["overlap"])

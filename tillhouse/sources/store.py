@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from threading import RLock
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -72,6 +73,14 @@ class Snapshot:
         chosen = [f"{base}/{path}" for path in paths or stored.paths]
         return reader.option("basePath", base).parquet(*chosen).drop(_WRITE)
 
+    def partitions(self, table: str) -> list[str]:
+        """The values of a table's one partition column, as text. They are read off its folder names."""
+        (column,) = self.tables[table].partition_by
+        names = set()
+        for path in self.tables[table].paths:
+            names.update(path.split("/")[1:2] or self.warehouse.folder.names(f"{table}/{path}/{column}=*"))
+        return sorted(unquote(name.removeprefix(f"{column}=")) for name in names)
+
 
 class Transaction(Snapshot):
     """Changes that only their writer sees until the commit. Different tables may be written from different threads."""
