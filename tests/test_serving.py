@@ -14,7 +14,7 @@ from tillhouse.serving.adhoc import RefusedStatementError, select
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.json_lines import read_json_lines
 from tillhouse.sources.store import Warehouse
-from tillhouse.specs import spec
+from tillhouse.specs import expanded, spec
 
 STANDING_QUESTIONS = {
     "GQ001": "executive_kpis",
@@ -78,6 +78,16 @@ class TestAdhocSql:
     def test_only_a_statements_own_limit_lifts_the_cap(self, spark, served, statement, rows):
         assert select(spark, statement, StoredStar(served.snapshot())).count() == rows
 
+    def test_standard_sql_means_the_same_as_in_another_database(self, spark, data_root, served):
+        statement = """
+            SELECT seller_state, sum(freight_revenue)::double / NULLIF(sum(total_orders), 0) AS freight_per_order,
+                   count(*) FILTER (WHERE seller_city ILIKE 'S%') AS sellers
+            FROM vw_seller_performance
+            WHERE total_orders > (SELECT avg(total_orders) FROM vw_seller_performance)
+            GROUP BY seller_state"""
+        answer = select(spark, f"{statement};", StoredStar(served.snapshot()))
+        assert_matches_sql(answer, data_root / "sf0.01", expanded(f"-- uses: vw_seller_performance{statement}"))
+
     def test_the_sessions_views_are_left_alone(self, spark, served):
         spark.range(3).createOrReplaceTempView("dim_seller")
         assert select(spark, "SELECT * FROM dim_seller", StoredStar(served.snapshot())).count() == 100

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_matches_sql, duckdb_over
 from tests.marketplace import FIRST_LOAD, arrow_table, values, write_exports
+from tillhouse import cli
 from tillhouse.jobs.full_load import run_load
 from tillhouse.plans import views
 from tillhouse.plans.star import StoredStar
@@ -100,6 +101,20 @@ def test_an_earlier_line_that_arrives_years_late_replaces_the_counted_one(spark,
         assert values(warehouse.read("daily_revenue"), "product_revenue", "total_orders") == [(revenue, 1)]
 
 
+def test_an_item_that_came_before_its_order_can_be_loaded_later(spark, warehouse, tmp_path):
+    (tmp_path / "landing").mkdir()
+    items = arrow_table("raw_order_items", [{}, {"order_id": "o2"}, {"order_id": "o3"}])
+    pq.write_table(items, tmp_path / "landing" / "items.parquet")
+    before = write_exports(spark, tmp_path / "before").folder.location
+    after = write_exports(spark, tmp_path / "after", raw_orders=[{}, {"order_id": "o2"}]).folder.location
+
+    stream = ["stream", "fact", str(tmp_path / "landing"), "--exports", before]
+    for command in (stream, ["retry-rejects", "--exports", after]):
+        assert cli.main(["--warehouse", warehouse.folder.location, *command], spark) == 0
+    assert values(warehouse.read("fact_order_items"), "order_id") == ["o1", "o2"]
+    assert values(warehouse.read(order_items.REJECTED_ITEMS), "order_id", "reason") == [("o3", "unknown_order")]
+
+
 @pytest.mark.parametrize("files, batches", [(1, 3), (2, 2), (7, 3)])
 def test_a_backfill_takes_several_batches(spark, data_root, warehouse, tmp_path, files, batches):
     folder = data_root / "sf0.001"

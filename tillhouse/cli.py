@@ -113,6 +113,13 @@ def _stream(warehouse: Warehouse, options: Namespace) -> None:
     runner.start(warehouse, job, rows, options.every).awaitTermination()
 
 
+def _retry_rejects(warehouse: Warehouse, options: Namespace) -> None:
+    """Load the streamed items that were set aside, if their orders and dimensions have arrived since."""
+    with warehouse.transaction() as change:
+        waiting = order_items.retry_rejected_items(change, _exports(warehouse, options), options.load_time)
+    _print([{"still_rejected": waiting}])
+
+
 def _publish(warehouse: Warehouse, options: Namespace) -> None:
     """Store the results of the views, and name them in a catalog database for dashboards."""
     catalog.publish_stored(warehouse, options.database)
@@ -225,6 +232,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("landing")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--every", help="keep running with this interval, such as '1 minute'")
+    command("retry-rejects", _retry_rejects, inputs, timed)
     command("publish", _publish).add_argument("database")
     command("compact", _compact).add_argument("table")
     command("unused", _unused).add_argument("--commits-kept", type=int, default=10)

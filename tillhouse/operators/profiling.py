@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, StructField
 
 from tillhouse.operators.frames import json_object, literal, quoted, small_frame, union_all
+from tillhouse.session import checkpoint
 
 # Sketches have 2^14 registers, for a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -65,24 +66,19 @@ def value_counts(rows: DataFrame, column: str) -> DataFrame:
 
 
 def key_repeats(checks: Mapping[str, DataFrame], examples: int = 10) -> DataFrame:
-    """For each named frame of key columns: its rows, surplus rows and repeated keys, and a few offending rows as JSON.
+    """Per named frame of key columns: its rows, surplus rows and repeated keys, and a few offending rows as JSON.
 
     Nulls equal each other. Each of a fixed number of hash buckets offers one example, so the examples are the same
     on every run and come from the same pass as the counts.
     """
-    keys = union_all(
-        rows.groupBy(*rows.columns)
-        .agg(F.expr("count(1) AS copies"))
-        .selectExpr(
-            f"{literal(name)} AS check_name",
-            "copies",
-            f"IF(copies > 1, {json_object(*rows.columns)}, NULL) AS key",
-        )
-        for name, rows in checks.items()
-    )
+
+    def counted(rows: DataFrame) -> DataFrame:
+        copies = rows.groupBy(*rows.columns).agg(F.expr("count(1) AS copies"))
+        return copies.selectExpr("copies", f"IF(copies > 1, {json_object(*rows.columns)}, NULL) AS key")
+
     buckets = (
-        union_all([keys, _names(keys, "check_name", checks)])
-        .groupBy("check_name", F.expr(f"pmod(hash(key), {_EXAMPLE_BUCKETS})"))
+        _numbered(map(counted, checks.values()))
+        .groupBy("check_no", F.expr(f"pmod(hash(key), {_EXAMPLE_BUCKETS})"))
         .agg(
             F.expr("sum(copies) AS row_count"),
             F.expr("sum(copies - 1) AS surplus_rows"),
@@ -90,69 +86,57 @@ def key_repeats(checks: Mapping[str, DataFrame], examples: int = 10) -> DataFram
             F.expr(f"min(IF(copies > 1, array_repeat(key, int(least(copies, {examples}))), NULL)) AS example"),
         )
     )
-    return buckets.groupBy("check_name").agg(
-        *(F.expr(f"coalesce(sum({count}), 0) AS {count}") for count in ("row_count", "surplus_rows", "repeated_keys")),
-        F.expr(f"slice(sort_array(flatten(collect_list(example))), 1, {examples}) AS offending_rows"),
-    )
+    counts = {count: f"coalesce(sum({count}), 0)" for count in ("row_count", "surplus_rows", "repeated_keys")}
+    shown = f"slice(sort_array(flatten(collect_list(example))), 1, {examples})"
+    return _per_check(buckets, checks, **counts, offending_rows=shown)
 
 
-def orphans(relationships: Mapping[str, tuple[DataFrame, DataFrame]], examples: int = 5) -> DataFrame:
+def orphans(checks: Mapping[str, tuple[DataFrame, DataFrame]], examples: int = 5) -> DataFrame:
     """Per named pair of one-column frames (child, parent): how many child keys have no parent, and the smallest."""
 
-    def keys(name: str, rows: DataFrame, is_parent: bool) -> DataFrame:
+    def keys(rows: DataFrame, is_parent: bool) -> DataFrame:
         (field,) = rows.schema
         number, text = (field.name, "NULL") if isinstance(field.dataType, IntegralType) else ("NULL", field.name)
-        return rows.selectExpr(
-            f"{literal(name)} AS relationship",
-            f"bigint({number}) AS number",
-            f"string({text}) AS text",
-            f"{is_parent} AS is_parent",
-        )
+        return rows.selectExpr(f"bigint({number}) AS number", f"string({text}) AS text", f"{is_parent} AS is_parent")
 
-    mentions = union_all(
-        keys(name, child, False).union(keys(name, parent, True)) for name, (child, parent) in relationships.items()
-    )
-    missing = (
-        mentions.filter("number IS NOT NULL OR text IS NOT NULL")
-        .groupBy("relationship", "number", "text")
+    missing = checkpoint(
+        _numbered(keys(child, False).union(keys(parent, True)) for child, parent in checks.values())
+        .filter("number IS NOT NULL OR text IS NOT NULL")
+        .groupBy("check_no", "number", "text")
         .agg(F.expr("bool_or(is_parent) AS has_parent"))
         .filter("NOT has_parent")
     )
     # Spark applies a limit on the rank in every task, so the window receives only a few keys from each.
-    place = F.row_number().over(Window.partitionBy("relationship").orderBy("number", "text"))
+    place = F.row_number().over(Window.partitionBy("check_no").orderBy("number", "text"))
     smallest = missing.withColumn("place", place).filter(f"place <= {examples}")
     parts = [
-        missing.selectExpr("relationship", "true AS is_orphan"),
-        smallest.selectExpr("relationship", "struct(place, coalesce(text, string(number)) AS key) AS example"),
-        _names(mentions, "relationship", relationships),
+        missing.selectExpr("check_no", "true AS is_orphan"),
+        smallest.selectExpr("check_no", "struct(place, coalesce(text, string(number)) AS key) AS example"),
     ]
-    return (
-        union_all(parts)
-        .groupBy("relationship")
-        .agg(F.expr("count(is_orphan) AS missing_keys"), F.expr("sort_array(collect_list(example)).key AS examples"))
+    return _per_check(
+        union_all(parts), checks, missing_keys="count(is_orphan)", examples="sort_array(collect_list(example)).key"
     )
 
 
-def join_fan_out(joins: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """For each named pair of one-column frames: what a left join of them would give, without making it."""
-    mentions = union_all(
-        rows.selectExpr(f"{literal(name)} AS join_name", f"string({rows.columns[0]}) AS key", f"{is_left} AS is_left")
-        for name, pair in joins.items()
-        for rows, is_left in zip(pair, (True, False))
-    )
-    per_key = mentions.groupBy("join_name", "key").agg(
-        F.expr("count_if(is_left) AS on_left"), F.expr("count_if(NOT is_left AND key IS NOT NULL) AS on_right")
+def join_fan_out(checks: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Per named pair of one-column frames: what a left join of them would give, without making it."""
+
+    def keys(rows: DataFrame, is_left: bool) -> DataFrame:
+        return rows.selectExpr(f"string({rows.columns[0]}) AS key", f"{is_left} AS is_left")
+
+    per_key = (
+        _numbered(keys(left, True).union(keys(right, False)) for left, right in checks.values())
+        .groupBy("check_no", "key")
+        .agg(F.expr("count_if(is_left) AS on_left"), F.expr("count_if(NOT is_left AND key IS NOT NULL) AS on_right"))
     )
-    return (
-        union_all([per_key, _names(mentions, "join_name", joins)])
-        .groupBy("join_name")
-        .agg(
-            F.expr("count_if(on_right > 1) AS repeated_keys"),
-            F.expr("count_if(on_right > 1) = 0 AS many_to_one"),
-            F.expr("coalesce(sum(on_left), 0) AS left_rows"),
-            F.expr("coalesce(sum(IF(on_right = 0, on_left, 0)), 0) AS unmatched_rows"),
-            F.expr("coalesce(sum(on_left * greatest(on_right, 1)), 0) AS result_rows"),
-        )
+    return _per_check(
+        per_key,
+        checks,
+        repeated_keys="count_if(on_right > 1)",
+        many_to_one="count_if(on_right > 1) = 0",
+        left_rows="coalesce(sum(on_left), 0)",
+        unmatched_rows="coalesce(sum(IF(on_right = 0, on_left, 0)), 0)",
+        result_rows="coalesce(sum(on_left * greatest(on_right, 1)), 0)",
     )
 
 
@@ -167,6 +151,17 @@ def _per_column(rows: DataFrame, columns: Sequence[str], **figures: str) -> Data
     return rows.selectExpr(f"array({', '.join(records)}) AS figures").selectExpr("inline(figures)")
 
 
-def _names(like: DataFrame, column: str, named: Mapping[str, object]) -> DataFrame:
-    """One row per name, so that a check on empty tables still appears in the result."""
-    return small_frame(like.sparkSession, [(name,) for name in named], f"{column} string")
+def _numbered(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack the rows of several checks under a `check_no`, so that they share their shuffles."""
+    return union_all(rows.selectExpr(f"{number} AS check_no", "*") for number, rows in enumerate(frames))
+
+
+def _per_check(rows: DataFrame, names: Iterable[str], **figures: str) -> DataFrame:
+    """Take SQL aggregates per `check_no`, under the `check_name`. A check without rows appears too."""
+    checks = small_frame(rows.sparkSession, enumerate(names), "check_no int, check_name string")
+    totals = (
+        union_all([rows, checks.select("check_no")])
+        .groupBy("check_no")
+        .agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
+    )
+    return totals.join(checks, "check_no").select("check_name", *figures)

@@ -79,7 +79,7 @@ def orphan_keys(exports: Exports) -> DataFrame:
         return exports[table].select(column)
 
     pairs = {f"{child}.{parent}": (keys(child), keys(parent)) for child, parent in RELATIONSHIPS.items()}
-    return _with_name_parts(profiling.orphans(pairs), "relationship", "child_table", "child_column", "parent_table")
+    return _with_name_parts(profiling.orphans(pairs), "child_table", "child_column", "parent_table")
 
 
 def lookup_cardinalities(exports: Exports, *, strict: bool = False) -> DataFrame:
@@ -88,7 +88,7 @@ def lookup_cardinalities(exports: Exports, *, strict: bool = False) -> DataFrame
         for _, right, key in LOOKUPS:
             require_unique(exports[right], [key], right)
     joins = {f"{left}.{right}": (exports[left].select(key), exports[right].select(key)) for left, right, key in LOOKUPS}
-    return _with_name_parts(profiling.join_fan_out(joins), "join_name", "left_table", "right_table")
+    return _with_name_parts(profiling.join_fan_out(joins), "left_table", "right_table")
 
 
 def order_date_ranges(exports: Exports) -> DataFrame:
@@ -134,6 +134,7 @@ def _for_each_table(exports: Exports, describe: Callable[[DataFrame], DataFrame]
     )
 
 
-def _with_name_parts(rows: DataFrame, dotted: str, *parts: str) -> DataFrame:
-    split = (f"split_part({dotted}, '.', {place}) AS {part}" for place, part in enumerate(parts, 1))
-    return rows.selectExpr(*split, f"* EXCEPT ({dotted})")
+def _with_name_parts(rows: DataFrame, *parts: str) -> DataFrame:
+    """Replace the dotted `check_name` by its parts."""
+    split = (f"split_part(check_name, '.', {place}) AS {part}" for place, part in enumerate(parts, 1))
+    return rows.selectExpr(*split, "* EXCEPT (check_name)")

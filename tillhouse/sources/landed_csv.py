@@ -85,7 +85,8 @@ def _opened(files: DataFrame) -> DataFrame:
     return (
         files.withColumn("required", F.expr(f"CASE dataset {required} END"))
         .withColumn("records", F.regexp_extract_all(text, F.lit(_RECORD), 0))
-        .withColumn("header", _split_record(F.expr("coalesce(get(records, 0), '')")))
+        .withColumn("first_record", F.regexp_extract(text, _RECORD, 0))
+        .withColumn("header", _split_record(F.col("first_record")))
         .withColumn("absent", F.array_except("required", "header"))
     )
 

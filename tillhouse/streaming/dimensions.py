@@ -10,7 +10,7 @@ from tillhouse.jobs.upsert import upsert
 from tillhouse.plans import notes
 from tillhouse.plans.dimensions import REVIEW_RANK, review_dimension
 from tillhouse.plans.tables import DIM_NOTES, DIM_REVIEW
-from tillhouse.session import together
+from tillhouse.session import checkpoint, together
 from tillhouse.sources.store import Transaction
 from tillhouse.streaming.runner import StreamJob
 
@@ -18,13 +18,14 @@ SKIPPED_ITEMS = "streamed_feed_rejects"
 
 
 def _apply_reviews(change: Transaction, reviews: DataFrame, load_time: datetime) -> None:
+    """Every row counts as one more review, so stream only rows that no batch load has seen."""
     running = {"review_count": "old.review_count + new.review_count"}
     upsert(change, DIM_REVIEW, review_dimension(reviews), load_time, rank=REVIEW_RANK, combine=running)
 
 
 def _apply_feeds(change: Transaction, feeds: DataFrame, load_time: datetime) -> None:
     """Upsert the valid items, and add unreadable feeds and invalid items to `streamed_feed_rejects`."""
-    items = notes.judged_items(feeds)
+    items = checkpoint(notes.judged_items(feeds))
     batch = notes.last_versions(notes.note_versions(items))
     running = {
         "intelligence_date": "least(old.intelligence_date, new.intelligence_date)",

@@ -37,6 +37,15 @@ def fact_job(exports: Exports) -> StreamJob:
     return StreamJob("fact", "raw_order_items", apply)
 
 
+def retry_rejected_items(change: Transaction, exports: Exports, load_time: datetime) -> int:
+    """Load the set-aside items whose orders and dimensions have arrived since, and return how many still wait."""
+    require_unique(exports["raw_orders"], ["order_id"], "raw_orders")
+    items = change.read(REJECTED_ITEMS).drop("reason")
+    sifted = checkpoint(sifted_items(items, batch_parents(change, exports, exports["raw_orders"], items)))
+    upsert_lines(change, lines_of(sifted), load_time, rank=LINE_NO)
+    return change.write(REJECTED_ITEMS, rejects_of(sifted))["rows"]
+
+
 def daily_revenue_job(exports: Exports) -> StreamJob:
     """Do what `fact_job` does, and in the same commit recompute the days of `daily_revenue` that the batch touched.
 
