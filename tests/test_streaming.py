@@ -19,7 +19,7 @@ from tillhouse.sources.exports import Exports
 from tillhouse.sources.store import Warehouse
 from tillhouse.specs import spec
 from tillhouse.streaming import dimensions, order_items, order_updates
-from tillhouse.streaming.runner import backfill, catch_up
+from tillhouse.streaming.runner import apply_once, backfill, catch_up
 
 JOBS = {
     "stream_daily_revenue": (order_items.daily_revenue_job, "daily_revenue"),
@@ -116,10 +116,13 @@ def test_an_item_that_came_before_its_order_can_be_loaded_later(spark, warehouse
 
 
 @pytest.mark.parametrize("files, batches", [(1, 3), (2, 2), (7, 3)])
-def test_a_backfill_takes_several_batches(spark, data_root, warehouse, tmp_path, files, batches):
+def test_a_backfill_takes_several_batches_and_is_not_repeated(spark, data_root, warehouse, tmp_path, files, batches):
     folder = data_root / "sf0.001"
     updates = Exports(spark, str(folder))["order_updates"]
     updates.repartition(files).write.parquet(str(tmp_path / "order_updates.parquet"))
-    backfill(warehouse, order_updates.OVERDUE_ALERTS_JOB, Exports(spark, str(tmp_path)))
-    assert warehouse.version() == batches
+    for _ in range(2):
+        backfill(warehouse, order_updates.OVERDUE_ALERTS_JOB, Exports(spark, str(tmp_path)))
+        assert warehouse.version() == batches
     assert_holds(warehouse, "overdue_alerts", folder, spec("stream_overdue_alerts"))
+    with pytest.raises(RuntimeError, match="older than the warehouse"):
+        apply_once(warehouse, order_updates.OVERDUE_ALERTS_JOB, updates, batch_id=0)

@@ -129,8 +129,9 @@ def _theme_mixtures(complaints: DataFrame, vocabulary: DataFrame, most_themes: i
 
     themes, slots = max(2, min(most_themes, size // FEWEST_WORDS_PER_THEME)), min(32 * size, MOST_WORD_SLOTS)
     hashed = checkpoint(HashingTF(inputCol="words", outputCol="features", numFeatures=slots).transform(documents))
-    # Most slots are empty, so their prior must be small for the words to outweigh it.
-    priors = {"topicConcentration": 10 / slots, "learningOffset": 1.0}
+    # Most slots are empty, so their prior must be small for the words to outweigh it. Complaints start out well
+    # mixed, which keeps two themes from merging by an early chance.
+    priors = {"topicConcentration": 10 / slots, "docConcentration": [0.7], "learningOffset": 1.0}
     model = LDA(k=themes, maxIter=THEME_PASSES, subsamplingRate=1.0, seed=seed, **priors).fit(hashed)
     parts = vector_to_array("topicDistribution").alias("parts")
     return checkpoint(model.transform(hashed).select("order_id", "words", parts))

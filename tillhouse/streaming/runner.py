@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -10,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.session import scratch_folder, split_skewed_joins
+from tillhouse.session import split_skewed_joins
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.schemas import INPUT_SCHEMAS
 from tillhouse.sources.store import Transaction, Warehouse
@@ -40,7 +41,10 @@ def apply_once(warehouse: Warehouse, job: StreamJob, batch: DataFrame, batch_id:
     the warehouse's commit, so the repeat is recognised.
     """
     mark = f"stream/{job.name}"
-    if batch_id <= warehouse.snapshot().progress.get(mark, -1):
+    last_applied = warehouse.snapshot().progress.get(mark, -1)
+    if batch_id < last_applied:
+        raise RuntimeError(f"The checkpoint of stream {job.name!r} is older than the warehouse's tables.")
+    if batch_id == last_applied:
         return
     with warehouse.transaction() as change:
         job.apply(change, batch, datetime.now(UTC))
@@ -67,15 +71,23 @@ def catch_up(warehouse: Warehouse, job: StreamJob, landing: str, files_per_batch
 
 
 def backfill(warehouse: Warehouse, job: StreamJob, exports: Exports, batches: int = 3) -> None:
-    """Feed a whole exported table through a job in several batches.
+    """Feed a whole exported table through a job in several batches. Calling it again only finishes what is left.
 
-    A folder of enough Parquet files is streamed where it lies. Anything else is first cut into files, without a
-    shuffle.
+    A folder of enough Parquet files is streamed where it lies. Anything else is first cut into files.
     """
-    spark, table, landing = warehouse.spark, exports[job.source], exports.path(job.source)
+    table, landing = exports[job.source], exports.path(job.source)
     if len(table.inputFiles()) < batches or exports.format(job.source) != "parquet":
-        landing = f"{scratch_folder(spark, 'backfill')}/{job.source}"
-        rows_per_file = min(math.ceil(table.count() / batches), BACKFILL_FILE_ROWS)
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(landing)
-        table = spark.read.schema(table.schema).parquet(landing)
+        landing = _cut_once(warehouse, table, f"{landing}#{job.name}", batches)
+        table = warehouse.spark.read.schema(table.schema).parquet(landing)
     catch_up(warehouse, job, landing, math.ceil(len(table.inputFiles()) / batches))
+
+
+def _cut_once(warehouse: Warehouse, table: DataFrame, origin: str, batches: int) -> str:
+    """Cut a table into files, without a shuffle. A stream knows rows by their files, so a restart gets the same."""
+    pointer = f"_backfills/{uuid.uuid5(uuid.NAMESPACE_URL, origin).hex}.txt"
+    if not warehouse.folder.exists(pointer):
+        files = f"_backfills/{uuid.uuid4().hex}"
+        rows_per_file = min(math.ceil(table.count() / batches), BACKFILL_FILE_ROWS)
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(warehouse.folder.path(files))
+        warehouse.folder.create_text(pointer, files)
+    return warehouse.folder.path(warehouse.folder.read_text(pointer))
