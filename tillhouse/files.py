@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -56,5 +57,14 @@ class Folder:
         self._system.deleteOnExit(self._entry(name))
         return self.path(name)
 
+    @contextmanager
+    def workspace(self, label: str) -> Iterator[str]:
+        """Make a new subfolder for the length of a `with` block, and then remove it."""
+        path = self.make_temporary(label)
+        try:
+            yield path
+        finally:
+            self._system.delete(self._new_path(path), True)
+
     def _entry(self, name: str):
         return self._new_path(self.path(name))
