@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
@@ -38,7 +39,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def split_skewed_joins(spark: SparkSession) -> None:
-    """Have Spark split a hot join key even where the next step groups by it, unless the user has chosen otherwise."""
+    """Have Spark split a hot join key even where the next step groups by it, unless the user has chosen otherwise.
+
+    This is called where inputs or a warehouse are opened, and never while a plan is built.
+    """
     if spark.conf.get(FORCE_SKEW_JOIN, None) is None:
         spark.conf.set(FORCE_SKEW_JOIN, "true")
 
@@ -67,6 +71,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, label: str, folder: str | None = None) -> DataFrame:
+    """Compute `rows` once into a Parquet table, by default in the shared folder, and read them from there.
+
+    Like a checkpoint, the table outlives any executor. It is also compressed, is read by column, and has a known
+    size, by which Spark decides whether it may be broadcast.
+    """
+    path = f"{folder or scratch_folder(rows.sparkSession, label)}/{label}-{uuid.uuid4().hex}"
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def separate_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings and catalog, and none of the views and cached metadata."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
 def concurrently(spark: SparkSession, work: Callable[[T], R], subjects: Iterable[T]) -> list[R]:
     """Submit independent Spark jobs side by side, so that the tail of one doesn't leave the cluster idle.
 
