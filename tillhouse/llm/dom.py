@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from html.parser import HTMLParser
 
@@ -42,7 +43,8 @@ def parse(html: str) -> list[Element]:
     Missing end tags are implied and stray ones ignored, in constant time for each tag however deep the page is.
     """
     builder = _TreeBuilder()
-    builder.feed(html)
+    # Eight digits are already beyond all code points, and Python refuses to convert thousands.
+    builder.feed(re.sub(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*", r"&#\1", html))
     builder.close()
     for element in reversed(builder.elements[1:]):
         element.parent.end = max(element.parent.end, element.end)
