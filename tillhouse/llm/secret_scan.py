@@ -27,7 +27,8 @@ ARMOURED = (
     rf"((?:[A-Za-z0-9+/]++|{BREAK})++)(?:[A-Za-z0-9+/=]++|{BREAK})*+-----END \1-----"
 )
 WEB_TOKEN = r"(?<![\w-])e[wy][\w-]{10,}+(?:\.[\w-]*+){2}(?:(?:\.[\w-]++){2})?"
-BASE64_RUN = rf"([\w+/-]{{40,}}+)(?:(?:{BREAK}++[\w+/-]{{40,}}+)*+({BREAK}++[\w+/-]++)?)={{0,2}}"
+NEW_LINE = rf"(?:[\r\n]|\\[rn]){BREAK}*+"
+BASE64_RUN = rf"[\w+/-]{{40,}}+(?:{NEW_LINE}[\w+/-]{{40,}}+)*+({NEW_LINE}[\w+/-]++)?={{0,2}}"
 HEX_RUN = r"[0-9A-Fa-f]{64,}+|[0-9A-Fa-f]{2}(?::\s*+[0-9A-Fa-f]{2}){31,}+"
 
 # A text that matches none of these has no secret, and so is never handed to Python.
@@ -108,8 +109,8 @@ def _candidates(text: str) -> Iterator[tuple]:
     for match in re.finditer(HEX_RUN, text, re.ASCII):
         yield bytes.fromhex, match[0], *match.span()
     for match in re.finditer(BASE64_RUN, text, re.ASCII):
-        # Long runs in a row are one wrapped value, which a short word after them may end, or are a value each.
-        spans = {match.span(), (match.start(), match.start(2) if match[2] else match.end())}
+        # Long lines in a row are one wrapped value, which a short line may end, or are a value each.
+        spans = {match.span(), (match.start(), match.start(1) if match[1] else match.end())}
         spans.update(run.span() for run in re.compile(r"[^\s\\]{40,}").finditer(text, *match.span()))
         for start, end in spans:
             yield from_base64, text[start:end], start, end
