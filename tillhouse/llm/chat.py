@@ -15,8 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import joined_narrow, stored, with_sums_before
+from tillhouse.llm.frames import joined_narrow, with_sums_before
 from tillhouse.llm.words import or_empty
+from tillhouse.session import stored
 
 # A conversation is handled in parts that span this many turn numbers, so that no task holds an endless one.
 PART_TURNS = 1024

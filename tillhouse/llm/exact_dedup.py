@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.files import Folder
-from tillhouse.llm.frames import joined_narrow, settings, stored
+from tillhouse.llm.frames import joined_narrow, settings
 from tillhouse.llm.words import single_spaced
 from tillhouse.operators.joins import lookup
-from tillhouse.session import scratch_folder
+from tillhouse.session import scratch_folder, stored
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (

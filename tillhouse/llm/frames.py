@@ -2,25 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.session import scratch_folder
-
-
-def stored(rows: DataFrame, label: str, folder: str | None = None) -> DataFrame:
-    """Compute `rows` once into a Parquet table, by default in the shared folder, and read them from there.
-
-    Like a checkpoint, the table outlives any executor. It is also compressed, is read by column, and has a known
-    size, by which Spark decides whether it may be broadcast.
-    """
-    path = f"{folder or scratch_folder(rows.sparkSession, label)}/{label}-{uuid.uuid4().hex}"
-    rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+from tillhouse.llm.words import or_empty
+from tillhouse.session import stored
 
 
 @contextmanager
@@ -63,3 +52,14 @@ def with_sums_before(
 def joined_narrow(wide: DataFrame, narrow: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows that hold texts to a table of a few short columns by hashing the latter, so no text is sorted."""
     return wide.join(narrow.hint("shuffle_hash"), on, how)
+
+
+def one_row_each(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add to each of `ids` its whole `row` of `docs`; of several, that with the smallest text.
+
+    `n_rows` tells how many rows each `doc_id` has, so only the texts of repeated ids need to be grouped.
+    """
+    ids, rows = stored(ids, "ids"), docs.select("doc_id", F.struct("*").alias("row"))
+    single = joined_narrow(rows, ids.filter("n_rows = 1"), "doc_id")
+    repeated = rows.join(stored(ids.filter("n_rows > 1"), "repeated"), "doc_id").groupBy(*ids.columns)
+    return single.unionByName(repeated.agg(F.min_by("row", or_empty("row.text")).alias("row")))

@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import stored, with_sums_before
+from tillhouse.llm.frames import with_sums_before
+from tillhouse.session import stored
 
 PAGE_SIZE = 8192
 FAN_OUT = 8

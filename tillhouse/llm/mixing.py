@@ -17,8 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import joined_narrow, stored, with_sums_before
+from tillhouse.llm.frames import one_row_each, with_sums_before
 from tillhouse.llm.words import word_count
+from tillhouse.session import stored
 
 # Blocks shrink until the average source has this many, so that rounding to blocks stays small in a small corpus.
 BLOCKS_PER_SOURCE = 512
@@ -40,7 +41,7 @@ class Mix:
     """The outcome of `mix_sources`.
 
     * `sources`: `source`, its number `source_no`, `weight`, `source_size` and `target`;
-    * `documents`: `doc_id`, `source_no` and `size`;
+    * `documents`: `doc_id`, `source_no`, `size`, and the `n_rows` with that id;
     * `quotas`: the `blocks` of each `shard` and `source_no`;
     * `slices`: for each `shard` and `seat`, the tokens from `start` up to `end` of a `doc_id`, and the `epoch`.
     """
@@ -60,9 +61,8 @@ class Mix:
 
         Texts stay whole: the one document of each source at which its blocks end counts if half of it is taken.
         """
-        copies = self.usage().filter("size > 0").selectExpr("doc_id", "int(round(taken / size)) AS copies")
-        copies = stored(copies.filter("copies > 0"), "copies")
-        rows = joined_narrow(docs.select("doc_id", F.struct("*").alias("row")), copies, "doc_id")
+        copies = self.usage().filter("size > 0").selectExpr("doc_id", "n_rows", "int(round(taken / size)) AS copies")
+        rows = one_row_each(docs, copies.filter("copies > 0"))
         return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
@@ -89,8 +89,8 @@ def mix_sources(docs: DataFrame, weight: Column, plan: MixPlan = MixPlan(), size
     """
     size = F.greatest((word_count("text") if size is None else size).cast("long"), F.lit(0))
     sized = docs.filter("doc_id IS NOT NULL").select("doc_id", F.struct(size.alias("size"), "source").alias("row"))
-    sized = sized.groupBy("doc_id").agg(F.max("row").alias("row"))
-    sized = stored(sized.select("doc_id", "row.size", F.struct("row.source").alias("name")), "sizes")
+    sized = sized.groupBy("doc_id").agg(F.max("row").alias("row"), F.count("*").alias("n_rows"))
+    sized = stored(sized.select("doc_id", "n_rows", "row.size", F.struct("row.source").alias("name")), "sizes")
     sources = stored(_with_targets(sized, weight, plan), "sources")
     tape = stored(_tape(sized.join(sources, "name"), plan.seed), "tape")
 
@@ -100,7 +100,7 @@ def mix_sources(docs: DataFrame, weight: Column, plan: MixPlan = MixPlan(), size
     seats = stored(_seats(pieces, sources, block, plan), "seats")
     return Mix(
         sources.select("source", "source_no", "weight", "source_size", "target"),
-        tape.select("doc_id", "source_no", "size"),
+        tape.select("doc_id", "source_no", "size", "n_rows"),
         seats.groupBy("shard", "source_no").agg(F.count("*").alias("blocks")),
         pieces.join(_drawn(seats, plan.seed), ["source_no", "block"]).select(
             "shard", "seat", "source_no", "doc_id", "epoch", "start", "end"
@@ -138,7 +138,7 @@ def _tape(sized: DataFrame, seed: int) -> DataFrame:
     sized = sized.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id"))
     stretch = _stretch("lot", F.col("documents"))
     tape = with_sums_before(sized, ["source_no"], stretch, ["lot", "doc_id"], {"offset": F.col("size")})
-    return tape.select("doc_id", "size", "offset", "source_no", "source_size", "weight")
+    return tape.select("doc_id", "n_rows", "size", "offset", "source_no", "source_size", "weight")
 
 
 def _pieces(tape: DataFrame, block: int, epochs: int) -> DataFrame:

@@ -15,8 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import joined_narrow, stored
+from tillhouse.llm.frames import joined_narrow
 from tillhouse.llm.tokens import Tokenizer
+from tillhouse.session import stored
 
 POOL_PIECES = 8192
 

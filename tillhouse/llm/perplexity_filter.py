@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import stored
 from tillhouse.llm.kneser_ney import ModelPlan, score_documents, train_model
 from tillhouse.operators.joins import fits_broadcast
+from tillhouse.session import stored
 
 # Perplexities are ranked in steps of a thousandth of their logarithm, which bounds the state of an exact quantile.
 STEPS = 1000

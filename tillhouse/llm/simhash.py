@@ -10,10 +10,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import joined_narrow, stored
+from tillhouse.llm.frames import one_row_each
 from tillhouse.llm.gray_index import PAGE_SIZE, near_links
 from tillhouse.llm.words import or_empty
 from tillhouse.operators.components import connected_components
+from tillhouse.session import stored
 
 HASH_SEED = 42
 
@@ -71,12 +72,7 @@ def fingerprint_groups(prints: DataFrame, distance: int, page_size: int = PAGE_S
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
     """One whole row of each group: that with the smallest id, and among rows with that id the smallest text."""
     firsts = near_duplicate_groups(docs, shingle_words, distance).filter("doc_id = component_id")
-    firsts = stored(firsts.groupBy("doc_id").count(), "firsts")
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    single = joined_narrow(rows, firsts.filter("count = 1"), "doc_id", "left_semi")
-    repeated = rows.join(stored(firsts.filter("count > 1"), "repeated"), "doc_id", "left_semi")
-    repeated = repeated.groupBy("doc_id").agg(F.min_by("row", or_empty("row.text")).alias("row"))
-    return single.union(repeated).select("row.*")
+    return one_row_each(docs, firsts.groupBy("doc_id").agg(F.count("*").alias("n_rows"))).select("row.*")
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
