@@ -3,8 +3,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import settings, stored, with_sums_before
+from tillhouse.llm.frames import settings, with_sums_before
 from tillhouse.llm.words import single_spaced, words_of
+from tillhouse.session import stored
 
 
 def test_running_sums_cross_stretches_and_null_keys(spark):
