@@ -8,6 +8,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The source of values is found in texts that nest no deeper than this. Patterns have no recursion.
+SOURCE_DEPTH = 32
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_CONTAINER = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|' * SOURCE_DEPTH + "(?!)" + r")*+[\]}]" * SOURCE_DEPTH
+_VALUE = rf"{_STRING}|{_CONTAINER}|[\w.+-]++"
+
 
 def json_type(value: str) -> Column:
     """'object', 'array', 'string', 'boolean', 'number' or 'null'. An absent value counts as 'null'."""
@@ -41,3 +48,19 @@ def json_text(value: str) -> Column:
 def json_elements(text: str) -> Column:
     """The elements of JSON text as an array of variants; empty unless the text holds an array."""
     return F.expr(f"coalesce(try_cast(try_parse_json({text}) AS array<variant>), array())")
+
+
+def member_source(text: Column | str, name: str) -> Column:
+    """A member's value in the valid JSON text of an object, exactly as it is written there; the last if it repeats.
+
+    A variant would round numbers of over 38 digits. This is null if the name is written with escapes or the text nests
+    beyond `SOURCE_DEPTH`, so fall back on a variant.
+    """
+    member = rf'\s*+[{{,]\s*+(?:"{name}"\s*+:\s*+({_VALUE})|{_STRING}\s*+:\s*+(?:{_VALUE}))'
+    found = F.array_remove(F.regexp_extract_all(text, F.lit(rf"\G{member}"), 1), "")
+    return F.try_element_at(found, F.lit(-1))
+
+
+def element_sources(text: Column | str) -> Column:
+    """The elements in the valid JSON text of an array, exactly as they are written there."""
+    return F.regexp_extract_all(text, F.lit(rf"\G\s*+[\[,]\s*+({_VALUE})"), 1)

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import strip
-from tillhouse.functions.variants import is_json_object, json_elements, json_number, json_string, json_text, json_type
+from tillhouse.functions.variants import (
+    is_json_object,
+    json_elements,
+    json_number,
+    json_string,
+    json_text,
+    json_type,
+    member_source,
+)
 from tillhouse.operators.frames import evaluated_once
 from tillhouse.operators.ranking import first_per_key, largest, latest, rank_by
 from tillhouse.sources.feeds import feed_items
@@ -39,7 +47,8 @@ def judged_items(feeds: DataFrame) -> DataFrame:
     """Every feed item with its fields, its `verdict` and the `bad_fields` behind the verdict.
 
     The verdict is 'valid' or the first rule that the item breaks. A feed without items has one row with a null
-    `item_no`, and the verdict 'empty_feed' or 'unreadable_feed'.
+    `item_no`, and the verdict 'empty_feed' or 'unreadable_feed'. An object that repeats a member's name is an
+    'unreadable_item'.
     """
     fields = (*NOTE_KEY, *TEXT_FIELDS, *JSON_FIELDS)
     members = feed_items(feeds).selectExpr(
@@ -51,7 +60,7 @@ def judged_items(feeds: DataFrame) -> DataFrame:
             **{f"{name}_type": json_type(f"{name}_json") for name in NOTE_KEY},
             **{name: strip(json_string(f"{name}_json")) for name in NOTE_KEY},
             **{name: json_string(f"{name}_json") for name in TEXT_FIELDS},
-            **{name: json_text(f"{name}_json") for name in JSON_FIELDS},
+            **{name: _as_written(name) for name in JSON_FIELDS},
         }
     )
 
@@ -70,6 +79,7 @@ def judged_items(feeds: DataFrame) -> DataFrame:
     verdict = f"""CASE
         WHEN NOT readable THEN 'unreadable_feed'
         WHEN item_no IS NULL THEN 'empty_feed'
+        WHEN item IS NULL AND startswith(source, '{{') THEN 'unreadable_item'
         WHEN NOT is_object THEN 'not_object'
         WHEN missing_fields IS NOT NULL THEN 'missing_fields'
         WHEN not_container IS NOT NULL THEN 'not_container'
@@ -80,6 +90,11 @@ def judged_items(feeds: DataFrame) -> DataFrame:
     return evaluated_once(flawed.selectExpr(*POSITION, verdict, bad_fields, *fields))
 
 
+def _as_written(name: str) -> Column:
+    """A member's JSON text with every digit as the item has it; null if it is absent or JSON null."""
+    return F.when(~F.is_variant_null(f"{name}_json"), F.coalesce(member_source("source", name), json_text(f"{name}_json")))
+
+
 def skipped_items(items: DataFrame) -> DataFrame:
     """The position and the reason of every invalid item and unreadable feed."""
     return items.filter("verdict NOT IN ('valid', 'empty_feed')").select(*POSITION, "verdict", "bad_fields")

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import in_utc
+from tillhouse.functions.variants import element_sources, member_source
 
 # Spark's JSON functions stop at the end of the first value and ignore what follows. So the payload is read inside an
 # envelope whose last member holds the payload's hash: a parser only gets there if the payload is exactly one value.
 _ENVELOPE = """from_json(
     concat('{"parts":[', payload, ',{"items":[', xxhash64(payload), ']}]}'),
-    'parts array<struct<items: array<variant>>>, unreadable string',
+    'parts array<struct<items: array<string>>>, unreadable string',
     map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxStringLen', '2147483647',
         'columnNameOfCorruptRecord', 'unreadable'))"""
 
 _SEALED = """envelope.unreadable IS NULL AND size(envelope.parts) = 2
-    AND to_json(get(envelope.parts, 1).items) = concat('[', seal, ']')"""
+    AND get(envelope.parts, 1).items = array(string(seal))"""
 
 
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
@@ -29,14 +30,17 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def feed_items(feeds: DataFrame) -> DataFrame:
-    """One row per element of each feed's `items`: `feed_id`, `received_at`, `readable`, `item_no` and `item`.
+    """One row per element of each feed's `items`: `feed_id`, `received_at`, `readable`, `item_no`, and the element
+    as its JSON `source` and as the variant `item`. Each is parsed alone, so one that can't be spoils no other.
 
     A feed that has no elements gives one row with a null `item_no`. It isn't `readable` unless it is valid JSON for
     an object with an `items` array. Items are spread over all tasks, so a huge feed doesn't hold up what follows.
     """
-    opened = feeds.selectExpr("feed_id", "received_at", "xxhash64(payload) AS seal", f"{_ENVELOPE} AS envelope")
-    listed = opened.selectExpr("feed_id", "received_at", f"IF({_SEALED}, get(envelope.parts, 0).items, NULL) AS items")
-    flagged = listed.selectExpr("*", "items IS NOT NULL AS readable")
-    items = flagged.selectExpr("feed_id", "received_at", "readable", "posexplode_outer(items) AS (place, item)")
-    numbered = items.selectExpr("feed_id", "received_at", "readable", "place + 1 AS item_no", "item")
-    return numbered.repartition("feed_id", "item_no")
+    opened = feeds.selectExpr("*", "xxhash64(payload) AS seal", f"{_ENVELOPE} AS envelope")
+    listed = opened.selectExpr("*", f"IF({_SEALED}, get(envelope.parts, 0).items, NULL) AS rewritten")
+    listed = listed.withColumn("written", element_sources(member_source("payload", "items")))
+    sources = "IF(size(written) = size(rewritten), written, rewritten)"
+    flagged = listed.selectExpr("feed_id", "received_at", "rewritten IS NOT NULL AS readable", f"{sources} AS sources")
+    items = flagged.selectExpr("* EXCEPT (sources)", "posexplode_outer(sources) AS (place, source)")
+    numbered = items.selectExpr("* EXCEPT (place)", "place + 1 AS item_no").repartition("feed_id", "item_no")
+    return numbered.selectExpr("*", "try_parse_json(source) AS item")
