@@ -15,6 +15,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# Names and codes also lose the four information separators at their ends.
+PADDING = WHITE_SPACE + "\x1c\x1d\x1e\x1f"
+
 # Spark SQL has no normalisation function, but it ships ICU for its collations.
 _NORMALIZER = "com.ibm.icu.text.Normalizer"
 _END_OF_MARKS = 0x20000
@@ -27,12 +30,12 @@ def strip(text: Column | str) -> Column:
 
 def clean_code(text: Column | str) -> Column:
     """Strip and upper-case a code, such as a state."""
-    return F.upper(strip(text))
+    return F.upper(F.btrim(text, F.lit(PADDING)))
 
 
 def fold(text: Column | str) -> Column:
     """Make spellings comparable: strip, lower-case, decompose (NFKD) and drop combining marks."""
-    lowered = F.lower(strip(text))
+    lowered = F.lower(F.btrim(text, F.lit(PADDING)))
     decomposed = F.java_method(F.lit(_NORMALIZER), F.lit("decompose"), lowered, F.lit(True))
     beyond_ascii = F.octet_length(text) > F.length(text)
     return F.when(beyond_ascii, F.regexp_replace(decomposed, _combining_marks(), "")).otherwise(lowered)

@@ -6,7 +6,7 @@ WITH spellings AS (
     UNION SELECT unnest([geolocation_city, geolocation_state]) FROM raw_geolocation
     UNION SELECT payment_type FROM raw_order_payments
 ), stripped AS (
-    SELECT raw, regexp_replace(raw, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS text FROM spellings
+    SELECT raw, regexp_replace(raw, '^[\s\v\x1c-\x1f\x85\pZ]+|[\s\v\x1c-\x1f\x85\pZ]+$', '', 'g') AS text FROM spellings
 )
 SELECT raw,
        translate(replace(strip_accents(lower(text)), 'ﬁ', 'fi'), 'ºª' || chr(160), 'oa ') AS name,
