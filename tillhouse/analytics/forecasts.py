@@ -27,7 +27,9 @@ from tillhouse.session import checkpoint
 # A state or seller is treated as if it also had this many average orders, so that a few can't give it a reputation.
 PRIOR_ORDERS = 5
 RIDGE = 1e-3
-LONGEST_FORECAST_DAYS = 3650
+
+# The exponential of anything much larger is no longer a finite double.
+_LARGEST_LOG = 700
 
 # The last digits depend on the order in which tasks finish, and are dropped so that reruns agree.
 _DIGITS = 6
@@ -62,7 +64,7 @@ def forecast_delivery_days(star: Star, cutoff: datetime) -> DataFrame:
         predicted = orders.selectExpr("*", "0D AS log_days")
     else:
         predicted = _with_log_days(orders)
-    days = f"least(greatest(expm1(log_days), 0), {LONGEST_FORECAST_DAYS})"
+    days = f"greatest(expm1(least(log_days, {_LARGEST_LOG})), 0)"
     return predicted.filter("NOT is_training").selectExpr(
         "order_id", "delivery_days", f"round({days}, {_DIGITS}) AS predicted_days"
     )
