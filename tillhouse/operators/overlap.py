@@ -1,24 +1,34 @@
-"""Which items share at least two baskets. The answer is exact, and the pairs within a large basket are never listed.
+"""Which items share at least two baskets. The answer is exact, and the pairs within a large basket are never rows.
 
-Two items and two baskets that hold both form a cycle of four. As in Chiba and Nishizeki, "Arboricity and Subgraph
-Listing Algorithms" (1985), each cycle is found from its corner with the most memberships, by two steps through
-corners with fewer. So neither a huge basket nor a best-selling item is ever the middle of a path.
+The pairs of small baskets are listed, which is fewer than `small_basket` / 2 rows per membership. For large baskets,
+items that lie in the same ones are first reduced to one kind. The square of all pairs of kinds is then cut into tiles,
+and a task streams the baskets that touch a tile through two bitmaps per kind: the partners met once, and twice.
 
-From an item, such paths lead to its partners. From a basket, they lead to its overlap with another basket, in which
-all items are partners. Small overlaps are spelled out; the partners in large ones are counted without being listed.
+So a large basket costs one row for each tile that it touches. That is a handful while the kinds number in the
+thousands. With millions of kinds and baskets spread thinly over them, it approaches the basket's number of pairs.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from itertools import groupby
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import lookup, splittable_join
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import lookup
 from tillhouse.session import checkpoint
 
-SMALL_OVERLAP = 32
+SMALL_BASKET = 32
+
+# The kinds along either side of a tile, on average. Its two bitmaps take 8 MB.
+TILE = (1024, 32768)
 
 
 class Partners(NamedTuple):
@@ -28,77 +38,90 @@ class Partners(NamedTuple):
     edges: DataFrame
 
 
-def repeat_partners(memberships: DataFrame, small_overlap: int = SMALL_OVERLAP) -> Partners:
-    """The links among the items of a (`basket`, `item`) frame. `small_overlap` affects the cost, not the result."""
-    members = checkpoint(_with_degrees(checkpoint(memberships.distinct())))
-    overlaps = checkpoint(_overlaps(members))
-    small, large = overlaps.filter(f"size <= {small_overlap}"), overlaps.filter(f"size > {small_overlap}")
-    spelled_out = small.join(small.selectExpr("overlap", "item AS partner"), "overlap").filter("item < partner")
-    links = checkpoint(_links_from_items(members).union(spelled_out.select("item", "partner")).distinct())
-    listed = links.selectExpr("stack(2, item, partner, partner, item) AS (item, partner)")
-    if large.isEmpty():
-        return Partners(listed.groupBy("item").agg(F.expr("count(1) AS link_count")), links)
-    return Partners(_counts_with_large_overlaps(listed, large), links.union(large.select("item", "anchor")))
-
-
-def _fingerprint(column: str) -> str:
-    """A SQL aggregate: 128 bits that identify a set of distinct values, whatever their order and number."""
-    return f"struct(bit_xor(xxhash64(1, {column})) AS high, bit_xor(xxhash64(2, {column})) AS low)"
-
-
-def _with_degrees(members: DataFrame) -> DataFrame:
-    """Add how many memberships each basket and item has, and drop those that can't add a link.
-
-    These are the ones with a single membership, and all but two of any baskets with the same content.
-    """
-    baskets = (
-        members.groupBy("basket")
-        .agg(F.expr("count(1) AS basket_degree"), F.expr(f"{_fingerprint('item')} AS content"))
-        .filter("basket_degree > 1")
-        .groupBy("basket_degree", "content")
-        .agg(F.expr("array_distinct(array(min(basket), max(basket))) AS kept"))
-        .selectExpr("explode(kept) AS basket", "basket_degree")
-    )
-    remaining = lookup(members, baskets, "basket", "inner")
-    items = remaining.groupBy("item").agg(F.expr("count(1) AS item_degree")).filter("item_degree > 1")
-    return lookup(remaining, items, "item", "inner")
-
-
-def _paths(members: DataFrame, end: str, middle: str, outranks: str) -> DataFrame:
-    """Paths from a `top` corner through a lesser `middle` to a lesser corner of the top's own kind, `end`."""
-    tops = members.filter(outranks).selectExpr(middle, f"{end} AS top", f"{end}_degree AS top_degree")
-    lesser = f"{end}_degree < top_degree OR ({end}_degree = top_degree AND {end} < top)"
-    return splittable_join(members, tops, [middle]).filter(lesser).select("top", middle, end)
-
-
-def _links_from_items(members: DataFrame) -> DataFrame:
-    paths = _paths(members, "item", "basket", outranks="item_degree >= basket_degree")
-    repeated = paths.groupBy("top", "item").count().filter("count > 1")
-    return repeated.selectExpr("least(top, item) AS item", "greatest(top, item) AS partner")
-
-
-def _overlaps(members: DataFrame) -> DataFrame:
-    """Each `item` of each `overlap` of two baskets, with the overlap's `size` and its smallest item, the `anchor`."""
-    paths = _paths(members, "basket", "item", outranks="basket_degree > item_degree")
-    shared = paths.selectExpr("struct(top, basket) AS overlap", "item")
-    sizes = shared.groupBy("overlap").agg(F.expr("count(1) AS size"), F.expr("min(item) AS anchor"))
-    return lookup(shared, sizes.filter("size > 1"), "overlap", "inner")
-
-
-def _counts_with_large_overlaps(listed: DataFrame, large: DataFrame) -> DataFrame:
-    """Items that lie in the same large overlaps are of one kind and have the same partners there, so count by kind.
-
-    Listed links count too, unless a large overlap covers them.
+def repeat_partners(memberships: DataFrame, small_basket: int = SMALL_BASKET, tile: tuple[int, int] = TILE) -> Partners:
+    """The links among the items of a (`basket`, `item`) frame. The other arguments affect the cost, not the result."""
+    members = checkpoint(memberships.distinct())
+    members = checkpoint(lookup(members, members.groupBy("basket").count().filter("count > 1"), "basket", "inner"))
+    small, large = (members.filter(f"count {sign} {small_basket}").drop("count") for sign in ("<=", ">"))
+    pairs = small.join(small.withColumnRenamed("item", "partner"), "basket").filter("item < partner")
+    pairs = pairs.groupBy("item", "partner").count()
+
+    kinds = checkpoint(_kinds(large))
+    pairs = lookup(pairs, kinds.select("item", "kind"), "item")
+    pairs = checkpoint(lookup(pairs, kinds.selectExpr("item AS partner", "kind AS other"), "partner"))
+    found = checkpoint(_search_tiles(tile_rows(large, kinds, pairs.select("kind", "other").dropna().distinct(), tile)))
+
+    # A pair with two large baskets is counted with its kinds, and so isn't listed.
+    shared = lookup(pairs, found.filter("shared IS NOT NULL"), ["kind", "other"]).fillna(0, ["shared"])
+    listed = checkpoint(shared.filter("count + shared > 1 AND shared < 2").select("item", "partner"))
+    reach = found.filter("links > 0").groupBy("kind").agg(F.expr("sum(links) - 1 AS links"))
+    through_large = lookup(kinds, reach, "kind", "inner").filter("links > 0")
+    links = listed.selectExpr("explode(array(item, partner)) AS item", "1L AS links")
+    counts = links.union(through_large.select("item", "links")).groupBy("item").agg(F.sum("links").alias("link_count"))
+    between_kinds = found.filter("shared IS NULL AND links IS NULL").select("kind", "other")
+    edges = listed.union(between_kinds).union(through_large.select("item", "kind"))
+    return Partners(counts, edges.filter("item != partner"))
+
+
+def _kinds(large: DataFrame) -> DataFrame:
+    """Each item's `kind`, the smallest item with the same baskets by a 128-bit hash, and the kind's `population`."""
+    baskets = "struct(bit_xor(xxhash64(1, basket)) AS high, bit_xor(xxhash64(2, basket)) AS low) AS baskets"
+    items = large.groupBy("item").agg(F.expr(baskets))
+    kinds = items.groupBy("baskets").agg(F.min("item").alias("kind"), F.count("*").alias("population"))
+    return lookup(items, kinds, "baskets", "inner").drop("baskets")
+
+
+def tile_rows(large: DataFrame, kinds: DataFrame, asked: DataFrame, tile: tuple[int, int]) -> DataFrame:
+    """For each tile: a row per basket with its `kinds` and `others` on the two sides, and a row per `asked` pair."""
+    kinds = kinds.filter("item = kind")
+    count = kinds.count()
+    row, column = (f"pmod(xxhash64({{}}), {count // side + 1})" for side in tile)
+    members = lookup(large, kinds, "item", "inner")
+    rows = members.groupBy("basket", F.expr(row.format("kind")).alias("row")).agg(F.collect_list("kind").alias("kinds"))
+    columns = members.groupBy("basket", F.expr(column.format("kind")).alias("column"))
+    columns = columns.agg(F.collect_list(F.struct("kind", "population")).alias("others"))
+    questions = asked.selectExpr(f"{row.format('kind')} AS row", f"{column.format('other')} AS column", "*")
+    return union_all([rows.join(columns, "basket").drop("basket"), questions])
+
+
+def _search_tiles(rows: DataFrame) -> DataFrame:
+    """Per tile, three sorts of rows: a `kind` with its `links`; a kind and an `other` that span the links between
+    kinds; and an asked pair with the number of its `shared` baskets, up to two.
     """
-    kinds = checkpoint(large.groupBy("item").agg(F.expr(f"{_fingerprint('overlap')} AS kind")))
-    partner_kinds = kinds.selectExpr("item AS partner", "kind AS partner_kind")
-    presence = lookup(large, kinds, "item", "inner").select("overlap", "kind").distinct()
-    meetings = splittable_join(presence, presence.withColumnRenamed("kind", "partner_kind"), ["overlap"])
-    neighbours = checkpoint(meetings.select("kind", "partner_kind").distinct())
-
-    populations = partner_kinds.groupBy("partner_kind").count()
-    reach = lookup(neighbours, populations, "partner_kind").groupBy("kind").agg(F.expr("sum(count) - 1 AS links"))
-    through_large = lookup(kinds, reach, "kind").select("item", "links")
-    typed = lookup(lookup(listed, kinds, "item"), partner_kinds, "partner")
-    elsewhere = lookup(typed, neighbours, ["kind", "partner_kind"], "left_anti").selectExpr("item", "1L AS links")
-    return through_large.union(elsewhere).groupBy("item").agg(F.expr("sum(links) AS link_count"))
+    kind_type = rows.schema["kind"].dataType.simpleString()
+    schema = StructType.fromDDL(f"kind {kind_type}, other {kind_type}, links long, shared long")
+    arrow_schema = to_arrow_schema(schema)
+
+    # These are inner functions so that they travel to the tasks, where this package needn't be installed.
+    def search(tile):
+        once, twice, places, populations = defaultdict(int), defaultdict(int), {}, []
+        for row in tile:
+            if row["kind"] is None:
+                for other in row["others"]:
+                    if places.setdefault(other["kind"], len(places)) == len(populations):
+                        populations.append(other["population"])
+                bits = sum(1 << places[other["kind"]] for other in row["others"])
+                for kind in row["kinds"]:
+                    twice[kind] |= once[kind] & bits
+                    once[kind] |= bits
+            elif (place := places.get(row["other"])) is not None:
+                shared = sum(met.get(row["kind"], 0) >> place & 1 for met in (once, twice))
+                yield {"kind": row["kind"], "other": row["other"], "shared": shared}
+        others, populations, groups = list(places), np.array(populations), np.arange(len(places))
+        for kind, bits in twice.items():
+            if bits:
+                packed = np.frombuffer(bits.to_bytes(len(others) // 8 + 1, "little"), np.uint8)
+                partners = np.flatnonzero(np.unpackbits(packed, bitorder="little"))
+                reached = np.unique(groups[partners])
+                groups[np.isin(groups, reached)] = reached[0]
+                yield {"kind": kind, "links": int(populations[partners].sum())}
+                yield from ({"kind": kind, "other": others[place]} for place in reached)
+
+    def search_all(batches):
+        tiles = groupby((row for batch in batches for row in batch.to_pylist()), lambda row: (row["row"], row["column"]))
+        found = (result for _, tile in tiles for result in search(tile))
+        for _, portion in groupby(enumerate(found), lambda numbered: numbered[0] >> 16):
+            yield pa.RecordBatch.from_pylist([result for _, result in portion], arrow_schema)
+
+    # Baskets have a null `kind`, and so come before the questions.
+    return rows.repartition("row", "column").sortWithinPartitions("row", "column", "kind").mapInArrow(search_all, schema)
