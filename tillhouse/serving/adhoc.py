@@ -1,39 +1,45 @@
-"""Callers' own SQL questions, restricted to one read-only statement.
+"""Callers' own SQL questions, restricted to one read-only statement over the warehouse.
 
-Spark's own parser decides what a statement is, so comments, literals and `WITH` need no special care. This guards
-against mistakes. It doesn't replace read-only credentials for callers who can't be trusted.
+Spark's own parser decides what a statement is, and its analyser what the statement reads and calls, so comments,
+literals and computed names need no special care. This doesn't replace read-only credentials for untrusted callers.
 """
 
 from __future__ import annotations
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.star import Star
-from tillhouse.serving.catalog import relation, relation_names
+from tillhouse.serving.catalog import RELATIONS, relation, relation_names
 
 DEFAULT_MAX_ROWS = 100
 
-# How a parsed plan prints the two ways in which a query can run outside code.
-_RUNS_CODE = re.compile(r"'ScriptTransformation |'(reflect|try_reflect|java_method)\(", re.IGNORECASE)
+# Plan nodes that run outside code, and those that give rows without reading anything.
+_RUNS_CODE = {"CallMethodViaReflection", "TryReflect", "ScriptTransformation"}
+_READS_NOTHING = {"CTERelationRef", "LocalRelation", "OneRowRelation", "Range", "ResolvedInlineTable", "UnionLoopRef"}
+
+# How PySpark names the frames that are passed to `spark.sql`.
+_BOUND_FRAME = "_pyspark_"
+
+_LAST_SEMICOLON = re.compile(r";(?=(?:[\s;]|--[^\n]*+|(?>/\*.*?\*/))*+\Z)", re.DOTALL)
 
 
 class RefusedStatementError(ValueError):
-    """The text isn't exactly one read-only query."""
+    """The text isn't exactly one read-only query over the warehouse."""
 
 
 def select(
     spark: SparkSession, statement: str, star: Star | None = None, max_rows: int | None = DEFAULT_MAX_ROWS
 ) -> DataFrame:
-    """Answer one query over the warehouse's table and view names.
+    """Answer one query over the warehouse's table and view names. Files and other tables are refused.
 
     The names mean the relations of `star`, or the published ones if none is given. A statement without a limit of
     its own gives its first `max_rows` rows, after any sorting; a limit in a subquery doesn't count as its own.
     """
-    query = statement.strip().removesuffix(";")
-    has_limit = _parsed(spark, query).nodeName() in ("GlobalLimit", "LimitAll")
+    query, plan = _parsed(spark, statement)
     words = set(re.findall(r"\w+", query.lower()))
     relations = {name: relation(star, name) for name in relation_names(star) if name in words} if star else {}
     if relations:
@@ -41,20 +47,55 @@ def select(
         bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in relations)
         query = f"WITH {bindings} (\n" + query.replace("{", "{{").replace("}", "}}") + "\n)"
     answer = spark.sql(query, **relations)
-    return answer if has_limit or max_rows is None else answer.limit(max_rows)
+    _screen(answer._jdf.queryExecution().analyzed())
+    return answer if max_rows is None or _has_own_limit(plan) else answer.limit(max_rows)
 
 
-def _parsed(spark: SparkSession, query: str):
-    """The outermost operator of the query. Parsing runs nothing, unlike `spark.sql`, which runs commands at once."""
-    if not query.strip():
+def _parsed(spark: SparkSession, statement: str) -> tuple[str, JavaObject]:
+    """The query without a closing semicolon, and its plan. Parsing runs nothing, whereas `spark.sql` runs commands."""
+    if not statement.replace(";", "").strip():
         raise RefusedStatementError("The statement is empty.")
-    try:
-        plan = spark._jsparkSession.sessionState().sqlParser().parseQuery(query)
-    except ParseException as error:
-        raise RefusedStatementError(f"Only a single read-only query is accepted: {error.getMessage()}") from error
-    unabridged = plan.treeString(True, False, 2**31 - 1, False, False)
-    if _RUNS_CODE.search(unabridged):
-        raise RefusedStatementError("A query may not run scripts or call JVM methods.")
-    while plan.nodeName() == "UnresolvedWith":
-        plan = plan.child()
-    return plan
+    parser, refusal = spark._jsparkSession.sessionState().sqlParser(), None
+    for query in (statement, *(statement[: match.start()] for match in _LAST_SEMICOLON.finditer(statement))):
+        try:
+            return query, parser.parseQuery(query)
+        except ParseException as error:
+            refusal = error
+    raise RefusedStatementError(f"Only a single read-only query is accepted: {refusal.getMessage()}") from refusal
+
+
+def _has_own_limit(plan: JavaObject) -> bool:
+    """Look down the statement's own chain of steps, which ends at a subquery, a join or a union."""
+    while (name := plan.nodeName()) not in ("GlobalLimit", "LimitAll"):
+        below = _listed(plan.children())
+        if name == "SubqueryAlias" or len(below) != 1:
+            return False
+        (plan,) = below
+    return True
+
+
+def _screen(plan: JavaObject) -> None:
+    """Walk an analysed plan with its expressions and subqueries, down to the warehouse's relations."""
+    plans, expressions = [plan], []
+    while plans or expressions:
+        node = (expressions or plans)[-1]
+        if (name := node.nodeName()) in _RUNS_CODE:
+            raise RefusedStatementError("A query may not run scripts or call JVM methods.")
+        children = _listed(node.children())
+        if expressions:
+            expressions[-1:] = children
+        elif name == "View" and _is_ours(node.desc().identifier().table()):
+            plans.pop()
+        elif name in _READS_NOTHING or children and name != "View":
+            plans[-1:] = children + _listed(node.subqueries())
+            expressions = _listed(node.expressions())
+        else:
+            raise RefusedStatementError("A query may read only the warehouse's tables and views.")
+
+
+def _is_ours(view: str) -> bool:
+    return view.lower() in RELATIONS or view.startswith(_BOUND_FRAME)
+
+
+def _listed(sequence: JavaObject) -> list[JavaObject]:
+    return [sequence.apply(place) for place in range(sequence.size())]
