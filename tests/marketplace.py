@@ -72,6 +72,7 @@ USUAL = {
     },
     "raw_category_translation": {"product_category_name": "redes", "product_category_name_english": "hammocks"},
     "csv_files": {"dataset": "customers", "received_at": "2023-04-05"},
+    "export_files": {"content": ""},
     "intelligence_feeds": {"received_at": "2023-04-05", "payload": '{"items": []}'},
 }
 USUAL["order_updates"] = {"exported_at": "2023-04-05", **USUAL["raw_orders"]}

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_days, calendar_parts, elapsed_days, iso_text
 from tillhouse.functions.geo import great_circle_km
-from tillhouse.functions.parsing import null_if_missing, parse
-from tillhouse.functions.text import WHITE_SPACE, clean_code, fold, words
+from tillhouse.functions.parsing import null_if_missing, parse, parse_leniently
+from tillhouse.functions.text import PADDING, clean_code, fold, words
 from tillhouse.operators.frames import small_frame
-from tillhouse.sources.schemas import BIGINT, MONEY, SMALLINT, TIME
+from tillhouse.sources.schemas import BIGINT, DOUBLE, MONEY, SMALLINT, TIME
 
 
 def applied(spark, expression, texts):
@@ -40,7 +40,7 @@ def test_fold_agrees_with_the_unicode_database(spark):
     texts = [" ".join(known[start : start + 40]) for start in range(0, len(known), 40)]
 
     def expected(text):
-        decomposed = unicodedata.normalize("NFKD", text.strip(WHITE_SPACE).lower())
+        decomposed = unicodedata.normalize("NFKD", text.strip(PADDING).lower())
         return decomposed.translate({ord(mark): None for mark in decomposed if unicodedata.combining(mark)})
 
     assert applied(spark, fold("text"), texts) == {text: expected(text) for text in texts}
@@ -146,3 +146,20 @@ def test_great_circle_distances(spark):
     ]
     distances = small_frame(spark, routes, "a double, b double, c double, d double").select(great_circle_km(*"abcd"))
     assert [row[0] for row in distances.collect()] == pytest.approx([0, 6371 * math.pi / 2, 6371 * math.pi, None, None])
+
+
+@pytest.mark.parametrize(
+    "kind, cases",
+    [
+        (BIGINT, {" 40.0 ": 40, "+007": 7, "1.5e1": 15, "-1200E-2": -12, "0e999999999999": 0, "9007199254740993.0": 2**53 + 1}),
+        (BIGINT, dict.fromkeys(["40.5", "40.", ".0", "1.0.0", "1e19", "1e-999", "1e", "e1", "0x10", "1 0", "1e2.0"])),
+        (MONEY, {"1.005": Decimal("1.00"), "1015e-3": Decimal("1.02"), "1e-999": 0, "1e12": None, "1,5": None}),
+        (MONEY, {"1005" + "0" * 50 + "1e-54": Decimal("1.01"), "0.0001e4": 1}),
+        (DOUBLE, {"-2.5e1": -25.0, "1e400": None, "Infinity": None, "1d": None}),
+        (TIME, dict.fromkeys(["2023-01-02 09:00", "2023-01-02T09:00Z", "2023-01-02 09:00:00-03:00"], datetime(2023, 1, 2, 9))),
+        (TIME, {" 2023-01-02 ": datetime(2023, 1, 2), "2023-01-02T09:00:01.5+05:30": datetime(2023, 1, 2, 9, 0, 1, 500000)}),
+        (TIME, dict.fromkeys(["2023-02-30 09:00", "2023-01-02 24:00", "2023-01-02 09:00+25:00", "2023-01-02Z", "02/01/2023"])),
+    ],
+)
+def test_whole_exports_may_spell_values_in_other_ways(spark, kind, cases):
+    assert applied(spark, parse_leniently("text", kind), cases) == cases

@@ -70,10 +70,17 @@ class TestFullLoad:
         assert loaded.version() == version
 
     def test_reports_are_written(self, loaded):
-        assert all(f"## {section} " in last_report(loaded, "profile") for section in profile.SECTIONS)
+        assert [line.split()[0] for line in last_report(loaded, "profile").splitlines()[2:]] == list(profile.SECTIONS)
         assert values(loaded.read("profile_sample_rows").groupBy("table_name").count(), "count") == [5] * 9
         assert sum(line[:4] in ("PASS", "FAIL") for line in last_report(loaded, "validation").splitlines()) == 29
 
+    def test_a_long_section_of_the_profile_is_written_whole(self, spark, warehouse, tmp_path):
+        orders = [{"order_id": str(n), "order_status": f" status {n}"} for n in range(700)]
+        with warehouse.transaction() as change:
+            profile.write_sections(change, write_exports(spark, tmp_path, raw_orders=orders), ["profile_distributions"])
+        written = spark.read.csv(last_report(warehouse, "profile").split()[-1], sep="\t", header=True).collect()
+        assert {order["order_status"] for order in orders} <= {cell for row in written for cell in row}
+
     def test_totals_pass_within_one_cent(self, loaded):
         revenue = values(loaded.read(FACT.name), "sum(product_revenue)", "sum(freight_value)")[0]
         totals = {"product_revenue": revenue[0] + Decimal("0.01"), "freight_value": revenue[1] - Decimal("0.02")}
@@ -105,7 +112,7 @@ class TestFullLoad:
         assert warehouse.version() == 0
 
     def test_a_reload_changes_only_updated_at(self, spark, sample, tmp_path):
-        warehouse = Warehouse(spark, str(tmp_path), small_table_rows=0)
+        warehouse = Warehouse(spark, str(tmp_path))
         for load_time in (FIRST_LOAD, SECOND_LOAD):
             run_load(warehouse, Exports(spark, str(sample)), load_time, CORE)
         for table in CORE_TABLES:
@@ -162,28 +169,31 @@ class TestUpsert:
     TABLE = Table("things", ("id",), "sk", partition_by=("shelf",))
 
     @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0], ids=["small batch", "large batch"])
-    def test_only_files_with_changed_keys_are_rewritten(self, spark, tmp_path, monkeypatch, broadcast_bytes):
+    def test_batches_replace_rows_in_any_partition(self, spark, tmp_path, monkeypatch, broadcast_bytes):
         monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
-        warehouse = Warehouse(spark, str(tmp_path / "with space"), small_table_rows=0)
+        warehouse = Warehouse(spark, str(tmp_path / "with space"))
         batches = [
-            (range(0, 30), "int(id DIV 10)", (30, 0), 0),
-            (range(30, 35), "0", (5, 0), 0),
-            (range(33, 37), "2", (2, 2), 1),
-            (range(9, 11), "1", (0, 2), 2),
-            (range(0), "1", (0, 0), 0),
+            (range(0, 300), "int(id DIV 100)", (300, 0, 0, 0), [300]),
+            (range(300, 330), "0", (30, 0, 0, 300), [300, 30]),
+            (range(328, 333), "2", (3, 2, 2, 328), [300, 30, 5]),
+            (range(9, 10), "1", (0, 1, 1, 332), [300, 30, 5, 1]),
+            (range(9, 10), "2", (0, 1, 1, 332), [300, 30, 6]),
+            (range(0), "1", (0, 0, 0, 333), [300, 30, 6]),
+            (range(10, 50), "1", (0, 40, 40, 293), [333]),
+            (range(1), "1", (0, 1, 1, 332), [333, 1]),
         ]
-        expected, keys, files = {}, {}, set()
-        for number, (ids, shelf, counts, replaced) in enumerate(batches):
+        expected, keys = {}, {}
+        for number, (ids, shelf, counts, layers) in enumerate(batches):
             batch = spark.range(ids.start, ids.stop).selectExpr("id", f"{shelf} AS shelf", f"{number} AS batch")
             with warehouse.transaction() as change:
-                assert upsert(change, self.TABLE, batch, FIRST_LOAD)[:2] == counts
+                assert upsert(change, self.TABLE, batch, FIRST_LOAD)[:4] == counts
             stored = warehouse.read("things")
             expected |= {row.id: tuple(row) for row in batch.collect()}
             assert values(stored, "id", "shelf", "batch") == sorted(expected.values())
             assert warehouse.snapshot().partitions("things") == ["0", "1", "2"]
-            assert len(files - set(stored.inputFiles())) == replaced
+            assert [layer.rows for layer in warehouse.snapshot().tables["things"].layers] == layers
             assert keys.items() <= dict(values(stored, "id", "sk")).items()
-            keys, files = dict(values(stored, "id", "sk")), set(stored.inputFiles())
+            keys = dict(values(stored, "id", "sk"))
             assert len(set(keys.values())) == len(keys)
 
         with warehouse.transaction() as change:
@@ -191,14 +201,27 @@ class TestUpsert:
         assert values(warehouse.read("things")) == values(stored)
         assert len(warehouse.read("things").inputFiles()) == 3
 
-    def test_a_replaced_file_never_comes_back_with_its_folder(self, spark, tmp_path):
-        warehouse, table = Warehouse(spark, str(tmp_path), small_table_rows=0), Table("things", ("id",))
+    def test_a_small_batch_of_random_keys_writes_only_its_rows(self, spark, warehouse):
+        table = Table("things", ("id",), "sk")
+        with warehouse.transaction() as change:
+            rows = spark.range(0, 120_000, numPartitions=60).selectExpr("md5(string(id)) AS id", "0 AS version")
+            upsert(change, table, rows, FIRST_LOAD)
+        files = set(warehouse.read("things").inputFiles())
+        with warehouse.transaction() as change:
+            batch = spark.range(0, 120_000, 400).selectExpr("md5(string(id)) AS id", "1 AS version")
+            assert upsert(change, table, batch, SECOND_LOAD)[:2] == (0, 300)
+        stored = warehouse.read("things")
+        assert len(files) == 60 and files < set(stored.inputFiles())
+        assert spark.read.parquet(warehouse.folder.path("things")).count() == 120_300
+        assert values(stored, "count(DISTINCT sk)", "count(1)", "sum(version)") == [(120_000, 120_000, 300)]
+
+    def test_the_last_of_several_upserts_in_one_commit_counts(self, spark, warehouse):
+        table = Table("things", ("id",))
         with warehouse.transaction() as change:
-            upsert(change, table, spark.range(0, 4, numPartitions=2), FIRST_LOAD)
-            for load_time in (SECOND_LOAD, THIRD_LOAD):
-                upsert(change, table, spark.range(1), load_time)
-        stamps = values(warehouse.read("things"), "id", "updated_at")
-        assert stamps == [(0, THIRD_LOAD), (1, FIRST_LOAD), (2, FIRST_LOAD), (3, FIRST_LOAD)]
+            for size, load_time in ((100, FIRST_LOAD), (10, SECOND_LOAD), (1, THIRD_LOAD)):
+                upsert(change, table, spark.range(size), load_time)
+        stamps = values(warehouse.read("things").groupBy("updated_at").count())
+        assert stamps == [(FIRST_LOAD, 90), (SECOND_LOAD, 9), (THIRD_LOAD, 1)]
 
     def test_tasks_that_fail_halfway_deal_no_key_twice_and_count_no_row_twice(self, spark, warehouse):
         def lost_on_first_attempt(batches):
@@ -246,6 +269,33 @@ def test_summaries_follow_moved_orders(spark, warehouse, tmp_path):
     assert refreshed() == [days, months]
 
 
+def test_an_older_update_in_a_later_run_reverts_nothing(spark, warehouse, tmp_path):
+    others = [{"order_id": f"other {n}", "purchased": "2022-12-01"} for n in range(9)]
+    tables = {"raw_orders": [{}, *others], "raw_order_items": [{}, *({"order_id": one["order_id"]} for one in others)]}
+    with warehouse.transaction() as change:
+        facts.load_lines(change, write_exports(spark, tmp_path / "export", **tables), FIRST_LOAD)
+    runs = [(None, "created", "created"), ("2023-04-09", "delivered", "delivered"), ("2023-04-02", "shipped", "delivered")]
+    for exported_at, status, stored in runs:
+        updates = [{"exported_at": exported_at, "order_status": status, "purchased": "2022-11-05"}]
+        with warehouse.transaction() as change:
+            exports = write_exports(spark, tmp_path / status, order_updates=updates, **tables)
+            facts.absorb_order_updates(change, exports, SECOND_LOAD)
+        assert values(warehouse.read(FACT.name).filter("order_id = 'o1'"), "order_status") == [stored]
+    assert values(summaries.latest_month_by_day(warehouse.snapshot()), "purchase_date") == [date(2022, 12, 1)]
+
+
+def test_an_older_customer_file_in_a_later_run_reverts_nothing(spark, warehouse, tmp_path):
+    header = "customer_id,customer_unique_id,customer_zip_code_prefix,customer_city,customer_state\n"
+    with warehouse.transaction() as change:
+        upsert_dimensions(change, write_exports(spark, tmp_path), FIRST_LOAD, [DIM_GEOLOCATION, DIM_CUSTOMER])
+    for received_at, city in (("2023-04-09", "newer"), ("2023-04-02", "older")):
+        files = frame(spark, "csv_files", [{"received_at": received_at, "content": f"{header}c1,u1,1,{city},AA"}])
+        with warehouse.transaction() as change:
+            landed_files.apply_customer_files(change, files)
+        stored = values(warehouse.read(DIM_CUSTOMER.name), "customer_city", "updated_at")
+        assert stored == [("newer", datetime(2023, 4, 9))]
+
+
 def test_customer_files_apply_as_if_one_by_one(spark, warehouse, tmp_path):
     header = "customer_id,customer_unique_id,customer_zip_code_prefix,customer_city,customer_state\n"
     files = [

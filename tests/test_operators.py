@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.marketplace import values
-from tillhouse.operators import constraints, profiling
+from tillhouse.operators import constraints, overlap, profiling
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import small_frame
 from tillhouse.operators.joins import RepeatedKeyError, lookup, matching, not_matching
@@ -50,18 +50,14 @@ class TestMerge:
     def test_batch_rows_replace_stored_ones_whole(self, spark):
         stored = small_frame(spark, [("a", "old", 1), ("b", "old", 1)], self.COLUMNS)
         batch = small_frame(spark, [("b", None, 2), ("c", "new", 2)], self.COLUMNS)
-        merged = merge(stored, batch, ["k"], keep=["n"], remember=["v"])
-        assert values(merged) == [
-            ("a", "old", 1, "kept", "old"),
-            ("b", None, 1, "updated", "old"),
-            ("c", "new", 2, "inserted", None),
-        ]
+        merged = merge(stored, batch, ["k"], keep=["n"], remember=["v"], compare=["v"])
+        assert values(merged) == [("b", None, 1, "updated", True, "old"), ("c", "new", 2, "inserted", False, None)]
 
     def test_rank_makes_the_order_of_arrival_irrelevant(self, spark):
         one, other = (small_frame(spark, [row], self.COLUMNS) for row in (("a", "first", 1), ("a", "second", 2)))
         for stored, batch in ((one, other), (other, one)):
             merged = merge(stored, batch, ["k"], rank="n", combine={"n": "old.n + new.n"})
-            assert values(merged) == [("a", "first", 3, "updated")]
+            assert values(merged) == [("a", "first", 3, "updated", False)]
 
 
 def test_new_keys_are_unique_and_above_the_used_ones(spark):
@@ -139,19 +135,36 @@ def test_components_of_a_long_chain_a_star_and_scattered_edges(spark):
     assert dict(connected_components(small_frame(spark, edges, "a int, b int")).collect()) == smallest_reachable(edges)
 
 
-@pytest.mark.parametrize("small_overlap", [1, 4, 1000])
-def test_partners_agree_with_brute_force(spark, small_overlap):
-    chance = random.Random(2)
-    baskets = [chance.choices(range(120), k=chance.randint(1, 5)) + [0] * (n % 3 == 0) for n in range(150)]
-    baskets += [range(0, 60), range(30, 80), range(40, 100, 2), *[range(200, 210)] * 3]
+def assert_partners_agree_with_brute_force(spark, baskets, *options):
     together = Counter(pair for basket in baskets for pair in combinations(sorted(set(basket)), 2))
     links = [pair for pair, count in together.items() if count > 1]
-
     memberships = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    found = repeat_partners(small_frame(spark, memberships, "basket int, item int"), small_overlap)
+    found = repeat_partners(small_frame(spark, memberships, "basket int, item int"), *options)
     edges = list(map(tuple, found.edges.collect()))
     assert dict(found.counts.collect()) == Counter(item for link in links for item in link)
     assert smallest_reachable(edges) == smallest_reachable(links)
+    return edges
+
+
+@pytest.mark.parametrize("small_basket, tile", [(1, (16, 50)), (4, (8, 8)), (1000, overlap.TILE)])
+def test_partners_agree_with_brute_force(spark, small_basket, tile):
+    chance = random.Random(2)
+    baskets = [chance.choices(range(120), k=chance.randint(1, 5)) + [0] * (n % 3 == 0) for n in range(150)]
+    baskets += [range(0, 60), range(30, 80), range(40, 100, 2), *[range(200, 210)] * 3]
+    baskets += [range(300, 306), range(305, 311)]
+    assert_partners_agree_with_brute_force(spark, baskets, small_basket, tile)
+
+
+def test_many_different_large_baskets_take_fewer_rows_than_their_memberships(spark, monkeypatch):
+    chance, sizes, tile_rows = random.Random(3), [], overlap.tile_rows
+    baskets = [chance.sample(range(600), 150) for _ in range(400)]
+
+    def counted(*arguments):
+        sizes.append((rows := tile_rows(*arguments)).count())
+        return rows
+
+    monkeypatch.setattr(overlap, "tile_rows", counted)
+    assert len(assert_partners_agree_with_brute_force(spark, baskets)) < 1200 and sizes == [400]
 
 
 @pytest.mark.parametrize("copies, size", [(3, 50_000), (500, 400)])

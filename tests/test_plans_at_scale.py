@@ -6,9 +6,11 @@ from types import SimpleNamespace
 import pytest
 
 from tests.catalog import QUERIES
-from tests.marketplace import settings, write_exports
+from tests.marketplace import FIRST_LOAD, settings, write_exports
 from tillhouse import session
+from tillhouse.jobs.full_load import run_load
 from tillhouse.plans.fact import Parents, order_lines, sifted_items
+from tillhouse.plans.star import StoredStar
 
 LAZY_QUERIES = [name for name, query in QUERIES.items() if query.__module__ == "tillhouse.plans.queries"]
 
@@ -60,6 +62,19 @@ def test_the_latest_month_is_read_from_its_partition(spark, data_root, capsys):
     assert len(re.search(r"ReadSchema: struct<(.*)>", plan)[1].split(":")) == 4
 
 
+def test_a_filter_on_the_key_reaches_the_scan_of_the_customers(spark, data_root, capsys):
+    customers = QUERIES["dim_customer"](spark, str(data_root / "sf0.001"))
+    assert "EqualTo(customer_id,x)" in plan_of(customers.filter("customer_id = 'x'"), capsys)
+
+
+def test_a_filter_on_the_key_reaches_both_sides_of_a_stored_join(spark, warehouse, tmp_path, capsys):
+    run_load(warehouse, write_exports(spark, tmp_path), FIRST_LOAD, ["dimensions", "fact"])
+    star = StoredStar(warehouse.snapshot())
+    for key, attribute in (("order_id", "review_score"), ("product_sk", "product_category_name")):
+        plan = plan_of(star.lines(key, attribute).filter(f"{key} = '7'"), capsys)
+        assert plan.count(f"EqualTo({key},7)") == 2, plan
+
+
 @pytest.mark.parametrize("build", [order_lines, sifted_items])
 def test_every_join_of_the_fact_splits_its_hot_key(spark, tmp_path, capsys, build):
     size, usual = 60_000, write_exports(spark, tmp_path)

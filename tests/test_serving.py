@@ -1,16 +1,20 @@
 import json
+from collections import Counter
 
 import pytest
 
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, duckdb_over
 from tests.marketplace import FIRST_LOAD, SECOND_LOAD, values, write_exports
 from tillhouse import cli
 from tillhouse.jobs.facts import load_lines
 from tillhouse.jobs.full_load import run_load
 from tillhouse.plans.star import StoredStar
+from tillhouse.plans.tables import TABLES
+from tillhouse.plans.views import VIEWS
 from tillhouse.quality.reports import last_report
 from tillhouse.serving import catalog, suite
 from tillhouse.serving.adhoc import RefusedStatementError, select
+from tillhouse.session import concurrently
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.json_lines import read_json_lines
 from tillhouse.sources.store import Warehouse
@@ -56,11 +60,21 @@ class TestAdhocSql:
             "SELECT TRANSFORM(year) USING 'cat' FROM dim_date",
             "SELECT (SELECT Reflect('java.lang.System', 'gc'))",
             "WITH hidden AS (SELECT " + "1, " * 40 + "java_method('java.lang.System', 'gc')) SELECT * FROM hidden",
+            "SELECT IDENTIFIER('ref' || 'lect')('java.lang.Math', 'abs', -3)",
+            "SELECT 1 FROM dim_date WHERE exists(array(1), n -> try_reflect('java.lang.System', 'gc') IS NULL)",
+            f"SELECT * FROM text.`{__file__}`",
+            f"SELECT 1 FROM dim_date WHERE EXISTS (SELECT * FROM IDENTIFIER('text.`{__file__}`'))",
+            "SELECT 1; -- note\n; SELECT 2",
         ],
     )
-    def test_anything_but_one_query_is_refused(self, spark, statement):
+    def test_anything_but_one_query_is_refused(self, spark, served, statement):
         with pytest.raises(RefusedStatementError):
-            select(spark, statement)
+            select(spark, statement, StoredStar(served.snapshot()))
+
+    def test_other_relations_of_the_session_are_refused(self, spark):
+        spark.range(3).createOrReplaceTempView("salaries")
+        with pytest.raises(RefusedStatementError, match="only the warehouse's"):
+            select(spark, "SELECT * FROM (WITH salaries AS (SELECT 1) SELECT * FROM salaries), salaries")
 
     @pytest.mark.parametrize(
         "statement, rows",
@@ -73,6 +87,11 @@ class TestAdhocSql:
             ("WITH days AS (SELECT * FROM dim_date) SELECT * FROM days LIMIT 150", 150),
             ("WITH dim_date AS (SELECT 1) SELECT * FROM dim_date", 1),
             ("SELECT * FROM vw_sales_overview", 1),
+            ("FROM range(500) |> ORDER BY id |> LIMIT 150 |> SELECT id", 150),
+            ("FROM range(500) |> LIMIT 150 |> WHERE id >= 0 |> EXTEND 1 AS one |> ORDER BY id", 150),
+            ("SELECT * FROM range(500) WHERE id IN (SELECT id FROM range(500) LIMIT 150)", 100),
+            ("SELECT 1; -- note; more", 1),
+            ("SELECT '; -- text' /* ; */ ; /* note */", 1),
         ],
     )
     def test_only_a_statements_own_limit_lifts_the_cap(self, spark, served, statement, rows):
@@ -95,21 +114,48 @@ class TestAdhocSql:
 
 
 class TestCatalog:
-    def test_published_views_follow_the_last_commit(self, spark, warehouse, tmp_path):
-        assert catalog.publish(warehouse, all_sessions=True) == []
-        for load_time, price in ((FIRST_LOAD, 1), (SECOND_LOAD, 2)):
-            exports = write_exports(spark, tmp_path / str(price), raw_order_items=[{"price": price}])
-            with warehouse.transaction() as change:
-                load_lines(change, exports, load_time)
-            elsewhere = spark.newSession().table("global_temp.vw_delivery_performance")
-            assert values(elsewhere, "total_revenue") == [20 + price]
-
-    def test_stored_views_can_be_published_again(self, spark, data_root, served):
+    def test_published_views_follow_a_commit_by_anyone(self, spark, warehouse, tmp_path):
+        reader, name = spark.newSession(), "vw_delivery_performance"
+        assert catalog.publish(warehouse) == []
+        for load_time, items, price in ((FIRST_LOAD, 9, 0), (SECOND_LOAD, 1, 2)):
+            loader = Warehouse(spark.newSession(), warehouse.folder.location)
+            rows = [{"order_item_id": number, "price": price} for number in range(items)]
+            with loader.transaction() as change:
+                load_lines(change, write_exports(loader.spark, tmp_path / str(price), raw_order_items=rows), load_time)
+            if load_time == FIRST_LOAD:
+                assert catalog.publish(warehouse) == ["fact_order_items", name]
+            for view in (reader.table(f"{catalog.database_of(warehouse)}.{name}"), spark.table(name)):
+                assert values(view, "total_revenue") == [180 + price]
+
+    def test_published_views_hold_the_modelled_rows(self, spark, data_root, served, warehouse):
         for _ in range(2):
-            catalog.publish_stored(served, "dashboards")
-        assert len(spark.sql("SHOW VIEWS IN dashboards").filter("NOT isTemporary").collect()) == 11
-        sellers = spark.newSession().table("dashboards.vw_seller_performance")
-        assert_matches_sql(sellers, data_root / "sf0.01", spec("vw_seller_performance"))
+            catalog.publish(served, "dashboards")
+        reader, folder = spark.newSession(), data_root / "sf0.01"
+        concurrently(spark, lambda name: assert_matches_sql(reader.table(f"dashboards.{name}"), folder, spec(name)), VIEWS)
+        with pytest.raises(ValueError, match="doesn't belong to this warehouse"):
+            catalog.publish(warehouse, "dashboards")
+
+    def test_all_columns_are_described_with_nullability_and_targets(self, spark, data_root, served):
+        rows = catalog.describe_columns(spark, StoredStar(served.snapshot())).collect()
+        for name in catalog.RELATIONS:
+            expected = {column[0] for column in duckdb_over(data_root / "sf0.001").execute(spec(name)).description}
+            if table := TABLES.get(name):
+                expected |= {table.surrogate_key, *table.foreign_keys, "created_at", "updated_at"}
+            assert sorted(row.column_name for row in rows if row.relation_name == name) == sorted(expected)
+        assert sum(row.target_table is not None for row in rows) == 14
+        assert Counter(row.relation_name for row in rows if not row.is_nullable) == {
+            "dim_date": 13,
+            "dim_geolocation": 5,
+            "dim_customer": 5,
+            "dim_product": 4,
+            "dim_seller": 4,
+            "dim_payment_summary": 11,
+            "dim_review": 6,
+            "fact_order_items": 20,
+            "dim_external_intelligence": 8,
+        }
+        with pytest.raises(ValueError, match="Valid relations: dim_customer, "):
+            catalog.describe_columns(spark, StoredStar(served.snapshot()), ["salaries"])
 
     def test_descriptions(self, served):
         assert len(catalog.publish(served)) == 20
@@ -128,6 +174,9 @@ class TestSuite:
         name = STANDING_QUESTIONS[question.id]
         answer = select(spark, question.sql, StoredStar(served.snapshot()), max_rows=None)
         assert_matches_sql(answer, data_root / "sf0.01", spec(name), ordered=name != "payment_mix")
+        if name == "payment_mix":
+            revenues = [row.total_revenue for row in answer.collect() if row.total_revenue is not None]
+            assert revenues == sorted(revenues, reverse=True)
 
     def test_failures_are_recorded_and_the_rest_runs(self, served):
         statements = ["DELETE FROM dim_date", "SELECT nothing FROM dim_date", "SELECT 1 / (year - year) FROM dim_date"]

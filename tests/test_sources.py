@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.marketplace import arrow_table, feed, frame, note, settings, values, write_exports
-from tillhouse.plans.notes import note_dimension
+from tillhouse.plans.notes import judged_items, note_dimension
 from tillhouse.sources import landed_csv
 from tillhouse.sources.exports import Exports, InputError
 from tillhouse.sources.feeds import feed_items
@@ -100,6 +100,21 @@ class TestFeeds:
         found = [row[1:] for row in values(items, "feed_id", "readable", "item_no")]
         assert found == [(False, None)] * len(broken) + [(True, None), (True, 1)]
 
+    def test_an_odd_item_spoils_no_other_and_numbers_keep_their_digits(self, spark):
+        context = '{"huge": 1e400, "long": ' + "7" * 42 + ', "text": "]}\\""}'
+        exact = json.dumps(note(internal_metric_context="here")).replace('"here"', context)
+        deep = json.dumps(note(source_urls=json.loads("[" * 60 + "]" * 60)))
+        items = ['{"a": 1, "a": 2}', json.dumps(exact), exact]
+        payloads = [f'{{"items": [{", ".join(items)}]}}', f'{{"items": [{deep}, 1]}}']
+        judged = judged_items(frame(spark, "intelligence_feeds", [{"payload": payload} for payload in payloads]))
+        assert values(judged, "feed_id", "item_no", "verdict", "coalesce(internal_metric_context, source_urls)") == [
+            (1, 1, "unreadable_item", None),
+            (1, 2, "not_object", None),
+            (1, 3, "valid", context),
+            (2, 1, "valid", "[" * 60 + "]" * 60),
+            (2, 2, "not_object", None),
+        ]
+
     def test_feeds_can_be_files(self, spark, tmp_path):
         (tmp_path / "notes.json").write_text(
             json.dumps(json.loads(feed(note(market_summary="é"))["payload"]), indent=2)
@@ -140,14 +155,27 @@ class TestExports:
         ]
 
     @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-    def test_a_csv_file_changes_nothing_in_comments_but_its_own_line_ending(self, spark, tmp_path, line_end):
+    def test_a_csv_file_changes_nothing_in_comments(self, spark, tmp_path, line_end):
         comments = awkward_comments(random.Random(6), 500)
         records = [{"review_comment_message": comment} for comment in comments]
         text = as_csv(REVIEW_COLUMNS, records, quoting=csv.QUOTE_ALL, lineterminator=line_end)
         (tmp_path / "reviews.csv.gz").write_bytes(gzip.compress(text.encode()))
         reviews = Exports(spark, str(tmp_path), {"raw_order_reviews": "reviews.csv.gz"})["raw_order_reviews"]
         read = [comment for _, comment in values(reviews, "line_no", "review_comment_message")]
-        assert read == [comment.replace(line_end, "\n") for comment in comments]
+        assert read == comments
+
+    def test_quoted_line_breaks_survive_splits_in_any_export_and_files_have_their_own_headers(self, spark, tmp_path):
+        cities = [*awkward_comments(random.Random(7), 3000), "long\n" * 5000, "last"]
+        columns, folder = SELLER_HEADER.split(","), tmp_path / "raw_sellers.csv"
+        folder.mkdir()
+        for name, header, own in (("a", columns, cities[:2000]), ("b", ["extra", *columns[::-1]], cities[2000:])):
+            (folder / f"{name}.csv").write_bytes(as_csv(header, [{"seller_city": city} for city in own]).encode())
+        (folder / "c.csv").write_text(f'\n{SELLER_HEADER}\ns,40.0,5" tall,AA\ns,many,after,AA')
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "3k"}):
+            exports = Exports(spark, str(tmp_path))
+            read = values(exports.with_unreadable("raw_sellers"), "line_no", "seller_city", columns[1], "unreadable")
+        assert [row[1] for row in read] == [*cities, '5" tall', "after"]
+        assert [row[2:] for row in read[-2:]] == [(40, []), (None, [columns[1]])]
 
     def test_line_numbers_follow_the_files_across_splits(self, spark, tmp_path):
         folder = tmp_path / "with space" / "raw_sellers.csv"
@@ -224,8 +252,15 @@ class TestStore:
                 change.write("a", spark.range(1))
         with warehouse.transaction() as running:
             running.write("a", spark.range(1))
-            (first_folder,) = warehouse.snapshot(1).tables["a"].paths
-            assert warehouse.unused_folders(commits_kept=2) == [warehouse.folder.path(f"a/{first_folder}")]
+            (first,) = warehouse.snapshot(1).tables["a"].layers
+            assert warehouse.unused_folders(commits_kept=2) == [warehouse.folder.path(f"a/write={first.write}")]
+
+    def test_the_commit_record_does_not_grow_with_the_batches(self, spark, warehouse):
+        for number in range(30):
+            with warehouse.transaction() as change:
+                change.append("a", spark.range(number, number + 1, numPartitions=1))
+            assert len(change.tables["a"].layers) <= 3
+        assert values(warehouse.read("a")) == list(range(30))
 
     def test_the_slower_of_two_writers_fails(self, spark, warehouse):
         with pytest.raises(ConcurrentLoadError), warehouse.transaction() as slow:

@@ -2,21 +2,25 @@
 
 import os
 import random
+import re
+import uuid
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_matches_sql, duckdb_over
-from tests.marketplace import FIRST_LOAD, arrow_table, values, write_exports
+from tests.marketplace import FIRST_LOAD, SECOND_LOAD, arrow_table, frame, values, write_exports
 from tillhouse import cli
+from tillhouse.jobs.facts import absorb_order_updates
 from tillhouse.jobs.full_load import run_load
 from tillhouse.plans import views
 from tillhouse.plans.star import StoredStar
 from tillhouse.quality.audit import audit
 from tillhouse.session import concurrently
 from tillhouse.sources.exports import Exports
-from tillhouse.sources.store import Warehouse
+from tillhouse.sources.store import Transaction, Warehouse
 from tillhouse.specs import spec
 from tillhouse.streaming import dimensions, order_items, order_updates
 from tillhouse.streaming.runner import apply_once, backfill, catch_up
@@ -36,7 +40,7 @@ def assert_holds(warehouse, table, folder, statement):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, data_root, tmp_path, name):
+def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, data_root, tmp_path, monkeypatch, name):
     folder, landing, location = data_root / "sf0.01", tmp_path / "landing", str(tmp_path / "warehouse")
     make_job, table = JOBS[name]
     job = make_job(Exports(spark, str(folder)))
@@ -48,10 +52,9 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, data_roo
         raise ConnectionError("planned stop")
 
     pq.write_table(rows.take(shuffled[::2]), landing / "first.parquet")
-    stops_after_commit = Warehouse(spark, location)
-    stops_after_commit.after_commit["stop"] = stop
-    with pytest.raises(StreamingQueryException, match="planned stop"):
-        catch_up(stops_after_commit, job, str(landing))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="planned stop"):
+        patch.setattr("tillhouse.sources.published.follow", stop)
+        catch_up(Warehouse(spark, location), job, str(landing))
 
     pq.write_table(rows.take(shuffled[1::2]), landing / "second.parquet")
     warehouse = Warehouse(spark, location)
@@ -74,10 +77,9 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, data_roo
         assert_holds(warehouse, dimensions.SKIPPED_ITEMS, folder, skipped)
 
 
-def test_streams_share_a_loaded_warehouse_of_large_tables(spark, data_root, tmp_path, monkeypatch):
-    monkeypatch.setattr("tillhouse.sources.exports.LARGE_INPUT_BYTES", 0)
+def test_streams_share_a_loaded_warehouse(spark, data_root, tmp_path):
     folder = data_root / "sf0.001"
-    exports, warehouse = Exports(spark, str(folder)), Warehouse(spark, str(tmp_path), small_table_rows=0)
+    exports, warehouse = Exports(spark, str(folder)), Warehouse(spark, str(tmp_path))
     run_load(warehouse, exports, FIRST_LOAD, ["dimensions"])
     jobs = [order_items.fact_job(exports), dimensions.NOTES_JOB, order_updates.ORDER_STATES_JOB]
     concurrently(spark, lambda job: backfill(warehouse, job, exports, batches=2), jobs)
@@ -90,7 +92,7 @@ def test_streams_share_a_loaded_warehouse_of_large_tables(spark, data_root, tmp_
 
 
 def test_an_earlier_line_that_arrives_years_late_replaces_the_counted_one(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), small_table_rows=0)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     job = order_items.daily_revenue_job(write_exports(spark, tmp_path / "exports"))
     (tmp_path / "landing").mkdir()
     for line_no, price, revenue in ((5, 50, 50), (9, 90, 50), (1, 10, 10)):
@@ -126,3 +128,70 @@ def test_a_backfill_takes_several_batches_and_is_not_repeated(spark, data_root,
     assert_holds(warehouse, "overdue_alerts", folder, spec("stream_overdue_alerts"))
     with pytest.raises(RuntimeError, match="older than the warehouse"):
         apply_once(warehouse, order_updates.OVERDUE_ALERTS_JOB, updates, batch_id=0)
+
+
+def land(landing: Path, source: str, rows: list[dict]) -> str:
+    landing.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(source, rows), landing / f"{uuid.uuid4().hex}.parquet")
+    return str(landing)
+
+
+def partition_filters(rows, column: str) -> set[str]:
+    """The dates by which a plan's scans of a table that is partitioned by `column` are pruned."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return set(re.findall(r"\d{4}-\d\d-\d\d", " ".join(re.findall(rf"PartitionFilters: \[[^\]]*{column}[^\]]*", plan))))
+
+
+def test_daily_revenue_catches_up_with_what_the_fact_stream_took(spark, warehouse, tmp_path):
+    exports, landing = write_exports(spark, tmp_path / "exports"), tmp_path / "landing"
+    for number in (1, 2):
+        catch_up(warehouse, order_items.fact_job(exports), land(landing, "raw_order_items", [{"order_item_id": number}]))
+        catch_up(warehouse, order_items.daily_revenue_job(exports), str(landing))
+        assert values(warehouse.read("daily_revenue"), "total_revenue") == [120 * number]
+
+
+def test_a_new_checkpoint_is_refused_instead_of_skipping_a_batch(spark, warehouse, tmp_path):
+    catch_up(warehouse, dimensions.REVIEWS_JOB, land(tmp_path / "landing", "raw_order_reviews", [{}]))
+    restored = Warehouse(spark, str(tmp_path / "restored without its checkpoint"))
+    with restored.transaction() as change:
+        change.progress.update(warehouse.snapshot().progress)
+    with pytest.raises(StreamingQueryException, match="isn't the one that the warehouse was loaded with"):
+        catch_up(restored, dimensions.REVIEWS_JOB, land(tmp_path / "landing", "raw_order_reviews", [{"order_id": "o2"}]))
+
+
+def test_a_streamed_first_review_reaches_the_lines(spark, warehouse, tmp_path):
+    run_load(warehouse, write_exports(spark, tmp_path, raw_order_reviews=[]), FIRST_LOAD, ["dimensions", "fact"])
+    before = values(warehouse.read("fact_order_items").drop("review_sk", "updated_at"))
+    catch_up(warehouse, dimensions.REVIEWS_JOB, land(tmp_path / "landing", "raw_order_reviews", [{"review_score": 4}]))
+    lines = warehouse.read("fact_order_items")
+    assert values(lines.join(warehouse.read("dim_review"), "review_sk"), "review_score") == [4]
+    assert values(views.sales_overview(StoredStar(warehouse.snapshot())), "average_review_score") == [4]
+    assert values(lines.drop("review_sk", "updated_at")) == before
+
+
+def test_a_batch_of_items_reads_only_the_months_of_its_orders(spark, warehouse, tmp_path, monkeypatch):
+    orders = [{"order_id": f"o{month}", "purchased": f"2022-0{month}-05"} for month in (1, 2, 3)]
+    items = [{"order_id": order["order_id"], "line_no": 9} for order in orders]
+    tables = {"raw_orders": orders, "raw_order_items": items, "order_updates": [{"purchased": "2022-07-05"}]}
+    exports, scanned, append = write_exports(spark, tmp_path, **tables), [], Transaction.append
+    job = order_items.fact_job(exports)
+    catch_up(warehouse, job, land(tmp_path / "landing", "raw_order_items", items))
+    with warehouse.transaction() as change:
+        absorb_order_updates(change, exports, SECOND_LOAD)
+
+    def watched(change, table, rows, **options):
+        scanned.extend(partition_filters(rows, "purchase_month"))
+        return append(change, table, rows, **options)
+
+    monkeypatch.setattr(Transaction, "append", watched)
+    catch_up(warehouse, job, land(tmp_path / "landing", "raw_order_items", [{"price": 1}]))
+    assert sorted(scanned) == ["2022-01-01", "2022-07-01"]
+    assert values(warehouse.read("fact_order_items"), "product_revenue") == [1, 100, 100]
+
+
+def test_a_batch_of_updates_reads_only_the_ids_of_its_days(spark, warehouse, tmp_path):
+    updates = [{"exported_at": f"2023-04-0{day} 12:00"} for day in (1, 2, 3)]
+    catch_up(warehouse, order_updates.ORDER_STATES_JOB, land(tmp_path / "landing", "order_updates", updates))
+    batch = frame(spark, "order_updates", [updates[0], updates[0] | {"update_id": 7}])
+    unseen = order_updates.unseen_updates(warehouse.snapshot(), batch)
+    assert (partition_filters(unseen, "export_date"), values(unseen, "update_id")) == ({"2023-04-01"}, [7])

@@ -27,7 +27,12 @@ def in_utc(instant: Column | str) -> Column:
 
 def calendar_parts(day: str) -> dict[str, Column]:
     """The attributes of a date. Weeks are ISO weeks and start on Monday, while the year is the calendar year."""
-    parts = {
+    return {name: F.expr(part) for name, part in calendar_formulas(day).items()}
+
+
+def calendar_formulas(day: str) -> dict[str, str]:
+    """The `calendar_parts` as SQL expressions."""
+    return {
         "year": f"smallint(year({day}))",
         "quarter": f"smallint(quarter({day}))",
         "month": f"smallint(month({day}))",
@@ -38,7 +43,6 @@ def calendar_parts(day: str) -> dict[str, Column]:
         "week_of_year": f"smallint(weekofyear({day}))",
         "is_weekend": f"weekday({day}) >= 5",
     }
-    return {name: F.expr(part) for name, part in parts.items()}
 
 
 def calendar_days(start: str, end: str) -> Column:
@@ -63,9 +67,9 @@ def month_start(timestamp: str) -> str:
     return f"trunc(date({timestamp}), 'month')"
 
 
-def distinct_days(*timestamps: str, where: str = "true") -> str:
+def distinct_days(*timestamps: str) -> str:
     """A SQL aggregate: the ISO dates on which the timestamps lie, joined by spaces. The calendar bounds its size."""
-    sets = ", ".join(f"collect_set(IF({where}, date({timestamp}), NULL))" for timestamp in timestamps)
+    sets = ", ".join(f"collect_set(date({timestamp}))" for timestamp in timestamps)
     return f"array_join(CAST(concat({sets}) AS array<string>), ' ')"
 
 

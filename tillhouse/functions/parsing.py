@@ -1,7 +1,9 @@
-"""Strict conversion of exported text to typed values. What can't be read becomes null, never an error."""
+"""Conversion of exported text to typed values. What can't be read becomes null, never an error."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType, TimestampNTZType
@@ -13,6 +15,13 @@ _INTEGER = r"[+-]?\d+"
 _DECIMAL = r"[+-]?\d+(\.\d+)?"
 _TIMESTAMP = r"(?!0000)\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d{1,6})?)?"
 
+# What whole exports may hold besides: exponents, and times without seconds or with an offset.
+_ANY_NUMBER = rf"{_DECIMAL}([eE][+-]?\d+)?"
+_ANY_TIME = r"\A(.{10}[ T]\d\d:\d\d)((?::\d\d(?:\.\d+)?)?)(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
+
+# A first digit this far from the point is beyond every exact type, on either side.
+_FARTHEST_DIGIT = 40
+
 
 def null_if_missing(field: str) -> Column:
     """The text of `field`, a column name or SQL expression, unless it stands for a missing value."""
@@ -33,6 +42,43 @@ def parse(text: Column | str, data_type: DataType) -> Column:
     return trimmed.try_cast(data_type.simpleString())
 
 
+def parse_leniently(text: Column | str, data_type: DataType) -> Column:
+    """Like `parse`, but also take exponents, whole numbers such as `40.0`, and times without seconds.
+
+    A `Z` or an offset after a time is dropped, not applied, since exports hold wall-clock times.
+    """
+    if isinstance(data_type, StringType):
+        return parse(text, data_type)
+    trimmed = F.trim(text)
+    if isinstance(data_type, TimestampNTZType):
+        local = F.regexp_replace(trimmed, _ANY_TIME, "$1$2")
+        return parse(F.regexp_replace(local, r"\A.{11}\d\d:\d\d\z", "$0:00"), data_type)
+    number = _if_shaped(trimmed, _ANY_NUMBER, trimmed)
+    if not isinstance(data_type, IntegralType | DecimalType):
+        return F.when(F.abs(number.try_cast("double")) < float("inf"), number.try_cast("double"))
+    plain = F.when(trimmed.rlike("[eE]"), _named(number, _without_exponent)).otherwise(trimmed)
+    if isinstance(data_type, IntegralType):
+        plain = F.regexp_replace(plain, r"(?<=\d)\.0+\z", "")
+    return _named(plain, lambda plain: parse(plain, data_type))
+
+
+def _named(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute a value once, however often `body` mentions it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _without_exponent(number: Column) -> Column:
+    """Move the point of a number instead of multiplying, so that no digit is lost."""
+    sign, whole, fraction, exponent = (
+        F.regexp_extract(number, r"([+-]?)(\d+)\.?(\d*)[eE](.+)", group) for group in range(1, 5)
+    )
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    before_point = F.length(digits) - F.length(fraction) + exponent.try_cast("double")
+    point = F.greatest(F.least(before_point, F.lit(_FARTHEST_DIGIT)), F.lit(1 - _FARTHEST_DIGIT)) + _FARTHEST_DIGIT
+    padded = F.concat(F.lit("0" * _FARTHEST_DIGIT), digits, F.lit("0" * (_FARTHEST_DIGIT + 1)))
+    return F.concat(sign, F.overlay(padded, F.lit("."), point.cast("int") + 1, 0))
+
+
 def _if_shaped(text: Column, shape: str, value: Column) -> Column:
     return F.when(F.regexp_like(text, F.lit(rf"\A{shape}\z")), value)
 

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_start
+from tillhouse.functions.dates import month_start, one_of_dates
 from tillhouse.jobs.summaries import mark_stale
 from tillhouse.jobs.upsert import Upserted, upsert
 from tillhouse.operators.frames import small_frame
 from tillhouse.operators.joins import narrowed, not_matching, require_unique
 from tillhouse.plans import dimensions
-from tillhouse.plans.fact import Parents, left_out_items, lines_of, order_lines, rejects_of, sifted_items
-from tillhouse.plans.order_states import latest_states
+from tillhouse.plans.fact import LINE_KEY, Parents, left_out_items, lines_of, order_lines, rejects_of, sifted_items
+from tillhouse.plans.order_states import UPDATE_RANK, latest_states
 from tillhouse.plans.star import StoredStar
-from tillhouse.plans.tables import CORE_DIMENSIONS, DIM_DATE, DIM_PAYMENT_SUMMARY, FACT
+from tillhouse.plans.tables import CORE_DIMENSIONS, DIM_DATE, DIM_PAYMENT_SUMMARY, DIM_REVIEW, FACT
 from tillhouse.quality.audit import report_broken_rows
 from tillhouse.session import checkpoint, together
 from tillhouse.sources.exports import Exports
@@ -28,6 +29,9 @@ SKIPPED_ITEMS = "skipped_order_items"
 FACT_REJECTS = "fact_rejects"
 FACT_FINDINGS = "fact_findings"
 
+# The progress mark of the last commit that may have put lines into other months than running streams expect.
+LINES_MOVED = "lines_moved"
+
 
 class FactLoad(NamedTuple):
     """Where the exported items went, and how many findings the load reported."""
@@ -37,6 +41,8 @@ class FactLoad(NamedTuple):
     duplicate_rows: int
     inserted: int
     updated: int
+    changed: int
+    kept: int
     findings: int
 
 
@@ -59,7 +65,8 @@ def load_facts(change: Transaction, exports: Exports, load_time: datetime, *, st
     )
     findings = report_broken_rows(change, {FACT: lines.broken_rules}, load_time, FACT_FINDINGS, strict=strict)
     items, distinct_items = tally.get["items"], tally.get["distinct_items"]
-    return FactLoad(items, skipped, items - distinct_items, lines.inserted, lines.updated, findings)
+    counts = lines.inserted, lines.updated, lines.changed, lines.kept
+    return FactLoad(items, skipped, items - distinct_items, *counts, findings)
 
 
 def load_lines(change: Transaction, exports: Exports, load_time: datetime) -> Upserted:
@@ -73,25 +80,59 @@ def load_lines(change: Transaction, exports: Exports, load_time: datetime) -> Up
 def absorb_order_updates(change: Transaction, exports: Exports, load_time: datetime) -> Upserted:
     """Rebuild the lines of every order in `order_updates` from its latest state, and merge them into the fact.
 
-    Lines whose new state is rejected stay as they were. If the warehouse has dimensions, new dates and orders are
-    added to them in the same commit, so that no line waits for the next full load.
+    A line remembers the update that it came from, so an older one that arrives in a later run reverts nothing, while
+    any update replaces an exported line. Lines whose new state is rejected stay as they were. If the warehouse has
+    dimensions, new dates and orders are added to them in the same commit, so that no line waits for a full load.
     """
     exports.verify(["order_updates", "raw_order_items"])
-    orders = checkpoint(latest_states(exports["order_updates"]).select(*RAW_SCHEMAS["raw_orders"].names))
+    orders = checkpoint(latest_states(exports["order_updates"]).select(*exports["order_updates"].columns))
     if _has_dimensions(change):
         _add_late_members(change, orders, load_time)
     items = checkpoint(narrowed(exports["raw_order_items"], orders, "order_id"))
-    return upsert_lines(change, order_lines(items, batch_parents(change, exports, orders, items)), load_time)
+    lines = order_lines(items, batch_parents(change, exports, orders, items))
+    return upsert_lines(change, lines, load_time, rank=UPDATE_RANK)
+
+
+def upsert_lines(
+    change: Transaction,
+    lines: DataFrame,
+    load_time: datetime,
+    rank: str | None = None,
+    within: Callable[[DataFrame], str] | None = None,
+) -> Upserted:
+    """Upsert lines into the fact, which is stored by purchase month, and note the days that summaries must redo.
+
+    Stored lines are read only from the months that hold the batch's orders. Unless the caller knows them, as `within`,
+    they are found from the fact's order ids alone.
+    """
 
+    def located(batch: DataFrame) -> str:
+        return one_of_dates("purchase_month", months_in(narrowed(change.read(FACT.name), batch, "order_id")))
 
-def upsert_lines(change: Transaction, lines: DataFrame, load_time: datetime, rank: str | None = None) -> Upserted:
-    """Upsert lines into the fact, which is stored by purchase month, and note the days that summaries must redo."""
+    if within is None:
+        change.progress[LINES_MOVED] = change.version + 1
     dated = lines.selectExpr("*", f"{month_start('order_purchase_timestamp')} AS purchase_month")
-    result = upsert(change, FACT, dated, load_time, rank=rank, days_of="order_purchase_timestamp")
+    policy = {"rank": rank, "days_of": "order_purchase_timestamp", "within": within or located}
+    result = upsert(change, FACT, dated, load_time, **policy)
     mark_stale(change, result.days)
     return result
 
 
+def months_in(lines: DataFrame) -> set[str]:
+    """The ISO dates in `purchase_month`. The calendar bounds their number."""
+    return set(lines.selectExpr("CAST(collect_set(purchase_month) AS array<string>)").first()[0])
+
+
+def link_first_reviews(change: Transaction, orders: DataFrame, load_time: datetime) -> None:
+    """Give the stored lines of these orders the key of their review, if they were loaded before it came."""
+    key = DIM_REVIEW.surrogate_key
+    if change.has(FACT.name) and key in change.read(FACT.name).columns:
+        unlinked = narrowed(change.read(FACT.name).filter(f"{key} IS NULL"), orders, "order_id")
+        reviews = narrowed(change.read(DIM_REVIEW.name).select("order_id", key), orders, "order_id")
+        links = unlinked.select(*LINE_KEY, "purchase_month").join(reviews, "order_id")
+        upsert(change, FACT, links, load_time, within=lambda batch: one_of_dates("purchase_month", months_in(batch)))
+
+
 def quarantine_items(change: Transaction, exports: Exports) -> DataFrame:
     """Store every exported item that gives no line, repeats included, in `fact_rejects`, and return them."""
     parents = parents_for(change, exports, exports["raw_orders"])
@@ -107,16 +148,9 @@ def parents_for(snapshot: Snapshot, exports: Exports, orders: DataFrame, *, are_
 
 
 def batch_parents(snapshot: Snapshot, exports: Exports, orders: DataFrame, items: DataFrame) -> Parents:
-    """The parents of a batch of items. In a large marketplace they are scanned for its ids, and not shuffled whole."""
-    if not exports.is_large("raw_orders"):
-        return parents_for(snapshot, exports, orders)
-    orders = checkpoint(narrowed(orders, items, "order_id"))
+    """The parents of a batch of items and of its orders. They are scanned for its ids, and not shuffled whole."""
     parents = parents_for(snapshot, exports, orders, are_few=True)
-    return parents._replace(
-        customers=narrowed(parents.customers, orders, "customer_id"),
-        products=narrowed(parents.products, items, "product_id"),
-        sellers=narrowed(parents.sellers, items, "seller_id"),
-    )
+    return parents._replace(customers=narrowed(parents.customers, orders, "customer_id")).for_items(items)
 
 
 def _has_dimensions(snapshot: Snapshot) -> bool:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -12,11 +12,12 @@ from tillhouse.functions.money import money_total
 from tillhouse.jobs.dimensions import load_dimensions
 from tillhouse.jobs.facts import load_facts
 from tillhouse.jobs.feeds import load_feeds
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import small_frame, union_all
 from tillhouse.plans.tables import FACT, TABLES
 from tillhouse.quality.profile import profile_exports
 from tillhouse.quality.validation import Expectations, expectations_from, validate_and_report
 from tillhouse.serving.catalog import publish
+from tillhouse.session import concurrently
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.schemas import RAW_SCHEMAS
 from tillhouse.sources.store import Snapshot, Transaction, Warehouse, scratch_warehouse
@@ -33,8 +34,9 @@ STAGES = {
     "views": (),
 }
 
-# Trial loads carry this fixed time, so that their results are repeatable.
+# Trial loads carry these fixed times, so that their results are repeatable.
 TRIAL_LOAD_TIME = datetime(2023, 4, 1)
+RELOAD_TIME = TRIAL_LOAD_TIME + timedelta(days=1)
 
 
 class ValidationFailedError(ValueError):
@@ -53,7 +55,7 @@ def run_load(
     """Run the chosen stages in their order, and return those that ran.
 
     `load_time` identifies the load. A stage records it in the same commit as its tables, so running the load again
-    after a stop skips exactly what is done. Publishing belongs to the session and is always repeated.
+    after a stop skips exactly what is done. Publishing belongs to the catalog and is always repeated.
 
     Broken rules and failed checks are reported; they stop the load only if it is `strict`. Without `expected`
     figures, the load is validated against the exports' own counts and totals.
@@ -87,6 +89,28 @@ def run_load(
     return pending
 
 
+def reload_tables(warehouse: Warehouse, exports: Exports, load_time: datetime) -> DataFrame:
+    """Upsert a later whole export, first the dimensions together and then the fact, and account for each table.
+
+    Nothing is deleted: `kept` rows are those that the export no longer has. `changed` counts the `updated` rows that
+    got other values. The stored rows and the revenue are read back afterwards.
+    """
+    with warehouse.transaction() as change:
+        counts = load_dimensions(change, exports, load_time).tables
+    with warehouse.transaction() as change:
+        counts[FACT.name] = load_facts(change, exports, load_time)
+    snapshot = warehouse.snapshot()
+
+    def account(name: str) -> tuple:
+        revenue = money_total("total_item_value", "total_revenue") if name == FACT.name else "NULL"
+        done, read_back = counts[name], snapshot.read(name).selectExpr("count(1)", revenue).first()
+        return name, done.inserted, done.updated, done.changed, done.kept, *read_back
+
+    figures = ", ".join(f"{name} bigint" for name in ("inserted", "updated", "changed", "kept", "stored_rows"))
+    rows = concurrently(warehouse.spark, account, counts)
+    return small_frame(warehouse.spark, rows, f"table_name string, {figures}, total_revenue decimal(38,2)")
+
+
 def trial_load(exports: Exports, stages: Sequence[str]) -> Warehouse:
     """Run some stages into a new scratch warehouse, to see what the exports would give."""
     warehouse = scratch_warehouse(exports.spark)

@@ -19,6 +19,8 @@ from tillhouse.sources.store import Transaction
 LANDED_FILE_CHECKS = "landed_file_checks"
 CUSTOMER_FILE_OUTCOMES = "customer_file_outcomes"
 
+FILE_RANK = rank_by(latest("received_at"), largest("file_id"))
+
 
 def screen_landed_files(change: Transaction, files: DataFrame) -> DataFrame:
     """Check every file and return the verdicts.
@@ -36,7 +38,8 @@ def apply_customer_files(change: Transaction, files: DataFrame) -> DataFrame:
 
     The result is that of loading the files one by one, each at the time when it was received. A file that lacks a
     column is 'refused', and one that breaks a rule of the dimension is 'rolled_back'; neither leaves a trace. No
-    outcome depends on another file, so all files are judged together and the table is written once.
+    outcome depends on another file, so all files are judged together and the table is written once. A customer
+    remembers the file that they came from, so an older file that turns up in a later run reverts nothing.
     """
     files = files.filter("dataset = 'customers'")
     records = landed_csv.read_records(files, "customers").drop("unreadable")
@@ -50,13 +53,13 @@ def apply_customer_files(change: Transaction, files: DataFrame) -> DataFrame:
         "created_at": "min(received_at)",
         "first_file_id": f"min_by(file_id, {rank_by('received_at', 'file_id')})",
     }
-    customers = first_per_key(committed, ["customer_id"], rank_by(latest("received_at"), largest("file_id")), history)
+    customers = first_per_key(committed, ["customer_id"], FILE_RANK, history)
     newcomers = customers.join(change.read(DIM_CUSTOMER.name).select("customer_id"), "customer_id", "left_anti")
-    values = customers.withColumnRenamed("received_at", "updated_at").drop("file_id", "first_file_id", "breaks_rule")
+    values = customers.withColumn("updated_at", F.col("received_at")).drop("first_file_id", "breaks_rule")
 
     together(
         change.spark,
-        lambda: upsert(change, DIM_CUSTOMER, linked_to_places(change, values, "customer"), None),
+        lambda: upsert(change, DIM_CUSTOMER, linked_to_places(change, values, "customer"), None, rank=FILE_RANK),
         lambda: change.write(CUSTOMER_FILE_OUTCOMES, _outcomes(files, kept, newcomers)),
     )
     return change.read(CUSTOMER_FILE_OUTCOMES)

@@ -4,15 +4,13 @@ returns what it then holds or what the job reported.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import wall_clock
 from tillhouse.functions.money import money_total
 from tillhouse.jobs import dimensions, facts, feeds, full_load, landed_files, summaries
-from tillhouse.jobs.full_load import TRIAL_LOAD_TIME, trial_load
+from tillhouse.jobs.full_load import RELOAD_TIME, TRIAL_LOAD_TIME, trial_load
 from tillhouse.jobs.upsert import upsert
 from tillhouse.operators.frames import small_frame
 from tillhouse.operators.merge import column_changes
@@ -21,10 +19,9 @@ from tillhouse.plans.order_states import latest_states
 from tillhouse.plans.star import StoredStar
 from tillhouse.plans.tables import DATE_ROLES, DIM_CUSTOMER, DIM_GEOLOCATION, DIM_PAYMENT_SUMMARY, FACT
 from tillhouse.session import concurrently
-from tillhouse.sources.exports import Exports
+from tillhouse.sources.exports import Exports, unpack_export
 from tillhouse.sources.store import Warehouse, scratch_warehouse
 
-RELOAD_TIME = TRIAL_LOAD_TIME + timedelta(days=1)
 _TWO_RUNS = {1: TRIAL_LOAD_TIME, 2: RELOAD_TIME}
 
 
@@ -36,6 +33,13 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_load.inventory(warehouse.snapshot())
 
 
+def reload_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the exports, reload from the later export in `export_files`, and count what became of each table's rows."""
+    exports = Exports(spark, data_dir)
+    later = unpack_export(exports["export_files"])
+    return full_load.reload_tables(trial_load(exports, ["dimensions", "fact"]), later, RELOAD_TIME)
+
+
 def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the seven dimensions twice, and count per run and table what was inserted, updated and stored."""
     exports, warehouse = Exports(spark, data_dir), scratch_warehouse(spark)

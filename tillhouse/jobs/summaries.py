@@ -66,7 +66,8 @@ def refresh_summary(change: Transaction, summary: Summary) -> None:
 def latest_month_by_day(snapshot: Snapshot) -> DataFrame:
     """Daily figures of the latest purchase month, read from that month's files and three of their columns."""
     lines = snapshot.read(FACT.name)
-    in_month = lines.filter(one_of_dates("purchase_month", snapshot.partitions(FACT.name)[-1:]))
+    months = (lines.filter(one_of_dates("purchase_month", [month])) for month in snapshot.partitions(FACT.name)[::-1])
+    in_month = next((month for month in months if not month.isEmpty()), lines.limit(0))
     measures = ("total_revenue", *VOLUME, "average_order_value")
     days = DAILY_REVENUE._replace(measures=measures).of(in_month)
     return days.select("purchase_date", calendar_parts("purchase_date")["is_weekend"].alias("is_weekend"), *measures)

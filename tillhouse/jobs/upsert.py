@@ -3,33 +3,33 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import distinct_days, wall_clock
 from tillhouse.operators.constraints import Rule, Table
-from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import fits_broadcast
-from tillhouse.operators.merge import ACTION, merge, with_surrogate_keys
-from tillhouse.plans.tables import AUDIT_COLUMNS
-from tillhouse.session import checkpoint
+from tillhouse.operators.joins import narrowed
+from tillhouse.operators.merge import ACTION, CHANGED, merge, with_surrogate_keys
+from tillhouse.plans.tables import AUDIT_COLUMNS, attribute_columns
+from tillhouse.session import stored
 from tillhouse.sources.store import Transaction
 
 log = logging.getLogger(__name__)
 
 
 class Upserted(NamedTuple):
-    """Batch keys that were new, and those that were stored already, whether or not their values changed.
+    """Batch keys that were new or stored already, those of the latter with other values now, and the other stored keys.
 
     `broken_rules` are those of the table's rules that some batch row breaks.
     """
 
     inserted: int
     updated: int
+    changed: int
+    kept: int
     broken_rules: tuple[Rule, ...]
     days: frozenset[str]
 
@@ -44,62 +44,44 @@ def upsert(
     rank: str | None = None,
     combine: Mapping[str, str] | None = None,
     days_of: str | None = None,
+    within: Callable[[DataFrame], str] | None = None,
 ) -> Upserted:
-    """Merge a batch with one row per natural key into a table, rewriting only the files that hold its keys.
+    """Merge a batch with one row per natural key into a table. Only the batch's rows are written, as a new layer.
 
     New rows get a surrogate key and `created_at`, which then never change, and all batch rows get `updated_at`. Both
     times are `load_time`, or the batch's own columns if that is `None`. For `keep`, `rank` and `combine` see `merge`.
     With `days_of`, the result names the ISO dates on which that timestamp lies, or lay before, for the batch's keys.
+    `within` gives, for the batch, a SQL condition that the stored rows of its keys meet; only those are scanned.
     """
     if load_time is not None:
         batch = batch.withColumns(dict.fromkeys(AUDIT_COLUMNS, wall_clock(load_time)))
-    remembered = [days_of] if days_of else []
-    policy = {"keep": ("created_at", *keep), "rank": rank, "combine": combine, "remember": remembered}
-    rows, unaffected = _rewritten_rows(change, table, batch, policy)
+    key, earlier, rows_before = table.natural_key, None, 0
+    if change.has(table.name):
+        batch, rows_before = stored(batch, "batch"), change.tables[table.name].rows
+        earlier = narrowed(change.read(table.name).filter(within(batch) if within else "true"), batch, *key)
+    policy = {"keep": ("created_at", *keep), "rank": rank, "combine": combine, "remember": [days_of] if days_of else []}
+    rows = merge(earlier, batch, key, compare=attribute_columns(table, batch.columns), **policy)
+    if table.partition_by:
+        # This brings each partition's rows together in few files, and splits the partitions that are too large.
+        rows = rows.hint("rebalance", *table.partition_by)
 
-    figures = {action: f"count_if({ACTION} = '{action}')" for action in ("inserted", "updated")}
-    in_batch = f"{ACTION} != 'kept'"
-    columns = rows.columns
+    figures, columns = {"changed": f"count_if({CHANGED})"}, rows.columns
     checked = {f"broke_{number}": rule for number, rule in enumerate(table.rules) if rule.column in columns}
-    figures |= {name: f"bool_or({in_batch} AND NOT ({rule.holds}))" for name, rule in checked.items()}
+    figures |= {name: f"bool_or(NOT ({rule.holds}))" for name, rule in checked.items()}
     if days_of:
-        figures["days"] = distinct_days(days_of, f"_previous_{days_of}", where=in_batch)
+        figures["days"] = distinct_days(days_of, f"_previous_{days_of}")
     last_key = f"last_key/{table.name}"
     if table.surrogate_key:
         used = change.progress.get(last_key, 0)
         rows = with_surrogate_keys(rows, table.surrogate_key, after=used)
         figures["last_key"] = f"greatest(max({table.surrogate_key}), {used}L)"
 
-    seen = change.write(table.name, rows, beside=unaffected, partition_by=table.partition_by, observe=figures)
+    layout = {"partition_by": table.partition_by, "key": key, "replaces": f"{ACTION} = 'updated'"}
+    seen = change.append(table.name, rows, observe=figures, **layout)
     if table.surrogate_key:
         change.progress[last_key] = seen["last_key"]
-    log.info("%s: %d inserted, %d updated", table.name, seen["inserted"], seen["updated"])
+    inserted, updated = seen["rows"] - seen["replaced"], seen["replaced"]
+    log.info("%s: %d inserted, %d updated", table.name, inserted, updated)
     broken = tuple(rule for name, rule in checked.items() if seen[name])
-    return Upserted(seen["inserted"], seen["updated"], broken, frozenset(seen.get("days", "").split()))
-
-
-def _rewritten_rows(change: Transaction, table: Table, batch: DataFrame, policy: dict) -> tuple[DataFrame, list[str]]:
-    """The rows to write, and the stored paths that stay beside them."""
-    key = list(table.natural_key)
-
-    def merged(stored: DataFrame | None) -> DataFrame:
-        rows = merge(stored, batch, key, **policy)
-        # This brings each partition's rows together in few files, and splits the partitions that are too large.
-        return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
-
-    if not change.has(table.name):
-        return merged(None), []
-    if change.is_small(table.name):
-        return merged(change.read(table.name)), []
-    keys = checkpoint(batch.select(*key))
-    if not fits_broadcast(keys):
-        affected, unaffected = change.split(table.name, keys)
-        return merged(affected), unaffected
-
-    # The keys go to the files, and the other rows of an affected file are copied without a shuffle.
-    keys = F.broadcast(keys)
-    affected, unaffected = change.split(table.name, keys)
-    if affected is None:
-        return merged(None), unaffected
-    bystanders = affected.join(keys, key, "left_anti").selectExpr("*", f"'kept' AS {ACTION}")
-    return union_all([merged(affected.join(keys, key, "left_semi")), bystanders]), unaffected
+    days = frozenset(seen.get("days", "").split())
+    return Upserted(inserted, updated, seen["changed"], rows_before - updated, broken, days)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import quoted
-from tillhouse.session import split_skewed_joins
 
 BROADCAST_BYTES = 64 << 20
 
@@ -32,9 +31,9 @@ def splittable_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
     No side is hinted: Spark broadcasts one if it measures small, and otherwise shuffles both and splits oversized
     partitions. It can only split a join that reads both sides straight from a shuffle, which a table that was just
     grouped by the key wouldn't get. So the table's key is restated as an expression that the optimizer doesn't see
-    through, at the price of one more shuffle of the smaller side.
+    through, at the price of one more shuffle of the smaller side. A table that is read from files needs none of this:
+    join it plainly, and filters on the key reach both scans.
     """
-    split_skewed_joins(rows.sparkSession)
     restated = [
         f"greatest({name}, {name}) AS {name}" if column in keys else name
         for column, name in zip(table.columns, map(quoted, table.columns))
@@ -58,13 +57,13 @@ def fits_broadcast(keys: DataFrame) -> bool:
     return keys.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= BROADCAST_BYTES
 
 
-def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def narrowed(table: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
     """Prepare a large table for a join with a batch, by dropping the rows that can't match as they are scanned.
 
     If the batch's keys measure too large to be broadcast, the table is left whole and the join does the work.
     """
-    keys = batch.select(key)
-    return table.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else table
+    keys = batch.select(*key)
+    return table.join(F.broadcast(keys), list(key), "left_semi") if fits_broadcast(keys) else table
 
 
 def matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import literal, quoted
 
 ACTION = "_action"
+CHANGED = "_changed"
 
 # New keys are dealt out in this many interleaved series, one for each task of a write.
 KEY_SERIES = 1 << 21
@@ -24,51 +25,54 @@ def merge(
     rank: str | None = None,
     combine: Mapping[str, str] | None = None,
     remember: Sequence[str] = (),
+    compare: Sequence[str] = (),
 ) -> DataFrame:
-    """Upsert `batch` into `stored`. Both have one row per non-null key; `None` stands for an empty table.
+    """The rows that an upsert of `batch` writes, one per key. `stored` has each key once, or is `None` if empty.
 
-    A batch row replaces the stored one whole, nulls included, and nothing is deleted. A column that only one side
-    has keeps that side's values. `_action` tells whether a key was 'inserted', 'updated' or 'kept'.
+    A batch row replaces the stored one whole, nulls included. A column that the batch lacks keeps its stored values.
+    `_action` tells whether a key is 'inserted' or 'updated'.
 
     For keys on both sides:
       * the `keep` columns stay as stored;
       * with a `rank`, a SQL value, the stored row stays if its rank is smaller, so arrival order doesn't matter;
       * `combine` maps columns to SQL over the rows `old` and `new`, for running totals;
-      * the stored values of the `remember` columns are added as `_previous_<column>`.
+      * the stored values of the `remember` columns are added as `_previous_<column>`;
+      * `_changed` tells whether any of the `compare` columns gets another value.
     """
     if stored is None:
         previous = [f"IF(false, {column}, NULL) AS _previous_{column}" for column in remember]
-        return batch.selectExpr("*", f"'inserted' AS {ACTION}", *previous)
+        return batch.selectExpr("*", f"'inserted' AS {ACTION}", f"false AS {CHANGED}", *previous)
 
+    stored_columns, batch_types = stored.columns, dict(batch.dtypes)
+    added = {column: F.lit(None).cast(kind) for column, kind in batch_types.items() if column not in stored_columns}
     marks = ["true AS is_present", f"{rank or 0} AS merge_rank"]
-    old, new = stored.selectExpr("*", *marks).alias("old"), batch.selectExpr("*", *marks).alias("new")
-    stored_columns, batch_columns = stored.columns, batch.columns
+    old, new = stored.withColumns(added).selectExpr("*", *marks), batch.selectExpr("*", *marks)
 
     def merged(column: str) -> str:
         name = quoted(column)
         if column in keys:
             return name
-        if column not in batch_columns:
+        if column not in batch_types:
             return f"old.{name}"
-        if column not in stored_columns:
-            return f"new.{name}"
         if column in keep:
             matched = f"old.{name}"
         else:
             matched = (combine or {}).get(column, f"IF(old.merge_rank < new.merge_rank, old.{name}, new.{name})")
-        return f"{_by_presence(f'new.{name}', f'old.{name}', matched)} AS {name}"
+        return f"IF(old.is_present, {matched}, new.{name})"
 
-    return old.join(new, list(keys), "full").selectExpr(
-        *map(merged, dict.fromkeys([*stored_columns, *batch_columns])),
-        _by_presence("'inserted'", "'kept'", "'updated'") + f" AS {ACTION}",
-        *(f"old.{column} AS _previous_{column}" for column in remember),
+    same = " AND ".join(["true", *(f"{merged(column)} <=> old.{quoted(column)}" for column in compare)])
+    return (
+        new.alias("new")
+        .join(old.alias("old"), list(keys), "left")
+        .selectExpr(
+            *(f"{merged(column)} AS {quoted(column)}" for column in [*stored_columns, *added]),
+            f"IF(old.is_present, 'updated', 'inserted') AS {ACTION}",
+            f"old.is_present IS NOT NULL AND NOT ({same}) AS {CHANGED}",
+            *(f"old.{column} AS _previous_{column}" for column in remember),
+        )
     )
 
 
-def _by_presence(only_new: str, only_old: str, both: str) -> str:
-    return f"IF(old.is_present, IF(new.is_present, {both}, {only_old}), {only_new})"
-
-
 def column_changes(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What an upsert would do to stored rows: per affected column, the values `filled`, `cleared` and `corrected`."""
     columns = [column for column in stored.columns if column in batch.columns and column not in keys]

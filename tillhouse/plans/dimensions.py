@@ -34,7 +34,7 @@ def calendar(dates: DataFrame) -> DataFrame:
 def date_dimension(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every date on which something happened or was due. Days between them aren't filled in."""
     seen = [
-        observed_dates(orders, *ORDER_TIMESTAMPS),
+        observed_dates(orders.filter("order_id IS NOT NULL"), *ORDER_TIMESTAMPS),
         observed_dates(items, "shipping_limit_date"),
         observed_dates(reviews, "review_creation_date", "review_answer_timestamp"),
     ]
@@ -82,10 +82,16 @@ def clean_address(parties: DataFrame, role: str) -> DataFrame:
 
 
 def party_dimension(parties: DataFrame, role: str) -> DataFrame:
-    """One cleaned row per customer or seller, taken whole from its first row in the export."""
-    address = [f"{role}_zip_code_prefix", f"{role}_city", f"{role}_state"]
+    """One cleaned row per customer or seller, taken whole from its first row in the export.
+
+    Each spelling of a city is cleaned once and joined back, since no filter can be pushed past `fold`.
+    """
+    city, state = f"{role}_city", f"{role}_state"
+    address = [f"{role}_zip_code_prefix", city, state]
     first = first_per_key(parties.filter(f"{role}_id IS NOT NULL"), [f"{role}_id"], LINE_NO, apart=address)
-    return clean_address(first.drop(LINE_NO), role)
+    spellings = parties.select(city).distinct().withColumn("cleaned", fold(city))
+    cleaned = lookup(first, spellings, city).withColumns({city: F.col("cleaned"), state: clean_code(state)})
+    return cleaned.select(*first.drop(LINE_NO).columns)
 
 
 def with_place(parties: DataFrame, role: str, places: DataFrame, **taken: str) -> DataFrame:

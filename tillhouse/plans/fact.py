@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_days
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, narrowed
 from tillhouse.operators.ranking import first_per_key
+from tillhouse.session import stored
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.schemas import LINE_NO, ORDER_TIMESTAMPS, RAW_SCHEMAS
 
@@ -53,7 +54,7 @@ class Parents(NamedTuple):
     """What an order item must match, each with one row per id. Their other columns are passed on to the lines."""
 
     orders: DataFrame
-    customers: DataFrame
+    customers: DataFrame | None
     products: DataFrame
     sellers: DataFrame
 
@@ -63,6 +64,18 @@ class Parents(NamedTuple):
         ids = (exports[f"raw_{kind}s"].select(f"{kind}_id").distinct() for kind in ("customer", "product", "seller"))
         return cls(exports["raw_orders"], *ids)
 
+    def with_customers_in_orders(self) -> Parents:
+        """Do the part of screening that doesn't depend on the items, so that many batches can share it."""
+        if self.customers is None:
+            return self
+        orders = lookup(_found("order", _timed(self.orders)), _found("customer", self.customers), "customer_id")
+        return self._replace(orders=orders, customers=None)
+
+    def for_items(self, items: DataFrame) -> Parents:
+        """Keep the products and sellers of a batch as they are scanned, so that they aren't shuffled whole."""
+        products, sellers = narrowed(self.products, items, "product_id"), narrowed(self.sellers, items, "seller_id")
+        return self._replace(products=products, sellers=sellers)
+
 
 def order_lines(items: DataFrame, parents: Parents, columns: Sequence[str] = ()) -> DataFrame:
     """The accepted items with their money and delivery measures; of several with one key, the first in the export.
@@ -97,14 +110,14 @@ def rejects_of(sifted: DataFrame) -> DataFrame:
 
 def left_out_items(items: DataFrame, parents: Parents) -> DataFrame:
     """Every item that gives no line, with its `reason`. An acceptable item that came too late is a 'duplicate'."""
-    # Items with one key share their order, so the order's own flaws can't change which of them is first.
+    screened = stored(_screened(items, parents).select(*items.columns, "reason"), "screened")
     contested = (
-        _sellable(items, parents)
+        screened.filter("reason IS NULL")
         .groupBy(*LINE_KEY)
         .agg(F.expr(f"min({LINE_NO}) AS first_line_no"), F.expr("count(1) AS copies"))
         .filter("copies > 1")
     )
-    judged = lookup(_screened(items, parents), contested, LINE_KEY).selectExpr(
+    judged = lookup(screened, contested, LINE_KEY).selectExpr(
         *items.columns, f"coalesce(reason, IF({LINE_NO} > first_line_no, 'duplicate', NULL)) AS reason"
     )
     return judged.filter("reason IS NOT NULL")
@@ -112,20 +125,19 @@ def left_out_items(items: DataFrame, parents: Parents) -> DataFrame:
 
 def _screened(items: DataFrame, parents: Parents) -> DataFrame:
     """Every item with its parents' columns and the `reason` why it can't be a line, or null if it can."""
-
-    def found(kind: str, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"true AS {kind}_found")
-
-    orders = lookup(found("order", _timed(parents.orders)), found("customer", parents.customers), "customer_id")
-    joined = lookup(items, found("product", parents.products), "product_id")
-    joined = lookup(joined, found("seller", parents.sellers), "seller_id")
-    joined = lookup(joined, orders, "order_id")
+    joined = lookup(items, _found("product", parents.products), "product_id")
+    joined = lookup(joined, _found("seller", parents.sellers), "seller_id")
+    joined = lookup(joined, parents.with_customers_in_orders().orders, "order_id")
     present = joined.columns
     cases = [f"WHEN {column} IS NULL THEN '{reason}'" for reason, column in _REQUIRED.items() if column in present]
     markers = "order_found, customer_found, product_found, seller_found"
     return joined.selectExpr(f"* EXCEPT ({markers})", f"CASE {' '.join(cases)} END AS reason")
 
 
+def _found(kind: str, rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", f"true AS {kind}_found")
+
+
 def _timed(orders: DataFrame) -> DataFrame:
     """Add the delivery measures. They depend on the order alone, so they are taken before items multiply it."""
     purchased, _, _, delivered, estimated = ORDER_TIMESTAMPS

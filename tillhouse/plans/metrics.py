@@ -7,13 +7,13 @@ up, and divide last. Money is summed exactly, a zero divisor gives null, and not
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import calendar_parts
+from tillhouse.functions.dates import calendar_formulas
 from tillhouse.plans.star import ATTRIBUTES, Star
 from tillhouse.plans.tables import DATE_ROLES
 
@@ -50,6 +50,12 @@ class Measure(NamedTuple):
     def formula(self) -> str:
         return " / ".join(TOTALS[total] for total in self.totals)
 
+    def value(self, total_of: Callable[[str], str] = str) -> str:
+        """The measure in SQL, given how each total is had; by default it is the column of its name."""
+        if self.per:
+            return f"try_divide(double({total_of(self.total)}), double({total_of(self.per)}))"
+        return f"CAST({total_of(self.total)} AS decimal(38,2))" if self.total in _MONEY else total_of(self.total)
+
 
 def _mean(column: str, description: str, grain: str = "order item") -> Measure:
     return Measure(description, f"{column}_sum", f"{column}_count", grain)
@@ -156,10 +162,15 @@ def summarize_by_date_role(star: Star, measures: Sequence[str], periods: Sequenc
 
 def date_attributes(date_role: str) -> dict[str, Column]:
     """A line's calendar attributes. They are computed from its timestamp, which is cheaper than any join."""
+    return {name: F.expr(formula) for name, formula in date_formulas(date_role).items()}
+
+
+def date_formulas(date_role: str) -> dict[str, str]:
+    """The `date_attributes` as SQL expressions."""
     if date_role not in DATE_ROLES:
         raise ValueError(f"Unknown date role {date_role!r}. Valid roles: {', '.join(DATE_ROLES)}")
     day = f"date({DATE_ROLES[date_role].timestamp})"
-    return {"full_date": F.expr(day), "month_start_date": F.expr(f"trunc({day}, 'month')"), **calendar_parts(day)}
+    return {"full_date": day, "month_start_date": f"trunc({day}, 'month')", **calendar_formulas(day)}
 
 
 def aggregate(lines: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -184,13 +195,7 @@ def summed_totals(measures: Iterable[str]) -> list[Column]:
 
 def from_totals(totals: DataFrame, measures: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
     """Finish the measures, after the `keep` columns."""
-
-    def value(measure: Measure) -> str:
-        if measure.per:
-            return f"try_divide(double({measure.total}), double({measure.per}))"
-        return f"CAST({measure.total} AS decimal(38,2))" if measure.total in _MONEY else measure.total
-
-    return totals.selectExpr(*keep, *(f"{value(MEASURES[name])} AS {name}" for name in measures))
+    return totals.selectExpr(*keep, *(f"{MEASURES[name].value()} AS {name}" for name in measures))
 
 
 def _totals_of(measures: Iterable[str]) -> list[str]:

@@ -8,12 +8,13 @@ drop an unused join; asking for attributes by name keeps such joins out of the p
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup, narrowed, require_unique
+from tillhouse.operators.joins import narrowed, require_unique
 from tillhouse.plans import dimensions
 from tillhouse.plans.fact import LINE_COLUMNS, LINE_KEY, Parents, order_lines
 from tillhouse.plans.notes import note_dimension
@@ -103,6 +104,14 @@ class Star(ABC):
         Without names, they have all of their own columns.
         """
 
+    @abstractmethod
+    def place_key(self, role: str) -> tuple[str, ...]:
+        """The columns of a line that determine the place of its customer or seller."""
+
+    @abstractmethod
+    def with_place(self, rows: DataFrame, role: str, columns: Mapping[str, str]) -> DataFrame:
+        """Add columns of the place to rows that have its `place_key`, as {new name: column of the place}."""
+
 
 class StoredStar(Star):
     """A loaded warehouse as of one commit."""
@@ -122,7 +131,14 @@ class StoredStar(Star):
     def follow(self, lines: DataFrame, key: str, attributes: Mapping[str, str]) -> DataFrame:
         """Add columns of the dimension row that the fact's `key` leads to, as {new name: dimension column}."""
         dimension = TABLES[FACT.foreign_keys[key]]
-        return lookup(lines, _renamed(self.table(dimension.name), {key: dimension.surrogate_key, **attributes}), key)
+        rows = _renamed(self.table(dimension.name), {key: dimension.surrogate_key, **attributes})
+        return lines.join(rows, key, "left")
+
+    def place_key(self, role: str) -> tuple[str, ...]:
+        return (BRANCHES[f"{role}_place"].key,)
+
+    def with_place(self, rows: DataFrame, role: str, columns: Mapping[str, str]) -> DataFrame:
+        return self.follow(rows, *self.place_key(role), columns)
 
     def parents(self, orders: DataFrame, *, are_few: bool = False) -> Parents:
         """What items must match to be loaded here, with the twelve keys, each taken from a stored dimension row.
@@ -134,7 +150,7 @@ class StoredStar(Star):
         for role in DATE_ROLES.values():
             dated = keyed.selectExpr("*", f"date({role.timestamp}) AS full_date")
             keys = self.table("dim_date").selectExpr("full_date", f"date_sk AS {role.key}")
-            keyed = lookup(dated, keys, "full_date").drop("full_date")
+            keyed = dated.join(keys, "full_date", "left").drop("full_date")
         for name in ("dim_payment_summary", "dim_review"):
             keys = self.table(name).select("order_id", TABLES[name].surrogate_key)
             keyed = keyed.join(narrowed(keys, orders, "order_id") if are_few else keys, "order_id", "left")
@@ -146,10 +162,11 @@ class StoredStar(Star):
 
     def lines(self, *columns: str) -> DataFrame:
         lines = self.table(FACT.name)
-        for branch, attributes in _by_branch(columns).items():
+        for branch, attributes in by_branch(_known(set(columns) - set(FACT.foreign_keys))).items():
             if branch in _PER_ORDER:
-                # These come last and join by order, so that they and the count of orders share one shuffle.
-                lines = lookup(lines, self.table(f"dim_{branch}").select("order_id", *attributes), "order_id")
+                rows = self.table(f"dim_{branch}").select("order_id", *attributes).alias(branch)
+                joined = lines.alias("line").join(rows, F.expr(link_condition(branch)), "left")
+                lines = joined.select("line.*", *attributes)
             else:
                 lines = self.follow(lines, BRANCHES[branch].key, attributes)
         return lines.selectExpr(*dict.fromkeys([*LINE_KEY, *(columns or LINE_COLUMNS)]))
@@ -186,11 +203,17 @@ class RawStar(Star):
     def parties(self, role: str, place: Mapping[str, str] | None = None) -> DataFrame:
         """The cleaned customers or sellers. The map points are read only if columns of their `place` are named."""
         parties = dimensions.party_dimension(self.exports[f"raw_{role}s"], role)
-        return dimensions.with_place(parties, role, self.table("dim_geolocation"), **place) if place else parties
+        return self.with_place(parties, role, place) if place else parties
+
+    def place_key(self, role: str) -> tuple[str, ...]:
+        return f"{role}_state", f"{role}_city", f"{role}_zip_code_prefix"
+
+    def with_place(self, rows: DataFrame, role: str, columns: Mapping[str, str]) -> DataFrame:
+        return dimensions.with_place(rows, role, self.table("dim_geolocation"), **columns)
 
     def lines(self, *columns: str) -> DataFrame:
         # Attributes ride on the joins that the fact needs anyway, so they cost no further shuffle of the items.
-        wanted = _by_branch(columns)
+        wanted = by_branch(_known(columns))
         parents = Parents.from_exports(self.exports)._asdict()
         for role in ("customer", "seller"):
             own, place = wanted.get(role, {}), wanted.get(f"{role}_place", {})
@@ -206,10 +229,27 @@ class RawStar(Star):
         return order_lines(self.exports["raw_order_items"], Parents(**parents), columns).drop(LINE_NO)
 
 
-def _by_branch(attributes: Iterable[str]) -> dict[str, dict[str, str]]:
+def link_condition(branch: str) -> str:
+    """How the stored `line` joins the dimension row that is named like the branch, in SQL.
+
+    Dimensions with a row per order come last and join by order, so that they and the count of orders share one
+    shuffle. That is the row which the line's key leads to, if it has the key.
+    """
+    key = BRANCHES[branch].key
+    if branch in _PER_ORDER:
+        return f"line.order_id = {branch}.order_id AND line.{key} IS NOT NULL"
+    return f"line.{key} = {branch}.{TABLES[FACT.foreign_keys[key]].surrogate_key}"
+
+
+def _known(attributes: Iterable[str]) -> set[str]:
     names = set(attributes)
     if unknown := sorted(names - ATTRIBUTES):
         raise ValueError(f"Unknown attribute {unknown[0]!r}. Valid attributes: {', '.join(sorted(ATTRIBUTES))}")
+    return names
+
+
+def by_branch(names: Collection[str]) -> dict[str, dict[str, str]]:
+    """The branches that have any of these attributes, each with those that it has."""
     chosen = {
         branch_name: {name: column for name, column in branch.attributes.items() if name in names}
         for branch_name, branch in BRANCHES.items()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from tillhouse.operators.constraints import Rule, Table, in_range, max_length, non_negative, not_null
@@ -12,6 +13,11 @@ from tillhouse.plans.notes import NOTE_KEY, TRACKS
 AUDIT_COLUMNS = ("created_at", "updated_at")
 STATE_LENGTH = 2
 
+# Stored beside the model's columns, to place a row in its partition or to tell which of two versions is the later.
+BOOKKEEPING_COLUMNS = frozenset(
+    "line_no purchase_month exported_at update_id received_at file_id feed_id item_no version_count".split()
+)
+
 
 class DateRole(NamedTuple):
     """A timestamp of the order, and the fact's key to its date."""
@@ -101,7 +107,7 @@ FACT = _table(
     "fact_order_items",
     LINE_KEY,
     "order_item_sk",
-    *not_null(*REQUIRED_KEYS, *_AMOUNTS),
+    *not_null("customer_id", "product_id", "seller_id", *REQUIRED_KEYS, *_AMOUNTS),
     *not_null("order_status", "order_purchase_timestamp", "order_estimated_delivery_date", "shipping_limit_date"),
     *non_negative(*_AMOUNTS),
     foreign_keys={
@@ -127,3 +133,14 @@ DIM_NOTES = _table(
 CORE_DIMENSIONS = (DIM_DATE, DIM_GEOLOCATION, DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, DIM_PAYMENT_SUMMARY, DIM_REVIEW)
 CORE_TABLES = (*CORE_DIMENSIONS, FACT)
 TABLES = {table.name: table for table in (*CORE_TABLES, DIM_NOTES)}
+
+
+def attribute_columns(table: Table, columns: Iterable[str]) -> list[str]:
+    """Those of a table's columns that describe its subject: neither keys, audit times nor bookkeeping."""
+    others = {*table.natural_key, table.surrogate_key, *table.foreign_keys, *AUDIT_COLUMNS, *BOOKKEEPING_COLUMNS}
+    return [column for column in columns if column not in others]
+
+
+def required_columns(table: Table) -> set[str]:
+    """The columns that are declared not null. The key of the estimate's date isn't, although loads insist on it."""
+    return {rule.column for rule in table.rules if rule.name == "not_null"} - {DATE_ROLES["estimate"].key}

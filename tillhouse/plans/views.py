@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import splittable_join
 from tillhouse.plans import notes
-from tillhouse.plans.dimensions import with_place
-from tillhouse.plans.metrics import from_totals, inputs_of, line_totals, summarize, summed_totals
+from tillhouse.plans.metrics import MEASURES, from_totals, inputs_of, line_totals, summarize, summed_totals
 from tillhouse.plans.star import Star
 from tillhouse.plans.tables import DIM_NOTES
 
@@ -19,6 +19,8 @@ VOLUME = ("total_orders", "total_order_items")
 MONTH = ("year", "month", "month_name", "month_start_date")
 CATEGORY = ("product_category_name_english", "product_category_name")
 SELLER = ("seller_id", "seller_city", "seller_state")
+TOWN = ("customer_state", "customer_city")
+LOCATION = (*TOWN, "customer_zip_code_prefix", "latitude", "longitude")
 WAY_OF_PAYING = (
     "primary_payment_type",
     "payment_type_count",
@@ -30,7 +32,7 @@ WAY_OF_PAYING = (
 )
 
 _SALES = (*VOLUME, *REVENUE, "average_order_value")
-_PERFORMANCE = (*_SALES, "average_review_score", "average_delivery_days", "late_delivery_rate", "freight_ratio")
+PERFORMANCE = (*_SALES, "average_review_score", "average_delivery_days", "late_delivery_rate", "freight_ratio")
 _OVERVIEW = (
     *REVENUE,
     *VOLUME,
@@ -41,46 +43,75 @@ _OVERVIEW = (
     "freight_ratio",
 )
 _BESIDE_NOTES = (*REVENUE, "total_orders", "average_order_value", "average_review_score", "late_delivery_rate")
-_NOTE_CONTENT = (*notes.TEXT_FIELDS, "source_titles", "source_urls", "intelligence_date", "search_query")
+NOTE_CONTENT = (*notes.TEXT_FIELDS, "source_titles", "source_urls", "intelligence_date", "search_query")
+CATEGORY_BESIDE_NOTES = (CATEGORY[0], *_BESIDE_NOTES, "freight_ratio")
+STATE_BESIDE_NOTES = ("customer_state", *_BESIDE_NOTES, "average_delivery_days")
+DELIVERY_NOTE = ("entity_type", "entity_value", "internal_metric_context", *NOTE_CONTENT)
+
+_LATENESS = ("late_delivery_count", "late_delivery_rate")
+_DURATIONS = ("average_delivery_days", "average_estimated_delivery_days", "average_delay_days")
+_SERVICE = ("average_delivery_days", "average_delay_days", "late_delivery_rate", "average_review_response_days")
+_PER_LOCATION = ("average_review_score", "average_delivery_days", "late_delivery_rate")
+
+# The SQL aggregates that roll locations up to a state.
+STATE_FIGURES = [
+    f"{f'avg({name})' if name in _PER_LOCATION else MEASURES[name].value('sum({})'.format)} AS {name}"
+    for name in PERFORMANCE
+]
+
+
+class Grouping(NamedTuple):
+    """Measures over the lines, by some of their attributes."""
+
+    measures: tuple[str, ...]
+    by: tuple[str, ...] = ()
+
+
+# The views that are nothing more than that.
+GROUPINGS = {
+    "vw_sales_overview": Grouping(_OVERVIEW),
+    "vw_monthly_revenue": Grouping(_OVERVIEW, MONTH),
+    "vw_product_category_performance": Grouping(PERFORMANCE, CATEGORY),
+    "vw_delivery_performance": Grouping((*VOLUME, *_LATENESS, *_DURATIONS, "total_revenue"), (*MONTH, "order_status")),
+    "vw_customer_satisfaction": Grouping((*_SALES, *_SERVICE), ("review_score",)),
+    "vw_payment_analysis": Grouping((*_SALES, "average_review_score", "late_delivery_rate"), WAY_OF_PAYING),
+}
 
 
 def sales_overview(star: Star) -> DataFrame:
     """One row with the overall sales, delivery and satisfaction figures."""
-    return summarize(star, _OVERVIEW)
+    return summarize(star, *GROUPINGS["vw_sales_overview"])
 
 
 def monthly_revenue(star: Star) -> DataFrame:
     """The overall figures per purchase month. Months without sales aren't filled in."""
-    return summarize(star, _OVERVIEW, MONTH)
+    return summarize(star, *GROUPINGS["vw_monthly_revenue"])
 
 
 def product_category_performance(star: Star) -> DataFrame:
     """Figures per category. Each untranslated category is an 'unknown' row of its own."""
-    return summarize(star, _PERFORMANCE, CATEGORY)
+    return summarize(star, *GROUPINGS["vw_product_category_performance"])
 
 
 def seller_performance(star: Star) -> DataFrame:
     """Figures per seller. An order counts for each of its sellers."""
-    figures = summarize(star, _PERFORMANCE, ["seller_id"])
-    return figures.join(star.parties("seller"), "seller_id").select(*SELLER, *_PERFORMANCE)
+    figures = summarize(star, PERFORMANCE, ["seller_id"])
+    return figures.join(star.parties("seller"), "seller_id").select(*SELLER, *PERFORMANCE)
 
 
 def delivery_performance(star: Star) -> DataFrame:
     """Lateness, delivery time and delay per purchase month and order status."""
-    lateness = ("late_delivery_count", "late_delivery_rate")
-    durations = ("average_delivery_days", "average_estimated_delivery_days", "average_delay_days")
-    return summarize(star, (*VOLUME, *lateness, *durations, "total_revenue"), (*MONTH, "order_status"))
+    return summarize(star, *GROUPINGS["vw_delivery_performance"])
 
 
 def customer_satisfaction(star: Star) -> DataFrame:
     """Figures per review score. Unreviewed orders and null scores form one group."""
-    service = ("average_delivery_days", "average_delay_days", "late_delivery_rate", "average_review_response_days")
-    return summarize(star, (*_SALES, *service), ["review_score"])
+    return summarize(star, *GROUPINGS["vw_customer_satisfaction"])
 
 
 def payment_analysis(star: Star) -> DataFrame:
     """Figures per way of paying. Revenue is what the lines are worth, not what was paid."""
-    return summarize(star, (*_SALES, "average_review_score", "late_delivery_rate"), WAY_OF_PAYING)
+    return summarize(star, *GROUPINGS["vw_payment_analysis"])
 
 
 def geographic_revenue(star: Star) -> DataFrame:
@@ -88,28 +119,22 @@ def geographic_revenue(star: Star) -> DataFrame:
 
     Lines are totalled per address first, so a place is looked up once per address and not once per line.
     """
-    town, zip_code = ("customer_state", "customer_city"), "customer_zip_code_prefix"
-    lines = star.lines(*town, zip_code, *inputs_of(_PERFORMANCE))
-    addresses = lines.groupBy(*town, zip_code).agg(*line_totals(_PERFORMANCE))
+    address = dict.fromkeys([*TOWN, *star.place_key("customer")])
+    addresses = star.lines(*address, *inputs_of(PERFORMANCE)).groupBy(*address).agg(*line_totals(PERFORMANCE))
     place = {"place_zip": "zip_code_prefix", "latitude": "latitude", "longitude": "longitude"}
-    placed = with_place(addresses, "customer", star.table("dim_geolocation"), **place)
-    locations = placed.groupBy(*town, *place).agg(*summed_totals(_PERFORMANCE))
-    return from_totals(locations, _PERFORMANCE, (*town, f"place_zip AS {zip_code}", "latitude", "longitude"))
+    locations = star.with_place(addresses, "customer", place).groupBy(*TOWN, *place).agg(*summed_totals(PERFORMANCE))
+    return from_totals(locations, PERFORMANCE, (*TOWN, *place)).toDF(*LOCATION, *PERFORMANCE)
 
 
 def state_rollup(locations: DataFrame) -> DataFrame:
     """Roll locations up to states. Score, lateness and delivery time weigh each location equally, not each line."""
-    additive = (*_SALES, "freight_ratio")
-    averaged = ("average_review_score", "average_delivery_days", "late_delivery_rate")
-    means = [F.expr(f"avg({name}) AS {name}") for name in averaged]
-    states = locations.groupBy("customer_state").agg(*summed_totals(additive), *means)
-    return from_totals(states, additive, ("customer_state", *averaged)).select("customer_state", *_PERFORMANCE)
+    return locations.groupBy("customer_state").agg(*map(F.expr, STATE_FIGURES))
 
 
 def annotated(star: Star, figures: DataFrame, entity: str, track: str, entity_type: str) -> DataFrame:
     """One row per pair of a row of `figures` and a note on its `entity` column."""
     relevant = notes.notes_about(star.table(DIM_NOTES.name), track, entity_type)
-    return splittable_join(relevant.selectExpr(f"entity_value AS {entity}", *_NOTE_CONTENT), figures, [entity])
+    return splittable_join(relevant.selectExpr(f"entity_value AS {entity}", *NOTE_CONTENT), figures, [entity])
 
 
 def annotated_categories(star: Star) -> DataFrame:
@@ -120,20 +145,20 @@ def annotated_categories(star: Star) -> DataFrame:
 
 def product_category_intelligence(star: Star) -> DataFrame:
     """Each category's performance beside its market notes. A category with several notes repeats its figures."""
-    return annotated_categories(star).select(CATEGORY[0], *_BESIDE_NOTES, "freight_ratio", *_NOTE_CONTENT)
+    return annotated_categories(star).select(*CATEGORY_BESIDE_NOTES, *NOTE_CONTENT)
 
 
 def geographic_intelligence(star: Star) -> DataFrame:
     """Each state's performance beside its logistics notes."""
     states = state_rollup(geographic_revenue(star))
     noted = annotated(star, states, "customer_state", notes.LOGISTICS_TRACK, notes.STATE_ENTITY)
-    return noted.select("customer_state", *_BESIDE_NOTES, "average_delivery_days", *_NOTE_CONTENT)
+    return noted.select(*STATE_BESIDE_NOTES, *NOTE_CONTENT)
 
 
 def delivery_intelligence(star: Star) -> DataFrame:
     """The notes on delivery and customer experience, whether or not their entities have sales."""
     on_track = star.table(DIM_NOTES.name).filter(f"intelligence_track = '{notes.DELIVERY_TRACK}'")
-    return on_track.select("entity_type", "entity_value", "internal_metric_context", *_NOTE_CONTENT)
+    return on_track.select(*DELIVERY_NOTE)
 
 
 SALES_VIEWS: dict[str, Callable[[Star], DataFrame]] = {

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 
 from tillhouse.operators.ranking import ordering
 from tillhouse.quality import raw_checks, raw_figures
-from tillhouse.quality.reports import text_table, write_report
+from tillhouse.quality.reports import report_name, text_table
 from tillhouse.session import concurrently
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.schemas import RAW_SCHEMAS
@@ -16,6 +16,7 @@ from tillhouse.sources.store import Transaction
 
 SECTIONS: dict[str, Callable[[Exports], DataFrame]] = {
     "profile_columns": raw_checks.table_profiles,
+    "profile_unreadable_values": raw_checks.unreadable_values,
     "profile_sample_rows": raw_checks.sample_rows,
     "profile_duplicate_keys": raw_checks.duplicate_keys,
     "profile_orphan_keys": raw_checks.orphan_keys,
@@ -27,8 +28,7 @@ SECTIONS: dict[str, Callable[[Exports], DataFrame]] = {
     "profile_revenue_by_category": raw_figures.revenue_by_category,
 }
 
-# The stored tables are complete. The text shows this many rows of each.
-ROWS_IN_TEXT = 200
+_AS_IT_IS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def profile_exports(change: Transaction, exports: Exports) -> str:
@@ -38,17 +38,20 @@ def profile_exports(change: Transaction, exports: Exports) -> str:
 
 
 def write_sections(change: Transaction, exports: Exports, sections: Sequence[str]) -> str:
-    """Store each section of the profile as a table of its name, and all of them as one text report."""
+    """Store each section of the profile as a table of its name, and write it whole as tab-separated text.
 
-    def stored(section: str) -> list[str]:
+    A section may be as long as the data is varied, so Spark writes them. The report's own file lists them.
+    """
+    warehouse, name = change.warehouse, report_name("profile")
+
+    def written(section: str) -> tuple:
         size = change.write(section, SECTIONS[section](exports))["rows"]
-        table = change.read(section)
-        shown = table.orderBy(*_reading_order(table.columns))
-        return [f"## {section} ({size} rows)", *text_table(table.columns, shown.take(ROWS_IN_TEXT)), ""]
+        table, folder = change.read(section), warehouse.folder.path(f"{name}/{section}")
+        table.orderBy(*_reading_order(table.columns)).write.options(**_AS_IT_IS).csv(folder, sep="\t", header=True)
+        return section, size, folder
 
-    parts = concurrently(change.spark, stored, sections)
-    title = [f"# Profile of {exports.folder.location}", ""]
-    return write_report(change.warehouse, "profile", [*title, *(line for part in parts for line in part)])
+    contents = text_table(["section", "rows", "folder"], concurrently(change.spark, written, sections))
+    return warehouse.folder.create_text(f"{name}.txt", "\n".join([f"# Profile of {exports.folder.location}", *contents, ""]))
 
 
 def _reading_order(columns: list[str]) -> list[Column]:

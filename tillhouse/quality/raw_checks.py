@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from tillhouse.functions.text import clean_code, fold
 from tillhouse.operators import profiling
-from tillhouse.operators.frames import json_object, union_all
+from tillhouse.operators.frames import json_object, small_frame, union_all
 from tillhouse.operators.joins import require_unique
 from tillhouse.sources.exports import Exports
-from tillhouse.sources.schemas import LINE_NO, ORDER_TIMESTAMPS, RAW_SCHEMAS
+from tillhouse.sources.landed_csv import DATASETS
+from tillhouse.sources.schemas import DOUBLE, LINE_NO, ORDER_TIMESTAMPS, RAW_SCHEMAS, TIME
 
 # Check name: the table and the columns that should identify its rows.
 BUSINESS_KEYS = {
@@ -138,3 +141,45 @@ def _with_name_parts(rows: DataFrame, *parts: str) -> DataFrame:
     """Replace the dotted `check_name` by its parts."""
     split = (f"split_part(check_name, '.', {place}) AS {part}" for place, part in enumerate(parts, 1))
     return rows.selectExpr(*split, "* EXCEPT (check_name)")
+
+
+def unreadable_values(exports: Exports) -> DataFrame:
+    """The columns in which CSV fields held something that isn't of their type and became null, and how often."""
+    cells = union_all(
+        exports.with_unreadable(table).selectExpr(f"'{table}' AS table_name", "explode(unreadable) AS column_name")
+        for table in RAW_SCHEMAS
+    )
+    return cells.groupBy("table_name", "column_name").agg(F.expr("count(1) AS row_count"))
+
+
+def value_report(exports: Exports) -> DataFrame:
+    """Per dataset and column: its records, its missing, unreadable and distinct values, and their sum or latest time.
+
+    Equal cells are counted before the shuffle, so all columns together take one pass over each table.
+    """
+
+    def cell(field: StructField) -> str:
+        number = field.name if isinstance(field.dataType, NumericType) else "NULL"
+        time = field.name if field.dataType == TIME else "NULL"
+        # Adding zero makes a negative zero the same value as zero.
+        value = f"string({field.name}{' + 0' if field.dataType == DOUBLE else ''})"
+        is_unreadable = f"array_contains(unreadable, '{field.name}') IS TRUE"
+        return f"'{field.name}', {value}, double({number}), CAST({time} AS timestamp_ntz), {is_unreadable}"
+
+    def cells(dataset: str, fields: list[StructField]) -> DataFrame:
+        stacked = f"stack({len(fields)}, {', '.join(map(cell, fields))}) AS (column_name, value, number, time, is_bad)"
+        return exports.with_unreadable(f"raw_{dataset}").selectExpr(f"'{dataset}' AS dataset", stacked)
+
+    values = union_all(starmap(cells, DATASETS.items()))
+    columns = [(dataset, field.name, 0) for dataset, fields in DATASETS.items() for field in fields]
+    even_if_empty = small_frame(exports.spark, columns, "dataset string, column_name string, count bigint")
+    figures = {
+        "record_count": "sum(count)",
+        "missing_count": "sum(IF(value IS NULL AND NOT is_bad, count, 0))",
+        "unreadable_count": "sum(IF(is_bad, count, 0))",
+        "distinct_count": "count(value)",
+        "number_sum": "sum(number * count)",
+        "latest": "max(time)",
+    }
+    counted = union_all([values.groupBy(*values.columns).count(), even_if_empty]).groupBy("dataset", "column_name")
+    return counted.agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))

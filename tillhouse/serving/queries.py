@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs.full_load import trial_load
-from tillhouse.plans.star import RawStar
+from tillhouse.jobs.dimensions import upsert_dimensions
+from tillhouse.jobs.full_load import RELOAD_TIME, reload_tables, trial_load
+from tillhouse.operators.frames import union_all
+from tillhouse.plans.star import RawStar, StoredStar
+from tillhouse.plans.tables import DIM_PRODUCT, DIM_REVIEW
 from tillhouse.serving import adhoc, catalog, suite
-from tillhouse.sources.exports import Exports
+from tillhouse.session import separate_session
+from tillhouse.sources.exports import Exports, unpack_export
+from tillhouse.sources.store import Warehouse
+
+_UP_TO_VIEWS = ["dimensions", "fact", "notes", "views"]
 
 WORST_DELAYS = """
 SELECT order_id, order_item_id, seller_id, seller_state, delay_days, total_item_value, review_score
@@ -26,8 +35,37 @@ def adhoc_select(spark: SparkSession, data_dir: str, statement: str = WORST_DELA
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a warehouse, publish its eleven views, and give each view's rows and revenue."""
-    trial_load(Exports(spark, data_dir), ["dimensions", "fact", "notes", "views"])
-    return catalog.reconcile_views(spark)
+    warehouse = trial_load(Exports(spark, data_dir), _UP_TO_VIEWS)
+    return catalog.reconcile_views(spark, catalog.database_of(warehouse)).drop("total_orders")
+
+
+def describe_warehouse(spark: SparkSession, data_dir: str, relation: str | None = None) -> DataFrame:
+    """Load and publish a warehouse, and describe every column of its tables and views, or of one of them."""
+    star = StoredStar(trial_load(Exports(spark, data_dir), _UP_TO_VIEWS).snapshot())
+    return catalog.describe_columns(spark, star, [relation] if relation else catalog.RELATIONS)
+
+
+def serve_views_across_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a reload under a running dashboard, and give what it reads before, after a broken-off try, and after.
+
+    Publisher, loader and reader each have their own session, and the reader only ever reads.
+    """
+    exports = Exports(spark, data_dir)
+    warehouse = trial_load(exports, _UP_TO_VIEWS)
+    reader, loader = separate_session(spark), Warehouse(separate_session(spark), warehouse.folder.location)
+    later = unpack_export(Exports(loader.spark, data_dir)["export_files"])
+
+    def read(moment: str) -> DataFrame:
+        figures = catalog.reconcile_views(reader, catalog.database_of(warehouse))
+        return figures.selectExpr(f"'{moment}' AS moment", "*")
+
+    moments = [read("before")]
+    with suppress(InterruptedError), loader.transaction() as change:
+        upsert_dimensions(change, later, RELOAD_TIME, [DIM_PRODUCT, DIM_REVIEW])
+        raise InterruptedError
+    moments.append(read("failed"))
+    reload_tables(loader, later, RELOAD_TIME)
+    return union_all([*moments, read("after")])
 
 
 def run_golden_queries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,47 +1,95 @@
-"""Large headered CSV exports on a file system, read by Spark's CSV source and typed by column name."""
+"""Headered CSV files of any size on a file system, with the same records and fields as landed files.
 
-from __future__ import annotations
+Spark's CSV source either cuts records at quoted line breaks or gives a whole file to one task, and it wants one header
+for all files. So files are read as lines, in splits. Whether a line ends inside quotes depends only on the line and on
+whether it starts inside. Each split is worked out for both cases, and one summary row per split settles which holds.
+"""
 
-from itertools import accumulate
+from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from tillhouse.functions.parsing import null_if_missing, parse
-from tillhouse.operators.frames import small_frame
-from tillhouse.operators.joins import lookup
-from tillhouse.sources.schemas import LINE_NO, RAW_SCHEMAS, business_fields
+from tillhouse.session import stored
+from tillhouse.sources import landed_csv
+from tillhouse.sources.schemas import LINE_NO
 
-# A line number is the number of the block where a split starts, followed by the bits of the row's place in its task.
-_BLOCK_BYTES = 1 << 18
+# A line number is the number of the line's split, followed by the bits of its place in its task.
 _PLACE_BITS = 33
 
 
-def read_fields(spark: SparkSession, path: str, *, multi_line: bool) -> DataFrame:
-    """A file, or a folder of files with one header, as text columns. A file with another header fails the scan.
+class CsvFiles:
+    """A file, or a folder of files, of one dataset. Each file has its own header, and may be compressed."""
 
-    In a file whose lines end with CRLF, Spark reads a CRLF within quotes as LF.
-    """
-    return spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
-
-
-def typed_table(fields: DataFrame, path: str, table: str) -> DataFrame:
-    """The fields read from `path` in the table's declared schema. Unreadable values become null."""
-    rows = _numbered(fields, path) if LINE_NO in RAW_SCHEMAS[table].names else fields
-    typed = {field.name: parse(null_if_missing(field.name), field.dataType) for field in business_fields(table)}
-    return rows.withColumns(typed).select(*RAW_SCHEMAS[table].names)
-
-
-def _numbered(rows: DataFrame, path: str) -> DataFrame:
-    """Number rows by file name and then by position, with gaps, and without a sort or a counting pass."""
-    spark = rows.sparkSession
-    listing = sorted(spark.read.format("binaryFile").load(path).select("_metadata.file_path", "length").collect())
-    first_blocks = accumulate((file.length // _BLOCK_BYTES + 1 for file in listing), initial=0)
-    files = small_frame(spark, zip((file.file_path for file in listing), first_blocks), "_file string, _first bigint")
-    placed = rows.drop(LINE_NO).selectExpr(
-        "*",
-        "_metadata.file_path AS _file",
-        f"_metadata.file_block_start DIV {_BLOCK_BYTES} AS _block",
-        f"monotonically_increasing_id() & {(1 << _PLACE_BITS) - 1} AS _place",
+    def __init__(self, spark: SparkSession, path: str, dataset: str):
+        self._dataset = dataset
+        self._records = _records(_lines(spark, path))
+        firsts = self._records.groupBy("file").agg(F.min(F.struct(LINE_NO, "record")).alias("first"))
+        firsts = firsts.select("file", F.col(f"first.{LINE_NO}").alias("header_no"), "first.record")
+        self._headers = stored(landed_csv.with_header(firsts, F.lit(dataset), F.col("record")), "headers")
+
+    def absent_columns(self) -> list[str]:
+        return landed_csv.absent_columns(self._headers).get(self._dataset, [])
+
+    def records(self) -> DataFrame:
+        """The data records with the `places` of their fields, numbered by file name and then position, with gaps."""
+        headers = self._headers.select("file", "header_no", "places")
+        return self._records.join(headers, "file").filter(f"{LINE_NO} > header_no")
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each numbered line, and whether it ends inside quotes if it starts outside (`if_out`) or inside (`if_in`)."""
+    text, has_quote = F.col("value"), F.contains("value", F.lit('"'))
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.expr(f"monotonically_increasing_id() & {(1 << _PLACE_BITS) - 1} AS place"),
+        text.alias("text"),
+        (has_quote & text.rlike(landed_csv.ENDS_IN_QUOTES)).alias("if_out"),
+        (~has_quote | F.concat(F.lit('"'), text).rlike(landed_csv.ENDS_IN_QUOTES)).alias("if_in"),
+    )
+    lines = stored(lines, "lines")
+    splits = lines.select("file", "start").distinct()
+    splits = stored(splits.withColumn("split", F.row_number().over(Window.orderBy("file", "start"))), "splits")
+    return lines.join(splits, ["file", "start"]).withColumn(LINE_NO, F.expr(f"split * {1 << _PLACE_BITS} + place"))
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """The non-empty records. Where no line opens a quote, every line is a record and nothing is shuffled."""
+    records = lines if lines.filter("if_out").isEmpty() else stored(_joined_lines(lines), "records")
+    records = records.select("file", LINE_NO, F.regexp_replace("text", r"\r\z", "").alias("record"))
+    return records.filter("record != ''")
+
+
+def _joined_lines(lines: DataFrame) -> DataFrame:
+    """Put together the lines that follow the same last end of a record."""
+    in_split, in_file = Window.partitionBy("split").orderBy(LINE_NO), Window.partitionBy("file").orderBy("split")
+    before = Window.unboundedPreceding, -1
+    ends = {case: F.max(F.when(~F.col(f"from_{case}"), F.col(LINE_NO))) for case in ("out", "in")}
+    earlier_ends = {f"end_{case}": end.over(in_split.rowsBetween(*before)) for case, end in ends.items()}
+    lines = stored(_chained(lines, in_split).withColumns(earlier_ends), "lines")
+
+    splits = lines.groupBy("file", "split").agg(
+        *(F.max_by(f"from_{case}", LINE_NO).alias(f"if_{case}") for case in ends),
+        *(end.alias(f"end_{case}") for case, end in ends.items()),
+    )
+    true_end = F.expr("IF(starts_inside, end_in, end_out)")
+    splits = _chained(splits, in_file).withColumn("starts_inside", F.lag("from_out", 1, False).over(in_file))
+    splits = splits.select("split", "starts_inside", F.max(true_end).over(in_file.rowsBetween(*before)).alias("carried"))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct(LINE_NO, "text")))["text"], "\n")
+    return (
+        lines.join(stored(splits, "splits"), "split")
+        .groupBy("file", F.coalesce(true_end, "carried").alias("follows"))
+        .agg(F.min(LINE_NO).alias(LINE_NO), text.alias("text"))
     )
-    line_no = f"(_first + _block) * {1 << _PLACE_BITS} + _place AS {LINE_NO}"
-    return lookup(placed, files, "_file").selectExpr("*", line_no)
+
+
+def _chained(rows: DataFrame, window: WindowSpec) -> DataFrame:
+    """Add whether each row ends inside quotes if its window starts outside (`from_out`) or inside (`from_in`).
+
+    A row keeps the state, swaps it, or sets it whatever it was. So the state is the last one set, plus the swaps since.
+    """
+    rows = rows.withColumn("swaps", F.expr("count_if(if_out AND NOT if_in)").over(window))
+    rows = rows.withColumn("settled", F.expr("last(IF(if_out = if_in, int(if_out) + swaps, NULL), true)").over(window))
+    states = {f"from_{case}": F.expr(f"(coalesce(settled, {n}) + swaps) % 2 = 1") for n, case in enumerate(("out", "in"))}
+    return rows.withColumns(states).drop("swaps", "settled")

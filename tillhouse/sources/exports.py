@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
-from threading import Lock
+from collections.abc import Iterable, Mapping
+from threading import RLock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tillhouse.files import Folder
-from tillhouse.session import concurrently, scratch_folder
-from tillhouse.sources import csv_scan
+from tillhouse.functions.parsing import parse_leniently
+from tillhouse.session import concurrently, scratch_folder, split_skewed_joins, stored
+from tillhouse.sources import landed_csv
+from tillhouse.sources.csv_scan import CsvFiles
 from tillhouse.sources.feeds import read_feed_files
-from tillhouse.sources.schemas import INPUT_SCHEMAS, RAW_SCHEMAS, business_fields
-
-LARGE_INPUT_BYTES = 128 << 20
+from tillhouse.sources.schemas import INPUT_SCHEMAS, LINE_NO, RAW_SCHEMAS
 
 _TEXT_FORMATS = {**dict.fromkeys(RAW_SCHEMAS, "csv"), "intelligence_feeds": "json"}
 
@@ -26,26 +27,22 @@ class Exports:
     """Typed frames for the inputs in one folder: `exports["raw_orders"]`.
 
     An input is the file or folder `<name>.parquet`. Failing that, a raw table may be `<name>.csv`, and the feeds may
-    be `intelligence_feeds.json`. `file_names` gives other names to inputs that have them. `multi_line` names the CSV
-    exports whose quoted fields may span lines; Spark can't split such a file, so deliver them in many files.
+    be `intelligence_feeds.json`. `file_names` gives other names to inputs that have them. Values in CSV files are read
+    by `parse_leniently`.
 
     A column that a Parquet table lacks reads as null. Loads call `verify` first.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        file_names: Mapping[str, str] | None = None,
-        multi_line: Collection[str] = ("raw_order_reviews",),
-    ):
+    def __init__(self, spark: SparkSession, location: str, file_names: Mapping[str, str] | None = None):
+        split_skewed_joins(spark)
         self.spark = spark
         self.folder = Folder(spark, location)
         self._file_names = dict(file_names or {})
-        self._multi_line = multi_line
         self._frames: dict[str, DataFrame] = {}
+        self._csv_files: dict[str, CsvFiles] = {}
+        self._staged: dict[str, str] = {}
         self._verified: set[str] = set()
-        self._locks = {name: Lock() for name in INPUT_SCHEMAS}
+        self._locks = {name: RLock() for name in INPUT_SCHEMAS}
 
     def __getitem__(self, name: str) -> DataFrame:
         with self._locks[name]:
@@ -53,6 +50,10 @@ class Exports:
                 self._frames[name] = self._read(name)
             return self._frames[name]
 
+    def with_unreadable(self, name: str) -> DataFrame:
+        """A raw table with the names of each row's `unreadable` columns, which is null unless it came from CSV."""
+        return self.spark.read.schema(f"{INPUT_SCHEMAS[name].toDDL()}, unreadable array<string>").parquet(self._table(name))
+
     def path(self, name: str) -> str:
         """The file or folder that holds an input."""
         return self.folder.path(self._file_name(name))
@@ -62,16 +63,10 @@ class Exports:
         extensions = self._file_name(name).lower().split(".")[1:]
         return _TEXT_FORMATS[name] if _TEXT_FORMATS.get(name) in extensions else "parquet"
 
-    def is_large(self, name: str) -> bool:
-        """Whether it is worth a few small extra jobs not to shuffle an input."""
-        return self.folder.size(self._file_name(name)) > LARGE_INPUT_BYTES
-
     def verify(self, names: Iterable[str]) -> None:
-        """Fail before any work is done, naming every missing input and column. Extra columns are allowed."""
+        """Fail before any table is built, naming every missing input and column. Extra columns are allowed."""
         unchecked = [name for name in names if name not in self._verified]
-        problems = [problem for problem in concurrently(self.spark, self._problem, unchecked) if problem]
-        if problems:
-            raise InputError("; ".join(problems))
+        _refuse(concurrently(self.spark, self._problem, unchecked))
         self._verified.update(unchecked)
 
     def _file_name(self, name: str) -> str:
@@ -89,22 +84,64 @@ class Exports:
             return str(absence)
         if kind == "json":
             return None
-        required = business_fields(name) if kind == "csv" else INPUT_SCHEMAS[name].fields
-        present = (self._csv_fields(name) if kind == "csv" else self.spark.read.parquet(path)).columns
-        missing = [field.name for field in required if field.name not in present]
-        return f"{name} lacks the columns {', '.join(missing)}" if missing else None
+        if kind == "csv":
+            return _lack(name, self._csv(name).absent_columns())
+        present = self.spark.read.parquet(path).columns
+        return _lack(name, [column for column in INPUT_SCHEMAS[name].names if column not in present])
 
-    def _csv_fields(self, name: str) -> DataFrame:
-        return csv_scan.read_fields(self.spark, self.path(name), multi_line=name in self._multi_line)
+    def _csv(self, name: str) -> CsvFiles:
+        with self._locks[name]:
+            if name not in self._csv_files:
+                self._csv_files[name] = CsvFiles(self.spark, self.path(name), name.removeprefix("raw_"))
+            return self._csv_files[name]
+
+    def _table(self, name: str) -> str:
+        """The input as Parquet. A load reads each export several times, so CSV is parsed once and staged."""
+        if self.format(name) != "csv":
+            return self.path(name)
+        with self._locks[name]:
+            if name not in self._staged:
+                _refuse([self._problem(name)])
+                self._staged[name] = _stage(self._csv(name).records(), name, scratch_folder(self.spark, "staging"))
+            return self._staged[name]
 
     def _read(self, name: str) -> DataFrame:
-        path, kind = self.path(name), self.format(name)
-        if kind == "json":
-            return read_feed_files(self.spark, path)
-        if kind == "csv":
-            # A load reads each export several times, so the text is parsed once and staged in columns.
-            self.verify([name])
-            typed = csv_scan.typed_table(self._csv_fields(name), path, name)
-            path = f"{scratch_folder(self.spark, 'staging')}/{name}"
-            typed.write.parquet(path)
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+        if self.format(name) == "json":
+            return read_feed_files(self.spark, self.path(name))
+        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self._table(name))
+
+
+def unpack_export(files: DataFrame, folder: str | None = None) -> Exports:
+    """Store a whole export that came as a table of CSV files (`file_id`, `dataset`, `content`) as nine typed tables.
+
+    Every record is kept, in the order of the files' ids. A missing dataset or column fails before any table is
+    written, and other datasets are ignored. Without a `folder`, the tables last until the application ends.
+    """
+    spark = files.sparkSession
+    numbers = files.select("file_id").withColumn("file_no", F.row_number().over(Window.orderBy("file_id")))
+    opened = stored(landed_csv.opened(files.join(stored(numbers, "files"), "file_id")).drop("content"), "files")
+    absent = landed_csv.absent_columns(opened)
+    _refuse(_lack(name, absent[name]) if name in absent else f"{name} is missing" for name in landed_csv.DATASETS)
+    folder = folder or scratch_folder(spark, "export")
+
+    def unpack(dataset: str) -> None:
+        records = landed_csv.data_records(opened.filter(F.col("dataset") == dataset), "file_no")
+        _stage(records.withColumn(LINE_NO, F.expr(f"file_no * {1 << 32} + record_no")), f"raw_{dataset}", folder)
+
+    concurrently(spark, unpack, landed_csv.DATASETS)
+    return Exports(spark, folder)
+
+
+def _stage(records: DataFrame, name: str, folder: str) -> str:
+    typed, path = landed_csv.typed(records, name.removeprefix("raw_"), parse_leniently), f"{folder}/{name}.parquet"
+    typed.select(*RAW_SCHEMAS[name].names, "unreadable").write.parquet(path)
+    return path
+
+
+def _lack(name: str, columns: list[str]) -> str | None:
+    return f"{name} lacks the columns {', '.join(columns)}" if columns else None
+
+
+def _refuse(problems: Iterable[str | None]) -> None:
+    if message := "; ".join(filter(None, problems)):
+        raise InputError(message)

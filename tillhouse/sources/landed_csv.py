@@ -6,8 +6,11 @@ are separated by commas, and records by LF or CRLF. A field in double quotes may
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tillhouse.functions.parsing import null_if_missing, parse
 from tillhouse.operators.frames import literal
@@ -18,12 +21,13 @@ DATASETS = {table.removeprefix("raw_"): business_fields(table) for table in RAW_
 # All repetition is possessive, so matching takes linear time and constant stack on a file of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+ENDS_IN_QUOTES = rf'\A(?:{_FIELD},)*+"(?:[^"]++|"")*+\z'
 _BYTE_ORDER_MARK = "\ufeff"
 
 
 def check_files(files: DataFrame) -> DataFrame:
     """Add each file's `status` ('ok', 'unknown_dataset' or 'missing_columns'), `missing_columns` and `record_count`."""
-    return _opened(files).selectExpr(
+    return opened(files).selectExpr(
         *files.columns,
         "CASE WHEN required IS NULL THEN 'unknown_dataset' WHEN size(absent) > 0 THEN 'missing_columns' ELSE 'ok' END"
         " AS status",
@@ -33,30 +37,32 @@ def check_files(files: DataFrame) -> DataFrame:
 
 
 def read_records(files: DataFrame, dataset: str) -> DataFrame:
-    """The typed records of a dataset's acceptable files, with `file_id`, `received_at` and `record_no` from 1.
+    """The typed records of a dataset's acceptable files, with `file_id`, `received_at` and `record_no` from 1."""
+    records = data_records(opened(files.filter(f"dataset = {literal(dataset)}")), "received_at")
+    names = [field.name for field in DATASETS[dataset]]
+    return typed(records, dataset, parse).select("file_id", "received_at", "record_no", *names, "unreadable")
 
-    `unreadable` names the columns of a record that held something, but nothing of their type.
-    """
-    fields = DATASETS[dataset]
-    opened = _opened(files.filter(f"dataset = {literal(dataset)}")).selectExpr(
-        "file_id",
-        "received_at",
-        "transform(required, name -> int(array_position(header, name)) - 1) AS places",
-        "IF(size(absent) = 0, records, NULL) AS records",
-    )
+
+def data_records(files: DataFrame, *carried: str) -> DataFrame:
+    """Each data `record` of the acceptable ones of some `opened` files, with its `record_no` and the file's `places`."""
+    kept = ["file_id", *carried, "places"]
     # For an inner explode Spark would add a filter on the records, and parse each file once more to apply it.
-    records = opened.selectExpr("file_id", "received_at", "places", "posexplode_outer(records) AS (record_no, record)")
+    records = files.selectExpr(*kept, "posexplode_outer(IF(size(absent) = 0, records, NULL)) AS (record_no, record)")
     # Finding the records of a file takes one task. Splitting and typing them, the larger part, is shared by all.
     spread = records.filter("record_no > 0").repartition("file_id", "record_no")
-    split = spread.withColumn("values", _split_record(F.col("record")))
-    texts = split.withColumns(
+    return spread.withColumn("record_no", F.col("record_no").cast("long"))
+
+
+def typed(records: DataFrame, dataset: str, read: Callable[[str, DataType], Column]) -> DataFrame:
+    """Add a dataset's columns. `unreadable` names those that held something, but nothing of their type."""
+    fields = DATASETS[dataset]
+    texts = records.withColumn("values", _split_record(F.col("record"))).withColumns(
         {f"{field.name}_text": null_if_missing(f"get(values, places[{n}])") for n, field in enumerate(fields)}
     )
-    typed = texts.withColumns({field.name: parse(f"{field.name}_text", field.dataType) for field in fields})
+    values = texts.withColumns({field.name: read(f"{field.name}_text", field.dataType) for field in fields})
     names = [field.name for field in fields]
     failures = ", ".join(f"IF({name}_text IS NOT NULL AND {name} IS NULL, '{name}', NULL)" for name in names)
-    unreadable = f"array_compact(array({failures})) AS unreadable"
-    return typed.selectExpr("file_id", "received_at", "bigint(record_no) AS record_no", *names, unreadable)
+    return values.selectExpr("*", f"array_compact(array({failures})) AS unreadable")
 
 
 def read_orders(files: DataFrame) -> DataFrame:
@@ -76,21 +82,33 @@ def read_reviews(files: DataFrame) -> DataFrame:
     return read_records(files, "order_reviews").drop("received_at", "unreadable")
 
 
-def _opened(files: DataFrame) -> DataFrame:
-    """Add the file's `records`, its `header`, and the columns that are `required` and those that are `absent`."""
+def opened(files: DataFrame) -> DataFrame:
+    """Add each file's `records`, and what `with_header` tells from the first of them."""
     text = F.expr(f"IF(startswith(content, '{_BYTE_ORDER_MARK}'), substring(content, 2), coalesce(content, ''))")
+    split = files.withColumn("records", F.regexp_extract_all(text, F.lit(_RECORD), 0))
+    return with_header(split, F.col("dataset"), F.regexp_extract(text, _RECORD, 0))
+
+
+def with_header(files: DataFrame, dataset: Column, first_record: Column) -> DataFrame:
+    """Add the columns that are `required`, their `places` in the `header`, and those of them that are `absent`."""
     required = " ".join(
-        f"WHEN '{dataset}' THEN array{tuple(field.name for field in fields)}" for dataset, fields in DATASETS.items()
+        f"WHEN '{name}' THEN array{tuple(field.name for field in fields)}" for name, fields in DATASETS.items()
     )
     return (
-        files.withColumn("required", F.expr(f"CASE dataset {required} END"))
-        .withColumn("records", F.regexp_extract_all(text, F.lit(_RECORD), 0))
-        .withColumn("first_record", F.regexp_extract(text, _RECORD, 0))
+        files.withColumns({"dataset": dataset, "first_record": first_record})
+        .withColumn("required", F.expr(f"CASE dataset {required} END"))
         .withColumn("header", _split_record(F.col("first_record")))
         .withColumn("absent", F.array_except("required", "header"))
+        .withColumn("places", F.expr("transform(required, name -> int(array_position(header, name)) - 1)"))
     )
 
 
+def absent_columns(files: DataFrame) -> dict[str, list[str]]:
+    """For each known dataset that has files: the required columns that any of them lacks."""
+    lacks = files.filter("required IS NOT NULL").selectExpr("dataset", "explode_outer(absent)").distinct().collect()
+    return {name: [field.name for field in DATASETS[name] if (name, field.name) in lacks] for name, _ in lacks}
+
+
 def _split_record(record: Column) -> Column:
     """The unquoted values of one record. Most records have no quotes and only need to be cut at the commas."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.jobs.landed_files import screen_landed_files
 from tillhouse.plans.fact import LINE_KEY
 from tillhouse.plans.star import RawStar
+from tillhouse.quality.raw_checks import value_report
 from tillhouse.session import scratch_folder
 from tillhouse.sources import landed_csv
-from tillhouse.sources.exports import Exports
+from tillhouse.sources.exports import Exports, unpack_export
 from tillhouse.sources.json_lines import read_json_lines, write_json_lines
 from tillhouse.sources.store import scratch_warehouse
 
@@ -35,6 +36,11 @@ def ingest_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_csv.read_reviews(Exports(spark, data_dir)["csv_files"])
 
 
+def ingest_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the whole CSV export in `export_files` as nine typed tables, and report on the values of each column."""
+    return value_report(unpack_export(Exports(spark, data_dir)["export_files"]))
+
+
 def export_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the order lines as JSON Lines, and return what the files hold."""
     times = ["order_purchase_timestamp", "order_delivered_customer_date"]

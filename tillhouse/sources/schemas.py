@@ -101,11 +101,12 @@ RAW_SCHEMAS = {
     "raw_category_translation": _schema(line_no=BIGINT, product_category_name=TEXT, product_category_name_english=TEXT),
 }
 
-# What arrives between two full exports.
+# What arrives after a full export, up to the next one, which may come as a table of CSV files.
 ARRIVAL_SCHEMAS = {
     "order_updates": _schema(update_id=BIGINT, exported_at=TIME, **_ORDER),
     "csv_files": _schema(file_id=BIGINT, dataset=TEXT, received_at=TIME, content=TEXT),
     "intelligence_feeds": _schema(feed_id=BIGINT, received_at=TIME, payload=TEXT),
+    "export_files": _schema(file_id=BIGINT, dataset=TEXT, content=TEXT),
 }
 
 INPUT_SCHEMAS = RAW_SCHEMAS | ARRIVAL_SCHEMAS

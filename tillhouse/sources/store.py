@@ -1,20 +1,23 @@
 """Parquet tables that change together or not at all.
 
 Spark writes every change to a new folder, and nothing is overwritten or deleted. A small numbered JSON record names
-the folders and files that make up each table, and a load becomes visible when its record is created. A run that
-fails before then leaves no trace for readers, who keep a consistent view while another load is under way.
+the folders that make up each table, and a load becomes visible when its record is created. A run that fails before
+then leaves no trace for readers, who keep a consistent view while another load is under way.
 
     <root>/_commits/0000000007.json
     <root>/<table>/write=<id>/[<partition>=<value>/]part-*.parquet
+
+A batch is written as a layer of its own, whose rows hide older ones with the same key. Layers are folded into the one
+below once they come near its size, so a table has few of them, and a row is rewritten only a few times in its life.
 """
 
 from __future__ import annotations
 
 import json
-import posixpath
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import count
 from threading import RLock
 from typing import Any, NamedTuple
 from urllib.parse import unquote
@@ -24,12 +27,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.files import Folder
-from tillhouse.session import scratch_folder
-
-# A table up to this size is rewritten whole. That is cheaper than finding the files to change, and keeps them few.
-SMALL_TABLE_ROWS = 1_000_000
+from tillhouse.session import scratch_folder, split_skewed_joins
+from tillhouse.sources import published
 
-_WRITE = "write"
+# Layers are folded into the one below when that has no more than this many times their rows.
+FOLD_RATIO = 4
 
 
 class MissingTableError(LookupError):
@@ -40,13 +42,26 @@ class ConcurrentLoadError(RuntimeError):
     """Another load committed first. Nothing of this one is visible, and it can be run again."""
 
 
+class Layer(NamedTuple):
+    """One written folder. Ids ascend with time. It `replaces` if some of its keys are also in older layers."""
+
+    write: str
+    rows: int
+    replaces: bool
+
+
 class StoredTable(NamedTuple):
-    """A table's entry in a commit record. `row_bound` also counts rows that a partial rewrite has replaced."""
+    """A table's entry in a commit record. `rows` leaves out the replaced ones."""
 
     fields: list[dict]
     partition_by: list[str]
-    paths: list[str]
-    row_bound: int
+    key: list[str]
+    layers: list[Layer]
+    rows: int
+
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson({"fields": self.fields}).toNullable()
 
 
 class Snapshot:
@@ -57,100 +72,123 @@ class Snapshot:
         self.spark = warehouse.spark
         self.version = version
         record = json.loads(warehouse.folder.read_text(_record_name(version))) if version else {}
-        self.tables = {name: StoredTable(**entry) for name, entry in record.get("tables", {}).items()}
+        self.tables = {
+            name: StoredTable(**entry | {"layers": [Layer(*layer) for layer in entry["layers"]]})
+            for name, entry in record.get("tables", {}).items()
+        }
         self.progress: dict[str, Any] = record.get("progress", {})
 
     def has(self, table: str) -> bool:
         return table in self.tables
 
-    def read(self, table: str, paths: Sequence[str] | None = None) -> DataFrame:
-        """A table, or some of its paths. Filters and column choices reach the Parquet scan."""
+    def read(self, table: str) -> DataFrame:
+        """A table. Filters and column choices reach the Parquet scan."""
         if not self.has(table):
             raise MissingTableError(f"{table} hasn't been loaded into {self.warehouse.folder.location}.")
-        stored = self.tables[table]
-        base = self.warehouse.folder.path(table)
-        reader = self.spark.read.schema(StructType.fromJson({"fields": stored.fields}).add(_WRITE, "string"))
-        chosen = [f"{base}/{path}" for path in paths or stored.paths]
-        return reader.option("basePath", base).parquet(*chosen).drop(_WRITE)
+        return self._newest_rows(table, self.tables[table].layers)
 
-    def partitions(self, table: str) -> list[str]:
-        """The values of a table's one partition column, as text. They are read off its folder names."""
+    def partitions(self, table: str, layers: Sequence[Layer] = ()) -> list[str]:
+        """The values of a table's one partition column, as text, read off its folder names. Some may be empty now."""
         (column,) = self.tables[table].partition_by
-        names = set()
-        for path in self.tables[table].paths:
-            names.update(path.split("/")[1:2] or self.warehouse.folder.names(f"{table}/{path}/{column}=*"))
+        patterns = (f"{table}/write={layer.write}/{column}=*" for layer in layers or self.tables[table].layers)
+        names = {name for pattern in patterns for name in self.warehouse.folder.names(pattern)}
         return sorted(unquote(name.removeprefix(f"{column}=")) for name in names)
 
+    def record(self) -> str:
+        tables = {name: entry._asdict() for name, entry in self.tables.items()}
+        return json.dumps({"tables": tables, "progress": self.progress})
+
+    def _scan(self, table: str, layers: Sequence[Layer]) -> DataFrame:
+        base = self.warehouse.folder.path(table)
+        reader = self.spark.read.schema(self.tables[table].schema.add("write", "string")).option("basePath", base)
+        return reader.parquet(*(f"{base}/write={layer.write}" for layer in layers))
+
+    def _newest_rows(self, table: str, layers: Sequence[Layer]) -> DataFrame:
+        rows, key = self._scan(table, layers).alias("stored"), self.tables[table].key
+        if replacing := [layer for layer in layers[1:] if layer.replaces]:
+            newer = self._scan(table, replacing).select(*key, "write").alias("newer")
+            rows = rows.join(newer, F.expr(published.is_replaced(key)), "left_anti")
+        return rows.drop("write")
+
 
 class Transaction(Snapshot):
     """Changes that only their writer sees until the commit. Different tables may be written from different threads."""
 
+    def __init__(self, warehouse: Warehouse, version: int):
+        super().__init__(warehouse, version)
+        self._writes = count()
+
     def write(
+        self, table: str, rows: DataFrame, *, partition_by: Sequence[str] = (), observe: Mapping[str, str] | None = None
+    ) -> dict[str, Any]:
+        """Make the table consist of `rows`.
+
+        Returns the number of `rows`, and the SQL aggregates named in `observe`, which are taken in passing. Columns
+        whose names start with an underscore are there to be observed, and aren't stored.
+        """
+        layer, fields, seen = self._write_layer(table, rows, partition_by, observe or {})
+        self.tables[table] = StoredTable(fields, list(partition_by), [], [layer], layer.rows)
+        return seen
+
+    def append(
         self,
         table: str,
         rows: DataFrame,
         *,
-        beside: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         observe: Mapping[str, str] | None = None,
+        key: Sequence[str] = (),
+        replaces: str = "false",
     ) -> dict[str, Any]:
-        """Make the table consist of `rows` and of those of its present paths that are named in `beside`.
+        """Add rows to a table, creating it if need be. Otherwise this is like `write`.
 
-        Returns the number of `rows`, and the SQL aggregates named in `observe`, which are taken in passing. Columns
-        whose names start with an underscore are there to be observed, and aren't stored.
+        `replaces` is a SQL condition that holds for exactly the rows whose `key` is stored already.
         """
+        figures = {"replaced": f"count_if({replaces})", **(observe or {})}
+        layer, fields, seen = self._write_layer(table, rows, partition_by, figures)
+        before = self.tables.get(table)
+        if before is None or seen["replaced"] == before.rows:
+            self.tables[table] = StoredTable(fields, list(partition_by), list(key), [layer], layer.rows)
+        elif layer.rows:
+            self.tables[table] = before._replace(
+                fields=list({field["name"]: field for field in (*before.fields, *fields)}.values()),
+                key=list(key) or before.key,
+                layers=[*before.layers, layer._replace(replaces=seen["replaced"] > 0)],
+                rows=before.rows + layer.rows - seen["replaced"],
+            )
+            if (first := _first_to_fold(self.tables[table].layers)) is not None:
+                self.compact(table, first)
+        return seen
+
+    def compact(self, table: str, first: int = 0) -> None:
+        """Fold a table's layers, from the `first` on, into one with well-sized files. No row changes."""
+        stored = self.tables[table]
+        staying, folded = stored.layers[:first], stored.layers[first:]
+        rows = self._newest_rows(table, folded).hint("rebalance", *stored.partition_by)
+        layer, _, _ = self._write_layer(table, rows, stored.partition_by, {})
+        replaces = bool(staying) and any(layer.replaces for layer in folded)
+        self.tables[table] = stored._replace(layers=[*staying, layer._replace(replaces=replaces)])
+
+    def _write_layer(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str], observe: Mapping[str, str]
+    ) -> tuple[Layer, list[dict], dict[str, Any]]:
         observation = Observation()
-        figures = {"rows": "count(1)", **(observe or {})}
+        figures = {"rows": "count(1)", **observe}
         rows = rows.observe(observation, *(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
         rows = rows.drop(*(column for column in rows.columns if column.startswith("_")))
-        path = f"{_write_prefix(self.version + 1)}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*partition_by).parquet(self.warehouse.folder.path(f"{table}/{path}"))
+        write = f"{self.version + 1:010d}-{next(self._writes):06d}-{uuid.uuid4().hex[:12]}"
+        rows.write.partitionBy(*partition_by).parquet(self.warehouse.folder.path(f"{table}/write={write}"))
         seen = observation.get
-        fields, paths, row_bound = rows.schema.jsonValue()["fields"], [path], seen["rows"]
-        if beside:
-            before = self.tables[table]
-            fields = list({field["name"]: field for field in (*before.fields, *fields)}.values())
-            paths, row_bound = [*beside, *(paths if seen["rows"] else [])], row_bound + before.row_bound
-        self.tables[table] = StoredTable(fields, list(partition_by), paths, row_bound)
-        return seen
-
-    def append(self, table: str, rows: DataFrame, **options) -> dict[str, Any]:
-        """Add rows to a table, creating it if need be."""
-        return self.write(table, rows, beside=self.tables[table].paths if self.has(table) else (), **options)
-
-    def compact(self, table: str) -> None:
-        """Rewrite a table that many small batches have left in many small files. No row changes."""
-        rows, partition_by = self.read(table), self.tables[table].partition_by
-        self.write(table, rows.hint("rebalance", *partition_by), partition_by=partition_by)
-
-    def is_small(self, table: str) -> bool:
-        return self.tables[table].row_bound <= self.warehouse.small_table_rows
-
-    def split(self, table: str, keys: DataFrame) -> tuple[DataFrame | None, list[str]]:
-        """The rows of the files that hold any of the `keys`, if there are such files, and the paths of the rest.
-
-        Only key columns are scanned to find the affected files, and only their names are collected.
-        """
-        stored = self.read(table)
-        located = stored.select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "left_semi")
-        affected = {_within_table(row.file_path) for row in located.select("file_path").distinct().collect()}
-        if not affected:
-            return None, self.tables[table].paths
-        # A folder can stand for its files only while none of them has been replaced, now or earlier.
-        partial = set(map(posixpath.dirname, [*affected, *self.tables[table].paths]))
-        others = set(map(_within_table, stored.inputFiles())) - affected
-        staying = {file if posixpath.dirname(file) in partial else posixpath.dirname(file) for file in others}
-        return self.read(table, sorted(affected)), sorted(staying)
+        return Layer(write, seen["rows"], False), rows.schema.jsonValue()["fields"], seen
 
 
 class Warehouse:
     """A folder of tables with one writer at a time and any number of readers."""
 
-    def __init__(self, spark: SparkSession, location: str, small_table_rows: int = SMALL_TABLE_ROWS):
+    def __init__(self, spark: SparkSession, location: str):
+        split_skewed_joins(spark)
         self.spark = spark
         self.folder = Folder(spark, location)
-        self.small_table_rows = small_table_rows
-        self.after_commit: dict[str, Callable[[], object]] = {}
         self._known_version = 0
         self._turn = RLock()
 
@@ -177,34 +215,33 @@ class Warehouse:
         last = self.version()
         kept = range(last, 0, -1)[: max(commits_kept, 1)]
         entries = [entry for version in kept for entry in self.snapshot(version).tables.items()]
-        used = {(table, path.split("/")[0]) for table, entry in entries for path in entry.paths}
+        used = {(table, f"write={layer.write}") for table, entry in entries for layer in entry.layers}
         return [
             self.folder.path(f"{table}/{name}")
             for table in sorted({table for table, _ in used})
-            for name in self.folder.names(f"{table}/{_WRITE}=*")
-            if (table, name) not in used and name < _write_prefix(last + 1)
+            for name in self.folder.names(f"{table}/write=*")
+            if (table, name) not in used and name < f"write={last + 1:010d}"
         ]
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Commit everything written in the block at its end, or nothing if it raises.
+        """Commit everything written in the block at its end, or nothing if it raises or changes nothing.
 
         Threads that share this object, such as several streams, take turns.
         """
         with self._turn:
             change = Transaction(self, self.version())
+            before = change.record()
             yield change
-            self._commit(change)
+            if change.record() != before:
+                self._commit(change)
 
     def _commit(self, change: Transaction) -> None:
-        tables = {name: entry._asdict() for name, entry in change.tables.items()}
-        record = json.dumps({"tables": tables, "progress": change.progress})
         try:
-            self.folder.create_text(_record_name(change.version + 1), record)
+            self.folder.create_text(_record_name(change.version + 1), change.record())
         except FileExistsError as error:
             raise ConcurrentLoadError(f"{self.folder.location} changed during this load.") from error
-        for callback in list(self.after_commit.values()):
-            callback()
+        published.follow(change)
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
@@ -216,9 +253,8 @@ def _record_name(version: int) -> str:
     return f"_commits/{version:010d}.json"
 
 
-def _write_prefix(version: int) -> str:
-    return f"{_WRITE}={version:010d}"
-
-
-def _within_table(file: str) -> str:
-    return file[file.rindex(f"/{_WRITE}=") + 1 :]
+def _first_to_fold(layers: Sequence[Layer]) -> int | None:
+    for place, layer in enumerate(layers[:-1]):
+        if layer.rows <= FOLD_RATIO * sum(above.rows for above in layers[place + 1 :]):
+            return place
+    return None

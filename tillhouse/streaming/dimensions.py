@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from tillhouse.jobs.facts import link_first_reviews
 from tillhouse.jobs.upsert import upsert
 from tillhouse.plans import notes
 from tillhouse.plans.dimensions import REVIEW_RANK, review_dimension
@@ -21,6 +22,7 @@ def _apply_reviews(change: Transaction, reviews: DataFrame, load_time: datetime)
     """Every row counts as one more review, so stream only rows that no batch load has seen."""
     running = {"review_count": "old.review_count + new.review_count"}
     upsert(change, DIM_REVIEW, review_dimension(reviews), load_time, rank=REVIEW_RANK, combine=running)
+    link_first_reviews(change, reviews, load_time)
 
 
 def _apply_feeds(change: Transaction, feeds: DataFrame, load_time: datetime) -> None:

@@ -6,31 +6,65 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tillhouse.jobs.facts import batch_parents, upsert_lines
+from tillhouse.functions.dates import month_start, one_of_dates
+from tillhouse.jobs.facts import LINES_MOVED, batch_parents, months_in, parents_for, upsert_lines
 from tillhouse.jobs.summaries import DAILY_REVENUE, refresh_summary
-from tillhouse.operators.joins import require_unique
-from tillhouse.plans.fact import lines_of, rejects_of, sifted_items
-from tillhouse.session import checkpoint, together
+from tillhouse.operators.joins import narrowed, require_unique
+from tillhouse.plans.fact import Parents, lines_of, rejects_of, sifted_items
+from tillhouse.plans.tables import CORE_DIMENSIONS, FACT
+from tillhouse.session import checkpoint, stored, together
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.schemas import LINE_NO
-from tillhouse.sources.store import Transaction
+from tillhouse.sources.store import Snapshot, Transaction
 from tillhouse.streaming.runner import StreamJob
 
 REJECTED_ITEMS = "streamed_item_rejects"
 
 
+class PreparedOrders:
+    """What all batches of a stream need to know about the orders. It is redone only after another job's change."""
+
+    def __init__(self, exports: Exports):
+        self._exports = exports
+        self._basis = None
+
+    def update(self, snapshot: Snapshot) -> None:
+        """Join the orders to their customers and keys, and find the lines that lie in another month than exported."""
+        basis = snapshot.progress.get(LINES_MOVED), *(snapshot.tables.get(table.name) for table in CORE_DIMENSIONS)
+        if basis == self._basis:
+            return
+        orders = self._exports["raw_orders"]
+        parents = parents_for(snapshot, self._exports, orders).with_customers_in_orders()
+        self._parents, self._strays = parents._replace(orders=stored(parents.orders, "orders")), []
+        if snapshot.has(FACT.name):
+            exported = orders.selectExpr("order_id", f"{month_start('order_purchase_timestamp')} AS exported")
+            moved = snapshot.read(FACT.name).join(exported, "order_id").filter("exported != purchase_month")
+            self._strays = moved.selectExpr("string(exported)", "string(purchase_month)").distinct().collect()
+        self._basis = basis
+
+    def parents_of(self, items: DataFrame) -> Parents:
+        return self._parents._replace(orders=narrowed(self._parents.orders, items, "order_id")).for_items(items)
+
+    def months_of(self, lines: DataFrame) -> str:
+        """A filter for the partitions of the fact in which earlier lines of the same orders can lie."""
+        own = months_in(lines)
+        return one_of_dates("purchase_month", own | {other for month, other in self._strays if month in own})
+
+
 def fact_job(exports: Exports) -> StreamJob:
     """Upsert each batch into the fact, and add its rejected items to `streamed_item_rejects`.
 
     Of two items with one key the lower `line_no` wins, even if it arrives last.
     """
     require_unique(exports["raw_orders"], ["order_id"], "raw_orders")
+    orders = PreparedOrders(exports)
 
     def apply(change: Transaction, items: DataFrame, load_time: datetime) -> None:
-        sifted = checkpoint(sifted_items(items, batch_parents(change, exports, exports["raw_orders"], items)))
+        orders.update(change)
+        sifted = checkpoint(sifted_items(items, orders.parents_of(items)))
         together(
             change.spark,
-            lambda: upsert_lines(change, lines_of(sifted), load_time, rank=LINE_NO),
+            lambda: upsert_lines(change, lines_of(sifted), load_time, rank=LINE_NO, within=orders.months_of),
             lambda: change.append(REJECTED_ITEMS, rejects_of(sifted)),
         )
 
@@ -41,7 +75,8 @@ def retry_rejected_items(change: Transaction, exports: Exports, load_time: datet
     """Load the set-aside items whose orders and dimensions have arrived since, and return how many still wait."""
     require_unique(exports["raw_orders"], ["order_id"], "raw_orders")
     items = change.read(REJECTED_ITEMS).drop("reason")
-    sifted = checkpoint(sifted_items(items, batch_parents(change, exports, exports["raw_orders"], items)))
+    orders = checkpoint(narrowed(exports["raw_orders"], items, "order_id"))
+    sifted = checkpoint(sifted_items(items, batch_parents(change, exports, orders, items)))
     upsert_lines(change, lines_of(sifted), load_time, rank=LINE_NO)
     return change.write(REJECTED_ITEMS, rejects_of(sifted))["rows"]
 
@@ -50,11 +85,16 @@ def daily_revenue_job(exports: Exports) -> StreamJob:
     """Do what `fact_job` does, and in the same commit recompute the days of `daily_revenue` that the batch touched.
 
     Adding each batch's sums wouldn't do: an order's items span batches, and a repeat can replace a counted line.
+    Both jobs are one stream, so that no file is loaded twice. This one starts by catching up with what the other did.
     """
     lines = fact_job(exports)
 
+    def refresh(change: Transaction) -> None:
+        if change.has(FACT.name):
+            refresh_summary(change, DAILY_REVENUE)
+
     def apply(change: Transaction, items: DataFrame, load_time: datetime) -> None:
         lines.apply(change, items, load_time)
-        refresh_summary(change, DAILY_REVENUE)
+        refresh(change)
 
-    return lines._replace(apply=apply)
+    return lines._replace(apply=apply, at_start=refresh)

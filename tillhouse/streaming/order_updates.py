@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import distinct_days, month_start, months_of, one_of_dates
 from tillhouse.jobs.upsert import upsert
 from tillhouse.operators.constraints import Table
-from tillhouse.operators.joins import matching
+from tillhouse.operators.joins import narrowed
 from tillhouse.plans.order_states import IS_LATE, IS_OVERDUE, UPDATE_RANK, latest_states
-from tillhouse.session import together
-from tillhouse.sources.store import Transaction
+from tillhouse.session import checkpoint, together
+from tillhouse.sources.store import Snapshot, Transaction
 from tillhouse.streaming.runner import StreamJob
 
 ORDER_STATES = Table("order_states", ("order_id",))
@@ -21,19 +21,29 @@ OVERDUE_ALERTS = Table("overdue_alerts", ("export_date",))
 COUNTED_UPDATES = "order_state_update_ids"
 ALERT_SIGNALS = "overdue_alert_signals"
 
+# Updates without a time share a partition with any from before 1970.
+_EXPORT_DATE = "greatest(date(exported_at), DATE '1970-01-01')"
+
+
+def unseen_updates(snapshot: Snapshot, updates: DataFrame) -> DataFrame:
+    """The updates that haven't been counted. A redelivery has the same export date, so only those days are read."""
+    dated = updates.filter("order_id IS NOT NULL").selectExpr("*", f"{_EXPORT_DATE} AS export_date")
+    if not snapshot.has(COUNTED_UPDATES):
+        return dated.distinct()
+    days = dated.selectExpr(distinct_days("export_date")).first()[0].split()
+    counted = snapshot.read(COUNTED_UPDATES).filter(one_of_dates("export_date", days))
+    return dated.distinct().join(narrowed(counted, updates, "update_id"), "update_id", "left_anti")
+
 
 def _apply_states(change: Transaction, updates: DataFrame, load_time: datetime) -> None:
     """Merge the updates that are new. Their ids are kept, so that a redelivery counts once however late it comes."""
-    fresh = updates.filter("order_id IS NOT NULL").distinct()
-    if change.has(COUNTED_UPDATES):
-        # Narrowing the stored ids to the batch's first lets Spark send a small batch to them, and not the reverse.
-        redelivered = matching(change.read(COUNTED_UPDATES), updates, "update_id")
-        fresh = fresh.join(redelivered, "update_id", "left_anti")
+    fresh = checkpoint(unseen_updates(change, updates))
+    ids = fresh.select("update_id", "export_date").hint("rebalance", "export_date")
     running = {"update_count": "old.update_count + new.update_count"}
     together(
         change.spark,
         lambda: upsert(change, ORDER_STATES, latest_states(fresh), load_time, rank=UPDATE_RANK, combine=running),
-        lambda: change.append(COUNTED_UPDATES, fresh.select("update_id")),
+        lambda: change.append(COUNTED_UPDATES, ids, partition_by=["export_date"]),
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import uuid
 from collections.abc import Callable
@@ -11,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.session import split_skewed_joins
+from tillhouse.sources import published
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.schemas import INPUT_SCHEMAS
 from tillhouse.sources.store import Transaction, Warehouse
@@ -20,11 +21,12 @@ BACKFILL_FILE_ROWS = 250_000
 
 
 class StreamJob(NamedTuple):
-    """What to do with each batch of the input `source`, given a transaction and the load time."""
+    """What to do with each batch of the input `source`, given a transaction and the load time, and before the first."""
 
     name: str
     source: str
     apply: Callable[[Transaction, DataFrame, datetime], None]
+    at_start: Callable[[Transaction], None] | None = None
 
 
 def arriving_rows(spark: SparkSession, landing: str, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -38,17 +40,23 @@ def apply_once(warehouse: Warehouse, job: StreamJob, batch: DataFrame, batch_id:
     """Apply a batch unless it has been applied.
 
     Spark repeats the last batch if it stopped between the warehouse's commit and its own. The batch's id is part of
-    the warehouse's commit, so the repeat is recognised.
+    the warehouse's commit, so the repeat is recognised. So is the id of the checkpoint that numbered it: a new
+    checkpoint would count other rows from 0 again, and is refused.
     """
     mark = f"stream/{job.name}"
-    last_applied = warehouse.snapshot().progress.get(mark, -1)
+    checkpoint_id = json.loads(warehouse.folder.read_text(f"_streams/{job.name}/metadata"))["id"]
+    numbered_by, last_applied = warehouse.snapshot().progress.get(mark, (checkpoint_id, -1))
+    if numbered_by != checkpoint_id:
+        raise RuntimeError(f"The checkpoint of stream {job.name!r} isn't the one that the warehouse was loaded with.")
     if batch_id < last_applied:
         raise RuntimeError(f"The checkpoint of stream {job.name!r} is older than the warehouse's tables.")
     if batch_id == last_applied:
+        # The stop may have come before the published names were moved.
+        published.follow(warehouse.snapshot())
         return
     with warehouse.transaction() as change:
         job.apply(change, batch, datetime.now(UTC))
-        change.progress[mark] = batch_id
+        change.progress[mark] = [checkpoint_id, batch_id]
 
 
 def start(warehouse: Warehouse, job: StreamJob, rows: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -56,7 +64,9 @@ def start(warehouse: Warehouse, job: StreamJob, rows: DataFrame, every: str | No
 
     The stream's checkpoint lies in the warehouse, so that batch ids and tables always belong together.
     """
-    split_skewed_joins(warehouse.spark)
+    if job.at_start:
+        with warehouse.transaction() as change:
+            job.at_start(change)
     return (
         rows.writeStream.foreachBatch(lambda batch, batch_id: apply_once(warehouse, job, batch, batch_id))
         .option("checkpointLocation", warehouse.folder.path(f"_streams/{job.name}"))
@@ -76,10 +86,14 @@ def backfill(warehouse: Warehouse, job: StreamJob, exports: Exports, batches: in
     A folder of enough Parquet files is streamed where it lies. Anything else is first cut into files.
     """
     table, landing = exports[job.source], exports.path(job.source)
-    if len(table.inputFiles()) < batches or exports.format(job.source) != "parquet":
+    if exports.format(job.source) != "parquet" or _file_count(table) < batches:
         landing = _cut_once(warehouse, table, f"{landing}#{job.name}", batches)
         table = warehouse.spark.read.schema(table.schema).parquet(landing)
-    catch_up(warehouse, job, landing, math.ceil(len(table.inputFiles()) / batches))
+    catch_up(warehouse, job, landing, math.ceil(_file_count(table) / batches))
+
+
+def _file_count(table: DataFrame) -> int:
+    return table.select("_metadata.file_path").distinct().count()
 
 
 def _cut_once(warehouse: Warehouse, table: DataFrame, origin: str, batches: int) -> str:
