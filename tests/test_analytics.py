@@ -2,6 +2,7 @@
 
 import bisect
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tests.comparison import duckdb_over
 from tests.marketplace import frame, values, write_exports
-from tillhouse.analytics import comments, forecasts, queries
+from tillhouse.analytics import comments, forecasts, queries, themes
 from tillhouse.analytics.queries import DEFAULT_CUTOFF
 from tillhouse.jobs.queries import assign_surrogate_keys
+from tillhouse.operators.frames import small_frame
 from tillhouse.plans.star import RawStar
 from tillhouse.quality.queries import approx_column_cardinality
 from tillhouse.serving.queries import run_golden_queries
@@ -264,22 +266,40 @@ class TestComments:
             raw_products=[{}, {"product_id": "p2", "category": "velas"}],
             raw_order_reviews=reviews,
         )
-        main = comments.complaint_themes(RawStar(exports)).filter("theme_weight > 0.8")
+        main = themes.complaint_themes(RawStar(exports)).filter("theme_weight > 0.8")
         found = values(
             main, "product_category_name_english", "complaint_count", "regexp_replace(theme_words, '[^a-z]', '')"
         )
         assert found == [("hammocks", 150, "slow" * 6), ("unknown", 150, "torn" * 6)]
 
+    @pytest.mark.parametrize("planted, vocabulary", [(1, 60), (4, 10), (6, 4)])
+    def test_as_many_themes_are_found_as_were_planted(self, spark, planted, vocabulary):
+        # The comments are made up for the test. Every tenth complaint is about two things, and some share a word.
+        chance, stems = random.Random(6), "slow torn wrong rude dear fake".split()[:planted]
+
+        def comment(*about):
+            own = [f"{stem}{chance.randrange(vocabulary)}" for stem in about for _ in range(4)]
+            return list({*own, *(f"filler{chance.randrange(50)}" for _ in range(5))})
+
+        about = [[stems[n % planted], *chance.sample(stems, int(n % 10 == 9))] for n in range(100 * planted)]
+        rows = [(n, True, comment(*own) + ["bad"] * (chance.random() < 0.2)) for n, own in enumerate(about)]
+        rows += [(-n, False, comment("fine")) for n in range(1, 900)]
+        parts, labels = themes.find_themes(small_frame(spark, rows, "order_id int, is_low boolean, words array<string>"))
+        pairs = Counter((about[n][0], theme) for n, theme, part in parts.collect() if part > 0.5 and len(about[n]) == 1)
+        assert labels.count() == len({theme for (_, theme), _ in pairs.most_common(planted)}) == planted
+        assert sum(count for _, count in pairs.most_common(planted)) >= 0.95 * 90 * planted
+
     def test_every_complaint_is_divided_among_the_themes(self, spark, sample):
         statement = r"""SELECT product_category_name_english, count(DISTINCT order_id), 1 FROM described_lines
-                        WHERE review_score IN (1, 2) AND regexp_matches(review_comment_message, '[^\s\pZ]')
+                        WHERE review_score IN (1, 2) AND regexp_matches(
+                            concat(review_comment_title, review_comment_message), '[^\s\pZ]')
                         GROUP BY 1"""
-        themes = queries.review_complaint_themes(spark, str(sample))
-        totals = themes.groupBy(themes.columns[0], "complaint_count").agg(F.round(F.sum("theme_weight"), 9))
+        found = queries.review_complaint_themes(spark, str(sample))
+        totals = found.groupBy(found.columns[0], "complaint_count").agg(F.round(F.sum("theme_weight"), 9))
         assert values(totals) == sorted(exact(sample, statement))
 
     def test_a_lone_complaint_has_no_theme(self, spark, tmp_path):
         exports = write_exports(
             spark, tmp_path, raw_order_reviews=[{"review_score": 1, "review_comment_message": "no"}]
         )
-        assert values(comments.complaint_themes(RawStar(exports))) == [("hammocks", 0, None, 1, 1, 1, 0)]
+        assert values(themes.complaint_themes(RawStar(exports))) == [("hammocks", 0, None, 1, 1, 1, 0)]

@@ -4,37 +4,33 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import wall_clock
 from tillhouse.functions.text import strip, words
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.star import Star
 from tillhouse.session import checkpoint
 
 # A word's leaning counts only as far as it exceeds this many standard errors. That silences the many neutral words.
 CHANCE_LEVEL = 1.5
 
-# Themes are made of the words that complaints use at least twice as often, by at least two standard errors.
-_MARKS_COMPLAINTS = "in_low > 1 AND leaning >= greatest(ln(2), 2 * error)"
-MOST_WORD_SLOTS = 1 << 18
-THEME_PASSES = 15
-FEWEST_WORDS_PER_THEME = 20
-WORDS_IN_LABEL = 6
+
+def with_words(reviews: DataFrame) -> DataFrame:
+    """The reviews with a title or a message: their distinct `words`, and `is_low` if the score is valid."""
+    comment = F.concat_ws(" ", "review_comment_title", "review_comment_message")
+    return reviews.filter(strip(comment) != "").withColumns(
+        {
+            "is_low": F.expr("IF(review_score BETWEEN 1 AND 5, review_score <= 2, NULL)"),
+            "words": F.array_distinct(words(comment)),
+        }
+    )
 
 
 def commented(reviews: DataFrame) -> DataFrame:
-    """The reviews with a message: the distinct `words` of title and message, and `is_low` if the score is valid."""
-    return reviews.filter(strip("review_comment_message") != "").select(
-        "order_id",
-        "review_creation_date",
-        F.expr("IF(review_score BETWEEN 1 AND 5, review_score <= 2, NULL) AS is_low"),
-        F.array_distinct(words(F.concat_ws(" ", "review_comment_title", "review_comment_message"))).alias("words"),
-    )
+    """The reviews with a message, reduced to what is needed to learn from them."""
+    worded = with_words(reviews.filter(strip("review_comment_message") != ""))
+    return worded.select("order_id", "review_creation_date", "is_low", "words")
 
 
 def word_leanings(comments: DataFrame) -> DataFrame:
@@ -54,6 +50,7 @@ def word_leanings(comments: DataFrame) -> DataFrame:
     return counts.selectExpr(
         "word",
         "in_low",
+        "in_others",
         "ln((in_low + share) / share) - ln((in_others + 1 - share) / (1 - share)) AS leaning",
         "sqrt(1 / ((in_low + in_others + 1) * share * (1 - share))) AS error",
     )
@@ -76,71 +73,3 @@ def spot_low_reviews(reviews: DataFrame, cutoff: datetime) -> DataFrame:
     return evidence.withColumn("prior", prior).selectExpr(
         "order_id", "is_low", "1 / (1 + exp(-prior - coalesce(evidence, 0))) AS low_probability"
     )
-
-
-def complaint_themes(star: Star, most_themes: int = 8, seed: int = 0) -> DataFrame:
-    """The themes of low-scored comments, and their weight in each category.
-
-    A complaint is a low review with a comment. It is divided among the themes, and counts for each category of its
-    order. Themes are topics (LDA) over the words that set complaints apart, so greetings and filler form none.
-    Theme 0 has no `theme_words`, and takes the complaints without any such word.
-
-    Per category and theme, `theme_complaints` adds up the complaints' parts, `theme_weight` is their share of the
-    category's `complaint_count`, and `late_share` tells how much of them came with a late delivery.
-    """
-    comments = checkpoint(commented(star.table("dim_review")))
-    complaints = comments.filter("is_low")
-    mixtures = _theme_mixtures(complaints, word_leanings(comments).filter(_MARKS_COMPLAINTS), most_themes, seed)
-    themes = mixtures.selectExpr("coalesce(max(size(parts)), 0)").scalar()
-    divided = (
-        complaints.select("order_id", themes.alias("themes"))
-        .join(mixtures, "order_id", "left")
-        .selectExpr("order_id", "array(double(parts IS NULL)) || coalesce(parts, array_repeat(0D, themes)) AS parts")
-    )
-
-    category = "product_category_name_english"
-    bought = star.lines(category, "is_late").drop("order_item_id").distinct()
-    figures = {
-        "complaint_count": "count(1)",
-        "theme_complaints": "sum(part)",
-        "theme_weight": "avg(part)",
-        "late_share": "try_divide(sum(IF(is_late, part, 0)), sum(part))",
-    }
-    weighed = (
-        lookup(bought, divided, "order_id", "inner")
-        .selectExpr(category, "is_late", "posexplode_outer(parts) AS (theme_no, part)")
-        .groupBy(category, "theme_no")
-        .agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
-    )
-    return lookup(weighed, _theme_labels(mixtures), "theme_no").select(category, "theme_no", "theme_words", *figures)
-
-
-def _theme_mixtures(complaints: DataFrame, vocabulary: DataFrame, most_themes: int, seed: int) -> DataFrame:
-    """The complaints that use the vocabulary, with those `words` and their `parts` in the themes.
-
-    Words are hashed to slots, so the model's size is bounded however large the vocabulary is.
-    """
-    vocabulary = checkpoint(vocabulary.select("word"))
-    size = vocabulary.count()
-    used = lookup(complaints.selectExpr("order_id", "explode(words) AS word"), vocabulary, "word", "left_semi")
-    documents = used.groupBy("order_id").agg(F.expr("collect_list(word) AS words"))
-    if not size:
-        return documents.selectExpr("*", "array(0D) AS parts")
-
-    themes, slots = max(2, min(most_themes, size // FEWEST_WORDS_PER_THEME)), min(32 * size, MOST_WORD_SLOTS)
-    hashed = checkpoint(HashingTF(inputCol="words", outputCol="features", numFeatures=slots).transform(documents))
-    # Most slots are empty, so their prior must be small for the words to outweigh it. Complaints start out well
-    # mixed, which keeps two themes from merging by an early chance.
-    priors = {"topicConcentration": 10 / slots, "docConcentration": [0.7], "learningOffset": 1.0}
-    model = LDA(k=themes, maxIter=THEME_PASSES, subsamplingRate=1.0, seed=seed, **priors).fit(hashed)
-    parts = vector_to_array("topicDistribution").alias("parts")
-    return checkpoint(model.transform(hashed).select("order_id", "words", parts))
-
-
-def _theme_labels(mixtures: DataFrame) -> DataFrame:
-    """Name each theme by the words whose use within it most exceeds their use outside it."""
-    uses = mixtures.selectExpr("explode(words) AS word", "posexplode(parts) AS (theme, part)")
-    leads = uses.groupBy("theme", "word").agg(F.expr("sum(2 * part - 1) AS lead"))
-    placed = leads.selectExpr("*", "row_number() OVER (PARTITION BY theme ORDER BY lead DESC, word) AS place")
-    label = "array_join(sort_array(collect_list(struct(place, word))).word, ', ') AS theme_words"
-    return placed.filter(f"place <= {WORDS_IN_LABEL}").groupBy(F.expr("theme + 1 AS theme_no")).agg(F.expr(label))

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import comments, delivery, forecasts, sales
+from tillhouse.analytics import comments, delivery, forecasts, sales, themes
 from tillhouse.plans.star import RawStar
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.store import scratch_warehouse
@@ -85,4 +85,4 @@ def predict_low_review(spark: SparkSession, data_dir: str, cutoff: datetime = DE
 
 def review_complaint_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring themes of low-scored comments, and their weight per category."""
-    return comments.complaint_themes(_star(spark, data_dir))
+    return themes.complaint_themes(_star(spark, data_dir))

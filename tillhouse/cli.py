@@ -19,7 +19,7 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import comments, delivery, forecasts, sales
+from tillhouse.analytics import comments, delivery, forecasts, sales, themes
 from tillhouse.jobs import facts, full_load, landed_files, summaries
 from tillhouse.operators.frames import json_object
 from tillhouse.plans import metrics, research
@@ -51,7 +51,7 @@ ANALYSES: dict[str, Callable[[Star], DataFrame]] = {
     "hubs": delivery.hubs,
     "cohorts": sales.buyer_cohorts,
     "bundles": sales.product_bundles,
-    "complaints": comments.complaint_themes,
+    "complaints": themes.complaint_themes,
     "note-coverage": research.note_coverage,
     "search-strings": research.search_strings,
 }
@@ -85,6 +85,11 @@ def _load(warehouse: Warehouse, options: Namespace) -> None:
     _print([{"load_time": options.load_time.isoformat(), "stages_run": ran}])
 
 
+def _reload(warehouse: Warehouse, options: Namespace) -> None:
+    """Upsert a later whole export, and count the new, changed and vanished rows of each table."""
+    _deliver(full_load.reload_tables(warehouse, _exports(warehouse, options), options.load_time))
+
+
 def _absorb_updates(warehouse: Warehouse, options: Namespace) -> None:
     """Merge late and corrected orders into the fact."""
     with warehouse.transaction() as change:
@@ -121,12 +126,13 @@ def _retry_rejects(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _publish(warehouse: Warehouse, options: Namespace) -> None:
-    """Store the results of the views, and name them in a catalog database for dashboards."""
-    catalog.publish_stored(warehouse, options.database)
+    """Name the tables and views in a catalog database for dashboards. They then follow every commit."""
+    database = options.database or catalog.database_of(warehouse)
+    _print([{"database": database, "published": catalog.publish(warehouse, database)}])
 
 
 def _compact(warehouse: Warehouse, options: Namespace) -> None:
-    """Rewrite a table into well-sized files."""
+    """Fold a table's recent batches into one layer of well-sized files."""
     with warehouse.transaction() as change:
         change.compact(options.table)
 
@@ -186,6 +192,12 @@ def _describe(warehouse: Warehouse, options: Namespace) -> None:
     _print([catalog.describe(star, options.relation)] if options.relation else catalog.list_relations(star))
 
 
+def _columns(warehouse: Warehouse, options: Namespace) -> None:
+    """List every column of the model, or of some relations, with its type, nullability and foreign key."""
+    star = StoredStar(warehouse.snapshot())
+    _deliver(catalog.describe_columns(warehouse.spark, star, options.relations or catalog.RELATIONS))
+
+
 def _exports(warehouse: Warehouse, options: Namespace) -> Exports:
     return Exports(warehouse.spark, options.exports, dict(options.file))
 
@@ -224,6 +236,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--stage", action="append", choices=full_load.STAGES)
     load.add_argument("--strict", action="store_true", help="stop at a broken rule or a failed check")
     load.add_argument("--expect", help='a JSON file with the expected "row_counts" and "totals"')
+    command("reload", _reload, inputs, timed)
     command("absorb-updates", _absorb_updates, inputs, timed)
     command("customer-files", _customer_files, inputs)
     command("refresh", _refresh)
@@ -233,7 +246,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--every", help="keep running with this interval, such as '1 minute'")
     command("retry-rejects", _retry_rejects, inputs, timed)
-    command("publish", _publish).add_argument("database")
+    command("publish", _publish).add_argument("database", nargs="?")
     command("compact", _compact).add_argument("table")
     command("unused", _unused).add_argument("--commits-kept", type=int, default=10)
 
@@ -255,4 +268,5 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("relation")
     export.add_argument("output")
     command("describe", _describe).add_argument("relation", nargs="?")
+    command("columns", _columns).add_argument("relations", nargs="*")
     return parser
