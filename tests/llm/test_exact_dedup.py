@@ -46,7 +46,8 @@ def test_state_outlives_the_stream_and_holds_no_text(spark, tmp_path):
     first, second = [(10, "one"), (11, "one"), (12, "two")], [(1, "one"), (20, "three")]
     land(reopened(), first).advance()
     stream = land(reopened(), second).advance().advance()
-    assert {row.doc_id: row.copy_of for row in stream.verdicts().collect()} == {10: None, 11: 10, 12: None, 1: 10, 20: None}
+    originals = {row.doc_id: row.copy_of for row in stream.verdicts().collect()}
+    assert originals == {10: None, 11: 10, 12: None, 1: 10, 20: None}
     assert_grouped(stream, first + second)
 
     state = spark.read.format("statestore").load(f"{stream.folder}/checkpoint").select("value.*").collect()
@@ -58,7 +59,7 @@ def test_state_outlives_the_stream_and_holds_no_text(spark, tmp_path):
 def test_colliding_digests_merge_nothing(spark, tmp_path):
     chance = random.Random(2)
     rows = [(doc_id, chance.choice("abcdef") * chance.randint(1, 2)) for doc_id in chance.sample(range(500), 60)]
-    stream = DedupStream(spark, str(tmp_path / "in"), str(tmp_path / "state"), lambda text: F.length(text).cast("string"))
+    stream = DedupStream(spark, str(tmp_path / "in"), str(tmp_path / "state"), lambda text: F.hex(F.length(text)))
     assert_grouped(land(land(stream, rows[:30]), rows[30:]).advance(files_per_batch=1), rows)
 
 

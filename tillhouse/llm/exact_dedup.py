@@ -30,7 +30,8 @@ STATE_SETTINGS = {
 }
 
 ARRIVALS = "doc_id long, text string"
-VERDICTS = "doc_id long, locator struct<file: string, row: long>, digest string, copy_of long, other_text string"
+LOCATOR = "struct<file: string, row: long>"
+VERDICTS = f"doc_id long, locator {LOCATOR}, digest string, held_at {LOCATOR}, copy_of long, other_text string"
 
 # Files are told apart by this many hash classes when choosing those to read again, which bounds the list of them.
 FILE_CLASSES = 1 << 16
@@ -64,7 +65,8 @@ class DedupStream:
         """Pass all files that are new since the last call through the state, in one batch unless a size is given."""
         # As a pattern, the path may also name a single file, which a stream otherwise refuses.
         parent, _, name = self.landing.rstrip("/").rpartition("/")
-        files = self.spark.readStream.schema(ARRIVALS)
+        # By default Spark would ignore a file that is a week older than the newest it has seen.
+        files = self.spark.readStream.schema(ARRIVALS).option("maxFileAge", "36500d")
         if files_per_batch:
             files = files.option("maxFilesPerTrigger", files_per_batch)
         rows = files.parquet(f"{parent}/{{{name}}}").filter("doc_id IS NOT NULL")
@@ -86,7 +88,8 @@ class DedupStream:
     def verdicts(self) -> DataFrame:
         """Each arrival so far, with the id that it is a `copy_of`, which is null for the first of a text.
 
-        A verdict never changes. Should two texts share a digest, the later one is no copy and has its `other_text`.
+        A verdict never changes. `held_at` is the locator that the state gave. Should the text there differ in spite of
+        the digest, the arrival is no copy and has its `other_text`.
         """
         folder = Folder(self.spark, self.folder)
         paths = [folder.path("verdicts")] if folder.exists("verdicts") else []
@@ -98,11 +101,10 @@ class DedupStream:
 
         Exactly one row of a group is `kept`, in whatever order the files came.
         """
-        members = self.verdicts().select("doc_id", "locator", F.struct("digest", "other_text").alias("content"))
-        members = stored(members, "members")
-        firsts = members.groupBy("content").agg(F.min(F.struct("doc_id", "locator")).alias("first"), F.count("*"))
-        return lookup(members, firsts.toDF("content", "first", "group_size"), "content", "inner").selectExpr(
-            "doc_id", "first.doc_id AS keep_id", "group_size", "locator = first.locator AS kept", "content.digest", "locator"
+        members = stored(self.verdicts().withColumn("content", F.struct("held_at", "other_text")), "members")
+        figures = F.expr("min(struct(doc_id, locator)) AS first"), F.expr("count(*) AS group_size")
+        return lookup(members, members.groupBy("content").agg(*figures), "content", "inner").selectExpr(
+            "doc_id", "first.doc_id AS keep_id", "group_size", "locator = first.locator AS kept", "digest", "locator"
         )
 
     def unique_rows(self) -> DataFrame:
@@ -119,26 +121,27 @@ class DedupStream:
         batch.write.parquet(path, compression="zstd")
         batch = self.spark.read.schema(batch.schema).parquet(path)
         arrivals = batch.filter("arrival IS NOT NULL").select("digest", "arrival.doc_id", "arrival.locator")
-        holders = batch.filter("holder IS NOT NULL").select("digest", "holder")
-        arrivals = stored(arrivals.join(holders, "digest"), "arrivals")
-        firsts = arrivals.filter("locator = holder.locator").drop("holder")
-        hits = self._compared(arrivals.filter("locator != holder.locator"))
+        holders = batch.filter("holder IS NOT NULL").select("digest", "holder.doc_id", "holder.locator")
+        arrivals = stored(arrivals.join(holders.toDF("digest", "held_by", "held_at"), "digest"), "arrivals")
+        firsts = arrivals.filter("locator = held_at").drop("held_by")
+        hits = self._compared(arrivals.filter("locator != held_at"))
         verdicts = hits.unionByName(firsts, allowMissingColumns=True)
         verdicts.write.parquet(f"{self.folder}/verdicts", mode="append", compression="zstd")
 
     def _compared(self, hits: DataFrame) -> DataFrame:
         """Hold the full text of each hit against its holder's."""
-        wanted = hits.select(F.explode(F.array("locator", "holder.locator")).alias("locator")).distinct()
+        wanted = hits.select(F.explode(F.array("locator", "held_at")).alias("locator")).distinct()
         texts = self._fetch(stored(wanted, "locators"))
         held = texts.selectExpr("locator AS held_at", "text AS held_text")
-        pairs = joined_narrow(texts, hits, "locator", "right").withColumn("held_at", F.col("holder.locator"))
+        pairs = joined_narrow(texts, hits, "locator", "right")
         gone = F.raise_error(F.concat(F.lit("A landed file is gone: "), F.col("held_at.file")))
         is_copy = F.coalesce(F.col("text") == F.col("held_text"), gone)
         return pairs.join(held, "held_at", "left").select(
             "doc_id",
             "locator",
             "digest",
-            F.when(is_copy, F.col("holder.doc_id")).alias("copy_of"),
+            "held_at",
+            F.when(is_copy, F.col("held_by")).alias("copy_of"),
             F.when(~is_copy, F.col("text")).alias("other_text"),
         )
 
