@@ -40,7 +40,8 @@ def test_counts_match_plain_python(spark):
 
 
 def test_chi_square_quantiles_match_the_tables():
-    assert [round(chi_square_quantile(*args), 3) for args in ((0.975, 2), (0.5, 5), (0.999, 6))] == [7.378, 4.351, 22.458]
+    tables = {(0.975, 2): 7.378, (0.5, 5): 4.351, (0.999, 6): 22.458}
+    assert {entry: round(chi_square_quantile(*entry), 3) for entry in tables} == tables
 
 
 def test_estimates_ignore_outliers_and_match_an_exhaustive_search(spark):
@@ -67,9 +68,10 @@ def test_outliers_are_relative_to_their_peers(spark):
 
     # Made-up junk among prose, and a source in which the same marks are usual.
     clean = [(n, prose(n, 60 + 7 * n)) for n in range(60)] + [(n, marked(n), "en", "code") for n in range(100, 130)]
-    clean += [(200, prose(200), "en", None), (201, prose(201, 2000)), (None, prose(202)), (203, prose(3)), (203, prose(3))]
+    clean += [(200, prose(200), "en", None), (201, prose(201, 2000)), (None, prose(202)), *[(203, prose(3))] * 2]
     clean += [(204, marked(204), None, None)]
-    junk = [(300, marked(300)), (301, prose(301).upper()), (302, prose(302), "en", "code"), (303, marked(303), "en", None)]
+    junk = [(300, marked(300)), (301, prose(301).upper())]
+    junk += [(302, prose(302), "en", "code"), (303, marked(303), "en", None)]
     failed = [(400, None), (401, ""), (402, prose(402, 49)), (403, prose(403, 60) + " a b c" * 21)]
     verdicts = judge_quality(with_clashing_columns(documents(spark, clean + junk + failed)))
     rows = verdicts.collect()
