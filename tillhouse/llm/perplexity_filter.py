@@ -20,11 +20,13 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def classify_by_perplexity(
-    docs: DataFrame, trusted: DataFrame, quantile: float = 0.9, plan: ModelPlan = ModelPlan()
+    docs: DataFrame, trusted: DataFrame, quantile: float = 0.9, leeway: float = 3.0, plan: ModelPlan = ModelPlan()
 ) -> DataFrame:
     """Each document's `lang`, `n_tokens` and `perplexity`, its language's `threshold`, and whether it is `kept`.
 
     The threshold is the `quantile` of the perplexities of all texts in that language, and texts that tie with it stay.
+    It is never below `leeway` times their median, so a language without poor texts doesn't lose its most unusual ones.
+
     A text without words is rejected and doesn't count towards it. In a language without trusted text both figures are
     null and the text is kept. A null language is one of its own. Rows that share an id are one document, in the first
     of their languages. Rows without an id and other columns are ignored.
@@ -32,7 +34,8 @@ def classify_by_perplexity(
     scores = score_documents(docs, train_model(trusted, plan), plan)
     languages = docs.groupBy("doc_id").agg(F.min(F.struct("lang")).alias("language"))
     scores = stored(scores.join(languages, "doc_id"), "scores").withColumn("step", F.ceil(STEPS * F.log("perplexity")))
-    last_step = F.expr(f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY step) AS last_step")
+    upper, median = (f"percentile_disc({share}) WITHIN GROUP (ORDER BY step)" for share in (quantile, 0.5))
+    last_step = F.expr(f"greatest({upper}, {median} + {STEPS} * ln({leeway})) AS last_step")
     thresholds = stored(scores.filter("n_tokens > 1").groupBy("language").agg(last_step), "thresholds")
     return scores.join(thresholds, "language", "left").selectExpr(
         "doc_id",
