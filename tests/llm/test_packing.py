@@ -19,7 +19,7 @@ def test_best_fit_matches_a_scan_of_all_open_sequences():
     lengths = sorted((min(int(chance.expovariate(1 / 30)) + 1, 128) for _ in range(800)), reverse=True)
     bins, expected = [], []
     for length in lengths:
-        fitting = [(capacity - used, number) for number, (capacity, used) in enumerate(bins) if capacity - used >= length]
+        fitting = [(size - used, number) for number, (size, used) in enumerate(bins) if size - used >= length]
         if not fitting:
             bins.append([64 if length <= 64 else 128, 0])
         number = min(fitting)[1] if fitting else len(bins) - 1
@@ -59,6 +59,7 @@ def test_every_token_is_placed_once_and_repeated_rows_spread_over_pools(spark):
 
 def test_assembled_sequences_decode_to_the_texts(spark):
     texts = {1: prose(1, 20_000), 2: "naïve 😀 <|endoftext|>", 3: "", 4: None, 5: "twice"}
+    texts[6] = "x" * 1_000_000 + " " * 100_000
     docs = with_clashing_columns(documents(spark, [*texts.items(), (5, "twice")]))
     pieces = pack_documents(docs)
     sequences = {row.sequence_id: row.tokens for row in assemble(pieces, docs).collect()}
@@ -67,7 +68,7 @@ def test_assembled_sequences_decode_to_the_texts(spark):
         assert len(sequences[row.sequence_id]) == row.capacity
         tokens[row.doc_id, row.copy] += sequences[row.sequence_id][row.offset : row.offset + row.length]
     decoder = tokenizers.Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
-    assert len(tokens) == 6
+    assert len(tokens) == 7
     for (doc_id, _), ids in tokens.items():
         assert (decoder.decode(ids[:-1]), ids[-1]) == (texts[doc_id] or "", 50256)
 

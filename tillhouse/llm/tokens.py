@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -14,13 +15,17 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tillhouse.llm.words import or_empty
+from tillhouse.llm.words import decodable
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 # How the default vocabulary cuts a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Merging is quadratic in the length of a word, so a run with or without white space is cut after this many characters.
+LONGEST_RUN = 4096
+_RUN = re.compile(rf"\S{{{LONGEST_RUN}}}|\s{{{LONGEST_RUN}}}")
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -50,8 +55,16 @@ class Tokenizer:
             encoding = tiktoken.Encoding("vocabulary", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
             end = [len(ranks)]
             for texts in batches:
-                outcomes = (outcome(encoding.encode_ordinary(one.as_py()) + end) for one in texts)
+                outcomes = (outcome(_encoded(one.as_py(), encoding) + end) for one in texts)
                 yield pa.array(outcomes, kind, size=len(texts))
 
         # Marked so that Spark never copies the call into a filter, which would tokenize twice.
-        return tokenize.asNondeterministic()(or_empty(text))
+        return tokenize.asNondeterministic()(decodable(text))
+
+
+def _encoded(text: str, encoding: tiktoken.Encoding) -> list[int]:
+    cuts = [at for at in range(LONGEST_RUN, len(text), LONGEST_RUN) if _RUN.match(text, at - LONGEST_RUN)]
+    ids: list[int] = []
+    for start, end in zip([0, *cuts], [*cuts, len(text)]):
+        ids += encoding.encode_ordinary(text[start:end])
+    return ids

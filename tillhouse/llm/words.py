@@ -13,6 +13,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def decodable(text: Column | str) -> Column:
+    """A text that Python can read: empty for null, and with U+FFFD for any bytes that aren't UTF-8."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def words_of(text: Column | str) -> Column:
     """The words of a text in order; none for null."""
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
