@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tillhouse.llm.key_formats import from_base64, key_kind, token_kind
-from tillhouse.llm.words import or_empty
+from tillhouse.llm.words import decodable, or_empty
 
 # Each plain kind with its pattern, and the least length of the pattern's last group.
 PLAIN_KINDS = {
@@ -32,7 +32,7 @@ BASE64_RUN = rf"[\w+/-]{{40,}}+(?:{NEW_LINE}[\w+/-]{{40,}}+)*+({NEW_LINE}[\w+/-]
 HEX_RUN = r"[0-9A-Fa-f]{64,}+|[0-9A-Fa-f]{2}(?::\s*+[0-9A-Fa-f]{2}){31,}+"
 
 # A text that matches none of these has no secret, and so is never handed to Python.
-SCREEN = r"[\w+/-]{20}|[:=]|-----BEGIN"
+SCREEN = rf"[\w+/-]{{20}}|-----BEGIN|(?::\s*+[0-9A-Fa-f]{{2}}){{8}}|{PLAIN_KINDS['assign'][0]}"
 
 # How many layers of encoding are opened, as when a whole key file is put into a manifest in base64.
 LAYERS = 3
@@ -56,7 +56,7 @@ def scan_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") ->
     def spans(texts: pa.Array) -> pa.Array:
         return pa.array([find_secrets(one.as_py()) if one.is_valid else [] for one in texts], SPANS)
 
-    return docs.withColumn(into, spans(F.when(F.col(text).rlike(SCREEN), F.col(text))))
+    return docs.withColumn(into, spans(F.when(F.col(text).rlike(SCREEN), decodable(text))))
 
 
 def redacted(text: Column | str, secrets: Column | str, mark: str = "[SECRET]") -> Column:
@@ -66,7 +66,8 @@ def redacted(text: Column | str, secrets: Column | str, mark: str = "[SECRET]")
     def cover(done: Column, span: Column) -> Column:
         before = F.substr(text, done["upto"] + 1, span["start"] - done["upto"])
         added = F.when(span["start"] >= done["upto"], F.concat(before, F.lit(mark))).otherwise("")
-        return F.struct(F.concat(done["text"], added).alias("text"), F.greatest(done["upto"], span["end"]).alias("upto"))
+        upto = F.greatest(done["upto"], span["end"])
+        return F.struct(F.concat(done["text"], added).alias("text"), upto.alias("upto"))
 
     nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("upto"))
     return F.aggregate(secrets, nothing, cover, lambda done: F.concat(done["text"], F.substr(text, done["upto"] + 1)))
