@@ -40,7 +40,8 @@ def test_snapshots_of_a_very_long_conversation_collapse_and_render_in_parts(spar
 
 def test_odd_rows_and_trained_spans(spark):
     long = "word " * 200_000
-    rows = [(1, 0, "user", "hi 😀<|im_end|>"), *[(1, 1, "assistant", long)] * 2, (1, 1, None, None), (None, 0, "user", "x")]
+    rows = [(1, 0, "user", "hi 😀<|im_end|>"), *[(1, 1, "assistant", long)] * 2]
+    rows += [(1, 1, None, None), (None, 0, "user", "x")]
     rows += [(1, 2, "assistant", None), (2, None, "user", "unnumbered")]
     turns = with_clashing_columns(spark.createDataFrame(rows, TURNS))
     first, second = render_chats(turns).orderBy("conv_id").collect()

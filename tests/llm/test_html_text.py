@@ -14,6 +14,7 @@ STORY = "<h1>Title</h1>" + "".join(f"<p>{text}</p>" for text in PARAGRAPHS)
 EXPECTED = "\n".join(["Title", *PARAGRAPHS])
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 CHATTER = "".join(f"<p>{prose(seed, 90)}</p>" for seed in range(10, 18))
+THREAD = "".join(f"<div><b>Reader {seed}</b><p>{prose(seed, 300)}</p></div>" for seed in range(20, 24))
 NOTICE = "This site stores small files on your device to count its visitors."
 
 LAYOUTS = {
@@ -30,6 +31,11 @@ LAYOUTS = {
     "<section><p>Short.</section></article>",
     "split by a menu": f"<div><h1>Title</h1><p>{'<p>'.join(PARAGRAPHS[:2])}</div><div>{LINKS}</div>"
     f"<div><p>{'<p>'.join(PARAGRAPHS[2:])}</div><div>{NOTICE}</div>",
+    "unnamed comments": f"<div>{LINKS}</div><div>{STORY}</div><div><h3>Opinions</h3>{THREAD}</div>",
+    "unnamed text beside a marked article": f"<div>{CHATTER}</div><article>{STORY}</article><div>{CHATTER}</div>",
+    "a box per paragraph": f"<div>{NOTICE}</div><div>{STORY.replace('<p>', '<div>').replace('</p>', '</div>')}</div>",
+    "named header": f'<div class="header">Site</div><div class="post"><div class="post-header"><h1>Title</h1></div>'
+    f'<div class="x1"><p>{"<p>".join(PARAGRAPHS)}</div></div><div class="x2"><p>{prose(9, 150)}</div>',
     "line breaks": f"<div>{LINKS}</div><h1>Title</h1><div>{'<br>'.join(PARAGRAPHS)}</div><div>{NOTICE}</div>",
 }
 
@@ -48,13 +54,15 @@ def test_density_follows_the_formula():
 
 
 def test_references_white_space_and_unclosed_tags():
-    html = "<article><h1>A &amp; B</h1><p><b>one\n\t t<i>w</i>o &#233;&lt;p&gt;<br><p> a&nbsp;b </span><p>&nbsp;</article>"
+    html = "<article><h1>A &amp; B</h1><p><b>one\n\t t<i>w</i>o &#233;&lt;p&gt;<br>"
+    html += "<p> a&nbsp;b </span><p>&nbsp;</article>"
     assert main_text(html) == "A & B\none two é<p>\na\u00a0b"
 
 
 def test_no_markup_breaks_the_extraction():
     chance = random.Random(10)
-    parts = "< > </ <p> </p> <div> </div> <a\thref> </a> <td> <![x]> <!-- --> &#x0; &#xD800; &# <? word <h1> <svg/>".split(" ")
+    parts = ["<a href>", *"< > </ <p> </p> <div> </div> </a> <td> <![x]> <!-- --> <? <h1> <svg/>".split()]
+    parts += ["&#x0;", "&#xD800;", "&#", "word"]
     for _ in range(2000):
         assert isinstance(main_text("".join(chance.choices(parts, k=chance.randint(0, 25)))), str)
     assert main_text("<div>" * 20_000 + "deep" + "</b>" * 20_000) == "deep"
@@ -64,7 +72,10 @@ def test_no_markup_breaks_the_extraction():
 def test_odd_rows(spark):
     long = [f"Paragraph number {n}." for n in range(20_000)]
     htmls = [None, "", LINKS, "plain", "plain", "<p>" + "<p>".join(long)]
-    pages = with_clashing_columns(spark.createDataFrame([(None, html, 0) for html in htmls], "url string, html string, text int"))
+    rows = [(None, html, 0) for html in htmls]
+    pages = with_clashing_columns(spark.createDataFrame(rows, "url string, html string, text int"))
     extracted = extract_main_text(pages)
     assert [row.text for row in extracted.collect()] == ["", "", "", "plain", "plain", "\n".join(long)]
+    not_utf8 = spark.sql("SELECT CAST(X'61FF' AS string) AS html")
+    assert extract_main_text(not_utf8).select("text").first().text == "a\ufffd"
     assert extracted.columns == pages.columns and extract_main_text(pages.limit(0)).isEmpty()

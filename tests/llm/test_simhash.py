@@ -87,4 +87,5 @@ def test_odd_rows(spark):
     followers = {row.doc_id: row.component_id for row in found if row.doc_id != row.component_id}
     assert followers == {1: 0, 2: 0, 4: 3, 10: 9, 21: 20}
     kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [0, 3, 5, 6, 7, 8, 9, 11, 20]
+    assert kept.columns == docs.columns
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 3, 5, 6, 7, 8, 9, 11, 20]

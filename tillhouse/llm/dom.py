@@ -33,7 +33,7 @@ class Element:
 
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: Element | None, place: int):
         self.tag, self.attributes, self.parent = tag, attributes, parent
-        self.place, self.end = place, place + 1
+        self.place, self.end, self.depth = place, place + 1, parent.depth + 1 if parent else 0
         self.content: list[Element | str] = []
 
 

@@ -12,7 +12,6 @@ text and is never put out.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,32 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.dom import HEADINGS, INLINE, Element, parse
-from tillhouse.llm.words import or_empty
-
-# Elements that show no prose, and the tags, roles and words in class names or ids that mark a page's furniture.
-UNSEEN = frozenset(
-    """audio button canvas datalist iframe noembed noframes noscript object script select style svg template textarea
-    title video""".split()
-)
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
-)
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    copyright footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager pagination
-    popup promo related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar
-    topbar widget""".split()
-)
-# Words after which a class name tells what an element has or is about, and not what it is.
-QUALIFIERS = frozenset("category has no tag with without".split())
+from tillhouse.llm.furniture import is_article, is_furniture, is_main, is_unseen, owns_header
+from tillhouse.llm.words import decodable
 
 # Parts of running text. The main text is never just one of these, but the element that holds it.
-TEXT_PARTS = INLINE | HEADINGS | frozenset("blockquote br dd dl dt figcaption figure li ol p pre ul".split())
-TABLE_PARTS = frozenset("table tbody tfoot thead tr".split())
+TEXT_PARTS = INLINE.union(
+    HEADINGS, "blockquote br dd dl dt figcaption figure li ol p pre table tbody tfoot thead tr ul".split()
+)
 
-# A further region needs this share of the best one's density sum, which a lone notice doesn't reach.
+# A further region without a name needs this share of the best one's density sum, which a lone notice doesn't reach.
 REGION_SHARE = 0.5
+BYLINE_CHARS = 60
 
 
 @dataclass(slots=True)
@@ -77,7 +61,7 @@ def extract_main_text(pages: DataFrame, html: str = "html", into: str = "text")
     def main_texts(sources: pa.Array) -> pa.Array:
         return pa.array([main_text(source.as_py()) for source in sources], pa.string())
 
-    return pages.withColumn(into, main_texts(or_empty(html)))
+    return pages.withColumn(into, main_texts(decodable(html)))
 
 
 def main_text(html: str) -> str:
@@ -98,25 +82,43 @@ def composite_density(own: Figures, body: Figures) -> float:
 
 
 def measure(elements: list[Element]) -> list[Figures]:
-    """The figures of every element. Children come after their parents, so one pass backwards adds them all up."""
-    figures = [Figures() for _ in elements]
-    in_article = [False] * len(elements)
+    """The figures of every element, in the order of the elements."""
+    figures = _counted(elements)
     for element, own in zip(elements, figures):
-        above = element.parent and element.parent.place or 0
-        in_article[element.place] = in_article[above] or _is_article(element) or _is_main(element)
-        own.is_left_out = figures[above].is_left_out or _is_unseen(element)
+        own.is_left_out |= bool(element.parent) and figures[element.parent.place].is_left_out
+        if own.is_left_out or own.chars == own.link_chars:
+            continue
+        own.density = composite_density(own, figures[0])
+        if element.parent:
+            figures[element.parent.place].density_sum += own.density
+        if element.tag not in TEXT_PARTS:
+            bare = (Figures(chars=len(text.strip())) for text in element.content if isinstance(text, str))
+            own.density_sum += sum(composite_density(text, figures[0]) for text in bare)
+    return figures
+
+
+def _counted(elements: list[Element]) -> list[Figures]:
+    """Children come after their parents, so one pass forwards hands marks down and one backwards adds counts up."""
+    figures, keep_header = [Figures() for _ in elements], [False] * len(elements)
+    for element, own in zip(elements, figures):
+        above = element.parent.place if element.parent else 0
+        keep_header[element.place] = keep_header[above] or owns_header(element)
+        own.is_left_out = figures[above].is_left_out or is_unseen(element)
         if not own.is_left_out:
             own.chars = sum(len(text.strip()) for text in element.content if isinstance(text, str))
     page_chars = sum(own.chars for own in figures)
+    title = next((one.place for one in elements if one.tag == "h1"), len(elements))
+    first_paragraph = next((one.place for one in elements[title:] if one.tag == "p"), len(elements))
 
     for element in reversed(elements[1:]):
         own, parent = figures[element.place], figures[element.parent.place]
         if own.is_left_out:
             continue
-        own.has_main |= _is_main(element) or _is_article(element) and own.has_title
+        own.has_main |= is_main(element) or is_article(element) and own.has_title
         # Whatever its name says, an element around the page's main part is no furniture.
         wraps_page = own.has_main or own.has_title and 2 * own.chars > page_chars and element.tag != "header"
-        own.is_left_out = not wraps_page and _is_furniture(element, in_article[element.place])
+        is_thread = element.place > first_paragraph and own.tags > 4 and _is_thread(element, figures)
+        own.is_left_out = not wraps_page and (is_thread or is_furniture(element, keep_header[element.place]))
         if own.is_left_out or element.tag == "a" and "href" in element.attributes:
             own.link_chars, own.link_tags, own.links = own.chars, own.tags + 1, int(not own.is_left_out)
         parent.chars += own.chars
@@ -125,48 +127,46 @@ def measure(elements: list[Element]) -> list[Figures]:
         parent.link_tags += own.link_tags
         parent.links += own.links
         parent.has_title |= not own.is_left_out and (own.has_title or element.tag == "h1")
-        parent.has_main |= own.has_main
-
-    for element, own in zip(elements, figures):
-        own.is_left_out |= bool(element.parent) and figures[element.parent.place].is_left_out
-        if own.is_left_out or own.chars == own.link_chars:
-            continue
-        own.density = composite_density(own, figures[0])
-        if element.parent:
-            figures[element.parent.place].density_sum += own.density
-        if element.tag not in TEXT_PARTS:
-            bare = (Figures(chars=len(text.strip())) for text in element.content if isinstance(text, str))
-            own.density_sum += sum(composite_density(text, figures[0]) for text in bare)
+        parent.has_main |= own.has_main and own.chars > own.link_chars
     return figures
 
 
 def _regions(elements: list[Element], figures: list[Figures]) -> list[Element]:
     """The subtrees that hold the main text, in page order."""
-    densest = list(elements)
-    for element in reversed(elements[1:]):
-        rivals = densest[element.parent.place], densest[element.place]
-        densest[element.parent.place] = max(rivals, key=lambda one: (figures[one.place].density_sum, -one.place))
-    threshold = min(figures[element.place].density for element in _path(densest[0]))
-    least_sum = REGION_SHARE * figures[densest[0].place].density_sum
-
-    # Each element's region: the article that it is in, or else the nearest element that is more than a part of a text.
+    # Where the page marks its main part, nothing outside that can be the best element.
+    in_main = [not figures[0].has_main] * len(elements)
+    # An element's region is the article that it is in, or else the nearest element that is more than a part of a text.
     regions = list(elements)
     for element in elements[1:]:
+        is_marked = figures[element.place].has_main and (is_main(element) or is_article(element))
+        in_main[element.place] = in_main[element.parent.place] or is_marked
         above = regions[element.parent.place]
-        if not _is_article(element) and (_is_article(above) or element.tag in TEXT_PARTS or element.tag in TABLE_PARTS):
+        if not is_article(element) and (is_article(above) or element.tag in TEXT_PARTS):
             regions[element.place] = above
+
+    def merit(element: Element) -> tuple:
+        return in_main[element.place], figures[element.place].density_sum, -element.place
+
+    densest = list(elements)
+    for element in reversed(elements[1:]):
+        densest[element.parent.place] = max(densest[element.parent.place], densest[element.place], key=merit)
+    threshold = min(figures[element.place].density for element in _path(densest[0]))
     best = regions[densest[0].place]
 
-    chosen, place = {best, *_titles(best, elements, figures)}, 1
+    def continues_best(element: Element) -> bool:
+        """Marked up like the best region, and either named like it or of a comparable weight."""
+        region = regions[element.place]
+        is_alike = _kind(region) == _kind(best) and region.depth == best.depth
+        is_named = region.tag == "section" or "class" in region.attributes and not is_article(region)
+        is_heavy = figures[element.place].density_sum >= REGION_SHARE * figures[densest[0].place].density_sum
+        return in_main[region.place] and is_alike and (is_named or is_heavy)
+
+    chosen, place = {_widened(best, figures), *_titles(best, elements, figures)}, 1
     while place < len(elements):
-        if figures[place].density < threshold or figures[densest[place].place].density_sum < least_sum:
-            place = elements[place].end
-            continue
-        region = regions[densest[place].place]
-        # Where the page marks its article, only other articles can add to it.
-        if not region.place <= best.place < region.end and _is_article(region) >= _is_article(best):
-            chosen.add(region)
-        place += 1
+        is_content = figures[place].density >= threshold
+        if is_content and continues_best(densest[place]):
+            chosen.add(regions[densest[place].place])
+        place = place + 1 if is_content else elements[place].end
 
     outermost: list[Element] = []
     for region in sorted(chosen, key=lambda one: one.place):
@@ -175,9 +175,20 @@ def _regions(elements: list[Element], figures: list[Figures]) -> list[Element]:
     return outermost
 
 
+def _widened(region: Element, figures: list[Figures]) -> Element:
+    """A region's parent, if that holds the title and otherwise only text and boxes of the region's kind."""
+    parent = region.parent
+    if parent is None or parent.parent is None or is_article(region) or region.tag in TEXT_PARTS:
+        return region
+    shown = [child for child in _children(parent, figures) if figures[child.place].density]
+    boxes = {_kind(child) for child in shown if child.tag not in TEXT_PARTS}
+    has_own_title = any(child.tag == "h1" for child in shown)
+    return parent if has_own_title and boxes == {_kind(region)} else region
+
+
 def _titles(best: Element, elements: list[Element], figures: list[Figures]) -> list[Element]:
     """The nearest first-level heading before a main text that has none itself."""
-    if figures[best.place].has_title or _is_article(best):
+    if figures[best.place].has_title or is_article(best):
         return []
     return [one for one in elements[: best.place] if one.tag == "h1" and figures[one.place].density][-1:]
 
@@ -208,34 +219,26 @@ def _path(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
-def _is_article(element: Element) -> bool:
-    return element.tag == "article" or element.attributes.get("role") == "article"
+def _children(element: Element, figures: list[Figures]) -> list[Element]:
+    """The child elements that show any text."""
+    return [item for item in element.content if isinstance(item, Element) and figures[item.place].chars]
 
 
-def _is_main(element: Element) -> bool:
-    return element.tag == "main" or element.attributes.get("role") == "main"
+def _kind(element: Element) -> tuple:
+    return element.tag, element.attributes.get("class")
 
 
-def _is_unseen(element: Element) -> bool:
-    attributes = element.attributes
-    if element.tag in UNSEEN or "hidden" in attributes or attributes.get("aria-hidden") == "true":
-        return True
-    style = attributes.get("style")
-    return bool(style and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", style, re.IGNORECASE))
+def _is_thread(element: Element, figures: list[Figures]) -> bool:
+    """Comments that the markup doesn't name: nothing but like boxes, each with a short byline beside its text."""
 
+    def has_byline(box: Element) -> bool:
+        parts = _children(box, figures)
+        ends = (part for part in parts[:1] + parts[-1:] if part.tag != "p" and part.tag not in HEADINGS)
+        return len(parts) > 1 and any(figures[part.place].chars <= BYLINE_CHARS for part in ends)
 
-def _is_furniture(element: Element, in_article: bool) -> bool:
-    """An article's own header holds its title, and so belongs to it."""
-    marks = {element.tag} & FURNITURE_TAGS
-    if attributes := element.attributes:
-        marks |= {attributes.get("role")} & FURNITURE_ROLES
-        for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
-            words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+\d*|[A-Z]+|\d\w*", name)}
-            if not words & QUALIFIERS:
-                marks |= words & FURNITURE_WORDS
-    if element.tag in INLINE and element.parent.tag in ("pre", "code"):
-        return False
-    return bool(marks - {"header"} if in_article else marks)
+    boxes = [child for child in _children(element, figures) if child.tag not in HEADINGS]
+    are_alike = len(boxes) > 1 and boxes[0].tag in ("div", "article") and len(set(map(_kind, boxes))) == 1
+    return are_alike and not figures[element.place].has_title and all(map(has_byline, boxes))
 
 
 def _is_link_list(element: Element, figures: list[Figures]) -> bool:
