@@ -284,7 +284,8 @@ class TestComments:
         about = [[stems[n % planted], *chance.sample(stems, int(n % 10 == 9))] for n in range(100 * planted)]
         rows = [(n, True, comment(*own) + ["bad"] * (chance.random() < 0.2)) for n, own in enumerate(about)]
         rows += [(-n, False, comment("fine")) for n in range(1, 900)]
-        parts, labels = themes.find_themes(small_frame(spark, rows, "order_id int, is_low boolean, words array<string>"))
+        worded = small_frame(spark, rows, "order_id int, is_low boolean, words array<string>")
+        parts, labels = themes.find_themes(worded)
         pairs = Counter((about[n][0], theme) for n, theme, part in parts.collect() if part > 0.5 and len(about[n]) == 1)
         assert labels.count() == len({theme for (_, theme), _ in pairs.most_common(planted)}) == planted
         assert sum(count for _, count in pairs.most_common(planted)) >= 0.95 * 90 * planted

@@ -151,14 +151,17 @@ def test_great_circle_distances(spark):
 @pytest.mark.parametrize(
     "kind, cases",
     [
-        (BIGINT, {" 40.0 ": 40, "+007": 7, "1.5e1": 15, "-1200E-2": -12, "0e999999999999": 0, "9007199254740993.0": 2**53 + 1}),
+        (BIGINT, {" 40.0 ": 40, "+007": 7, "1.5e1": 15, "-1200E-2": -12}),
+        (BIGINT, {"0e999999999999": 0, "9007199254740993.0": 2**53 + 1}),
         (BIGINT, dict.fromkeys(["40.5", "40.", ".0", "1.0.0", "1e19", "1e-999", "1e", "e1", "0x10", "1 0", "1e2.0"])),
         (MONEY, {"1.005": Decimal("1.00"), "1015e-3": Decimal("1.02"), "1e-999": 0, "1e12": None, "1,5": None}),
         (MONEY, {"1005" + "0" * 50 + "1e-54": Decimal("1.01"), "0.0001e4": 1}),
         (DOUBLE, {"-2.5e1": -25.0, "1e400": None, "Infinity": None, "1d": None}),
-        (TIME, dict.fromkeys(["2023-01-02 09:00", "2023-01-02T09:00Z", "2023-01-02 09:00:00-03:00"], datetime(2023, 1, 2, 9))),
-        (TIME, {" 2023-01-02 ": datetime(2023, 1, 2), "2023-01-02T09:00:01.5+05:30": datetime(2023, 1, 2, 9, 0, 1, 500000)}),
-        (TIME, dict.fromkeys(["2023-02-30 09:00", "2023-01-02 24:00", "2023-01-02 09:00+25:00", "2023-01-02Z", "02/01/2023"])),
+        (TIME, {f"2023-01-02{time}": datetime(2023, 1, 2, 9) for time in (" 09:00", "T09:00Z", " 09:00:00-03:00")}),
+        (TIME, {" 2023-01-02 ": datetime(2023, 1, 2)}),
+        (TIME, {"2023-01-02T09:00:01.5+05:30": datetime(2023, 1, 2, 9, 0, 1, 500000)}),
+        (TIME, dict.fromkeys(["2023-02-30 09:00", "2023-01-02 24:00", "2023-01-02 09:00+25:00"])),
+        (TIME, dict.fromkeys(["2023-01-02Z", "02/01/2023"])),
     ],
 )
 def test_whole_exports_may_spell_values_in_other_ways(spark, kind, cases):

@@ -274,7 +274,11 @@ def test_an_older_update_in_a_later_run_reverts_nothing(spark, warehouse, tmp_pa
     tables = {"raw_orders": [{}, *others], "raw_order_items": [{}, *({"order_id": one["order_id"]} for one in others)]}
     with warehouse.transaction() as change:
         facts.load_lines(change, write_exports(spark, tmp_path / "export", **tables), FIRST_LOAD)
-    runs = [(None, "created", "created"), ("2023-04-09", "delivered", "delivered"), ("2023-04-02", "shipped", "delivered")]
+    runs = [
+        (None, "created", "created"),
+        ("2023-04-09", "delivered", "delivered"),
+        ("2023-04-02", "shipped", "delivered"),
+    ]
     for exported_at, status, stored in runs:
         updates = [{"exported_at": exported_at, "order_status": status, "purchased": "2022-11-05"}]
         with warehouse.transaction() as change:

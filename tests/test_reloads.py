@@ -87,7 +87,8 @@ def test_a_packed_export_needs_every_dataset_and_column_but_no_record(spark):
     assert values(report.drop("dataset", "column_name")) == [(0, 0, 0, 0, None, None)] * 52
 
     flawed = [*files[1:], {"dataset": "sellers", "content": "seller_city,seller_id"}]
-    with pytest.raises(InputError, match="^orders is missing; sellers lacks the columns seller_zip_code_prefix, seller_"):
+    message = "^orders is missing; sellers lacks the columns seller_zip_code_prefix, seller_state$"
+    with pytest.raises(InputError, match=message):
         unpack_export(frame(spark, "export_files", flawed))
 
 

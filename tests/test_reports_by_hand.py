@@ -55,7 +55,10 @@ def report(spark, tmp_path_factory):
         ],
         raw_sellers=[{}, {"seller_id": "s2", "seller_state": "BB"}],
         raw_products=[{}, {"product_id": "p2", "category": "velas"}],
-        raw_geolocation=[{}, {"geolocation_zip_code_prefix": 2000, "geolocation_lat": -11.0, "geolocation_state": "BB"}],
+        raw_geolocation=[
+            {},
+            {"geolocation_zip_code_prefix": 2000, "geolocation_lat": -11.0, "geolocation_state": "BB"},
+        ],
         intelligence_feeds=[feed(note(), note(search_query="other"), note(entity_value="Hammocks"))],
     )
     return lambda name: QUERIES[name](spark, exports.folder.location)

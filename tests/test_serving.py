@@ -131,7 +131,8 @@ class TestCatalog:
         for _ in range(2):
             catalog.publish(served, "dashboards")
         reader, folder = spark.newSession(), data_root / "sf0.01"
-        concurrently(spark, lambda name: assert_matches_sql(reader.table(f"dashboards.{name}"), folder, spec(name)), VIEWS)
+        read = {name: reader.table(f"dashboards.{name}") for name in VIEWS}
+        concurrently(spark, lambda name: assert_matches_sql(read[name], folder, spec(name)), VIEWS)
         with pytest.raises(ValueError, match="doesn't belong to this warehouse"):
             catalog.publish(warehouse, "dashboards")
 

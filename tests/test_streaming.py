@@ -145,7 +145,8 @@ def partition_filters(rows, column: str) -> set[str]:
 def test_daily_revenue_catches_up_with_what_the_fact_stream_took(spark, warehouse, tmp_path):
     exports, landing = write_exports(spark, tmp_path / "exports"), tmp_path / "landing"
     for number in (1, 2):
-        catch_up(warehouse, order_items.fact_job(exports), land(landing, "raw_order_items", [{"order_item_id": number}]))
+        land(landing, "raw_order_items", [{"order_item_id": number}])
+        catch_up(warehouse, order_items.fact_job(exports), str(landing))
         catch_up(warehouse, order_items.daily_revenue_job(exports), str(landing))
         assert values(warehouse.read("daily_revenue"), "total_revenue") == [120 * number]
 
@@ -156,7 +157,7 @@ def test_a_new_checkpoint_is_refused_instead_of_skipping_a_batch(spark, warehous
     with restored.transaction() as change:
         change.progress.update(warehouse.snapshot().progress)
     with pytest.raises(StreamingQueryException, match="isn't the one that the warehouse was loaded with"):
-        catch_up(restored, dimensions.REVIEWS_JOB, land(tmp_path / "landing", "raw_order_reviews", [{"order_id": "o2"}]))
+        catch_up(restored, dimensions.REVIEWS_JOB, land(tmp_path / "landing", "raw_order_reviews", [{}]))
 
 
 def test_a_streamed_first_review_reaches_the_lines(spark, warehouse, tmp_path):

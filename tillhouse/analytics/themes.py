@@ -89,7 +89,8 @@ def _usage(uses: DataFrame, group: DataFrame, complaints: int, others: int) -> D
     """Per word, how a group of complaints differs from other reviews (`apart`) and other complaints (`own`)."""
     size = group.count()
     marked = uses.join(group.selectExpr("order_id", "true AS is_in"), "order_id", "left").filter("word IS NOT NULL")
-    counts = marked.groupBy("word", "in_others").agg(F.expr("count(is_in) hits"), F.expr("count_if(is_in IS NULL) rest"))
+    tallies = F.expr("count(is_in) AS hits"), F.expr("count_if(is_in IS NULL) AS rest")
+    counts = marked.groupBy("word", "in_others").agg(*tallies)
     counts = counts.filter(f"double(hits) * {others} >= 2 * double(in_others) * {size}")
     return counts.selectExpr(
         "word",

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -118,10 +119,11 @@ def _search_tiles(rows: DataFrame) -> DataFrame:
                 yield from ({"kind": kind, "other": others[place]} for place in reached)
 
     def search_all(batches):
-        tiles = groupby((row for batch in batches for row in batch.to_pylist()), lambda row: (row["row"], row["column"]))
+        tiles = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("row", "column"))
         found = (result for _, tile in tiles for result in search(tile))
         for _, portion in groupby(enumerate(found), lambda numbered: numbered[0] >> 16):
             yield pa.RecordBatch.from_pylist([result for _, result in portion], arrow_schema)
 
     # Baskets have a null `kind`, and so come before the questions.
-    return rows.repartition("row", "column").sortWithinPartitions("row", "column", "kind").mapInArrow(search_all, schema)
+    by_tile = rows.repartition("row", "column").sortWithinPartitions("row", "column", "kind")
+    return by_tile.mapInArrow(search_all, schema)

@@ -92,7 +92,8 @@ def judged_items(feeds: DataFrame) -> DataFrame:
 
 def _as_written(name: str) -> Column:
     """A member's JSON text with every digit as the item has it; null if it is absent or JSON null."""
-    return F.when(~F.is_variant_null(f"{name}_json"), F.coalesce(member_source("source", name), json_text(f"{name}_json")))
+    text = F.coalesce(member_source("source", name), json_text(f"{name}_json"))
+    return F.when(~F.is_variant_null(f"{name}_json"), text)
 
 
 def skipped_items(items: DataFrame) -> DataFrame:

@@ -51,7 +51,8 @@ def write_sections(change: Transaction, exports: Exports, sections: Sequence[str
         return section, size, folder
 
     contents = text_table(["section", "rows", "folder"], concurrently(change.spark, written, sections))
-    return warehouse.folder.create_text(f"{name}.txt", "\n".join([f"# Profile of {exports.folder.location}", *contents, ""]))
+    text = "\n".join([f"# Profile of {exports.folder.location}", *contents, ""])
+    return warehouse.folder.create_text(f"{name}.txt", text)
 
 
 def _reading_order(columns: list[str]) -> list[Column]:

@@ -28,22 +28,25 @@ def view_definitions(database: str) -> dict[str, str]:
         return f"SELECT {', '.join(columns)} FROM {lines(*grouping.by, *inputs_of(grouping.measures))} GROUP BY ALL"
 
     def lines(*columns: str) -> str:
+        branches = by_branch(columns)
         joins = (
             f"LEFT JOIN {database}.{FACT.foreign_keys[BRANCHES[name].key]} AS {name} ON {link_condition(name)}"
-            for name in by_branch(columns)
+            for name in branches
         )
-        own = (f"{name}.{column} AS {alias}" for name, some in by_branch(columns).items() for alias, column in some.items())
+        own = (f"{name}.{column} AS {alias}" for name in branches for alias, column in branches[name].items())
         return f"(SELECT {', '.join(['line.*', *own])} FROM {database}.{FACT.name} AS line {' '.join(joins)})"
 
     place = ("customer_geolocation_zip", "customer_latitude", "customer_longitude")
     locations = grouped(views.Grouping(views.PERFORMANCE, (*views.TOWN, *place)))
-    states = f"(SELECT customer_state, {', '.join(views.STATE_FIGURES)} FROM {database}.vw_geographic_revenue GROUP BY 1)"
+    states = f"""(SELECT customer_state, {", ".join(views.STATE_FIGURES)}
+        FROM {database}.vw_geographic_revenue GROUP BY customer_state)"""
     return {
         **{name: grouped(grouping) for name, grouping in views.GROUPINGS.items()},
         "vw_seller_performance": f"""SELECT {", ".join([*views.SELLER, *views.PERFORMANCE])}
             FROM ({grouped(views.Grouping(views.PERFORMANCE, ("seller_id",)))})
             JOIN {database}.{DIM_SELLER.name} USING (seller_id)""",
-        "vw_geographic_revenue": f"SELECT * FROM ({locations}) AS named({', '.join(views.LOCATION + views.PERFORMANCE)})",
+        "vw_geographic_revenue": f"""SELECT * FROM ({locations})
+            AS locations({", ".join(views.LOCATION + views.PERFORMANCE)})""",
         "vw_product_category_intelligence": annotated(
             f"{database}.vw_product_category_performance",
             views.CATEGORY_BESIDE_NOTES,

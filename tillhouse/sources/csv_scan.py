@@ -75,7 +75,8 @@ def _joined_lines(lines: DataFrame) -> DataFrame:
     )
     true_end = F.expr("IF(starts_inside, end_in, end_out)")
     splits = _chained(splits, in_file).withColumn("starts_inside", F.lag("from_out", 1, False).over(in_file))
-    splits = splits.select("split", "starts_inside", F.max(true_end).over(in_file.rowsBetween(*before)).alias("carried"))
+    carried = F.max(true_end).over(in_file.rowsBetween(*before))
+    splits = splits.select("split", "starts_inside", carried.alias("carried"))
     text = F.array_join(F.sort_array(F.collect_list(F.struct(LINE_NO, "text")))["text"], "\n")
     return (
         lines.join(stored(splits, "splits"), "split")
@@ -91,5 +92,6 @@ def _chained(rows: DataFrame, window: WindowSpec) -> DataFrame:
     """
     rows = rows.withColumn("swaps", F.expr("count_if(if_out AND NOT if_in)").over(window))
     rows = rows.withColumn("settled", F.expr("last(IF(if_out = if_in, int(if_out) + swaps, NULL), true)").over(window))
-    states = {f"from_{case}": F.expr(f"(coalesce(settled, {n}) + swaps) % 2 = 1") for n, case in enumerate(("out", "in"))}
+    state = "(coalesce(settled, {}) + swaps) % 2 = 1"
+    states = {"from_out": F.expr(state.format(0)), "from_in": F.expr(state.format(1))}
     return rows.withColumns(states).drop("swaps", "settled")

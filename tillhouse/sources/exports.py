@@ -52,7 +52,8 @@ class Exports:
 
     def with_unreadable(self, name: str) -> DataFrame:
         """A raw table with the names of each row's `unreadable` columns, which is null unless it came from CSV."""
-        return self.spark.read.schema(f"{INPUT_SCHEMAS[name].toDDL()}, unreadable array<string>").parquet(self._table(name))
+        schema = f"{INPUT_SCHEMAS[name].toDDL()}, unreadable array<string>"
+        return self.spark.read.schema(schema).parquet(self._table(name))
 
     def path(self, name: str) -> str:
         """The file or folder that holds an input."""

@@ -44,7 +44,7 @@ def read_records(files: DataFrame, dataset: str) -> DataFrame:
 
 
 def data_records(files: DataFrame, *carried: str) -> DataFrame:
-    """Each data `record` of the acceptable ones of some `opened` files, with its `record_no` and the file's `places`."""
+    """Each data `record` of those `opened` files that are acceptable, with its `record_no` and the `places`."""
     kept = ["file_id", *carried, "places"]
     # For an inner explode Spark would add a filter on the records, and parse each file once more to apply it.
     records = files.selectExpr(*kept, "posexplode_outer(IF(size(absent) = 0, records, NULL)) AS (record_no, record)")
