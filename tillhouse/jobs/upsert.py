@@ -14,7 +14,7 @@ from tillhouse.operators.constraints import Rule, Table
 from tillhouse.operators.joins import narrowed
 from tillhouse.operators.merge import ACTION, CHANGED, merge, with_surrogate_keys
 from tillhouse.plans.tables import AUDIT_COLUMNS, attribute_columns
-from tillhouse.session import stored
+from tillhouse.session import stored, workspace
 from tillhouse.sources.store import Transaction
 
 log = logging.getLogger(__name__)
@@ -55,12 +55,18 @@ def upsert(
     """
     if load_time is not None:
         batch = batch.withColumns(dict.fromkeys(AUDIT_COLUMNS, wall_clock(load_time)))
-    key, earlier, rows_before = table.natural_key, None, 0
-    if change.has(table.name):
-        batch, rows_before = stored(batch, "batch"), change.tables[table.name].rows
-        earlier = narrowed(change.read(table.name).filter(within(batch) if within else "true"), batch, *key)
     policy = {"keep": ("created_at", *keep), "rank": rank, "combine": combine, "remember": [days_of] if days_of else []}
-    rows = merge(earlier, batch, key, compare=attribute_columns(table, batch.columns), **policy)
+    key, earlier = table.natural_key, None
+    with workspace(change.spark, "upsert") as folder:
+        if change.has(table.name):
+            batch = stored(batch, "batch", folder)
+            earlier = narrowed(change.read(table.name).filter(within(batch) if within else "true"), batch, *key)
+        rows = merge(earlier, batch, key, compare=attribute_columns(table, batch.columns), **policy)
+        return _write_merged(change, table, rows, days_of)
+
+
+def _write_merged(change: Transaction, table: Table, rows: DataFrame, days_of: str | None) -> Upserted:
+    """Key the merged rows and write them, taking all counts and checks in passing."""
     if table.partition_by:
         # This brings each partition's rows together in few files, and splits the partitions that are too large.
         rows = rows.hint("rebalance", *table.partition_by)
@@ -76,7 +82,7 @@ def upsert(
         rows = with_surrogate_keys(rows, table.surrogate_key, after=used)
         figures["last_key"] = f"greatest(max({table.surrogate_key}), {used}L)"
 
-    layout = {"partition_by": table.partition_by, "key": key, "replaces": f"{ACTION} = 'updated'"}
+    layout = {"partition_by": table.partition_by, "key": table.natural_key, "replaces": f"{ACTION} = 'updated'"}
     seen = change.append(table.name, rows, observe=figures, **layout)
     if table.surrogate_key:
         change.progress[last_key] = seen["last_key"]
@@ -84,4 +90,4 @@ def upsert(
     log.info("%s: %d inserted, %d updated", table.name, inserted, updated)
     broken = tuple(rule for name, rule in checked.items() if seen[name])
     days = frozenset(seen.get("days", "").split())
-    return Upserted(inserted, updated, seen["changed"], rows_before - updated, broken, days)
+    return Upserted(inserted, updated, seen["changed"], change.tables[table.name].rows - seen["rows"], broken, days)

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -65,6 +66,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return Folder(spark, shared_folder(spark)).make_temporary(label)
 
 
+def workspace(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """A new folder in the shared one for the length of a `with` block, so that a long stream leaves nothing behind."""
+    return Folder(spark, shared_folder(spark)).workspace(label)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, so that later steps neither redo them nor lose them."""
     shared_folder(rows.sparkSession)

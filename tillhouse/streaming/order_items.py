@@ -11,7 +11,7 @@ from tillhouse.jobs.facts import LINES_MOVED, batch_parents, months_in, parents_
 from tillhouse.jobs.summaries import DAILY_REVENUE, refresh_summary
 from tillhouse.operators.joins import narrowed, require_unique
 from tillhouse.plans.fact import Parents, lines_of, rejects_of, sifted_items
-from tillhouse.plans.tables import CORE_DIMENSIONS, FACT
+from tillhouse.plans.tables import CORE_DIMENSIONS, DIM_REVIEW, FACT
 from tillhouse.session import checkpoint, stored, together
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.schemas import LINE_NO
@@ -22,7 +22,10 @@ REJECTED_ITEMS = "streamed_item_rejects"
 
 
 class PreparedOrders:
-    """What all batches of a stream need to know about the orders. It is redone only after another job's change."""
+    """What all batches of a stream need to know about the orders. It is redone only after another job's change.
+
+    Reviews may be streaming in at the same time, so their keys are looked up for each batch instead.
+    """
 
     def __init__(self, exports: Exports):
         self._exports = exports
@@ -30,7 +33,8 @@ class PreparedOrders:
 
     def update(self, snapshot: Snapshot) -> None:
         """Join the orders to their customers and keys, and find the lines that lie in another month than exported."""
-        basis = snapshot.progress.get(LINES_MOVED), *(snapshot.tables.get(table.name) for table in CORE_DIMENSIONS)
+        dimensions = (snapshot.tables.get(table.name) for table in CORE_DIMENSIONS if table is not DIM_REVIEW)
+        basis = snapshot.progress.get(LINES_MOVED), *dimensions
         if basis == self._basis:
             return
         orders = self._exports["raw_orders"]
@@ -42,8 +46,12 @@ class PreparedOrders:
             self._strays = moved.selectExpr("string(exported)", "string(purchase_month)").distinct().collect()
         self._basis = basis
 
-    def parents_of(self, items: DataFrame) -> Parents:
-        return self._parents._replace(orders=narrowed(self._parents.orders, items, "order_id")).for_items(items)
+    def parents_of(self, snapshot: Snapshot, items: DataFrame) -> Parents:
+        orders, key = narrowed(self._parents.orders, items, "order_id"), DIM_REVIEW.surrogate_key
+        if key in orders.columns:
+            reviews = narrowed(snapshot.read(DIM_REVIEW.name).select("order_id", key), items, "order_id")
+            orders = orders.drop(key).join(reviews, "order_id", "left")
+        return self._parents._replace(orders=orders).for_items(items)
 
     def months_of(self, lines: DataFrame) -> str:
         """A filter for the partitions of the fact in which earlier lines of the same orders can lie."""
@@ -61,7 +69,7 @@ def fact_job(exports: Exports) -> StreamJob:
 
     def apply(change: Transaction, items: DataFrame, load_time: datetime) -> None:
         orders.update(change)
-        sifted = checkpoint(sifted_items(items, orders.parents_of(items)))
+        sifted = checkpoint(sifted_items(items, orders.parents_of(change, items)))
         together(
             change.spark,
             lambda: upsert_lines(change, lines_of(sifted), load_time, rank=LINE_NO, within=orders.months_of),
