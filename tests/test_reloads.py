@@ -7,6 +7,7 @@ from collections import defaultdict
 from datetime import datetime
 from decimal import Context, Decimal
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import DecimalType, IntegralType
@@ -15,14 +16,16 @@ from tests.comparison import assert_same_rows, duckdb_over
 from tests.marketplace import FIRST_LOAD, SECOND_LOAD, THIRD_LOAD, frame, values, write_exports
 from tillhouse.functions.parsing import NULL_TOKENS
 from tillhouse.jobs.full_load import reload_tables, run_load
+from tillhouse.jobs.queries import reload_warehouse
 from tillhouse.plans import views
 from tillhouse.plans.star import StoredStar
+from tillhouse.plans.tables import CORE_TABLES, FACT
 from tillhouse.quality.raw_checks import unreadable_values, value_report
 from tillhouse.serving import catalog
 from tillhouse.serving.queries import serve_views_across_loads
 from tillhouse.sources.exports import Exports, InputError, unpack_export
 from tillhouse.sources.landed_csv import DATASETS
-from tillhouse.sources.schemas import TEXT, TIME
+from tillhouse.sources.schemas import RAW_SCHEMAS, TEXT, TIME
 from tillhouse.sources.store import Warehouse
 from tillhouse.specs import spec
 
@@ -129,6 +132,36 @@ def test_a_reload_deletes_nothing_and_kept_lines_keep_their_links(spark, warehou
     assert set(values(reload_tables(loader, later, THIRD_LOAD), "inserted", "changed")) == {(0, 0)}
 
 
+def test_a_reload_of_the_sample_matches_a_merge_of_dictionaries(spark, data_root, tmp_path):
+    folder = data_root / "sf0.01"
+    unpack_export(Exports(spark, str(folder))["export_files"], str(tmp_path))
+    first, later = duckdb_over(folder), duckdb.connect()
+    for name in RAW_SCHEMAS:
+        files = tmp_path / f"{name}.parquet" / "*.parquet"
+        later.execute(f"CREATE TABLE {name} AS SELECT * EXCLUDE (unreadable) FROM '{files}'")
+    later.execute("DELETE FROM raw_orders WHERE order_id IS NULL")
+
+    def keyed(connection, table):
+        rows = connection.sql(spec(table.name)).to_arrow_table().to_pylist()
+        return {tuple(row[column] for column in table.natural_key): row for row in rows}
+
+    expected, merged = [], {}
+    for table in CORE_TABLES:
+        if table is FACT:
+            for name in ("raw_customers", "raw_products", "raw_sellers"):
+                later.execute(f"INSERT INTO {name} SELECT * FROM '{folder / name}.parquet'")
+        old, new, role = keyed(first, table), keyed(later, table), table.name.removeprefix("dim_")
+        for row in new.values() if role in ("customer", "seller") else ():
+            place = merged["dim_geolocation"].get((row[f"{role}_zip_code_prefix"],))
+            is_there = place and (place["city"], place["state"]) == (row[f"{role}_city"], row[f"{role}_state"])
+            row["geolocation_zip"] = place["zip_code_prefix"] if is_there else None
+        both, merged[table.name] = old.keys() & new.keys(), old | new
+        revenue = sum(row["total_item_value"] or 0 for row in (old | new).values()) if table is FACT else None
+        counts = len(new) - len(both), len(both), sum(old[key] != new[key] for key in both), len(old) - len(both)
+        expected.append((table.name, *counts, len(old | new), revenue))
+    assert values(reload_warehouse(spark, str(folder))) == sorted(expected)
+
+
 def test_a_dashboard_sees_a_reload_only_once_it_is_committed(spark, data_root):
     moments = defaultdict(list)
     for row in serve_views_across_loads(spark, str(data_root / "sf0.001")).collect():
