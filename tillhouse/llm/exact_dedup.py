@@ -19,7 +19,7 @@ from tillhouse.files import Folder
 from tillhouse.llm.frames import joined_narrow, settings
 from tillhouse.llm.words import single_spaced
 from tillhouse.operators.joins import lookup
-from tillhouse.session import scratch_folder, stored
+from tillhouse.session import scratch_folder, stored, workspace
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -116,22 +116,22 @@ class DedupStream:
 
     def _judge(self, batch: DataFrame) -> None:
         """Log the verdicts of a batch, which holds its arrivals and the state rows of their digests."""
-        # Read back by the caller's session, since a stateful stream's own can't split hot keys.
-        path = f"{scratch_folder(self.spark, 'batch')}/rows"
-        batch.write.parquet(path, compression="zstd")
-        batch = self.spark.read.schema(batch.schema).parquet(path)
-        arrivals = batch.filter("arrival IS NOT NULL").select("digest", "arrival.doc_id", "arrival.locator")
-        holders = batch.filter("holder IS NOT NULL").select("digest", "holder.doc_id", "holder.locator")
-        arrivals = stored(arrivals.join(holders.toDF("digest", "held_by", "held_at"), "digest"), "arrivals")
-        firsts = arrivals.filter("locator = held_at").drop("held_by")
-        hits = self._compared(arrivals.filter("locator != held_at"))
-        verdicts = hits.unionByName(firsts, allowMissingColumns=True)
-        verdicts.write.parquet(f"{self.folder}/verdicts", mode="append", compression="zstd")
-
-    def _compared(self, hits: DataFrame) -> DataFrame:
+        with workspace(self.spark, "batch") as scratch:
+            # Read back by the caller's session, since a stateful stream's own can't split hot keys.
+            batch.write.parquet(f"{scratch}/batch", compression="zstd")
+            batch = self.spark.read.schema(batch.schema).parquet(f"{scratch}/batch")
+            arrivals = batch.filter("arrival IS NOT NULL").select("digest", "arrival.doc_id", "arrival.locator")
+            holders = batch.filter("holder IS NOT NULL").select("digest", "holder.doc_id", "holder.locator")
+            held = stored(arrivals.join(holders.toDF("digest", "held_by", "held_at"), "digest"), "held", scratch)
+            firsts = held.filter("locator = held_at").drop("held_by")
+            hits = self._compared(held.filter("locator != held_at"), scratch)
+            verdicts = hits.unionByName(firsts, allowMissingColumns=True)
+            verdicts.write.parquet(f"{self.folder}/verdicts", mode="append", compression="zstd")
+
+    def _compared(self, hits: DataFrame, scratch: str) -> DataFrame:
         """Hold the full text of each hit against its holder's."""
         wanted = hits.select(F.explode(F.array("locator", "held_at")).alias("locator")).distinct()
-        texts = self._fetch(stored(wanted, "locators"))
+        texts = stored(self._fetch(stored(wanted, "locators", scratch)), "texts", scratch)
         held = texts.selectExpr("locator AS held_at", "text AS held_text")
         pairs = joined_narrow(texts, hits, "locator", "right")
         gone = F.raise_error(F.concat(F.lit("A landed file is gone: "), F.col("held_at.file")))
@@ -151,7 +151,7 @@ class DedupStream:
         rows = self.spark.read.schema(ARRIVALS).parquet(self.landing)
         rows = rows.filter(_file_class(rows.metadataColumn("_metadata")["file_path"]).isin(classes))
         found = joined_narrow(rows.select(_locator(rows).alias("locator"), "text"), locators, "locator", "left_semi")
-        return stored(found.withColumn("text", single_spaced("text")), "texts")
+        return found.withColumn("text", single_spaced("text"))
 
 
 def _locator(rows: DataFrame) -> Column:
