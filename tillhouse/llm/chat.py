@@ -70,8 +70,8 @@ def render_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     `PART_TURNS` or some are null; then its rows, joined in the order of `part`, are its text.
     """
     kept = stored(maximal_conversations(turns), "conversations")
-    # An ordinary join, which Spark can split where one conversation is much of the log.
-    turns = joined_narrow(_cleaned(turns), kept, "conv_id").distinct()
+    parts = stored(_cleaned(turns).select("conv_id", "part").distinct().join(kept, "conv_id"), "parts")
+    turns = joined_narrow(_cleaned(turns), parts, ["conv_id", "part"]).distinct()
 
     head = F.concat(F.lit(template.opening), _defused("role", template), F.lit(template.after_role))
     body = F.concat(_defused("text", template), F.lit(template.closing))
