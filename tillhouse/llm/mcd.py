@@ -18,7 +18,8 @@ from itertools import combinations_with_replacement, product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.session import stored
+from tillhouse.llm.frames import settings
+from tillhouse.session import FORCE_SKEW_JOIN, stored
 
 BANDS_PER_DOUBLING = 32
 REWEIGHTING_SHARE = 0.975
@@ -34,6 +35,12 @@ def fit_estimates(points: DataFrame, floors: Sequence[float], support: float = 0
     `floors` gives each coordinate's least standard deviation. `support` is the share of a cohort that the raw estimate
     rests on; the rest may be anywhere. Matrices are arrays in row order.
     """
+    # Where estimates are too many to broadcast, a large cohort must be split although it is aggregated next.
+    with settings(points.sparkSession, {FORCE_SKEW_JOIN: "true"}):
+        return _fitted(points, floors, support)
+
+
+def _fitted(points: DataFrame, floors: Sequence[float], support: float) -> DataFrame:
     size = len(floors)
     estimates = stored(_starts(points, floors), "estimates")
     for _ in range(MOST_STEPS):
