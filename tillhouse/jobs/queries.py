@@ -166,7 +166,8 @@ def load_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension after the landed customer files, with its audit times."""
-    return _with_customer_files(spark, data_dir).read(DIM_CUSTOMER.name).drop("customer_sk", "geolocation_sk")
+    customers = _with_customer_files(spark, data_dir).read(DIM_CUSTOMER.name)
+    return customers.drop("customer_sk", "geolocation_sk", "received_at", "file_id")
 
 
 def load_intelligence_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

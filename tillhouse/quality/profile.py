@@ -47,7 +47,9 @@ def write_sections(change: Transaction, exports: Exports, sections: Sequence[str
     def written(section: str) -> tuple:
         size = change.write(section, SECTIONS[section](exports))["rows"]
         table, folder = change.read(section), warehouse.folder.path(f"{name}/{section}")
-        table.orderBy(*_reading_order(table.columns)).write.options(**_AS_IT_IS).csv(folder, sep="\t", header=True)
+        as_text = (f"string({column}) AS {column}" for column in table.columns)
+        shown = table.orderBy(*_reading_order(table.columns)).selectExpr(*as_text)
+        shown.write.options(**_AS_IT_IS).csv(folder, sep="\t", header=True)
         return section, size, folder
 
     contents = text_table(["section", "rows", "folder"], concurrently(change.spark, written, sections))
