@@ -137,7 +137,9 @@ class TestCatalog:
             catalog.publish(warehouse, "dashboards")
 
     def test_all_columns_are_described_with_nullability_and_targets(self, spark, data_root, served):
-        rows = catalog.describe_columns(spark, StoredStar(served.snapshot())).collect()
+        star, names = StoredStar(served.snapshot()), catalog.publish(served)
+        rows = catalog.describe_columns(spark, star, names, catalog.database_of(served)).collect()
+        assert set(rows) == set(catalog.describe_columns(spark, star).collect())
         for name in catalog.RELATIONS:
             expected = {column[0] for column in duckdb_over(data_root / "sf0.001").execute(spec(name)).description}
             if table := TABLES.get(name):

@@ -41,8 +41,8 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_warehouse(spark: SparkSession, data_dir: str, relation: str | None = None) -> DataFrame:
     """Load and publish a warehouse, and describe every column of its tables and views, or of one of them."""
-    star = StoredStar(trial_load(Exports(spark, data_dir), _UP_TO_VIEWS).snapshot())
-    return catalog.describe_columns(spark, star, [relation] if relation else catalog.RELATIONS)
+    warehouse, names = trial_load(Exports(spark, data_dir), _UP_TO_VIEWS), [relation] if relation else catalog.RELATIONS
+    return catalog.describe_columns(spark, StoredStar(warehouse.snapshot()), names, catalog.database_of(warehouse))
 
 
 def serve_views_across_loads(spark: SparkSession, data_dir: str) -> DataFrame:
