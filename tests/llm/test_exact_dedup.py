@@ -65,8 +65,8 @@ def test_colliding_digests_merge_nothing(spark, tmp_path):
 
 def test_a_batch_that_is_run_again_counts_once(spark, tmp_path):
     class Interrupted(DedupStream):
-        def _judge(self, batch):
-            super()._judge(batch)
+        def _log_verdicts(self, batch):
+            super()._log_verdicts(batch)
             raise OSError("stopped before the commit")
 
     rows, folders = [(1, "same"), (2, "same")], (str(tmp_path / "in"), str(tmp_path / "state"))

@@ -74,6 +74,12 @@ def test_keys_are_confirmed_in_every_encoding_unless_a_length_is_wrong(kind):
         assert confirmed(f"-----BEGIN PRIVATE KEY-----\n{b64(broken)}\n-----END PRIVATE KEY-----") == []
 
 
+def test_armour_may_have_headers_and_a_checksum():
+    label = "PGP PRIVATE KEY BLOCK"
+    block = f"-----BEGIN {label}-----\nComment: made up\n\n{b64(KEYS['pgp_key'])}\n=AAAA\n-----END {label}-----"
+    assert confirmed(block) == [("pgp_key", block)]
+
+
 def test_tokens_need_a_header_and_a_fitting_signature():
     signed = token({"alg": "HS256"}, b'{"sub":"1"}', noise(32))
     sealed = token({"alg": "dir", "enc": "A256GCM"}, b"", noise(12), noise(30), noise(16))
@@ -88,7 +94,7 @@ def test_public_material_and_random_data_are_left_alone():
 
 
 @pytest.mark.parametrize(
-    "unit", ["A", "a0", "ey", "eyJhbGciOiJIUzI1.", "-----BEGIN A-----", "token=", "ab:", "A" * 64 + "\n"]
+    "unit", ["A", "a0", "ey", "eyJhbGciOiJIUzI1.", "-----BEGIN A-----a: ", "token=", "ab:", "A" * 64 + "\n"]
 )
 def test_long_runs_take_linear_time(unit):
     began = time.process_time()

@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 import pytest
 import zstandard
+from pyspark import TaskContext
 
 from tests.llm.corpus import prose, with_clashing_columns
 from tillhouse.llm import warc
@@ -64,6 +65,22 @@ def test_one_record_is_fetched_by_its_identifier(spark, archive):
     assert bytes(record.payload) == prose(17).encode()
 
 
+def test_a_task_that_is_lost_halfway_leaves_no_missing_or_double_record(spark, tmp_path, monkeypatch):
+    write_bundles = warc._write_bundles
+
+    def lost_on_first_attempt(*arguments):
+        for number, places in enumerate(write_bundles(*arguments)):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("planned loss")
+            yield places
+
+    monkeypatch.setattr(warc, "_write_bundles", lost_on_first_attempt)
+    warc.write_archive(spark.createDataFrame(ROWS[:40], PAGES), str(tmp_path), CAPTURED, layout=SMALL_FRAMES)
+    indexed = warc.read_index(spark, str(tmp_path)).select("bundle").distinct().count()
+    assert len(list((tmp_path / "bundles").iterdir())) > indexed
+    assert sorted(row.page_id for row in warc.read_records(spark, str(tmp_path)).collect()) == list(range(40))
+
+
 def test_no_pages_give_an_empty_archive_that_is_not_written_over(spark, tmp_path):
     warc.write_archive(spark.createDataFrame([], PAGES), str(tmp_path), CAPTURED)
     assert warc.resolve_revisits(warc.read_records(spark, str(tmp_path)), "payload").isEmpty()

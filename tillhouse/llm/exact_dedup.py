@@ -78,7 +78,7 @@ class DedupStream:
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(availableNow=True)
-            .foreachBatch(lambda batch, _: self._judge(batch))
+            .foreachBatch(lambda batch, _: self._log_verdicts(batch))
         )
         with settings(self.spark, STATE_SETTINGS):
             query = writer.start()
@@ -114,7 +114,7 @@ class DedupStream:
         kept = stored(self.groups().filter("kept").select("locator"), "kept")
         return joined_narrow(rows, kept, "locator", "left_semi").select("row.*")
 
-    def _judge(self, batch: DataFrame) -> None:
+    def _log_verdicts(self, batch: DataFrame) -> None:
         """Log the verdicts of a batch, which holds its arrivals and the state rows of their digests."""
         with workspace(self.spark, "batch") as scratch:
             # Read back by the caller's session, since a stateful stream's own can't split hot keys.

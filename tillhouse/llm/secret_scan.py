@@ -23,7 +23,7 @@ PLAIN_KINDS = {
 # Line breaks may be real or, as in JSON and source code, written with backslashes.
 BREAK = r"(?:\s|\\[rn])"
 ARMOURED = (
-    rf"-----BEGIN ([A-Z0-9 ]+)-----(?:{BREAK}*+[\w-]++: [^\r\n\\]*+)*+"
+    rf"-----BEGIN ([A-Z0-9 ]+)-----(?:{BREAK}*+[\w-]++: [^\r\n\\]{{0,200}}+)*+"
     rf"((?:[A-Za-z0-9+/]++|{BREAK})++)(?:[A-Za-z0-9+/=]++|{BREAK})*+-----END \1-----"
 )
 WEB_TOKEN = r"(?<![\w-])e[wy][\w-]{10,}+(?:\.[\w-]*+){2}(?:(?:\.[\w-]++){2})?"
