@@ -32,19 +32,36 @@ def text_statistics(docs: DataFrame, *carried: str) -> DataFrame:
         "n_capitals": F.regexp_count("_text", F.lit(r"\p{Lu}")),
         "n_non_letters": F.regexp_count("_text", F.lit(r"[^\p{L}\x20\x09-\x0D\p{M}]")),
     }
-    parts = parts.withColumn("_windows", _sorted_windows(F.col("_words")))
+    parts = parts.withColumn("_hashes", _sorted_hashes(F.col("_words")))
+    parts = parts.withColumn("_windows", _suspect_windows(F.col("_words"), F.col("_hashes")))
     return parts.select(*carried, *(count.cast("long").alias(name) for name, count in counts.items()))
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Every window with its start. Sorting puts equal ones side by side, at a cost of n log n for any text."""
+def _window(words: Column, start: Column) -> list[Column]:
+    return [F.get(words, start + step) for step in range(WINDOW_WORDS)]
 
-    def window(word: Column, start: Column) -> Column:
-        phrase = F.concat_ws(" ", word, *(F.get(words, start + step) for step in range(1, WINDOW_WORDS)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
 
-    starts = F.slice(words, 1, F.greatest(F.size(words) - (WINDOW_WORDS - 1), F.lit(0)))
-    return F.sort_array(F.transform(starts, window))
+def _sorted_hashes(words: Column) -> Column:
+    """A long for each window: a hash in the upper half and its start in the lower. These sort far faster than texts."""
+
+    def packed(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*_window(words, start)), 32).bitwiseOR(start)
+
+    starts = F.array_repeat(F.lit(0), F.size(words) - (WINDOW_WORDS - 1))
+    return F.sort_array(F.transform(starts, packed))
+
+
+def _suspect_windows(words: Column, hashes: Column) -> Column:
+    """The windows that share their hash with another, spelled out and sorted, so that equal ones are side by side."""
+
+    def has_twin(packed: Column, place: Column) -> Column:
+        return F.shiftright(packed, 32).isin(*(F.shiftright(F.get(hashes, place + step), 32) for step in (-1, 1)))
+
+    def spelled(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *_window(words, start)).alias("phrase"), start.alias("start"))
+
+    starts = F.transform(F.filter(hashes, has_twin), lambda packed: packed.bitwiseAND((1 << 32) - 1).cast("int"))
+    return F.sort_array(F.transform(starts, spelled))
 
 
 def _words_in_repeats(windows: Column) -> Column:
