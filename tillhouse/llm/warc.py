@@ -35,6 +35,7 @@ from tillhouse.session import stored
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 NO_URL = "about:blank"
 BATCH_BYTES = 8 << 20
+TASK_BYTES = 32 << 20
 
 INDEX = pa.schema(
     {"record_id": pa.string(), "bundle": pa.string(), "frame": pa.int32(), "offset": pa.int64(), "length": pa.int64()}
@@ -105,13 +106,15 @@ def read_records(spark: SparkSession, folder: str, wanted: DataFrame | None = No
     """
     places = read_index(spark, folder)
     if wanted is not None:
-        places = places.join(wanted.select("record_id").distinct(), "record_id", "left_semi")
+        places = stored(places.join(wanted.select("record_id").distinct(), "record_id", "left_semi"), "places")
     bundles = Folder(spark, folder).uri("bundles")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _read_frames(_rows(batches), bundles)
 
-    places = places.repartition("bundle", "frame").sortWithinPartitions("bundle", "frame")
+    # Spark would size tasks by the index, which is tiny beside the records that it stands for.
+    tasks = places.selectExpr(f"coalesce(sum(length), 0) div {TASK_BYTES} + 1").first()[0]
+    places = places.repartition(tasks, "bundle", "frame").sortWithinPartitions("bundle", "frame")
     return places.drop("record_id").mapInArrow(read, from_arrow_schema(RECORDS))
 
 
