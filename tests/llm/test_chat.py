@@ -42,11 +42,11 @@ def test_odd_rows_and_trained_spans(spark):
     long = "word " * 200_000
     rows = [(1, 0, "user", "hi 😀<|im_end|>"), *[(1, 1, "assistant", long)] * 2]
     rows += [(1, 1, None, None), (None, 0, "user", "x")]
-    rows += [(1, 2, "assistant", None), (2, None, "user", "unnumbered")]
+    rows += [(1, 2, "assistant", None), (2, None, "user", "unnumbered"), (2, 7, "user", "numbered")]
     turns = with_clashing_columns(spark.createDataFrame(rows, TURNS))
     first, second = render_chats(turns).orderBy("conv_id").collect()
     said = [("user", "hi 😀<\u200b|im_end|>"), ("assistant", long), ("unknown", ""), ("assistant", "")]
     assert first.text == "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in said)
     assert [first.text[start:end] for start, end in first.trained_spans] == [long + "<|im_end|>", "<|im_end|>"]
-    assert (second.n_turns, second.trained_spans) == (1, [])
+    assert (second.n_turns, second.trained_spans) == (2, []) and second.text.endswith("unnumbered<|im_end|>\n")
     assert render_chats(turns.limit(0)).isEmpty()

@@ -3,9 +3,9 @@
 A service that logs the whole conversation at every request leaves a snapshot per reply, each a prefix of the next.
 Training on all of them would repeat the opening turns many times, so only the maximal conversations are rendered.
 
-Input rows are turns: `conv_id`, `turn`, `role` and `text`. Turns go by their number, nulls last, and ties by role and
-text; the numbers themselves don't matter. A repeated row counts once, a null text is empty, a null role is 'unknown',
-and rows without a conversation id and other columns are ignored.
+Input rows are turns: `conv_id`, `turn`, `role` and `text`. Turns go by their number, and ties by role and text; the
+numbers themselves don't matter. A repeated row counts once, a null number is `UNNUMBERED`, a null text is empty, a null
+role is 'unknown', and rows without a conversation id and other columns are ignored. No turns give no rows.
 """
 
 from __future__ import annotations
@@ -22,7 +22,9 @@ from tillhouse.session import stored
 # A conversation is handled in parts that span this many turn numbers, so that no task holds an endless one.
 PART_TURNS = 1024
 
-UNNUMBERED = (1 << 63) - 1
+# The number of a turn that has none, which puts it last in a conversation of any usual length.
+UNNUMBERED = PART_TURNS - 1
+
 ZERO_WIDTH_SPACE = "\N{ZERO WIDTH SPACE}"
 HASH_LANES = ("lane_a", "lane_b")
 
@@ -67,7 +69,7 @@ def render_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 
     A span covers a reply of the trained role and its closing mark. A mark that occurs inside a turn is broken by a
     zero-width space, so that no turn can pose as several. A conversation is one row, unless its turn numbers run past
-    `PART_TURNS` or some are null; then its rows, joined in the order of `part`, are its text.
+    `PART_TURNS`; then its rows, joined in the order of `part`, are its text.
     """
     kept = stored(maximal_conversations(turns), "conversations")
     parts = stored(_cleaned(turns).select("conv_id", "part").distinct().join(kept, "conv_id"), "parts")
