@@ -50,11 +50,15 @@ def json_elements(text: str) -> Column:
     return F.expr(f"coalesce(try_cast(try_parse_json({text}) AS array<variant>), array())")
 
 
+def may_lose_digits(text: str) -> Column:
+    """Whether JSON text may have a number that a variant would round: one with an exponent or very many digits."""
+    return F.col(text).rlike(r"\d(?:[eE]|[\d.]{37})")
+
+
 def member_source(text: Column | str, name: str) -> Column:
     """A member's value in the valid JSON text of an object, exactly as it is written there; the last if it repeats.
 
-    A variant would round numbers of over 38 digits. This is null if the name is written with escapes or the text nests
-    beyond `SOURCE_DEPTH`, so fall back on a variant.
+    This is null if the name is written with escapes or the text nests beyond `SOURCE_DEPTH`; fall back on a variant.
     """
     member = rf'\s*+[{{,]\s*+(?:"{name}"\s*+:\s*+({_VALUE})|{_STRING}\s*+:\s*+(?:{_VALUE}))'
     found = F.array_remove(F.regexp_extract_all(text, F.lit(rf"\G{member}"), 1), "")

@@ -13,6 +13,7 @@ from tillhouse.functions.variants import (
     json_string,
     json_text,
     json_type,
+    may_lose_digits,
     member_source,
 )
 from tillhouse.operators.frames import evaluated_once
@@ -54,7 +55,7 @@ def judged_items(feeds: DataFrame) -> DataFrame:
     members = feed_items(feeds).selectExpr(
         "*", *(f"try_variant_get(item, '$.{name}') AS {name}_json" for name in fields)
     )
-    read = members.withColumns(
+    read = members.withColumn("has_rare_numbers", may_lose_digits("source")).withColumns(
         {
             "is_object": is_json_object("item"),
             **{f"{name}_type": json_type(f"{name}_json") for name in NOTE_KEY},
@@ -92,8 +93,8 @@ def judged_items(feeds: DataFrame) -> DataFrame:
 
 def _as_written(name: str) -> Column:
     """A member's JSON text with every digit as the item has it; null if it is absent or JSON null."""
-    text = F.coalesce(member_source("source", name), json_text(f"{name}_json"))
-    return F.when(~F.is_variant_null(f"{name}_json"), text)
+    written = F.when(F.col("has_rare_numbers"), F.nullif(member_source("source", name), F.lit("null")))
+    return F.coalesce(written, json_text(f"{name}_json"))
 
 
 def skipped_items(items: DataFrame) -> DataFrame:
