@@ -46,7 +46,8 @@ def with_sums_before(
     totals = rows.groupBy("_cell").agg(*(F.sum(term).alias(name) for name, term in terms.items()))
     carried = totals.withColumns({name: sum_before(name, along) for name in terms})
     sums = {name: F.col(name) + sum_before(term, within) for name, term in terms.items()}
-    return rows.join(carried, "_cell").withColumns(sums).drop("_cell")
+    # The window needs this shuffle anyway, so no side is worth broadcasting.
+    return rows.join(carried.hint("merge"), "_cell").withColumns(sums).drop("_cell")
 
 
 def joined_narrow(wide: DataFrame, narrow: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:

@@ -98,11 +98,13 @@ def mix_sources(docs: DataFrame, weight: Column, plan: MixPlan = MixPlan(), size
     block = max(1, min(plan.block_tokens, round(total) // (BLOCKS_PER_SOURCE * max(count, 1))))
     pieces = _pieces(tape, block, plan.epochs)
     seats = stored(_seats(pieces, sources, block, plan), "seats")
+    # Spark takes the pieces to be no larger than the compressed tape, and might broadcast them.
+    drawn = _drawn(seats, plan.seed).hint("merge")
     return Mix(
         sources.select("source", "source_no", "weight", "source_size", "target"),
         tape.select("doc_id", "source_no", "size", "n_rows"),
         seats.groupBy("shard", "source_no").agg(F.count("*").alias("blocks")),
-        pieces.join(_drawn(seats, plan.seed), ["source_no", "block"]).select(
+        pieces.join(drawn, ["source_no", "block"]).select(
             "shard", "seat", "source_no", "doc_id", "epoch", "start", "end"
         ),
     )
@@ -149,7 +151,8 @@ def _pieces(tape: DataFrame, block: int, epochs: int) -> DataFrame:
         .withColumn("offset", F.expr("epoch * source_size + offset"))
         .withColumn("block", F.expr(f"explode(sequence(offset div {block}, (offset + size - 1) div {block}))"))
         .withColumn("border", F.expr(f"block * {block} - offset"))
-        .selectExpr("*", "greatest(border, 0) AS start", f"least(border + {block}, size) AS end", "border >= 0 AS opens")
+        .withColumn("opens", F.col("border") >= 0)
+        .selectExpr("*", "greatest(border, 0) AS start", f"least(border + {block}, size) AS end")
     )
 
 
