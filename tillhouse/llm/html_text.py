@@ -3,10 +3,10 @@
 The method is that of Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011). An element's density
 is its characters per tag, weighed down by its share of links. The main text lies in the element whose children's
 densities have the largest sum. The lowest density on the path from there up to the body is then the threshold that
-other parts of the page must reach to be content too.
+other parts of the page, marked up like that element, must reach to be content too.
 
-Density can't tell an article from a long comment or notice, so what the markup itself calls furniture counts as link
-text and is never put out.
+Density can't tell an article from a long comment or notice. So what the markup calls furniture, and what has the shape
+of a comment thread, counts as link text and is never put out; and a page that marks its main part is taken at its word.
 """
 
 from __future__ import annotations
