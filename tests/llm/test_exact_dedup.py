@@ -56,6 +56,14 @@ def test_state_outlives_the_stream_and_holds_no_text(spark, tmp_path):
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
+def test_a_batch_reopens_only_the_files_that_hold_its_originals(spark, tmp_path):
+    stream = land(DedupStream(spark, str(tmp_path / "in"), str(tmp_path / "state")), [(1, "unrelated")])
+    (unrelated,) = (tmp_path / "in").glob("part-*")
+    land(stream, [(2, "same")]).advance()
+    unrelated.write_bytes(b"corrupted on purpose")
+    assert_grouped(land(stream, [(3, "same")]).advance(), [(1, "unrelated"), (2, "same"), (3, "same")])
+
+
 def test_colliding_digests_merge_nothing(spark, tmp_path):
     chance = random.Random(2)
     rows = [(doc_id, chance.choice("abcdef") * chance.randint(1, 2)) for doc_id in chance.sample(range(500), 60)]

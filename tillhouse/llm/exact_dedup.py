@@ -64,12 +64,12 @@ class DedupStream:
     def advance(self, files_per_batch: int | None = None) -> DedupStream:
         """Pass all files that are new since the last call through the state, in one batch unless a size is given."""
         # As a pattern, the path may also name a single file, which a stream otherwise refuses.
-        parent, _, name = self.landing.rstrip("/").rpartition("/")
+        parent, slash, name = self.landing.rstrip("/").rpartition("/")
         # By default Spark would ignore a file that is a week older than the newest it has seen.
         files = self.spark.readStream.schema(ARRIVALS).option("maxFileAge", "36500d")
         if files_per_batch:
             files = files.option("maxFilesPerTrigger", files_per_batch)
-        rows = files.parquet(f"{parent}/{{{name}}}").filter("doc_id IS NOT NULL")
+        rows = files.parquet(f"{parent}{slash}{{{name}}}").filter("doc_id IS NOT NULL")
         sighting = F.struct(F.current_timestamp().alias("batch_time"), "doc_id", _locator(rows).alias("locator"))
         arrivals = rows.select(self.digest(single_spaced("text")).alias("digest"), sighting.alias("arrival"))
         state = arrivals.groupBy("digest").agg(F.min("arrival").alias("holder"))
