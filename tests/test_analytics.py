@@ -304,3 +304,11 @@ class TestComments:
             spark, tmp_path, raw_order_reviews=[{"review_score": 1, "review_comment_message": "no"}]
         )
         assert values(themes.complaint_themes(RawStar(exports))) == [("hammocks", 0, None, 1, 1, 1, 0)]
+
+
+def test_a_forecast_is_as_long_as_the_past_deliveries_were(spark, tmp_path):
+    past = [{"order_id": str(n), "purchased": "2000-01-03", "delivered": "2014-01-03"} for n in range(5)]
+    items = [{"order_id": order["order_id"]} for order in past]
+    exports = write_exports(spark, tmp_path, raw_orders=[*past, {}], raw_order_items=[*items, {}])
+    predicted = forecasts.forecast_delivery_days(RawStar(exports), DEFAULT_CUTOFF)
+    assert values(predicted, "predicted_days") == [pytest.approx(5114, abs=1)]
