@@ -21,16 +21,18 @@ def text_statistics(docs: DataFrame, *carried: str) -> DataFrame:
     """
     text = or_empty("text")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    parts = docs.select(*carried, text.alias("_text"), words_of(text).alias("_words"), lines.alias("_lines"))
+    # Most of a text is small letters and spaces. Removing them once leaves little for three counts to read.
+    rest = F.regexp_replace(text, r"[a-z\x20]+", "")
+    parts = docs.select(*carried, rest.alias("_rest"), words_of(text).alias("_words"), lines.alias("_lines"))
     counts = {
         "n_words": F.size("_words"),
         "word_chars": F.length(F.concat_ws("", "_words")),
-        "n_symbols": F.regexp_count("_text", F.lit(SYMBOL)),
+        "n_symbols": F.regexp_count("_rest", F.lit(SYMBOL)),
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
         "n_repeat_words": _words_in_repeats(F.col("_windows")),
         "n_lines": F.size("_lines"),
-        "n_capitals": F.regexp_count("_text", F.lit(r"\p{Lu}")),
-        "n_non_letters": F.regexp_count("_text", F.lit(r"[^\p{L}\x20\x09-\x0D\p{M}]")),
+        "n_capitals": F.regexp_count("_rest", F.lit(r"\p{Lu}")),
+        "n_non_letters": F.regexp_count("_rest", F.lit(r"[^\p{L}\x20\x09-\x0D\p{M}]")),
     }
     parts = parts.withColumn("_hashes", _sorted_hashes(F.col("_words")))
     parts = parts.withColumn("_windows", _suspect_windows(F.col("_words"), F.col("_hashes")))
