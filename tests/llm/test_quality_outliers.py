@@ -32,8 +32,8 @@ def fitted(spark, clouds, floors):
 
 def test_counts_match_plain_python(spark):
     chance = random.Random(1)
-    parts = ["a", "b", "ab", "#", "<😀>", "é\u00a0", " ", " ", " ", "\n", "\r\n", "\t"]
-    texts = [None, "", " \n \n", "a a a", "a a a a", "x y z " * 40_000, prose(1, 100_000)]
+    parts = ["a", "b", "ab", "#", "<😀>", "é\u00a0", " ", " ", " ", "\n", "\r\n", "\t", "\v\f", "\x1c\x85\u2003"]
+    texts = [None, "", " \n \n", "a", "a a", "a b c a b", "a a a", "a a a a", "x y z " * 40_000, prose(1, 100_000)]
     texts += ["".join(chance.choices(parts, k=chance.randint(1, 90))) for _ in range(200)]
     rows = text_statistics(documents(spark, list(enumerate(texts))), "doc_id").collect()
     assert {row.doc_id: [row[name] for name in COUNTS] for row in rows} == dict(enumerate(map(plain_counts, texts)))

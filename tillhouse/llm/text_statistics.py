@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,8 @@ def text_statistics(docs: DataFrame, *carried: str) -> DataFrame:
     text = or_empty("text")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     # Most of a text is small letters and spaces. Removing them once leaves little for three counts to read.
-    rest = F.regexp_replace(text, r"[a-z\x20]+", "")
+    # Listed one by one they become a lookup table, which a range doesn't.
+    rest = F.regexp_replace(text, f"[{ascii_lowercase} ]+", "")
     parts = docs.select(*carried, rest.alias("_rest"), words_of(text).alias("_words"), lines.alias("_lines"))
     counts = {
         "n_words": F.size("_words"),
@@ -39,31 +42,36 @@ def text_statistics(docs: DataFrame, *carried: str) -> DataFrame:
     return parts.select(*carried, *(count.cast("long").alias(name) for name, count in counts.items()))
 
 
-def _window(words: Column, start: Column) -> list[Column]:
-    return [F.get(words, start + step) for step in range(WINDOW_WORDS)]
+def _following(words: Column, start: Column) -> list[Column]:
+    return [F.get(words, start + step) for step in range(1, WINDOW_WORDS)]
 
 
 def _sorted_hashes(words: Column) -> Column:
-    """A long for each window: a hash in the upper half and its start in the lower. These sort far faster than texts."""
+    """A long for each window: a hash in the upper half and its start in the lower. These sort far faster than texts.
+
+    The windows at the last words are each short by another number of words, and so never equal any other.
+    """
 
-    def packed(_: Column, start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(*_window(words, start)), 32).bitwiseOR(start)
+    def packed(word: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, *_following(words, start)), 32).bitwiseOR(start)
 
-    starts = F.array_repeat(F.lit(0), F.size(words) - (WINDOW_WORDS - 1))
-    return F.sort_array(F.transform(starts, packed))
+    return F.sort_array(F.transform(words, packed))
 
 
 def _suspect_windows(words: Column, hashes: Column) -> Column:
     """The windows that share their hash with another, spelled out and sorted, so that equal ones are side by side."""
 
-    def has_twin(packed: Column, place: Column) -> Column:
-        return F.shiftright(packed, 32).isin(*(F.shiftright(F.get(hashes, place + step), 32) for step in (-1, 1)))
+    def equals_next(place: Column) -> Column:
+        return F.shiftright(F.get(hashes, place).bitwiseXOR(F.get(hashes, place + 1)), 32) == 0
 
-    def spelled(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *_window(words, start)).alias("phrase"), start.alias("start"))
+    def spelled(place: Column) -> Column:
+        start = F.get(hashes, place).bitwiseAND((1 << 32) - 1).cast("int")
+        phrase = F.concat_ws(" ", F.get(words, start), *_following(words, start))
+        return F.struct(phrase.alias("phrase"), start.alias("start"))
 
-    starts = F.transform(F.filter(hashes, has_twin), lambda packed: packed.bitwiseAND((1 << 32) - 1).cast("int"))
-    return F.sort_array(F.transform(starts, spelled))
+    firsts = F.filter(F.sequence(F.lit(0), F.size(hashes)), equals_next)
+    twins = F.array_distinct(F.flatten(F.transform(firsts, lambda place: F.array(place, place + 1))))
+    return F.sort_array(F.transform(twins, spelled))
 
 
 def _words_in_repeats(windows: Column) -> Column:

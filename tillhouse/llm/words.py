@@ -6,7 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]"
-WORD = r"[^\x20\x09-\x0D]+"
+
+# In Spark's patterns this is any run of characters other than those, and is matched faster than a negated class.
+WORD = r"\S+"
 
 
 def or_empty(text: Column | str) -> Column:
