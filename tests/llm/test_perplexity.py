@@ -7,6 +7,7 @@ import pytest
 from tests.llm.corpus import documents, with_clashing_columns, words_of
 from tillhouse.llm.kneser_ney import ModelPlan, score_documents, train_model
 from tillhouse.llm.perplexity_filter import classify_by_perplexity, trusted_documents
+from tillhouse.llm.queries import perplexity_verdicts
 
 
 def chained_text(seed, n_words=60):
@@ -101,6 +102,16 @@ def test_a_language_without_poor_texts_loses_none_unless_there_is_no_leeway(spar
         assert verdicts.filter("kept").count() == kept
 
 
+def test_the_verdicts_rest_on_every_gram_of_up_to_five_words(spark, tmp_path):
+    texts = [chained_text(seed) for seed in range(30)]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    labels = spark.range(12).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    model = PlainModel(texts[:12], order=5, least_count=1)
+    found = {row.doc_id: row.perplexity for row in perplexity_verdicts(spark, str(tmp_path)).collect()}
+    assert found == pytest.approx(dict(enumerate(map(model.perplexity, texts))), rel=1e-7)
+
+
 def test_no_documents(spark):
     nothing = documents(spark, [])
     assert classify_by_perplexity(nothing, nothing, plan=ModelPlan(passes=1)).isEmpty()

@@ -11,6 +11,7 @@ from tillhouse.llm import warc
 from tillhouse.llm.chat import render_chats
 from tillhouse.llm.exact_dedup import DedupStream
 from tillhouse.llm.html_text import extract_main_text
+from tillhouse.llm.kneser_ney import ModelPlan
 from tillhouse.llm.mixing import cycling_weights, mix_sources
 from tillhouse.llm.packing import pack_documents
 from tillhouse.llm.perplexity_filter import classify_by_perplexity, trusted_documents
@@ -20,6 +21,7 @@ from tillhouse.llm.simhash import near_duplicate_groups
 from tillhouse.session import scratch_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
+FULL_MODEL = ModelPlan(order=5, least_count=1)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,9 +95,9 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's perplexity under a model of all documents labelled good, and whether it is kept."""
+    """Each document's perplexity under an unpruned 5-gram model of all those labelled good, and its verdict."""
     docs = _table(spark, data_dir, "documents")
-    return classify_by_perplexity(docs, trusted_documents(docs, _table(spark, data_dir, "labels")))
+    return classify_by_perplexity(docs, trusted_documents(docs, _table(spark, data_dir, "labels")), plan=FULL_MODEL)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
