@@ -8,8 +8,10 @@ import pytest
 from tests.marketplace import FIRST_LOAD, SECOND_LOAD, settings, values, write_exports
 from tillhouse.jobs.full_load import run_load
 from tillhouse.jobs.upsert import upsert
+from tillhouse.operators import joins
 from tillhouse.operators.constraints import Table
 from tillhouse.operators.merge import merge
+from tillhouse.sources import store
 from tillhouse.sources.store import Transaction
 
 
@@ -58,3 +60,19 @@ def test_a_batch_over_very_many_partitions_is_still_regrouped(spark, warehouse,
     with warehouse.transaction() as change:
         upsert(change, table, batch, FIRST_LOAD, is_cached=True)
     assert shuffles_of(writes["things"][0], "shelf") == 1
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0], ids=["few hidden rows", "many hidden rows"])
+def test_a_fold_shuffles_whole_rows_only_if_many_are_hidden(spark, warehouse, writes, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(store, "LEAST_FILE_ROWS", 1, raising=False)
+    table, expected = Table("things", ("id",), partition_by=("shelf",)), {}
+    batches = [(0, 400, "nullif(id DIV 100, 3)"), (290, 310, "0L"), (300, 450, "5L")]
+    for number, (start, end, shelf) in enumerate(batches):
+        batch = spark.range(start, end).selectExpr(f"{number} AS batch", "id", f"{shelf} AS shelf")
+        with warehouse.transaction() as change:
+            upsert(change, table, batch, FIRST_LOAD)
+        expected |= {row.id: tuple(row) for row in batch.collect()}
+    assert [layer.rows for layer in warehouse.snapshot().tables["things"].layers] == [450]
+    assert values(warehouse.read("things").drop("created_at", "updated_at")) == sorted(expected.values())
+    assert (shuffles_of(writes["things"][-1], "batch") == 0) == (broadcast_bytes > 0)

@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.files import Folder
-from tillhouse.session import scratch_folder, split_skewed_joins
+from tillhouse.operators.joins import fits_broadcast
+from tillhouse.session import scratch_folder, split_skewed_joins, stored, workspace
 from tillhouse.sources import published
 
 # Layers are folded into the one below when that has no more than this many times their rows.
@@ -160,17 +161,47 @@ class Transaction(Snapshot):
                 rows=before.rows + layer.rows - seen["replaced"],
             )
             if (first := _first_to_fold(self.tables[table].layers)) is not None:
-                self.compact(table, first)
+                self._fold(table, first)
         return seen
 
     def compact(self, table: str, first: int = 0) -> None:
         """Fold a table's layers, from the `first` on, into one with well-sized files. No row changes."""
-        stored = self.tables[table]
-        staying, folded = stored.layers[:first], stored.layers[first:]
-        rows = self._newest_rows(table, folded).hint("rebalance", *stored.partition_by)
-        layer, _, _ = self._write_layer(table, rows, stored.partition_by, {})
+        self._fold(table, first, regroup=True)
+
+    def _fold(self, table: str, first: int, regroup: bool = False) -> None:
+        """Rewrite layers as one. Rows are shuffled into new files only to `regroup` them, or if theirs are small."""
+        entry = self.tables[table]
+        staying, folded = entry.layers[:first], entry.layers[first:]
+        regroup |= sum(layer.rows for layer in folded) < LEAST_FILE_ROWS * len(self._scan(table, folded).inputFiles())
+        with workspace(self.spark, "fold") as folder:
+            rows = self._surviving_rows(table, folded, folder)
+            rows = rows.hint("rebalance", *entry.partition_by) if regroup else rows
+            layer, _, _ = self._write_layer(table, rows, entry.partition_by, {})
         replaces = bool(staying) and any(layer.replaces for layer in folded)
-        self.tables[table] = stored._replace(layers=[*staying, layer._replace(replaces=replaces)])
+        self.tables[table] = entry._replace(layers=[*staying, layer._replace(replaces=replaces)])
+
+    def _surviving_rows(self, table: str, layers: Sequence[Layer], folder: str) -> DataFrame:
+        """The `_newest_rows`, for a reader of all columns: the hidden rows are first found from the keys alone.
+
+        Whole rows are shuffled only if those are too many to broadcast, and then only in partitions that have some.
+        """
+        entry, rows = self.tables[table], self._scan(table, layers)
+        if not (replacing := [layer for layer in layers[1:] if layer.replaces]):
+            return rows.drop("write")
+        version = [*entry.key, "write"]
+        newer = self._scan(table, replacing).select(*version).alias("newer")
+        hidden = rows.alias("stored").join(newer, F.expr(published.is_replaced(entry.key)), "left_semi")
+        hidden = hidden.filter(F.col("write") < replacing[-1].write)
+        hidden = stored(hidden.select(*dict.fromkeys(version + entry.partition_by)), "hidden", folder)
+        if fits_broadcast(versions := hidden.select(*version)):
+            return rows.join(F.broadcast(versions), version, "left_anti").select(*entry.schema.names)
+        is_touched = F.lit(True)
+        for column in entry.partition_by:
+            is_touched &= F.isnull(column) | F.col(column).isin(hidden.select(F.collect_set(column)).first()[0])
+        touched = rows.filter(is_touched).join(versions, version, "left_anti")
+        if entry.partition_by:
+            touched = touched.hint("rebalance", *entry.partition_by)
+        return rows.filter(~is_touched).unionByName(touched).drop("write")
 
     def _write_layer(
         self, table: str, rows: DataFrame, partition_by: Sequence[str], observe: Mapping[str, str]

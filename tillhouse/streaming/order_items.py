@@ -12,7 +12,7 @@ from tillhouse.jobs.summaries import DAILY_REVENUE, refresh_summary
 from tillhouse.operators.joins import narrowed, require_unique
 from tillhouse.plans.fact import Parents, lines_of, rejects_of, sifted_items
 from tillhouse.plans.tables import CORE_DIMENSIONS, DIM_REVIEW, FACT
-from tillhouse.session import checkpoint, stored, together
+from tillhouse.session import cached, checkpoint, stored, together
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.schemas import LINE_NO
 from tillhouse.sources.store import Snapshot, Transaction
@@ -39,7 +39,8 @@ class PreparedOrders:
             return
         orders = self._exports["raw_orders"]
         parents = parents_for(snapshot, self._exports, orders).with_customers_in_orders()
-        self._parents, self._strays = parents._replace(orders=stored(parents.orders, "orders")), []
+        prepared = {name: stored(getattr(parents, name), name) for name in ("orders", "products", "sellers")}
+        self._parents, self._strays = parents._replace(**prepared), []
         if snapshot.has(FACT.name):
             exported = orders.selectExpr("order_id", f"{month_start('order_purchase_timestamp')} AS exported")
             moved = snapshot.read(FACT.name).join(exported, "order_id").filter("exported != purchase_month")
@@ -51,7 +52,7 @@ class PreparedOrders:
         if key in orders.columns:
             reviews = narrowed(snapshot.read(DIM_REVIEW.name).select("order_id", key), items, "order_id")
             orders = orders.drop(key).join(reviews, "order_id", "left")
-        return self._parents._replace(orders=orders).for_items(items)
+        return self._parents._replace(orders=orders).for_items(items).measured()
 
     def months_of(self, lines: DataFrame) -> str:
         """A filter for the partitions of the fact in which earlier lines of the same orders can lie."""
@@ -69,12 +70,13 @@ def fact_job(exports: Exports) -> StreamJob:
 
     def apply(change: Transaction, items: DataFrame, load_time: datetime) -> None:
         orders.update(change)
-        sifted = checkpoint(sifted_items(items, orders.parents_of(change, items)))
-        together(
-            change.spark,
-            lambda: upsert_lines(change, lines_of(sifted), load_time, rank=LINE_NO, within=orders.months_of),
-            lambda: change.append(REJECTED_ITEMS, rejects_of(sifted)),
-        )
+        with cached(sifted_items(items, orders.parents_of(change, items))) as sifted:
+            lines = lines_of(sifted)
+            together(
+                change.spark,
+                lambda: upsert_lines(change, lines, load_time, rank=LINE_NO, within=orders.months_of, is_cached=True),
+                lambda: change.append(REJECTED_ITEMS, rejects_of(sifted).hint("rebalance")),
+            )
 
     return StreamJob("fact", "raw_order_items", apply)
 
