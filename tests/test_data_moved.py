@@ -13,6 +13,7 @@ from tillhouse.operators.constraints import Table
 from tillhouse.operators.merge import merge
 from tillhouse.sources import store
 from tillhouse.sources.store import Transaction
+from tillhouse.streaming.order_items import daily_revenue_job
 
 
 def plan_of(rows) -> str:
@@ -76,3 +77,11 @@ def test_a_fold_shuffles_whole_rows_only_if_many_are_hidden(spark, warehouse, wr
     assert [layer.rows for layer in warehouse.snapshot().tables["things"].layers] == [450]
     assert values(warehouse.read("things").drop("created_at", "updated_at")) == sorted(expected.values())
     assert (shuffles_of(writes["things"][-1], "batch") == 0) == (broadcast_bytes > 0)
+
+
+def test_the_daily_revenue_stream_writes_its_first_lines_without_shuffling_them(spark, warehouse, tmp_path, writes):
+    exports = write_exports(spark, tmp_path)
+    with warehouse.transaction() as change:
+        daily_revenue_job(exports).apply(change, exports["raw_order_items"], FIRST_LOAD)
+    assert values(warehouse.read("daily_revenue"), "total_order_items") == [1]
+    assert [shuffles_of(plan, "total_item_value") for plan in writes["fact_order_items"]] == [0]
