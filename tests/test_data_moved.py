@@ -85,3 +85,11 @@ def test_the_daily_revenue_stream_writes_its_first_lines_without_shuffling_them(
         daily_revenue_job(exports).apply(change, exports["raw_order_items"], FIRST_LOAD)
     assert values(warehouse.read("daily_revenue"), "total_order_items") == [1]
     assert [shuffles_of(plan, "total_item_value") for plan in writes["fact_order_items"]] == [0]
+
+
+def test_a_reload_does_not_shuffle_the_stored_values_that_it_overwrites(spark, warehouse, writes):
+    for comment, changed in (("'first'", 0), ("IF(id < 3, 'second', 'first')", 3)):
+        with warehouse.transaction() as change:
+            batch = spark.range(10).selectExpr("id", f"{comment} AS comment")
+            assert upsert(change, Table("things", ("id",)), batch, FIRST_LOAD).changed == changed
+    assert shuffles_of(writes["things"][1], "comment") == 1
