@@ -93,3 +93,10 @@ def test_a_reload_does_not_shuffle_the_stored_values_that_it_overwrites(spark, w
             batch = spark.range(10).selectExpr("id", f"{comment} AS comment")
             assert upsert(change, Table("things", ("id",)), batch, FIRST_LOAD).changed == changed
     assert shuffles_of(writes["things"][1], "comment") == 1
+
+
+def test_a_view_joins_the_reviews_only_for_a_reader_of_scores(spark, warehouse, tmp_path):
+    run_load(warehouse, write_exports(spark, tmp_path), FIRST_LOAD, ["dimensions", "fact", "views"])
+    months = spark.table("vw_monthly_revenue")
+    assert "dim_review" not in plan_of(months.select("total_revenue", "total_orders"))
+    assert "dim_review" in plan_of(months.select("average_review_score"))

@@ -5,7 +5,7 @@ Their columns and formulas come from the same declarations as the plans in `plan
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from tillhouse.plans import notes, views
 from tillhouse.plans.metrics import DEFAULT_DATE_ROLE, MEASURES, TOTALS, date_formulas, inputs_of
@@ -27,10 +27,18 @@ def view_definitions(database: str) -> dict[str, str]:
         columns += [f"{MEASURES[name].value(TOTALS.get)} AS {name}" for name in grouping.measures]
         return f"SELECT {', '.join(columns)} FROM {lines(*grouping.by, *inputs_of(grouping.measures))} GROUP BY ALL"
 
+    def dimension(branch: str, columns: Iterable[str]) -> str:
+        table = f"{database}.{FACT.foreign_keys[BRANCHES[branch].key]}"
+        if branch != "review":
+            return table
+        # An order has one review. Grouping tells Spark so, and it then drops the join for a reader who needs no score.
+        values = ", ".join(f"max({column}) AS {column}" for column in columns)
+        return f"(SELECT order_id, {values} FROM {table} GROUP BY order_id)"
+
     def lines(*columns: str) -> str:
         branches = by_branch(columns)
         joins = (
-            f"LEFT JOIN {database}.{FACT.foreign_keys[BRANCHES[name].key]} AS {name} ON {link_condition(name)}"
+            f"LEFT JOIN {dimension(name, branches[name].values())} AS {name} ON {link_condition(name)}"
             for name in branches
         )
         own = (f"{name}.{column} AS {alias}" for name in branches for alias, column in branches[name].items())
