@@ -100,3 +100,9 @@ def test_a_view_joins_the_reviews_only_for_a_reader_of_scores(spark, warehouse,
     months = spark.table("vw_monthly_revenue")
     assert "dim_review" not in plan_of(months.select("total_revenue", "total_orders"))
     assert "dim_review" in plan_of(months.select("average_review_score"))
+
+
+def test_the_geographic_view_looks_up_places_after_totalling_the_lines(spark, warehouse, tmp_path, writes):
+    run_load(warehouse, write_exports(spark, tmp_path), FIRST_LOAD, ["dimensions", "fact", "views"])
+    plan = plan_of(spark.table("vw_geographic_revenue"))
+    assert (shuffles_of(plan, "latitude"), shuffles_of(plan, "latitude", "order_id")) == (1, 0)

@@ -10,7 +10,7 @@ from collections.abc import Iterable, Sequence
 from tillhouse.plans import notes, views
 from tillhouse.plans.metrics import DEFAULT_DATE_ROLE, MEASURES, TOTALS, date_formulas, inputs_of
 from tillhouse.plans.star import BRANCHES, by_branch, link_condition
-from tillhouse.plans.tables import DIM_NOTES, DIM_SELLER, FACT
+from tillhouse.plans.tables import DIM_GEOLOCATION, DIM_NOTES, DIM_SELLER, FACT
 
 
 def view_definitions(database: str) -> dict[str, str]:
@@ -44,8 +44,11 @@ def view_definitions(database: str) -> dict[str, str]:
         own = (f"{name}.{column} AS {alias}" for name in branches for alias, column in branches[name].items())
         return f"(SELECT {', '.join(['line.*', *own])} FROM {database}.{FACT.name} AS line {' '.join(joins)})"
 
-    place = ("customer_geolocation_zip", "customer_latitude", "customer_longitude")
-    locations = grouped(views.Grouping(views.PERFORMANCE, (*views.TOWN, *place)))
+    # Lines are totalled per address first, so a place is looked up once per address and not once per line.
+    addresses = grouped(views.Grouping(views.PERFORMANCE, (*views.TOWN, BRANCHES["customer_place"].key)))
+    place = BRANCHES["customer_place"].attributes.values()
+    locations = f"""SELECT {", ".join([*views.TOWN, *place, *views.PERFORMANCE])} FROM ({addresses}) AS line
+        LEFT JOIN {database}.{DIM_GEOLOCATION.name} AS customer_place ON {link_condition("customer_place")}"""
     states = f"""(SELECT customer_state, {", ".join(views.STATE_FIGURES)}
         FROM {database}.vw_geographic_revenue GROUP BY customer_state)"""
     return {
