@@ -11,6 +11,7 @@ from tillhouse.jobs.upsert import upsert
 from tillhouse.operators import joins
 from tillhouse.operators.constraints import Table
 from tillhouse.operators.merge import merge
+from tillhouse.plans.star import StoredStar
 from tillhouse.sources import store
 from tillhouse.sources.store import Transaction
 from tillhouse.streaming.order_items import daily_revenue_job
@@ -106,3 +107,12 @@ def test_the_geographic_view_looks_up_places_after_totalling_the_lines(spark, wa
     run_load(warehouse, write_exports(spark, tmp_path), FIRST_LOAD, ["dimensions", "fact", "views"])
     plan = plan_of(spark.table("vw_geographic_revenue"))
     assert (shuffles_of(plan, "latitude"), shuffles_of(plan, "latitude", "order_id")) == (1, 0)
+
+
+def test_keys_of_small_dimensions_are_resolved_without_a_shuffle(spark, warehouse, tmp_path, writes):
+    run_load(warehouse, write_exports(spark, tmp_path), FIRST_LOAD, ["dimensions", "fact"])
+    star, lines = StoredStar(warehouse.snapshot()), warehouse.read("fact_order_items")
+    targets = {f"{kind}_sk": {f"{kind}_id": f"{kind}_id"} for kind in ("seller", "product")}
+    resolved = star.resolve(lines.select("order_id", *targets), targets)
+    assert shuffles_of(plan_of(resolved)) == 0
+    assert values(resolved) == values(lines, "order_id", "seller_id", "product_id")

@@ -84,10 +84,7 @@ def fact_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "seller_geolocation_sk": {"seller_geolocation_zip": "zip_code_prefix"},
         **{role.key: {role.key.removesuffix("_sk"): "full_date"} for role in DATE_ROLES.values()},
     }
-    lines = star.table(FACT.name).select(*LINE_KEY, *targets)
-    for key, attributes in targets.items():
-        lines = star.follow(lines, key, attributes)
-    return lines.drop(*targets)
+    return star.resolve(star.table(FACT.name).select(*LINE_KEY, *targets), targets)
 
 
 def fact_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

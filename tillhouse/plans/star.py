@@ -130,9 +130,21 @@ class StoredStar(Star):
 
     def follow(self, lines: DataFrame, key: str, attributes: Mapping[str, str]) -> DataFrame:
         """Add columns of the dimension row that the fact's `key` leads to, as {new name: dimension column}."""
+        return lines.join(self._target(key, attributes), key, "left")
+
+    def resolve(self, lines: DataFrame, targets: Mapping[str, Mapping[str, str]]) -> DataFrame:
+        """Replace several keys by the columns that `follow` would add for each.
+
+        The largest dimensions come first, while the lines are narrow. Those that measure small cost no shuffle.
+        """
+        others = [column for column in lines.columns if column not in targets]
+        for key in sorted(targets, key=lambda key: -self.snapshot.tables[FACT.foreign_keys[key]].rows):
+            lines = lines.join(broadcast_if_small(self._target(key, targets[key])), key, "left")
+        return lines.select(*others, *(name for attributes in targets.values() for name in attributes))
+
+    def _target(self, key: str, attributes: Mapping[str, str]) -> DataFrame:
         dimension = TABLES[FACT.foreign_keys[key]]
-        rows = _renamed(self.table(dimension.name), {key: dimension.surrogate_key, **attributes})
-        return lines.join(rows, key, "left")
+        return _renamed(self.table(dimension.name), {key: dimension.surrogate_key, **attributes})
 
     def place_key(self, role: str) -> tuple[str, ...]:
         return (BRANCHES[f"{role}_place"].key,)
