@@ -12,7 +12,7 @@ from tillhouse.operators import joins
 from tillhouse.operators.constraints import Table
 from tillhouse.operators.merge import merge
 from tillhouse.plans.star import StoredStar
-from tillhouse.sources import store
+from tillhouse.sources import published, store
 from tillhouse.sources.store import Transaction
 from tillhouse.streaming.order_items import daily_revenue_job
 
@@ -116,3 +116,17 @@ def test_keys_of_small_dimensions_are_resolved_without_a_shuffle(spark, warehous
     resolved = star.resolve(lines.select("order_id", *targets), targets)
     assert shuffles_of(plan_of(resolved)) == 0
     assert values(resolved) == values(lines, "order_id", "seller_id", "product_id")
+
+
+def test_readers_of_a_published_table_pay_no_anti_join_for_a_large_reload(spark, warehouse):
+    def load(size: int) -> None:
+        with warehouse.transaction() as change:
+            upsert(change, Table("things", ("id",)), spark.range(size).selectExpr("id", f"{size} AS size"), FIRST_LOAD)
+
+    load(1000)
+    published.register(warehouse.snapshot(), "reloaded_things", ["things"])
+    for size, is_layered in ((10, True), (100, False)):
+        load(size)
+        things = spark.table("reloaded_things.things")
+        assert ("LeftAnti" in plan_of(things)) == is_layered
+        assert values(things, "count(1)", f"count_if(size = {size})") == [(1000, size)]
