@@ -11,6 +11,7 @@ from tillhouse.jobs.upsert import upsert
 from tillhouse.operators import joins
 from tillhouse.operators.constraints import Table
 from tillhouse.operators.merge import merge
+from tillhouse.operators.profiling import column_profile
 from tillhouse.plans.star import StoredStar
 from tillhouse.sources import published, store
 from tillhouse.sources.store import Transaction
@@ -130,3 +131,16 @@ def test_readers_of_a_published_table_pay_no_anti_join_for_a_large_reload(spark,
         things = spark.table("reloaded_things.things")
         assert ("LeftAnti" in plan_of(things)) == is_layered
         assert values(things, "count(1)", f"count_if(size = {size})") == [(1000, size)]
+
+
+def test_a_load_shuffles_the_customers_once(spark, warehouse, tmp_path, writes):
+    run_load(warehouse, write_exports(spark, tmp_path), FIRST_LOAD, ["dimensions"])
+    assert [shuffles_of(plan) for plan in writes["dim_customer"]] == [1]
+
+
+def test_the_profile_counts_copies_without_shuffling_their_values(spark):
+    rows = [("x", None, 0.0), ("x", None, -0.0), (None, "x", 0.0), ("", "x", 0.0), *[("x", "", float("nan"))] * 2]
+    profile = column_profile(spark.createDataFrame(rows, "title string, message string, score double"))
+    found = values(profile, "column_name", "row_count", "duplicate_rows", "null_count")
+    assert found == [("message", 6, 2, 2), ("score", 6, 2, 2), ("title", 6, 2, 1)]
+    assert shuffles_of(plan_of(profile), "message") == 0
