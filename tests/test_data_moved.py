@@ -15,7 +15,7 @@ from tillhouse.operators.profiling import column_profile
 from tillhouse.plans.star import StoredStar
 from tillhouse.sources import published, store
 from tillhouse.sources.store import Transaction
-from tillhouse.streaming.order_items import daily_revenue_job
+from tillhouse.streaming.order_items import PreparedOrders, daily_revenue_job
 
 
 def plan_of(rows) -> str:
@@ -89,6 +89,37 @@ def test_the_daily_revenue_stream_writes_its_first_lines_without_shuffling_them(
     assert [shuffles_of(plan, "total_item_value") for plan in writes["fact_order_items"]] == [0]
 
 
+def test_a_batch_too_large_to_broadcast_meets_hardly_more_than_its_own_orders(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 2000)
+    orders = [{"order_id": f"o{number}"} for number in range(3000)]
+    exports = write_exports(spark, tmp_path, raw_orders=orders, raw_order_items=orders[::10])
+    prepared = PreparedOrders(exports)
+    prepared.update(warehouse.snapshot())
+    met = values(prepared.parents_of(warehouse.snapshot(), exports["raw_order_items"]).orders, "order_id")
+    assert {order["order_id"] for order in orders[::10]} <= set(met) and len(met) < 400
+
+
+def test_large_batches_of_items_replace_the_lines_that_they_repeat(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 2000)
+    orders = [{"order_id": f"o{number}"} for number in range(500)]
+    items = [order | {"price": price} for price, own in ((1, orders[:300]), (1000, orders[200:])) for order in own]
+    exports = write_exports(spark, tmp_path, raw_orders=orders, raw_order_items=items)
+    job = daily_revenue_job(exports)
+    for price in (1000, 1):
+        with warehouse.transaction() as change:
+            job.apply(change, exports["raw_order_items"].filter(f"price = {price}"), FIRST_LOAD)
+    assert values(warehouse.read("daily_revenue"), "product_revenue", "total_order_items") == [(200_300, 500)]
+
+
+@pytest.mark.parametrize("kind, most", [("bigint", 400), ("int", 3000)])
+def test_narrowing_by_many_keys_loses_no_match(spark, monkeypatch, kind, most):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 2000)
+    table = spark.range(3000).selectExpr("id", "string(id DIV 3) AS name", "id % 3 AS number")
+    batch = table.filter("id % 10 = 0").selectExpr("nullif(name, '0') AS name", f"{kind}(number) AS number")
+    left = values(joins.narrowed(table, batch.union(batch), "name", "number"), "id")
+    assert set(range(10, 3000, 10)) <= set(left) and len(set(left)) == len(left) <= most
+
+
 def test_a_reload_does_not_shuffle_the_stored_values_that_it_overwrites(spark, warehouse, writes):
     for comment, changed in (("'first'", 0), ("IF(id < 3, 'second', 'first')", 3)):
         with warehouse.transaction() as change:
