@@ -5,9 +5,12 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.llm.corpus import documents, with_clashing_columns, words_of
+from tillhouse.llm import kneser_ney
 from tillhouse.llm.kneser_ney import ModelPlan, score_documents, train_model
 from tillhouse.llm.perplexity_filter import classify_by_perplexity, trusted_documents
 from tillhouse.llm.queries import perplexity_verdicts
+from tillhouse.operators import joins
+from tillhouse.session import stored
 
 
 def chained_text(seed, n_words=60):
@@ -112,6 +115,42 @@ def test_the_verdicts_rest_on_every_gram_of_up_to_five_words(spark, tmp_path):
     assert found == pytest.approx(dict(enumerate(map(model.perplexity, texts))), rel=1e-7)
 
 
+def test_the_whole_model_stores_fewer_rows_than_its_texts_have_words(spark, monkeypatch):
+    chance, sizes, plan = random.Random(0), [], ModelPlan(order=5, least_count=1, passes=1)
+    # Made-up texts in which nearly all grams of four or five words are unique.
+    docs = documents(spark, [(n, " ".join(f"w{chance.randrange(50)}" for _ in range(500))) for n in range(60)])
+
+    def counted(*arguments):
+        table = stored(*arguments)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(kneser_ney, "stored", counted)
+    assert score_documents(docs, train_model(docs, plan), plan).filter("perplexity < 50").count() == 60
+    assert sum(sizes) < 60 * 500
+
+
+@pytest.mark.parametrize("order, least_count, common_grams", [(5, 1, 30), (3, 2, 0)])
+def test_crowded_contexts_and_saving_the_model_change_no_perplexity(spark, tmp_path, order, least_count, common_grams):
+    # Made-up words that differ only in their last character, around each size at which hashing takes another step.
+    alike = ["x" * size + last for size in (0, 6, 7, 8, 15, 16, 23, 24, 31, 32, 70) for last in ".\0é"]
+    training = [chained_text(seed) for seed in range(40)] + ["w1 w2 w3 w4 w5 w6"] * 20 + [" ".join(alike[::2])]
+    texts = [*training[-3:], chained_text(500), "w1 w2 w3 w4 w9 w6", "\r\x0b".join(alike), ""]
+    plan = ModelPlan(order, least_count, 1, common_grams, shard_words=12)
+    train_model(documents(spark, list(enumerate(training))), plan).write.parquet(str(tmp_path / "model"))
+    saved, model = spark.read.parquet(str(tmp_path / "model")), PlainModel(training, order, least_count)
+    scores = score_documents(documents(spark, list(enumerate(texts))), saved, plan).collect()
+    expected = dict(enumerate(map(model.perplexity, texts)))
+    assert {row.doc_id: row.perplexity for row in scores} == pytest.approx(expected, rel=1e-7)
+
+
+def test_labels_too_many_to_broadcast_choose_the_same_texts(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
+    labels = spark.range(300).selectExpr("id AS doc_id", "id % 3 AS quality", "0 AS toxic")
+    trusted = trusted_documents(documents(spark, [(n, "w1") for n in range(400)]), labels.union(labels))
+    assert sorted(row.doc_id for row in trusted.collect()) == list(range(1, 300, 3))
+
+
 def test_no_documents(spark):
     nothing = documents(spark, [])
     assert classify_by_perplexity(nothing, nothing, plan=ModelPlan(passes=1)).isEmpty()

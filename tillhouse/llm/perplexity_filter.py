@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.kneser_ney import ModelPlan, score_documents, train_model
-from tillhouse.operators.joins import fits_broadcast
+from tillhouse.operators.joins import fits_broadcast, narrowed
 from tillhouse.session import stored
 
 # Perplexities are ranked in steps of a thousandth of their logarithm, which bounds the state of an exact quantile.
@@ -16,7 +16,10 @@ STEPS = 1000
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """All of `docs` that `labels` (`doc_id`, `quality`, `toxic`) calls good and not toxic. A null label is neither."""
     ids = labels.filter("quality = 1 AND NOT toxic <=> 1").select("doc_id")
-    return docs.join(F.broadcast(ids) if fits_broadcast(ids) else ids, "doc_id", "left_semi")
+    if fits_broadcast(ids):
+        return docs.join(F.broadcast(ids), "doc_id", "left_semi")
+    # A model reads its texts in every pass, which mustn't shuffle them again.
+    return stored(narrowed(docs, ids, "doc_id").join(ids, "doc_id", "left_semi"), "trusted")
 
 
 def classify_by_perplexity(
