@@ -144,6 +144,28 @@ def test_crowded_contexts_and_saving_the_model_change_no_perplexity(spark, tmp_p
     assert {row.doc_id: row.perplexity for row in scores} == pytest.approx(expected, rel=1e-7)
 
 
+def test_tasks_get_texts_and_blocks_in_small_batches(spark, monkeypatch):
+    # 12 MB of made-up words in one partition. No word comes twice, so their blocks are larger still.
+    text = "concat_ws(' ', transform(sequence(1, 2000), n -> hex(xxhash64(id, n)))) AS text"
+    docs = spark.range(0, 360, 1, 1).selectExpr("id AS doc_id", text, "'en' AS lang")
+    in_all, in_large = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    map_in_arrow, before = type(docs).mapInArrow, spark.conf.getAll
+
+    def weighed(batch):
+        in_all.add(batch.nbytes)
+        in_large.add(batch.nbytes if batch.nbytes > 2 << 20 else 0)
+        return batch
+
+    def watched(rows, work, schema):
+        return map_in_arrow(rows, lambda batches: work(map(weighed, batches)), schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", watched)
+    plan = ModelPlan(order=5, least_count=1, passes=1, shard_words=1 << 16)
+    assert score_documents(docs, train_model(docs, plan), plan).filter("n_tokens = 2001").count() == 360
+    assert in_all.value > 24e6 and in_large.value == 0
+    assert spark.conf.getAll == before
+
+
 def test_labels_too_many_to_broadcast_choose_the_same_texts(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
     labels = spark.range(300).selectExpr("id AS doc_id", "id % 3 AS quality", "0 AS toxic")

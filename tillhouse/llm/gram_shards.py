@@ -3,8 +3,7 @@
 A gram goes where the last word of its context sends it. If that word is too frequent for one shard, it is a *crowded*
 context and the last two words decide, and so on. So a shard sees every use of its contexts, except the crowded ones.
 
-Grams are the columns of a matrix of 64-bit values: the language, a tag, and the hashes of the words backwards, starting
-with the one that is predicted. They are shuffled in compressed blocks, and not as a row each.
+Grams are the columns of a matrix, as `gram_blocks` describes it. They are shuffled in blocks, and not as a row each.
 """
 
 from __future__ import annotations
@@ -19,19 +18,22 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.gram_blocks import CODED_WORDS, LANG, TAG, WORD, Codebook
 from tillhouse.llm.words import or_empty
 
-LANG, TAG, WORD = range(3)
-
 # With a space in them, the marks can't be words of a text.
 START, END = map(xxhash.xxh3_64_intdigest, (b"<text start>", b"<text end>"))
 
 CHUNK_BYTES = 1 << 18
 CHUNK_GRAMS = 1 << 17
+STREAMED_GRAMS = 1 << 15
+TALLIED_WORDS = 1 << 20
 
 
 def tagged(docs: DataFrame, tag: Column) -> DataFrame:
@@ -40,6 +42,44 @@ def tagged(docs: DataFrame, tag: Column) -> DataFrame:
     return docs.select(F.xxhash64("lang").alias("lang"), tag.cast("long").alias("tag"), text.alias("text"))
 
 
+def estimated_uses(texts: DataFrame, order: int, shard_words: int) -> DataFrame:
+    """Rough counts, which decide the layout and no result: of contexts by `size`, and of words, which have none."""
+    stride = math.ceil(shard_words / 256)
+
+    def rows(langs: np.ndarray, keys: np.ndarray, size: int | None, counts: np.ndarray) -> pa.RecordBatch:
+        columns = [langs.view(np.int64), keys.view(np.int64), pa.repeat(pa.scalar(size, pa.int64()), len(keys)), counts]
+        return pa.record_batch(columns, ["lang", "key", "size", "count"])
+
+    def draws(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        for langs, _, words, is_gram in _windows(batches, order):
+            drawn = np.flatnonzero(is_gram & (np.random.default_rng(len(langs)).random(len(langs)) * stride < 1))
+            yield langs, langs ^ words[0], np.stack(context_keys(langs[drawn], words[:, drawn]))
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _portions(draws(batches), lambda draw: len(draw[0]), TALLIED_WORDS):
+            langs, words, contexts = map(np.hstack, zip(*chunk))
+            chunk.clear()
+            for size, keys in enumerate(contexts):
+                yield rows(contexts[0], keys, size, np.full(len(keys), stride))
+            groups, examples = grouped(words)
+            counts = np.bincount(groups)
+            repeated = examples[counts > 1]
+            yield rows(langs[repeated], langs[repeated] ^ words[repeated], None, counts[counts > 1])
+
+    uses = texts.mapInArrow(probe, "lang long, key long, size long, count long")
+    return uses.groupBy("lang", "key", "size").agg(F.sum("count").alias("count"))
+
+
+def frequent_words(uses: DataFrame) -> DataFrame:
+    """The rows of `estimated_uses` to make a `Codebook` of."""
+    return uses.filter("size IS NULL").orderBy(F.desc("count"), "key", "lang").limit(CODED_WORDS).drop("size")
+
+
+def shared_codebook(coded: DataFrame) -> Broadcast[Codebook]:
+    """The codebook of these `frequent_words`, sent once. Within closures, each pass would leave a copy on each disk."""
+    return coded.sparkSession.sparkContext.broadcast(Codebook.of(coded.select("lang", "key", "count").toArrow()))
+
+
 @dataclass(frozen=True)
 class Sharding:
     """Which of `shards` each gram of `order` words goes to. `crowded` holds the keys of the crowded contexts."""
@@ -47,30 +87,23 @@ class Sharding:
     order: int
     shards: int
     crowded: pd.Index
+    codebook: Broadcast[Codebook]
 
     @classmethod
-    def balanced(cls, texts: DataFrame, order: int, shard_words: int, least_shards: int) -> Sharding:
-        """Shards for about `shard_words` of these words each. As in a range partitioning, their sizes are estimated."""
-        stride = math.ceil(shard_words / 256)
-
-        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for langs, _, words, is_gram in _windows(batches, order):
-                drawn = np.flatnonzero(is_gram & (np.random.default_rng(len(langs)).random(len(langs)) * stride < 1))
-                for size, keys in enumerate(context_keys(langs[drawn], words[:, drawn])):
-                    yield pa.record_batch({"key": keys.view(np.int64), "size": np.full(len(keys), size)})
-
-        uses = texts.mapInArrow(probe, "key long, size long").groupBy("key", "size").count()
-        found = uses.filter(f"size = 0 OR count * {stride} > {shard_words}").toArrow()
+    def balanced(cls, uses: DataFrame, coded: DataFrame, order: int, shard_words: int, least_shards: int) -> Sharding:
+        """Shards for about `shard_words` words each. As in a range partitioning, their sizes are `estimated_uses`."""
+        found = uses.filter(f"size = 0 OR size > 0 AND count > {shard_words}").select("key", "size", "count").toArrow()
         keys, sizes, counts = (column.to_numpy() for column in found.columns)
-        shards = max(least_shards, math.ceil(counts[sizes == 0].sum() * stride / shard_words))
-        return cls(order, shards, pd.Index(keys[sizes > 0].view(np.uint64)))
+        shards = max(least_shards, math.ceil(counts[sizes == 0].sum() / shard_words))
+        return cls(order, shards, pd.Index(keys[sizes > 0].view(np.uint64)), shared_codebook(coded))
 
     def place(self, langs: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each gram's shard, and its depth: the number of words in its longest crowded context."""
         keys, depths, rows = langs.copy(), np.zeros(len(langs), np.int16), slice(None)
         for back in range(1, self.order):
             keys[rows] = contexts = _mixed(keys[rows] ^ words[back][rows])
-            likely = np.flatnonzero(self._crowded_prefixes.take((contexts >> 44).view(np.int64)))
+            endings = (contexts & len(self._crowded_endings) - 1).view(np.int64)
+            likely = np.flatnonzero(self._crowded_endings.take(endings))
             crowded = likely[self.crowded.get_indexer(contexts[likely]) >= 0] if len(likely) else likely
             rows = crowded if back == 1 else rows[crowded]
             depths[rows] = back
@@ -98,7 +131,7 @@ class Sharding:
                 grams = grams.take(np.argsort(grams[-1].astype(number), kind="stable"), axis=1)
                 shards, sizes = np.unique(grams[-1].view(np.int64), return_counts=True)
                 spans = pairwise([0, *sizes.cumsum()])
-                blocks = [pa.compress(grams[:-1, start:stop].tobytes(), "zstd", asbytes=True) for start, stop in spans]
+                blocks = [self.codebook.value.pack(grams[:-1, start:stop]) for start, stop in spans]
                 yield pa.record_batch({"shard": shards, "size": sizes, "block": pa.array(blocks, pa.binary())})
 
         return texts.mapInArrow(pack, "shard long, size long, block binary")
@@ -116,7 +149,8 @@ class Sharding:
                 grams = self._unpacked(() if is_streamed else side)
                 if not is_streamed:
                     _, side = next(sides, (True, ()))
-                yield from work(grams, map(self._unpacked, _portions(side, itemgetter(2), CHUNK_GRAMS)))
+                yield from work(grams, map(self._unpacked, _portions(side, itemgetter(2), STREAMED_GRAMS)))
+                del grams
 
         rows = held.selectExpr("shard", "false AS is_streamed", "size", "block")
         if streamed is not None:
@@ -124,16 +158,27 @@ class Sharding:
         return rows.repartition("shard").sortWithinPartitions("shard", "is_streamed").mapInArrow(run, schema)
 
     @cached_property
-    def _crowded_prefixes(self) -> np.ndarray:
-        """Whether a crowded context's key starts with these 20 bits. Most grams need no other lookup."""
-        prefixes = np.zeros(1 << 20, bool)
-        prefixes[self.crowded.to_numpy() >> 44] = True
-        return prefixes
+    def _crowded_endings(self) -> np.ndarray:
+        """Whether a crowded context's key ends in these bits. Most grams need no other lookup."""
+        endings = np.zeros(128 << len(self.crowded).bit_length(), bool)
+        endings[self.crowded.to_numpy() & len(endings) - 1] = True
+        return endings
 
     def _unpacked(self, blocks: Iterable[tuple]) -> np.ndarray:
-        width = WORD + self.order
-        buffers = [b"", *(pa.decompress(block, 8 * width * size, "zstd") for _, _, size, block in blocks)]
-        return np.hstack([np.frombuffer(buffer, np.uint64).reshape(width, -1) for buffer in buffers])
+        blocks = list(blocks)
+        borders = np.cumsum([0, *(size for _, _, size, _ in blocks)])
+        grams = np.empty((WORD + self.order, borders[-1]), np.uint64)
+        for (*_, block), (start, stop) in zip(blocks, pairwise(borders)):
+            self.codebook.value.unpack(block, grams[:, start:stop])
+        return grams
+
+
+def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each key's group of equal keys, and the place of one key of each group."""
+    groups, distinct = pd.factorize(keys)
+    examples = np.empty(len(distinct), np.int64)
+    examples[groups] = np.arange(len(groups))
+    return groups, examples
 
 
 def context_keys(langs: np.ndarray, words: np.ndarray) -> list[np.ndarray]:
@@ -153,9 +198,9 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def _word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+def _word_hashes(text: pa.Buffer) -> tuple[np.ndarray, np.ndarray]:
     """Where each word starts, and its hash. All words are hashed side by side, eight bytes at a time."""
-    text = b" " + text + b" " * 8
+    text = b"".join([b" ", text, b" " * 8])
     chars, lanes = np.frombuffer(text, np.uint8), np.ndarray(len(text) - 8, "<u8", text, 1, (1,))
     is_space = (chars == 32) | (chars - 9 <= 4)
     edges = np.flatnonzero(is_space[1:] != is_space[:-1])
@@ -177,23 +222,30 @@ def _word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 def _windows(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[tuple[np.ndarray, ...]]:
     """For a few texts at a time, all runs of `order` words: language, tag, words, and whether they lie in one text."""
-    for chunk in _portions(_rows(batches), lambda row: len(row[2]) + 2 * order, CHUNK_BYTES):
-        langs, tags, texts = zip(*chunk)
+    for chunk in _short_batches(batches, 2 * order):
+        langs, tags, texts = chunk.columns
         # The dots hold the places of the marks.
-        texts = [b"%b%b . " % (b". " * (order - 1), text) for text in texts]
-        starts, hashes = _word_hashes(b"".join(texts))
-        borders = np.searchsorted(starts, np.cumsum([0, *map(len, texts)]))
+        texts = pc.binary_join_element_wise(b". " * (order - 1), texts.cast(pa.binary()), b" . ", b"")
+        offsets = np.append(0, pc.binary_length(texts)).cumsum()
+        starts, hashes = _word_hashes(texts.buffers()[2][: offsets[-1]])
+        borders = np.searchsorted(starts, offsets)
         openings, is_gram = np.add.outer(borders[:-1], np.arange(order - 1)), np.ones(len(hashes), bool)
         hashes[openings], hashes[borders[1:] - 1], is_gram[openings] = START, END, False
-        langs, tags = (np.array(own, np.int64).view(np.uint64).repeat(np.diff(borders)) for own in (langs, tags))
+        langs, tags = (own.to_numpy().view(np.uint64).repeat(np.diff(borders)) for own in (langs, tags))
         words = np.lib.stride_tricks.sliding_window_view(hashes, order).T[::-1]
         yield langs[order - 1 :], tags[order - 1 :], words, is_gram[order - 1 :]
 
 
+def _short_batches(batches: Iterable[pa.RecordBatch], extra_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Slices with about `CHUNK_BYTES` of text, counting `extra_bytes` more for each row."""
+    for batch in batches:
+        ends = (pc.binary_length(batch["text"]).to_numpy() + extra_bytes).cumsum()
+        firsts = np.flatnonzero(np.diff(ends // CHUNK_BYTES, prepend=-1))
+        yield from (batch[start:stop] for start, stop in pairwise([*firsts, len(batch)]))
+
+
 def _added_up(grams: np.ndarray, order: int) -> np.ndarray:
-    groups, keys = pd.factorize(context_keys(grams[LANG], grams[WORD : WORD + order])[-1] ^ grams[WORD])
-    examples = np.empty(len(keys), np.int64)
-    examples[groups] = np.arange(len(groups))
+    groups, examples = grouped(context_keys(grams[LANG], grams[WORD : WORD + order])[-1] ^ grams[WORD])
     distinct = grams.take(examples, axis=1)
     distinct[TAG] = np.bincount(groups, grams[TAG])
     return distinct
